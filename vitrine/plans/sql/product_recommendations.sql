@@ -1,0 +1,27 @@
+-- Scores every product for every customer.
+WITH bought AS (
+    SELECT DISTINCT id_cliente, id_produto FROM order_facts WHERE id_cliente IS NOT NULL AND id_produto IS NOT NULL
+),
+products AS (SELECT id_produto, count(*) AS buyers FROM bought GROUP BY id_produto),
+rules AS (
+    SELECT a.id_produto AS because_of, b.id_produto, count(*) / (max(buyers) + 10) AS score
+    FROM bought a
+    JOIN products USING (id_produto)
+    JOIN bought b ON b.id_cliente = a.id_cliente AND b.id_produto <> a.id_produto
+    GROUP BY ALL
+    HAVING count(*) >= 2
+),
+reasons AS (
+    SELECT id_cliente, r.id_produto, score, because_of FROM bought b JOIN rules r ON r.because_of = b.id_produto
+    UNION ALL
+    SELECT id_cliente, id_produto, buyers / (SELECT count(DISTINCT id_cliente) + 10 FROM bought), NULL
+    FROM (SELECT DISTINCT id_cliente FROM order_facts WHERE id_cliente IS NOT NULL), products
+),
+strongest AS (
+    FROM reasons ANTI JOIN bought USING (id_cliente, id_produto)
+    QUALIFY row_number() OVER (PARTITION BY id_cliente, id_produto ORDER BY score DESC, because_of DESC) = 1
+)
+SELECT id_cliente, (row_number() OVER (PARTITION BY id_cliente ORDER BY score DESC, id_produto))::INT AS place,
+       id_produto, score, because_of
+FROM strongest
+QUALIFY place <= 5
