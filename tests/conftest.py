@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import AwkwardTables
 from vitrine.session import build_session
 from vitrine.sources.warehouse import Warehouse
 
@@ -28,13 +29,20 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """A regular data set, and if present its copy with extra nulls and repeats."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.is_dir():
-        pytest.skip(f"{folder} is absent")
-    return str(folder)
+@pytest.fixture(scope="session")
+def regular_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return AwkwardTables(seed=1).write(tmp_path_factory.mktemp("awkward"), rows=80)
+
+
+@pytest.fixture(params=["regular", "awkward"])
+def data_dir(request) -> str:
+    """Realistic tables, and generated ones full of nulls, repeats and malformed values."""
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture(scope="session")
@@ -58,7 +66,7 @@ def configure(spark):
             spark.conf.set(name, value)
 
     yield apply
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:

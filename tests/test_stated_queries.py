@@ -2,13 +2,34 @@
 
 import pytest
 
+from tests.awkward_tables import AwkwardTables
 from tests.support import assert_matches_statement
 from vitrine.plans import expected
 from vitrine.plans.listing import named_queries
 
 QUERIES = named_queries()
+STATED = [name for name in QUERIES if expected.is_stated(name)]
 
+# Reports that describe their tables, feeds or passes even when there is no input.
+ROWS_WITHOUT_INPUT = {
+    "competitor_files_load": 2,
+    "recovery_rounds": 1,
+    "shop_transform_to_staging": 31,
+    "warehouse_load": 3,
+    "warehouse_refresh": 3,
+}
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if expected.is_stated(name)])
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    return AwkwardTables(seed=0).write(tmp_path_factory.mktemp("empty"), rows=0)
+
+
+@pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(spark, data_dir, name):
     assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_runs_on_empty_tables(spark, empty_dir, name):
+    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.forecasting import model
-from vitrine.forecasting.solver import YEAR_DAYS
+from vitrine.forecasting.solver import YEAR_DAYS, ModelSettings
 from vitrine.functions.dates import month_index
 from vitrine.operators.joins import lookup_join
 from vitrine.scratch import materialize
@@ -16,6 +16,10 @@ BACKTEST_CUTOFFS = (6, 12, 18)
 BACKTEST_MIN_MONTHS = 24
 NOTABLE_BEND = 0.01
 
+# Forecasts do best with a stiff trend, which hides all but the sharpest bends. To describe the past, the trend
+# is loosened, and solved to convergence so that each bend falls on few months.
+DESCRIPTIVE_TREND = ModelSettings(changepoint_scale=0.25, steps=200)
+
 
 def against_actuals(forecast: DataFrame) -> DataFrame:
     """Add each history month's residual and whether it lies outside the interval."""

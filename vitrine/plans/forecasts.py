@@ -96,8 +96,8 @@ def forecast_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a category's trend changes its slope, and by how much."""
-    models = model.fit(model.gather(_category_series(spark, data_dir), _CATEGORY))
-    return diagnostics.trend_bends(models, _CATEGORY)
+    histories = model.gather(_category_series(spark, data_dir), _CATEGORY)
+    return diagnostics.trend_bends(model.fit(histories, settings=diagnostics.DESCRIPTIVE_TREND), _CATEGORY)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,75 +1,59 @@
 """Queries that backfill a streaming job from the stored tables and return its final table."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.scratch import materialize, scratch_folder
-from vitrine.shop import catalogue
-from vitrine.sources.raw import read_table
+from vitrine.scratch import scratch_folder
+from vitrine.sources.raw import ParquetTables
 from vitrine.sources.warehouse import Warehouse
-from vitrine.streaming import audit, market, orders, sales
-from vitrine.streaming.base import StreamJob
-from vitrine.streaming.inbox import replay
+from vitrine.streaming import setups
+from vitrine.streaming.backfill import backfill
 
 
-def _backfill(spark: SparkSession, data_dir: str, make_job: Callable[..., StreamJob], *names: str) -> DataFrame:
-    tables = {name: read_table(spark, data_dir, name) for name in names}
-    return replay(make_job, tables, scratch_folder(spark)).read()
+def _final_table(spark: SparkSession, data_dir: str, setup: setups.StreamSetup) -> DataFrame:
+    places = setups.StreamPlaces(scratch_folder(spark), Warehouse.temporary(spark), ParquetTables(spark, data_dir))
+    return backfill(setup, scratch_folder(spark), places).read()
 
 
 def audit_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stamped log entry for each row inserted into the order fact."""
-    job = partial(audit.InsertAudit, warehouse=Warehouse.temporary(spark))
-    return _backfill(spark, data_dir, job, "order_facts")
+    return _final_table(spark, data_dir, setups.AUDIT_LOG)
 
 
 def stream_fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact built from each order's first document as it arrives."""
-    job = partial(orders.NewOrderFacts, folder=scratch_folder(spark), warehouse=Warehouse.temporary(spark))
-    return _backfill(spark, data_dir, job, "order_docs")
+    return _final_table(spark, data_dir, setups.NEW_ORDER_FACTS)
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest known state of every order."""
-    job = partial(orders.order_state_job, folder=scratch_folder(spark))
-    return _backfill(spark, data_dir, job, "order_docs")
+    return _final_table(spark, data_dir, setups.ORDER_STATE)
 
 
 def stream_pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed order, and whether it still awaits its document."""
-    job = partial(orders.pending_orders_job, folder=scratch_folder(spark))
-    return _backfill(spark, data_dir, job, "api_pages", "order_docs")
+    return _final_table(spark, data_dir, setups.PENDING_ORDERS)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, updated as fact rows are inserted."""
-    job = partial(sales.monthly_revenue_job, folder=scratch_folder(spark))
-    return _backfill(spark, data_dir, job, "order_facts")
+    return _final_table(spark, data_dir, setups.MONTHLY_REVENUE)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per day, without the rows that arrived more than a week late."""
-    job = partial(sales.DailySales, folder=scratch_folder(spark))
-    return _backfill(spark, data_dir, job, "order_facts")
+    return _final_table(spark, data_dir, setups.DAILY_SALES)
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best sellers of each category, as last published."""
-    sellable = catalogue.sellable_products(read_table(spark, data_dir, "shop_products"))
-    categories = materialize(catalogue.one_row_per_id(sellable, "categoria"))
-    job = partial(sales.CategoryLeaders, categories=categories, folder=scratch_folder(spark))
-    return _backfill(spark, data_dir, job, "order_facts")
+    return _final_table(spark, data_dir, setups.CATEGORY_LEADERS)
 
 
 def stream_marketplace_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketplace order fact, updated as order lines arrive."""
-    job = partial(market.marketplace_orders_job, folder=scratch_folder(spark))
-    return _backfill(spark, data_dir, job, "marketplace_lines")
+    return _final_table(spark, data_dir, setups.MARKETPLACE_ORDERS)
 
 
 def stream_competitor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest price of every listing, updated as CSV exports land."""
-    job = partial(market.ListingPrices, folder=scratch_folder(spark))
-    return _backfill(spark, data_dir, job, "competitor_files")
+    return _final_table(spark, data_dir, setups.LISTING_PRICES)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from vitrine.scratch import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.vitrine.jdbc."
-
-_EMBEDDED_URL = "jdbc:derby:memory:vitrine;create=true"
+URL_SETTING = SETTINGS_PREFIX + "url"
 
 
 @dataclass(frozen=True)
@@ -26,20 +25,23 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
-        """The database that ``spark.vitrine.jdbc.url`` names; other settings of that prefix become options.
-
-        Without a URL, a single-process session gets the in-memory Derby that ships with Spark, which no
-        other process can see.
-        """
+        """The database that ``spark.vitrine.jdbc.url`` names; other settings of that prefix become options."""
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        if "url" not in options and not runs_in_one_process(spark):
-            raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
+        if "url" not in options:
+            raise ValueError(f"Set {URL_SETTING} to the database's JDBC URL")
         connections = int(options.pop("connections", cls.connections))
-        return cls(spark, options.pop("url", _EMBEDDED_URL), options, connections)
+        return cls(spark, options.pop("url"), options, connections)
+
+    @classmethod
+    def in_memory(cls, spark: SparkSession) -> "Database":
+        """The embedded Derby that ships with Spark, for trying things out. No other process can see it."""
+        if not runs_in_one_process(spark):
+            raise ValueError(f"On a cluster, set {URL_SETTING} to a database that every executor can reach")
+        return cls(spark, "jdbc:derby:memory:vitrine;create=true")
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace the table's schema and rows."""

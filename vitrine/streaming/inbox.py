@@ -1,26 +1,11 @@
-"""Folders that streams watch, and replaying stored tables through them."""
+"""Folders that streams watch."""
 
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine.schemas import RAW_TABLES
 from vitrine.sources import files
-from vitrine.streaming.base import StreamJob
-
-REPLAY_BATCHES = 3
-
-# The column that gives each raw table's order of arrival.
-ARRIVAL_ORDER = {
-    "api_pages": "page_id",
-    "competitor_files": "file_id",
-    "marketplace_lines": "line_no",
-    "order_docs": "seq",
-    "order_facts": "inserted_at",
-}
 
 
 @dataclass(frozen=True)
@@ -31,10 +16,9 @@ class Inbox:
     folder: str
     table: str
 
-    def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         files.make_folder(self.spark, self._path)
-        limits = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
-        return self.spark.readStream.schema(RAW_TABLES[self.table]).options(**limits).parquet(self._path)
+        return self.spark.readStream.schema(RAW_TABLES[self.table]).parquet(self._path)
 
     def deliver(self, rows: DataFrame) -> None:
         rows.write.parquet(self._path, mode="append")
@@ -42,30 +26,3 @@ class Inbox:
     @property
     def _path(self) -> str:
         return files.join(self.folder, self.table)
-
-
-def arrival_batches(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Cut all rows into ``count`` consecutive ranges of similar size. Equal ``arrival`` values stay together."""
-    shares = [number / count for number in range(count)]
-    as_text = F.percentile_approx(arrival, shares, 100).cast("array<string>")
-    starts = rows.agg(as_text).first()[0] or [None] * count
-    reached = [F.col(arrival) >= F.lit(start).cast(rows.schema[arrival].dataType) for start in starts[1:]]
-    return [rows.where(this & ~following) for this, following in pairwise([F.lit(True), *reached, F.lit(False)])]
-
-
-def replay(
-    make_job: Callable[..., StreamJob], tables: Mapping[str, DataFrame], folder: str, batches: int = REPLAY_BATCHES
-) -> StreamJob:
-    """Backfill a streaming job from stored raw tables, in their order of arrival.
-
-    ``make_job`` takes one stream per table. The job is built anew and restarted from its checkpoint for
-    every batch, as a scheduled run would be.
-    """
-    inboxes = [Inbox(rows.sparkSession, folder, name) for name, rows in tables.items()]
-    deliveries = [arrival_batches(rows, ARRIVAL_ORDER[name], batches) for name, rows in tables.items()]
-    for arrived in zip(*deliveries):
-        for inbox, rows in zip(inboxes, arrived):
-            inbox.deliver(rows)
-        job = make_job(*[inbox.stream() for inbox in inboxes])
-        job.catch_up()
-    return job
