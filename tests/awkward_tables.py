@@ -54,8 +54,8 @@ class AwkwardTables:
     def pick(self, values, null_share: float = 0.15):
         return None if self.random.random() < null_share else self.random.choice(values)
 
-    def several(self, make):
-        return self.pick([[self.pick([make()]) for _ in range(self.random.randrange(4))]])
+    def several(self, make, most: int = 3):
+        return self.pick([[self.pick([make()]) for _ in range(self.random.randint(0, most))]])
 
     def money(self):
         return self.pick([Decimal(text) for text in ("0", "10.01", "10.02", "59.90", "-3.50", "1200")])
@@ -95,7 +95,7 @@ class AwkwardTables:
             }
             return self.random.choice([self.partial(fields)] * 8 + [7, "text", [1]])
 
-        records, others = self.several(record), self.several(record)
+        records, others = self.several(record, self.random.choice([3, 22])), self.several(record)
         envelopes = [
             records,
             {"objects": records},

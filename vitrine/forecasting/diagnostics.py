@@ -16,9 +16,9 @@ BACKTEST_CUTOFFS = (6, 12, 18)
 BACKTEST_MIN_MONTHS = 24
 NOTABLE_BEND = 0.01
 
-# Forecasts do best with a stiff trend, which hides all but the sharpest bends. To describe the past, the trend
-# is loosened, and solved to convergence so that each bend falls on few months.
-DESCRIPTIVE_TREND = ModelSettings(changepoint_scale=0.25, steps=200)
+# Forecasts do best with a stiff trend, which shrinks every bend and smears it over several months. To describe
+# the past, the trend instead keeps the bends that stand out from the noise, at nearly their full size.
+DESCRIPTIVE_TREND = ModelSettings(min_significance=2.0, steps=60)
 
 
 def against_actuals(forecast: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def backtest(
 
     ``naive``, the value of the same month a year before, is the forecast to beat.
     """
-    monthly = materialize(series.withColumn("y", F.col("y").cast("double")))
+    monthly = materialize(series.dropna(subset=["ds", "y"]).withColumn("y", F.col("y").cast("double")))
     ds, cutoff, y = F.col("ds"), F.col("cutoff"), F.col("y")
     year_before = Window.partitionBy(*keys).orderBy(month_index(ds)).rangeBetween(-12, -12)
     trials = (

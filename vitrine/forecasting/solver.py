@@ -23,6 +23,7 @@ COEFFICIENTS = """
 """
 
 _SERIES_PER_STACK = 256
+_LEAST_DAMPING = 1e-6
 _TINY = 1e-10
 
 
@@ -34,6 +35,8 @@ class ModelSettings:
         max_changepoints: months at which the slope may change.
         changepoint_range: the leading share of the history over which those months are spread.
         changepoint_scale: the typical slope change, with history length and largest value scaled to 1.
+        min_significance: if set, replaces that prior by adaptive ridge (Frommlet and Nuel, 2016), which keeps
+            just the slope changes of about this many standard errors or more, and shrinks them little.
         max_harmonics: sine and cosine pairs of the season; monthly data cannot tell more than six apart.
         season_damping: ridge penalty on the first harmonic, growing with the square of the frequency.
         steps: reweighting steps.
@@ -42,10 +45,17 @@ class ModelSettings:
     max_changepoints: int = 25
     changepoint_range: float = 0.8
     changepoint_scale: float = 0.05
+    min_significance: float | None = None
     max_harmonics: int = 6
     season_damping: float = 0.1
     steps: int = 16
 
+    def prior_variance(self, bends: np.ndarray) -> np.ndarray:
+        """The variance of a normal prior that pulls on each slope change as the real prior does."""
+        if self.min_significance:
+            return (2 * bends / self.min_significance) ** 2
+        return self.changepoint_scale * np.abs(bends)
+
 
 def fit_batches(batches: Iterator[pa.RecordBatch], settings: ModelSettings) -> Iterator[pa.RecordBatch]:
     """Extend each row, whose ``history`` is a sorted list of two or more (ds, y), by the ``COEFFICIENTS``."""
@@ -80,24 +90,23 @@ def _fit_stack(days: np.ndarray, y: np.ndarray, settings: ModelSettings) -> dict
     harmonics = np.arange(1, min(settings.max_harmonics, (months - 2) // 4) + 1)
     angles = 2 * np.pi / YEAR_DAYS * days[:, :, None] * harmonics
     steady = np.dstack([np.ones_like(time), time, np.sin(angles), np.cos(angles)])
-    damping = np.diag(np.r_[0, 0, np.tile(settings.season_damping * harmonics**2, 2)])
+    roughness = np.diag(np.r_[0, 0, harmonics, harmonics] ** 2)
 
     last_bend = max(int(months * settings.changepoint_range) - 1, 0)
     bend_count = min(settings.max_changepoints, last_bend, (months - steady.shape[2]) // 2)
     bend_at = np.linspace(0, last_bend, bend_count + 1).round().astype(int)[1:]
     ramps = np.maximum(time[:, :, None] - time[:, None, bend_at], 0)
 
-    # Line and season are solved once for the target and for every ramp; only the bends need iterating.
-    columns = np.dstack([target, ramps])
-    steady_inverse = np.linalg.inv(steady.mT @ steady + damping)
-    explained = steady_inverse @ (steady.mT @ columns)
-    steady_terms = steady.shape[2] - np.trace(steady_inverse @ damping, axis1=1, axis2=2)
-    bends, variance, terms = _fit_bends(ramps, columns - steady @ explained, steady_terms, settings)
-    weights = (explained[:, :, 0] - (explained[:, :, 1:] @ bends[:, :, None])[:, :, 0]) * y_scale[:, None]
+    # Line and season are solved once for the target and for every ramp, so only the bends need iterating.
+    # The season is damped afterwards; damping it here would tempt the bends to imitate it.
+    _, unexplained, steady_terms = _ridge(steady, np.dstack([target, ramps]), _LEAST_DAMPING * roughness)
+    bends, terms = _fit_bends(ramps, unexplained, steady_terms, settings)
+    weights, residuals, _ = _ridge(steady, target[:, :, None] - ramps @ bends, settings.season_damping * roughness)
+    weights = weights[:, :, 0] * y_scale[:, None]
 
     # Two points leave no residual to judge the noise by, so their own spread stands in.
-    noise_sd = np.sqrt(variance) * y_scale if months > 2 else y.std(axis=1)
-    slope_changes = bends * (y_scale / span)[:, None]
+    noise_sd = np.sqrt(_variance(residuals, terms)) * y_scale if months > 2 else y.std(axis=1)
+    slope_changes = bends[:, :, 0] * (y_scale / span)[:, None]
     mean_change = np.abs(slope_changes).sum(axis=1) / max(bend_count, 1)
     return {
         "level": weights[:, 0],
@@ -114,20 +123,30 @@ def _fit_stack(days: np.ndarray, y: np.ndarray, settings: ModelSettings) -> dict
     }
 
 
+def _ridge(design: np.ndarray, targets: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The weights, the residuals and the effective number of fitted terms."""
+    gram = design.mT @ design
+    inverse = np.linalg.inv(gram + penalty)
+    weights = inverse @ (design.mT @ targets)
+    return weights, targets - design @ weights, (inverse * gram).sum(axis=(1, 2))
+
+
+def _variance(residuals: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    return (residuals**2).sum(axis=(1, 2)) / np.maximum(residuals.shape[1] - terms, 1)
+
+
 def _fit_bends(
     ramps: np.ndarray, unexplained: np.ndarray, steady_terms: np.ndarray, settings: ModelSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The slope changes, the noise variance and the effective number of fitted terms."""
-    series, months, bend_count = ramps.shape
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slope changes, and the effective number of terms of the whole model."""
+    series, _, bend_count = ramps.shape
     rest, ramp_rest = unexplained[:, :, :1], unexplained[:, :, 1:]
     gram, moments = ramps.mT @ ramp_rest, ramps.mT @ rest
-    bends = np.ones((series, bend_count, 1))
-    variance = (rest**2).mean(axis=(1, 2))
-    terms = steady_terms
+    bends, residuals, terms = np.ones((series, bend_count, 1)), rest, steady_terms
     for _ in range(settings.steps):
-        ridge = (variance[:, None, None] + _TINY) / (settings.changepoint_scale * (np.abs(bends) + _TINY))
+        noise = _variance(residuals, terms)[:, None, None] + _TINY
+        ridge = noise / (settings.prior_variance(bends) + _TINY**2)
         inverse = np.linalg.inv(gram + ridge * np.eye(bend_count))
         bends = inverse @ moments
-        terms = steady_terms + (inverse * gram).sum(axis=(1, 2))
-        variance = ((rest - ramp_rest @ bends) ** 2).sum(axis=(1, 2)) / np.maximum(months - terms, 1)
-    return bends[:, :, 0], variance, terms
+        residuals, terms = rest - ramp_rest @ bends, steady_terms + (inverse * gram).sum(axis=(1, 2))
+    return bends, terms

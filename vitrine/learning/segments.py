@@ -25,7 +25,9 @@ def segment_customers(profiles: DataFrame, segments: int = SEGMENTS) -> DataFram
 
     point = [_standardised(*measure) for measure in zip(logs, means, deviations)]
     points = profiles.select("id_cliente", array_to_vector(F.array(*point)).alias("features"))
-    clustering = KMeans(k=segments, seed=SEED, maxIter=50, tol=0.005).fit(stable_layout(points, "id_cliente", count))
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    learner = KMeans(k=segments, seed=SEED, maxIter=50, tol=0.005, solver="row")
+    clustering = learner.fit(stable_layout(points, "id_cliente", count))
     centres = sorted((centre.round(9).tolist() for centre in clustering.clusterCenters()), key=lambda c: c[::-1])
     distances = F.array(*[sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres])
     return profiles.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

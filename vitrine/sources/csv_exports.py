@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from vitrine.functions import csv_text
 from vitrine.functions.text import null_if_missing
 from vitrine.operators.columns import normalize_column_names, null_missing_tokens, with_costly_column
-from vitrine.operators.running import with_position
 
 COLLIDING_COLUMNS = "colliding_columns"
 MISSING_COLUMNS = "missing_columns"
@@ -35,12 +34,16 @@ def read_uniform_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_export_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The ``.csv`` files in each feed's folder as exports, numbered in the order of their paths."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    feeds = [reader.load(folder).withColumn("feed", F.lit(feed)) for feed, folder in folders.items()]
-    found = reduce(DataFrame.unionByName, feeds)
-    numbers = with_position(found.select("feed", "path"), ["path", "feed"], name="file_id")
-    return found.join(numbers, ["feed", "path"]).select(
-        "file_id", "feed", F.col("path").alias("file_name"), F.decode("content", "UTF-8").alias("csv_text")
+    scans = {feed: reader.load(folder) for feed, folder in folders.items()}
+    # The names come from Spark's file listing, because a scan skips files of length zero.
+    listed = sorted((name, feed) for feed, scan in scans.items() for name in scan.inputFiles())
+    names = spark.createDataFrame(
+        [(number, feed, name) for number, (name, feed) in enumerate(listed, start=1)],
+        "file_id bigint, feed string, file_name string",
     )
+    columns = (F.input_file_name().alias("file_name"), F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))
+    texts = reduce(DataFrame.union, [scan.select(F.lit(feed).alias("feed"), *columns) for feed, scan in scans.items()])
+    return names.join(texts, ["feed", "file_name"], "left").fillna({"csv_text": ""})
 
 
 def _with_header(exports: DataFrame) -> DataFrame:
