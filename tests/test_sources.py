@@ -78,7 +78,7 @@ def test_landed_numbers_may_be_quoted_and_fields_absent(spark, tmp_path):
     assert rows_of(landing.read("shop_prices")) == [(1, None, 10, None), (2, None, 10, None)]
     lines.write_text('{"seq": 1')
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
-        landing.read("shop_prices").collect()
+        landing.scan("shop_prices").collect()
 
 
 def test_uniform_csv_is_read_as_text_in_file_order(spark, tmp_path):

@@ -1,6 +1,6 @@
 """What sells and what doesn't."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.analytics.facts import order_month
@@ -51,25 +51,29 @@ def best_sellers_by_month(facts: DataFrame, count: int = TOP_COUNT) -> DataFrame
     No month is ranked in full: a leader's earlier place is the number of products that did at least as well.
     """
     sales = facts.dropna(subset=["data_pedido", "id_produto", "qtd_produto"]).withColumn("ds", order_month())
-    standing = F.struct((-F.col("total_vendido")).alias("shortfall"), "id_produto")
-    monthly = materialize(units_sold(sales, "ds").withColumn("standing", standing))
-    leaders = top_per_group(monthly, ["ds"], [F.col("standing")], count).drop("standing")
-
-    # Both broadcast sides hold at most ``count`` rows per calendar month.
-    month_before = monthly.select(F.add_months("ds", 1).alias("ds"), "id_produto", "standing")
-    leaders_before = month_before.join(F.broadcast(leaders), ["ds", "id_produto"], "left_semi")
+    keys = ["ds", "id_produto"]
+    monthly = materialize(sales.groupBy(*keys).agg(F.sum("qtd_produto").alias("total_vendido")))
+    leaders = materialize(top_per_group(monthly, ["ds"], _best_first(), count))
+
+    # Every broadcast side holds at most ``count`` rows per calendar month.
+    leading_sales = sales.join(F.broadcast(leaders), keys, "left_semi")
+    names = leading_sales.groupBy(*keys).agg(F.max("nome_produto").alias("nome_produto"))
+    standing = F.struct(-F.col("total_vendido"), "id_produto").alias("standing")
+    month_before = monthly.select(F.add_months("ds", 1).alias("ds"), "id_produto", standing)
+    leaders_before = month_before.join(F.broadcast(leaders), keys, "left_semi")
     rivals = month_before.select("ds", F.col("standing").alias("rival")).join(F.broadcast(leaders_before), "ds")
-    ahead = rivals.where(F.col("rival") <= F.col("standing"))
-    previous = ahead.groupBy("ds", "id_produto").agg(F.count("*").alias("previous_place"))
-    return leaders.join(previous, ["ds", "id_produto"], "left").select(
-        "ds", "place", "id_produto", "nome_produto", "total_vendido", "previous_place"
-    )
+    previous = rivals.groupBy(*keys).agg(F.count_if(F.col("rival") <= F.col("standing")).alias("previous_place"))
+    described = leaders.join(names, keys).join(previous, keys, "left")
+    return described.select("ds", "place", "id_produto", "nome_produto", "total_vendido", "previous_place")
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("total_vendido"), F.asc("id_produto")]
 
 
 def best_sellers_by_category(totals: DataFrame, categories: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The products with the greatest ``total_vendido`` in each category; unknown products share the null one."""
-    order = [F.desc("total_vendido"), F.asc("id_produto")]
-    leaders = top_per_group(lookup_join(totals, categories, ["id_produto"]), ["categoria"], order, count)
+    leaders = top_per_group(lookup_join(totals, categories, ["id_produto"]), ["categoria"], _best_first(), count)
     return leaders.select("categoria", "place", "id_produto", "total_vendido")
 
 

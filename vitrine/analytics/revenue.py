@@ -8,6 +8,7 @@ from vitrine.forecasting.series import REVENUE_DIVISOR, category_series
 from vitrine.functions.dates import month_range, month_start
 from vitrine.functions.numbers import or_zero, ratio, scaled
 from vitrine.functions.text import first_word
+from vitrine.operators.cubes import cube_with_distinct_count
 from vitrine.operators.joins import lookup_join
 from vitrine.schemas import MONEY_TOTAL, QUANTITY_TOTAL, REVENUE_TOTAL
 from vitrine.shop.orders import latest_documents
@@ -81,18 +82,16 @@ def sales_cube(facts: DataFrame) -> DataFrame:
     ``rolled_up`` adds 4 if the month is totalled over, 2 for the category and 1 for the status.
     """
     dimensions = ["ds", "categoria", "situacao_pedido"]
-    # The cube copies its input eight times, so rows are first pooled per order.
-    pooled = facts.groupBy(
-        order_month().alias("ds"), category().alias("categoria"), "situacao_pedido", "id_pedido"
-    ).agg(F.count("*").alias("rows"), F.sum("qtd_produto").alias("units"), F.sum(item_revenue()).alias("revenue"))
-    totals = pooled.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("rows").alias("row_count"),
-        F.count_distinct("id_pedido").alias("order_count"),
-        F.sum("units").cast(QUANTITY_TOTAL).alias("units"),
-        F.sum("revenue").alias("item_revenue"),
+    sums = {"row_count": F.lit(1), "units": F.col("qtd_produto"), "item_revenue": item_revenue()}
+    described = facts.withColumns({"ds": order_month(), "categoria": category()})
+    return cube_with_distinct_count(described, dimensions, "id_pedido", sums).select(
+        F.col("grouping_id").alias("rolled_up"),
+        *dimensions,
+        "row_count",
+        F.col("distinct").alias("order_count"),
+        F.col("units").cast(QUANTITY_TOTAL),
+        "item_revenue",
     )
-    return totals.select("rolled_up", *totals.drop("rolled_up").columns)
 
 
 def revenue_by_customer_state(facts: DataFrame, customers: DataFrame) -> DataFrame:

@@ -36,14 +36,9 @@ def gather(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def fill_gaps(histories: DataFrame, last_month: Column) -> DataFrame:
     """Run each history up to ``last_month``, with 0 for the months it lacks."""
-    months = month_range(F.get("history.ds", 0), last_month)
-    values = F.map_from_entries("history")
-    zero = F.lit(0.0)
-    filled = F.transform(
-        "_months", lambda ds: F.struct(ds.alias("ds"), F.coalesce(F.try_element_at("_values", ds), zero).alias("y"))
-    )
-    prepared = histories.withColumns({"_months": months, "_values": values})
-    return prepared.withColumn("history", filled).drop("_months", "_values")
+    absent = F.array_except(month_range(F.get("history.ds", 0), last_month), "history.ds")
+    zeros = F.transform(absent, lambda ds: F.struct(ds.alias("ds"), F.lit(0.0).alias("y")))
+    return histories.withColumn("history", F.sort_array(F.concat("history", zeros)))
 
 
 def fit(histories: DataFrame, min_months: int = 2, settings: ModelSettings = ModelSettings()) -> DataFrame:

@@ -139,14 +139,21 @@ def _fit_bends(
     ramps: np.ndarray, unexplained: np.ndarray, steady_terms: np.ndarray, settings: ModelSettings
 ) -> tuple[np.ndarray, np.ndarray]:
     """The slope changes, and the effective number of terms of the whole model."""
-    series, _, bend_count = ramps.shape
     rest, ramp_rest = unexplained[:, :, :1], unexplained[:, :, 1:]
-    gram, moments = ramps.mT @ ramp_rest, ramps.mT @ rest
-    bends, residuals, terms = np.ones((series, bend_count, 1)), rest, steady_terms
+    moments = ramps.mT @ rest
+    all_bends, all_terms = np.zeros_like(moments), steady_terms.copy()
+    # Where no ramp pulls harder than the Laplace prior holds back, the straight trend is already the answer.
+    pull = np.abs(moments).max(axis=(1, 2), initial=0) / (_variance(rest, steady_terms) + _TINY)
+    bent = pull > (0 if settings.min_significance else 1 / settings.changepoint_scale)
+
+    rest, ramp_rest, moments, steady_terms = rest[bent], ramp_rest[bent], moments[bent], steady_terms[bent]
+    gram = ramps[bent].mT @ ramp_rest
+    bends, residuals, terms = np.ones_like(moments), rest, steady_terms
     for _ in range(settings.steps):
         noise = _variance(residuals, terms)[:, None, None] + _TINY
         ridge = noise / (settings.prior_variance(bends) + _TINY**2)
-        inverse = np.linalg.inv(gram + ridge * np.eye(bend_count))
+        inverse = np.linalg.inv(gram + ridge * np.eye(ramps.shape[2]))
         bends = inverse @ moments
         residuals, terms = rest - ramp_rest @ bends, steady_terms + (inverse * gram).sum(axis=(1, 2))
-    return bends, terms
+    all_bends[bent], all_terms[bent] = bends, terms
+    return all_bends, all_terms

@@ -43,11 +43,10 @@ def quarantine_responses(responses: DataFrame, folder: str) -> DataFrame:
 def archive_blocks(
     summaries: DataFrame, documents: DataFrame, folder: str, block_size: int = recovery.BLOCK_SIZE
 ) -> DataFrame:
-    """Replace the JSON archive of first-pass documents, and return each block's totals as read back."""
+    """Replace the JSON archive of first-pass documents, and return the summaries with their block numbers."""
     blocks = recovery.assign_blocks(summaries, block_size)
-    archive = OrderArchive(documents.sparkSession, folder)
-    archive.replace(recovery.block_documents(blocks, documents))
-    return recovery.block_totals(blocks, archive.read())
+    OrderArchive(documents.sparkSession, folder).replace(recovery.block_documents(blocks, documents))
+    return blocks
 
 
 def fetched_documents(source: RawSource) -> DataFrame:
@@ -68,19 +67,17 @@ def extract_orders(
     A rerun replaces the job's datasets in ``folder``. With ``strict``, a bad page fails the job before
     anything is replaced.
     """
-    pages = source.read("api_pages")
+    pages, responses = source.read("api_pages"), source.read("order_retries")
     summaries = materialize(recovery.order_summaries(pages, strict))
 
     def collect() -> tuple[DataFrame, OrderCounts]:
-        documents = fetched_documents(source)
+        recovered = materialize(api.order_documents(responses))
+        documents = recovery.fetched_documents(source.read("order_docs"), recovered)
         ledger = materialize(recovery.order_ledger(summaries, documents))
         collected = replace_dataset(recovery.collected_documents(documents, ledger), folder, COLLECTED_ORDERS)
         return collected, _report(ledger)
 
-    side_outputs = [
-        lambda: quarantine_pages(pages, folder),
-        lambda: quarantine_responses(source.read("order_retries"), folder),
-    ]
+    side_outputs = [lambda: quarantine_pages(pages, folder), lambda: quarantine_responses(responses, folder)]
     if archive:
         side_outputs.append(lambda: archive_blocks(summaries, source.read("order_docs"), folder))
     return run_together(pages.sparkSession, collect, *side_outputs)[0]

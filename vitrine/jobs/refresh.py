@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.numbers import or_zero
 from vitrine.jobs.extract import extract_orders
 from vitrine.schemas import MONEY, MONEY_TOTAL
 from vitrine.session import run_together
@@ -39,16 +40,18 @@ class TableLoad:
     table_name: str
     rows_before: int | None
     rows_after: int
-    column_names: str
 
 
 def transform(source: RawSource, staging: Staging, documents: DataFrame | None = None, run_id: str = "") -> None:
     """Stage the two dimensions and the sales fact, from ``documents`` or else the source's first fetch pass."""
-    documents = source.read("order_docs") if documents is None else documents
+    reads = [partial(source.read, name) for name in TRANSFORM_INPUTS]
+    if documents is not None:
+        reads[0] = lambda: documents
+    orders, customers, products, prices = run_together(staging.spark, *reads)
     tables = {
-        CUSTOMERS_TABLE: customer_dimension(source.read("shop_customers"), documents),
-        PRODUCTS_TABLE: product_dimension(source.read("shop_products"), source.read("shop_prices")),
-        SALES_TABLE: sales_fact(documents),
+        CUSTOMERS_TABLE: customer_dimension(customers, orders),
+        PRODUCTS_TABLE: product_dimension(products, prices),
+        SALES_TABLE: sales_fact(orders),
     }
     staging.write(tables, run_id)
 
@@ -62,8 +65,7 @@ def load(staging: Staging, warehouse: Warehouse, tables: Sequence[str] = SHOP_TA
 def load_table(warehouse: Warehouse, table: str, rows: DataFrame) -> TableLoad:
     """Replace one table and report its size before and after."""
     before = warehouse.read(table).count() if warehouse.exists(table) else None
-    stored = warehouse.replace(table, rows)
-    report = TableLoad(table, before, stored.count(), ",".join(stored.columns))
+    report = TableLoad(table, before, warehouse.replace(table, rows).count())
     log.info("%s", report)
     return report
 
@@ -88,6 +90,21 @@ def in_fetch_order(collected: DataFrame) -> DataFrame:
     return collected.withColumn("seq", F.struct("retry_round", "seq"))
 
 
+def load_overview(warehouse: Warehouse, loads: Sequence[TableLoad]) -> DataFrame:
+    """The rows and columns that each loaded table has now, beside its size before the load."""
+
+    def overview(loaded: TableLoad) -> DataFrame:
+        table = warehouse.read(loaded.table_name)
+        return table.agg(
+            F.lit(loaded.table_name).alias("table_name"),
+            F.lit(loaded.rows_before).cast("bigint").alias("rows_before"),
+            F.count("*").alias("rows_after"),
+            F.lit(",".join(table.columns)).alias("column_names"),
+        )
+
+    return reduce(DataFrame.unionByName, map(overview, loads))
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """A few totals of each shop table, to compare one night's load with the next."""
     totals = [
@@ -107,17 +124,17 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row, null and exact distinct counts for every column of the given tables, in one scan of each."""
 
     def profile(table: str, rows: DataFrame) -> DataFrame:
-        columns = [
-            F.struct(
-                F.lit(table).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.lit(number).alias("column_no"),
-                F.count("*").alias("row_count"),
-                F.count_if(F.col(name).isNull()).alias("null_count"),
-                F.count_distinct(name).alias("distinct_count"),
-            )
-            for number, name in enumerate(rows.columns, start=1)
-        ]
-        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        as_text = rows.select(*[F.col(name).cast("string") for name in rows.columns])
+        values = as_text.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
+        names = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+        columns = values.unionByName(names, allowMissingColumns=True).groupBy(
+            F.lit(table).alias("table_name"), "column_name"
+        )
+        return columns.agg(
+            F.array_position(F.lit(rows.columns), F.col("column_name")).cast("int").alias("column_no"),
+            or_zero(F.sum("count")).alias("row_count"),
+            or_zero(F.sum(F.when(F.col("value").isNull(), F.col("count")))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        )
 
     return reduce(DataFrame.unionByName, [profile(table, rows) for table, rows in tables.items()])

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.jobs import extract
-from vitrine.scratch import scratch_folder
+from vitrine.scratch import materialize, scratch_folder
 from vitrine.shop import recovery
 from vitrine.shop.orders import document_digests
 from vitrine.sources import api
+from vitrine.sources.archive import OrderArchive
 from vitrine.sources.raw import ParquetTables, read_table
 
 
@@ -65,5 +66,6 @@ def recovery_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_order_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw documents as JSON, in blocks of 500 listing records, and total each block."""
-    summaries = recovery.order_summaries(read_table(spark, data_dir, "api_pages"))
-    return extract.archive_blocks(summaries, read_table(spark, data_dir, "order_docs"), scratch_folder(spark))
+    summaries, folder = recovery.order_summaries(read_table(spark, data_dir, "api_pages")), scratch_folder(spark)
+    blocks = extract.archive_blocks(materialize(summaries), read_table(spark, data_dir, "order_docs"), folder)
+    return recovery.block_totals(blocks, OrderArchive(spark, folder).read())

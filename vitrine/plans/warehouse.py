@@ -1,7 +1,5 @@
 """Queries that build, merge, publish and audit the warehouse's tables."""
 
-from dataclasses import astuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from vitrine.forecasting.series import REVENUE_DIVISOR
 from vitrine.jobs import merges, refresh
 from vitrine.schemas import CUSTOMER, INSERTED_FACT
 from vitrine.scratch import materialize, scratch_folder
+from vitrine.session import run_together
 from vitrine.shop.catalogue import product_dimension
 from vitrine.shop.customers import current_customers, customer_dimension
 from vitrine.shop.sales_fact import FACT_COLUMNS, sales_fact
@@ -62,10 +61,9 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged tables into a warehouse that holds the order fact of earlier loads, and report."""
     source, staging = ParquetTables(spark, data_dir), Staging(spark, scratch_folder(spark))
     warehouse = Warehouse.temporary(spark)
-    warehouse.replace(SALES_TABLE, source.read("order_facts"))
-    refresh.transform(source, staging)
-    reports = [astuple(report) for report in refresh.load(staging, warehouse)]
-    return spark.createDataFrame(reports, "table_name string, rows_before long, rows_after long, column_names string")
+    earlier_loads = source.read("order_facts")
+    run_together(spark, lambda: warehouse.replace(SALES_TABLE, earlier_loads), lambda: refresh.transform(source, staging))
+    return refresh.load_overview(warehouse, refresh.load(staging, warehouse))
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

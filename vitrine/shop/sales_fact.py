@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import uris
 from vitrine.functions.numbers import list_length
-from vitrine.shop.orders import latest_documents, numbered
+from vitrine.operators.joins import lookup_join
+from vitrine.shop.orders import latest_documents
 
 # Columns of the sales fact, in table order.
 FACT_COLUMNS = (
@@ -60,13 +61,16 @@ def sales_fact(documents: DataFrame) -> DataFrame:
     each other. Items of a document without a number keep only their own columns. See ``item_fact`` for a
     fact without such repeats.
     """
-    # Documents without a number match nothing, so they are spread by seq rather than hashed to one task.
-    sales = order_sales(documents).withColumn("spread", F.coalesce("numero", F.xxhash64("seq")))
-    keys = ["numero", "spread"]
+    # A document without a number is keyed by its own seq, so that such documents neither meet nor pile up.
+    has_number = F.col("numero").isNotNull()
+    sales = order_sales(documents).withColumn("own_key", F.when(~has_number, F.col("seq")))
+    keys = ["numero", "own_key"]
+    headers = sales.select(*keys, F.when(has_number, F.col("header")).alias("header"))
+    payments = sales.where(has_number).select(*keys, F.explode("methods").alias("forma_pagamento"))
     items = sales.select(*keys, F.explode("items").alias("item"))
-    headers = numbered(sales).select(*keys, "header")
-    payments = numbered(sales).select(*keys, F.explode("methods").alias("forma_pagamento"))
-    return _fact_columns(items.join(headers, keys, "left").join(payments, keys, "left"))
+    paid_headers = lookup_join(headers, payments, keys, match_nulls=True)
+    # With the keys reversed the second join gets its own shuffle, in which a much-repeated order can be split.
+    return _fact_columns(lookup_join(paid_headers, items, keys[::-1], "inner", match_nulls=True))
 
 
 def fact_rows(sales: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The raw tables, as Parquet or as landed JSON Lines. Both are read with declared schemas."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Protocol
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import json_values
 from vitrine.schemas import RAW_TABLES
+from vitrine.scratch import materialize
 from vitrine.session import run_together
 from vitrine.sources import files
 
@@ -43,8 +44,15 @@ class JsonLanding:
 
     spark: SparkSession
     folder: str
+    _parsed: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def read(self, name: str) -> DataFrame:
+        """The table as it was when first asked for. Jobs scan a table several times, but it is parsed once."""
+        if name not in self._parsed:
+            self._parsed[name] = materialize(self.scan(name))
+        return self._parsed[name]
+
+    def scan(self, name: str) -> DataFrame:
         """Numbers may be quoted or bare and absent fields are null. A line that is no JSON fails the job."""
         declared = RAW_TABLES[name]
         wire = json_values.wire_type(declared)
