@@ -1,6 +1,7 @@
 """Learned models: accuracy on held-out data, repeatability, and inputs too poor to learn from."""
 
 import random
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -11,7 +12,7 @@ from tests.support import assert_same_rows, document, duckdb_on, frame, raw, row
 from vitrine.analytics.customers import buying_profiles
 from vitrine.learning import prices
 from vitrine.learning.cancellations import cancellation_risks
-from vitrine.learning.recommendations import recommend
+from vitrine.learning.recommendations import PRIOR_MEMBERS, circle_memberships, recommend
 from vitrine.learning.segments import MEASURES, segment_customers
 from vitrine.market.listings import price_fact
 from vitrine.plans.competitors import competitor_price_estimate
@@ -108,3 +109,25 @@ def test_recommendations_find_a_held_out_purchase_within_a_taste(spark):
     assert len(suggested) == 400 * 5
     assert not suggested & {(row["id_cliente"], row["id_produto"]) for row in bought}
     assert np.mean([(customer, products[0]) in suggested for customer, products in baskets.items()]) > 0.9
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_recommendations_equal_scoring_every_product(spark, many_tasks, request, tables):
+    facts = read_table(spark, request.getfixturevalue(tables), "order_facts")
+    purchases = facts.select("id_cliente", "id_produto").dropna(subset="id_cliente").distinct()
+    circles = {row.id_cliente: row.circles for row in circle_memberships(purchases).collect()}
+    bought = set(rows_of(purchases.dropna()))
+    members = Counter(circle for own in circles.values() for circle in own)
+    buyers = Counter((circle, product) for customer, product in bought for circle in circles[customer])
+
+    def score(customer, product) -> float:
+        supported = [circle for circle in circles[customer] if circle is None or buyers[circle, product] > 1]
+        return max(buyers[circle, product] / (members[circle] + PRIOR_MEMBERS) for circle in supported)
+
+    wanted = []
+    for customer in circles:
+        ranked = sorted((-score(customer, p), p) for p in {p for _, p in bought} if (customer, p) not in bought)
+        wanted += [(customer, place, p, -negated) for place, (negated, p) in enumerate(ranked[:5], start=1)]
+    suggested = recommend(facts).collect()
+    assert_same_rows([row[:4] for row in suggested], wanted)
+    assert all(row.because_of is None or (row.id_cliente, row.because_of) in bought for row in suggested)

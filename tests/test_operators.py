@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
 from vitrine.operators import columns, components, picking, running
+from vitrine.operators.cubes import cube_with_distinct_count
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.pairs import recurring_pairs
 from vitrine.operators.similarity import best_matches
@@ -83,6 +84,16 @@ def test_running_totals_span_slices(spark):
     assert rows_of(positions, "seq", "position") == [(seq, 900 - seq) for seq in range(900)]
 
 
+@pytest.mark.parametrize("dimensions", ["a", "abc", "abcd"])
+def test_the_cube_equals_the_built_in_one(spark, dimensions):
+    generator = random.Random(6)
+    records = [[*generator.choices([1, 2, None], k=4), generator.choice([*range(9), None])] for _ in range(300)]
+    rows = frame(spark, "a int, b int, c int, d int, id int", records)
+    wanted = rows.cube(*dimensions).agg(F.grouping_id(), F.count_distinct("id"), F.count("*"))
+    cube = cube_with_distinct_count(rows, dimensions, "id", {"rows": F.lit(1)})
+    assert rows_of(cube, *dimensions, "grouping_id", "distinct", "rows") == rows_of(wanted)
+
+
 def test_exact_medians(spark):
     generator = random.Random(1)
     groups = {size: [generator.randrange(40) for _ in range(size)] for size in (1, 2, 3, 4, 50, 301)}

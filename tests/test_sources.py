@@ -142,6 +142,23 @@ def test_a_database_round_trip_keeps_every_row_and_value(spark):
     assert rows_of(stored) == rows_of(frame(spark, ddl, records * 2))
 
 
+def test_database_writes_survive_repeated_and_failing_tasks(spark, monkeypatch):
+    database, rows = Database.in_memory(spark), spark.range(0, 8, 1, 4)
+    write, repeats = Database._write, [rows.limit(2)]
+
+    def write_and_repeat_a_task(self, table, written, mode):
+        write(self, table, written, mode)
+        if mode == "overwrite" and repeats:
+            write(self, table, repeats.pop(), "append")
+
+    monkeypatch.setattr(Database, "_write", write_and_repeat_a_task)
+    database.append("numbers", rows)
+    with pytest.raises(PySparkException):
+        database.append("numbers", rows.selectExpr("id div (7 - id) AS id"))
+    assert not repeats and rows_of(database.read("numbers", split_by="id")) == rows_of(rows)
+    assert database.query("SELECT tablename FROM sys.systables WHERE tablename LIKE 'NUMBERS%'").count() == 1
+
+
 def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark, configure):
     with pytest.raises(ValueError, match="spark.vitrine.jdbc.url"):
         Database.from_settings(spark)

@@ -1,74 +1,76 @@
-"""Product recommendations from what other buyers of the same products ordered.
+"""Product recommendations from what similar customers ordered.
 
-A rule "buyers of p also buy q" is as strong as the share of p's buyers who did. A product's score for a
-customer is the strongest rule that leads to it from anything they bought (Sarwar et al., "Analysis of
-Recommendation Algorithms for E-Commerce", 2000). A rule with no premise, the product's share of all
-customers, covers those whose purchases say little.
+Customers are never compared pairwise. As in Das et al., "Google News Personalization" (2007), MinHash puts
+each one into a few *circles*, so that two customers share a circle about as often as their purchases overlap.
+A product's score in a circle is the share of members who bought it, and its score for a customer is the best
+in any of their circles. Everyone is also in one common circle, which covers those whose purchases say little.
+The work is linear in the purchases, even with a reseller who has bought the whole catalogue.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.analytics.baskets import memberships
 from vitrine.operators.joins import lookup_join
-from vitrine.operators.pairs import recurring_pairs
 from vitrine.operators.picking import top_per_group
 from vitrine.operators.running import with_position
+from vitrine.scratch import materialize
 
 RECOMMENDATIONS = 5
+HASH_FUNCTIONS = 8
 
-# Imaginary buyers who bought nothing else. They keep a rule seen twice among three buyers from ranking first.
-PRIOR_BUYERS = 10
+# Imaginary members who bought nothing. They keep two buyers in a circle of three from outranking everything.
+PRIOR_MEMBERS = 10
 
 
-def association_rules(purchases: DataFrame) -> DataFrame:
-    """``because_of``, ``item`` and ``score`` of every rule that two or more customers support."""
-    both_ways = [
-        F.struct(
-            F.col(f"item_{premise}").alias("because_of"),
-            F.col(f"item_{conclusion}").alias("item"),
-            (F.col("shared") / (F.col(f"baskets_{premise}") + PRIOR_BUYERS)).alias("score"),
-        )
-        for premise, conclusion in ("ab", "ba")
+def circle_memberships(purchases: DataFrame, hash_functions: int = HASH_FUNCTIONS) -> DataFrame:
+    """Each customer's number of ``owned`` products and their ``circles``.
+
+    A circle is named after the product with the least hash, which all its members bought; the common one is null.
+    """
+    product = F.col("id_produto")
+    least = [
+        F.min_by(product, F.when(product.isNotNull(), F.xxhash64(product, F.lit(seed))))
+        for seed in range(hash_functions)
     ]
-    customers = purchases.agg(F.count_distinct("basket")).scalar()
-    share = F.col("count") / (customers + PRIOR_BUYERS)
-    popular = purchases.groupBy("item").count().select("item", share.alias("score"))
-    learned = recurring_pairs(purchases).select(F.inline(F.array(*both_ways)))
-    return learned.unionByName(popular, allowMissingColumns=True)
+    circles = F.array_distinct(F.array(*least, F.lit(None)))
+    return purchases.groupBy("id_cliente").agg(F.count(product).alias("owned"), circles.alias("circles"))
+
+
+def _offers(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """The products of each circle by ``position``, best first. One member's purchase alone is no evidence."""
+    circle = F.explode("circles").alias("circle")
+    bought = lookup_join(purchases.dropna(), customers, ["id_cliente"], "inner").select(circle, "id_produto")
+    counted = bought.groupBy("circle", "id_produto").agg(F.count("*").alias("buyers"))
+    supported = materialize(counted.where((F.col("buyers") > 1) | F.col("circle").isNull()))
+    return with_position(supported, [F.desc("buyers"), "id_produto"], ["circle"])
 
 
 def _tier(position: Column) -> Column:
-    """Positions 1, 2-3, 4-7 and so on share a tier, which turns "up to a depth" into an equi-join."""
-    return F.length(F.bin(position))
+    """Positions 1-15, 16-31, 32-63 and so on share a tier, which turns "up to a depth" into an equi-join."""
+    return F.length(F.bin(F.shiftright(position, 3)))
 
 
 def recommend(facts: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """The ``count`` best products that each customer has not bought, and the purchase that suggests each.
+    """The ``count`` best products that each customer has not bought.
 
-    The result is exact without scoring every product: a customer who owns n products finds their best new
-    ones among the first n + ``count`` rules of each premise.
+    ``because_of`` is the purchase that names the recommending circle, or null for a general best seller. The
+    ranking is exact without scoring every product: a customer who owns n products finds their best new ones
+    among the first n + ``count`` of each circle.
     """
-    purchases = memberships(facts, "id_cliente", "id_produto")
-    best_first = [F.desc("score"), F.asc("item")]
-    rules = with_position(association_rules(purchases), best_first, ["because_of"])
-
-    depths = purchases.groupBy("basket").agg((F.count("*") + count).alias("depth"))
-    owned = lookup_join(purchases.withColumnRenamed("item", "because_of"), depths, ["basket"], "inner")
-    everyone = facts.select(F.col("id_cliente").alias("basket")).dropna().distinct()
-    unprompted = everyone.join(depths, "basket", "left").fillna({"depth": count})
-    premises = owned.unionByName(unprompted, allowMissingColumns=True)
-    reached = lookup_join(
-        premises.withColumn("tier", F.explode(F.sequence(F.lit(1), _tier(F.col("depth"))))),
-        rules.withColumn("tier", _tier(F.col("position"))),
-        ["because_of", "tier"],
-        "inner",
-        match_nulls=True,
-    ).where(F.col("position") <= F.col("depth"))
-
-    strongest = F.max(F.struct("score", "because_of")).alias("rule")
-    candidates = reached.groupBy("basket", "item").agg(strongest).select("basket", "item", "rule.*")
-    unseen = candidates.join(purchases, ["basket", "item"], "left_anti")
-    return top_per_group(unseen, ["basket"], best_first, count).select(
-        F.col("basket").alias("id_cliente"), "place", F.col("item").alias("id_produto"), "score", "because_of"
+    keys = ["id_cliente", "id_produto"]
+    purchases = materialize(facts.where(F.col("id_cliente").isNotNull()).select(*keys).distinct())
+    customers = materialize(circle_memberships(purchases))
+    members = customers.select("id_cliente", (F.col("owned") + count).alias("depth"), F.explode("circles").alias("circle"))
+    sizes = members.groupBy("circle").agg(F.count("*").alias("members"))
+
+    offers = lookup_join(_offers(purchases, customers), sizes, ["circle"], "inner", match_nulls=True).withColumns(
+        {"score": F.col("buyers") / (F.col("members") + PRIOR_MEMBERS), "tier": _tier(F.col("position"))}
     )
+    requests = members.withColumn("tier", F.explode(F.sequence(F.lit(1), _tier(F.col("depth")))))
+    reached = lookup_join(requests, offers, ["circle", "tier"], "inner", match_nulls=True)
+    unseen = reached.where(F.col("position") <= F.col("depth")).join(purchases, keys, "left_anti")
+
+    best_reason = F.max(F.struct("score", F.col("circle").alias("because_of"))).alias("reason")
+    candidates = unseen.groupBy(*keys).agg(best_reason).select(*keys, "reason.*")
+    best = top_per_group(candidates, ["id_cliente"], [F.desc("score"), F.asc("id_produto")], count)
+    return best.select("id_cliente", "place", "id_produto", "score", "because_of")

@@ -1,15 +1,18 @@
 """Tables in a relational database, written and read in parallel over JDBC."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from vitrine.scratch import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.vitrine.jdbc."
 URL_SETTING = SETTINGS_PREFIX + "url"
 
+_WRITE_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -44,28 +47,64 @@ class Database:
         return cls(spark, "jdbc:derby:memory:vitrine;create=true")
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace the table's schema and rows."""
-        self._write(table, rows, "overwrite")
+        """Replace the table's schema and rows.
+
+        Each task commits on its own, so one that is lost just after its commit gets written twice. The row
+        count reveals that, and the table is then written afresh.
+        """
+        expected = rows.count()
+        for _ in range(_WRITE_ATTEMPTS):
+            self._write(table, rows, "overwrite")
+            if self._aggregate(table, "COUNT(*) AS stored")[0] == expected:
+                return
+        raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Append rows, creating the table if absent."""
-        self._write(table, rows, "append")
+        """Append all rows or none, creating the table if absent.
+
+        The tasks fill a side table, which a single statement then copies.
+        """
+        incoming = f"{table}_{uuid.uuid4().hex[:8]}"
+        columns = ", ".join(map(self._quoted, rows.columns))
+        self._write(table, rows.limit(0), "append")
+        self._write(incoming, rows.limit(0), "error")
+        try:
+            self.replace(incoming, rows)
+            self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {incoming}")
+        finally:
+            self._execute(f"DROP TABLE {incoming}")
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """Read the table over several connections, each taking a range of the integer column ``split_by``."""
         column = self._quoted(split_by)
-        bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) bounds"
-        lowest, highest = self._reader(bounds).load().first()
+        lowest, highest = self._aggregate(table, f"MIN({column}) AS lowest, MAX({column}) AS highest")
         ranges = {"lowerBound": lowest or 0, "upperBound": highest or 0, "numPartitions": self.connections}
-        return self._reader(table).options(partitionColumn=split_by, **ranges).load()
+        return self._reader().options(dbtable=table, partitionColumn=split_by, **ranges).load()
+
+    def query(self, sql: str) -> DataFrame:
+        """The result of a query that the database runs itself. It comes over one connection, so keep it small."""
+        return self._reader().option("query", sql).load()
 
-    def _reader(self, table: str) -> DataFrameReader:
+    def _aggregate(self, table: str, expressions: str) -> Row:
+        return self.query(f"SELECT {expressions} FROM {table}").first()
+
+    def _reader(self) -> DataFrameReader:
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
-        return self.spark.read.format("jdbc").options(url=self.url, dbtable=table, **options)
+        return self.spark.read.format("jdbc").options(url=self.url, **options)
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
         rows.write.jdbc(self.url, table, mode, options)
 
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.options)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
+
     def _quoted(self, column: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
