@@ -31,7 +31,9 @@ JSON_TIMES = [
     "2024-01-31T23:30:00-03:00", "2024-01-31T23:30:00.123456", "2023-12-01T00:00:00Z", "2024-02-30T10:00:00",
     "ontem", "", None, 2024,
 ]
-BROKEN_BODIES = [None, "", "<html></html>", "{}", "[]", "null", "7", '"text"', '{"numero": 1} x', "{}{}", "{'numero': 1}"]
+BROKEN_BODIES = [
+    None, "", "<html></html>", "{}", "[]", "null", "7", '"text"', '{"numero": 1} x', "{}{}", "{'numero': 1}",
+]
 PRODUCT_URIS = [f"/api/v1/produto/{n}" for n in (1, 2, 3, 4, "5/", "007", "x/produto/6", "9" * 20)] + ["/PRODUTO/1", ""]
 CPFS = ["00000000001", "000.000.000-01", "00000000002", "11111111111", "123", "", "00000000003"]
 EMAILS = ["a@mail.example", " A@Mail.Example ", "b@mail.example", "c@mail.example", "no-at-sign", ""]

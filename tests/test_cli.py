@@ -2,14 +2,22 @@
 
 import pytest
 
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, rows_of
 from vitrine.cli import main
+from vitrine.market.listings import price_fact
+from vitrine.session import LARGE_STATE_SETTINGS
 from vitrine.sources.database import Database
 from vitrine.sources.raw import read_table
-from vitrine.sources.warehouse import Warehouse
+from vitrine.sources.warehouse import COMPETITOR_PRICES_TABLE, MARKETPLACE_ORDERS_TABLE, Warehouse
 from vitrine.streaming.inbox import Inbox
 
 
+@pytest.fixture(autouse=True)
+def restore_state_settings(configure):
+    """The command line changes these settings on the shared session."""
+    configure(LARGE_STATE_SETTINGS)
+
+
 def options(**values) -> list[str]:
     return [f"--{name}={value}" for name, value in values.items()]
 
@@ -39,6 +47,19 @@ def test_the_steps_can_run_one_by_one(spark, small_dir, tmp_path):
     assert_matches_statement(customers, "dim_customers", small_dir)
 
 
+@pytest.mark.parametrize("flags", [[], ["--uniform"]])
+def test_competitor_files_are_loaded(spark, small_dir, warehouse, tmp_path, flags):
+    for feed, table in (("listings", "competitor_listings"), ("marketplace", "marketplace_lines")):
+        records = read_table(spark, small_dir, table).orderBy("line_no").drop("line_no")
+        (tmp_path / feed).mkdir()
+        records.toPandas().rename(columns=str.title).to_csv(tmp_path / feed / "export of maio.csv", index=False)
+    folders = {name: tmp_path / name for name in ("listings", "marketplace", "work")}
+    main(["competitors", *options(warehouse=warehouse.folder, namespace=warehouse.namespace, **folders), *flags])
+    assert_matches_statement(warehouse.read(MARKETPLACE_ORDERS_TABLE), "fact_marketplace_orders", small_dir)
+    prices = price_fact(read_table(spark, small_dir, "competitor_listings")).drop("line_no")
+    assert rows_of(warehouse.read(COMPETITOR_PRICES_TABLE), *prices.columns) == rows_of(prices)
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, small_dir, tmp_path):
     Inbox(spark, str(tmp_path / "inbox"), "order_facts").deliver(read_table(spark, small_dir, "order_facts"))
     folders = {name: tmp_path / name for name in ("inbox", "work", "warehouse", "output")}

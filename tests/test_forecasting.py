@@ -137,7 +137,8 @@ def test_demand_counts_idle_months_as_zero_and_is_never_negative(spark):
         if n
     ]
     demand = series.demand_forecast(raw(spark, "order_facts", sales))
-    assert rows_of(demand, "id_produto", "ds", "n_months") == [(p, month(i), 48) for p in (1, 2, 4) for i in range(48, 54)]
+    months = [(product, month(i), 48) for product in (1, 2, 4) for i in range(48, 54)]
+    assert rows_of(demand, "id_produto", "ds", "n_months") == months
     wanted = [4] * 6 + [0] * 6 + [seasonal(i) for i in range(48, 54)]
     assert [yhat for *_, yhat in rows_of(demand, "id_produto", "ds", "yhat")] == pytest.approx(wanted, rel=0.02)
     assert demand.agg(F.min("yhat_lower")).first()[0] == 0
@@ -230,3 +231,11 @@ def test_runs_are_appended_and_earlier_ones_stay(spark, regular_dir, warehouse):
         assert rows_of(run, *alone.columns) == rows_of(alone)
         assert [is_future for _, is_future in rows_of(run, "data", "is_future")[-7:]] == [False] + [True] * 6
     assert warehouse.read(FORECAST_TABLE).count() == history.count()
+
+
+def test_month_end_estimates_lie_a_day_before_the_month_start_ones(spark, regular_dir):
+    starts = rows_of(forecasts.revenue_forecast(spark, regular_dir))
+    ends = rows_of(forecasts.month_end_revenue_forecast(spark, regular_dir))
+    assert starts[:-6] == ends[:-6]
+    for start, end in zip(starts[-6:], ends[-6:]):
+        assert (start[0] - end[0]).days == 1 and end[1] == pytest.approx(start[1], rel=0.02)

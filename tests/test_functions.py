@@ -107,8 +107,8 @@ def test_scaling_and_ratios_give_null_rather_than_fail(spark):
 
 def test_only_one_whole_json_container_is_accepted(spark):
     good = ["{}", " [1, 2]\n", '{"a": {"b": null}}']
-    bad = ["", "7", '"x"', "null", "{} x", "{}{}", "{},{}", "{}]", "[1]],[[2]", "{'a': 1}", '{"a": NaN}', '{"a": 1', None]
-    cases = {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
+    bad = ["", "7", '"x"', "null", "{} x", "{}{}", "{},{}", "{}]", "[1]],[[2]", "{'a': 1}", '{"a": NaN}', '{"a": 1']
+    cases = {**dict.fromkeys(good, True), **dict.fromkeys([*bad, None], False)}
     check(spark, lambda body: json_values.parse_container(body).isNotNull(), cases)
 
 
@@ -116,10 +116,8 @@ def test_only_one_whole_json_container_is_accepted(spark):
     ("declared", "cases"),
     [
         ("bigint", {"7": 7, '"-7"': -7, "7.0": None, '"7 "': None, str(2**63): None, "true": None, "[7]": None}),
-        (
-            "decimal(18,2)",
-            {"1.005": Decimal("1.01"), '"1e2"': 100, "1234567890123456.78": Decimal("1234567890123456.78"), '"x"': None},
-        ),
+        ("decimal(18,2)", {"1.005": Decimal("1.01"), "1234567890123456.78": Decimal("1234567890123456.78")}),
+        ("decimal(18,2)", {'"1e2"': 100, '"x"': None}),
         (
             "timestamp_ntz",
             {
@@ -152,7 +150,7 @@ def test_csv_splitting_undoes_the_standard_writer(spark):
     for number, table in enumerate(tables):
         buffer = io.StringIO()
         csv.writer(buffer, quoting=csv.QUOTE_ALL if number % 3 else csv.QUOTE_MINIMAL).writerows(table)
-        files.append("﻿" * (number % 2) + buffer.getvalue())
+        files.append("\ufeff" * (number % 2) + buffer.getvalue())
     assert evaluate(spark, F.transform(csv_text.records(F.col("text")), csv_text.cells), *files) == tables
 
 

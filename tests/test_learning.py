@@ -48,7 +48,8 @@ def test_segments_do_not_depend_on_partitioning(spark, regular_dir):
 
 
 def test_identical_customers_share_one_segment(spark):
-    profiles = frame(spark, "id_cliente int, recency_days int, order_count int, spend int", [(1, 0, 1, -5), (2, 0, 1, 0)])
+    columns = "id_cliente int, recency_days int, order_count int, spend int"
+    profiles = frame(spark, columns, [(1, 0, 1, -5), (2, 0, 1, 0)])
     assert rows_of(segment_customers(profiles), "segment") == [(0,), (0,)]
 
 
@@ -103,7 +104,8 @@ def test_prices_with_little_or_nothing_to_learn_from(spark, cells, estimate):
 def test_recommendations_find_a_held_out_purchase_within_a_taste(spark):
     generator = random.Random(0)
     # Ten tastes of eight products each. Guessing by popularity would find about one in fifteen.
-    baskets = {customer: generator.sample(range(customer % 10 * 8, customer % 10 * 8 + 8), 4) for customer in range(400)}
+    tastes = [range(first, first + 8) for first in range(0, 80, 8)]
+    baskets = {customer: generator.sample(taste, 4) for customer, taste in enumerate(tastes * 40)}
     bought = [{"id_cliente": customer, "id_produto": p} for customer, products in baskets.items() for p in products[1:]]
     suggested = set(rows_of(recommend(raw(spark, "order_facts", bought)), "id_cliente", "id_produto"))
     assert len(suggested) == 400 * 5

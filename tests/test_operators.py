@@ -135,6 +135,7 @@ def test_recurring_pairs_equal_a_full_expansion(spark, small_basket):
     generator = random.Random(4)
     sizes = [1, 2, 3, 4] * 25 + [12, 20, 45, 60, 150]
     baskets = [{int(200 * generator.random() ** 3) for _ in range(size)} for size in sizes]
+    baskets += [{*range(300, 380), copy} for copy in range(5)]
     popularity = Counter(item for basket in baskets for item in basket)
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     wanted = [(a, b, count, popularity[a], popularity[b]) for (a, b), count in shared.items() if count >= 2]
@@ -149,8 +150,11 @@ def test_a_huge_basket_is_not_paired_up(spark):
     assert rows_of(pairs.groupBy(F.col("item_b") - F.col("item_a"), "shared").count()) == [(1, 2, 100_000)]
 
 
-@pytest.mark.parametrize(("short_set", "threshold"), [(0, Fraction(3, 5)), (4, Fraction(3, 5)), (8, Fraction(1, 3))])
-def test_best_matches_equal_comparing_every_pair(spark, short_set, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "rare_word_uses", "short_core"),
+    [(Fraction(3, 5), 0, 0), (Fraction(3, 5), 0, 4), (Fraction(3, 5), 70, 4), (Fraction(1, 3), 70, 8), (1, 999, 8)],
+)
+def test_best_matches_equal_comparing_every_pair(spark, threshold, rare_word_uses, short_core):
     generator = random.Random(5)
 
     def word_sets(count: int, own_word: str) -> list[set]:
@@ -164,4 +168,14 @@ def test_best_matches_equal_comparing_every_pair(spark, short_set, threshold):
         if max(scores) >= threshold:
             wanted.append((number, scores.index(max(scores)), float(max(scores))))
     sides = [frame(spark, "id int, words array<string>", enumerate(map(sorted, sets))) for sets in (probes, targets)]
-    assert_same_rows(best_matches(*sides, threshold, short_set).collect(), wanted)
+    assert_same_rows(best_matches(*sides, Fraction(threshold), rare_word_uses, short_core).collect(), wanted)
+
+
+def test_a_family_of_near_copies_is_not_paired_up(spark):
+    def family(first_serial: int):
+        serial = (F.col("id") + first_serial).cast("string")
+        return spark.range(60_000).withColumn("words", F.array_append(F.lit(list("abcdefghijkl")), serial))
+
+    matches = best_matches(family(0), family(30_000), Fraction(3, 5))
+    outcomes = matches.groupBy("similarity", F.col("target") == F.greatest(F.col("probe") - 30_000, F.lit(0))).count()
+    assert rows_of(outcomes) == [(12 / 14, True, 30_000), (1.0, True, 30_000)]

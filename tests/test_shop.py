@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 from tests.support import document, raw, rows_of
 from vitrine.analytics.products import best_sellers
@@ -10,6 +11,7 @@ from vitrine.analytics.revenue import revenue_by_month
 from vitrine.shop import catalogue, customers, recovery
 from vitrine.shop.sales_fact import item_fact, sales_fact
 from vitrine.sources import api
+from vitrine.sources.raw import PagedListings
 
 # SKU, name, type, list price and promotional price of the products with ids 1 to 12.
 CATALOGUE = [
@@ -147,3 +149,17 @@ def test_recovery_stops_once_nothing_is_missing(spark):
     assert rows_of(recovery.missing_orders(ledger((1, 3), (6, 5)))) == [(5,)]
     progress = recovery.recovery_progress(ledger((1, 3), (3, 3), (3, 5)))
     assert rows_of(progress) == [(0, 5, 3, 2), (1, 2, 1, 1), (2, 1, 0, 1), (3, 1, 1, 0)]
+
+
+def test_the_catalogue_can_come_straight_from_api_pages(spark):
+    products, prices = listings(spark, CATALOGUE)
+
+    def page(endpoint, record) -> dict:
+        body = json.dumps([record.asDict()], default=str)
+        return {"endpoint": endpoint, "page_offset": record.seq, "http_status": 200, "body": body}
+
+    extracts = {api.PRODUCTS: products.collect(), api.PRICES: prices.collect()}
+    pages = [page(endpoint, record) for endpoint, records in extracts.items() for record in reversed(records)]
+    source = PagedListings(SimpleNamespace(read=lambda name: raw(spark, name, pages)))
+    from_pages = catalogue.product_dimension(source.read("shop_products"), source.read("shop_prices"))
+    assert rows_of(from_pages) == rows_of(catalogue.product_dimension(products, prices))

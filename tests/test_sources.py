@@ -83,7 +83,7 @@ def test_landed_numbers_may_be_quoted_and_fields_absent(spark, tmp_path):
 
 def test_uniform_csv_is_read_as_text_in_file_order(spark, tmp_path):
     (tmp_path / "b.csv").write_text("Código,Preço (R$)\n3,x\n")
-    (tmp_path / "a.csv").write_bytes('﻿Código,Preço (R$)\r\n007,"1,5 ""a""\nb\\"\r\n2,N/A\r\n'.encode())
+    (tmp_path / "a.csv").write_bytes('\ufeffCódigo,Preço (R$)\r\n007,"1,5 ""a""\nb\\"\r\n2,N/A\r\n'.encode())
     cells = csv_exports.read_uniform_csv(spark, str(tmp_path)).orderBy("line_no").drop("line_no")
     assert cells.columns == ["codigo", "preco_r"]
     assert cells.collect() == [("007", '1,5 "a"\nb\\'), ("2", None), ("3", "x")]
@@ -113,6 +113,16 @@ def test_replace_changes_the_schema_and_append_keeps_rows(spark, warehouse):
         warehouse.replace("../t", frame(spark, KEYED, []))
 
 
+def test_a_folder_made_by_someone_else_is_never_replaced(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    (tmp_path / "t" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        Staging(spark, str(tmp_path)).write({"t": spark.range(1)})
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path), "borrowed").replace("t", spark.range(1))
+    assert (tmp_path / "t" / "notes.txt").read_text() == "keep me"
+
+
 def test_tables_are_found_again_without_a_metastore(spark, tmp_path):
     Warehouse(spark, str(tmp_path), "first_session").append("t", frame(spark, KEYED, [(1, "a")]))
     assert Warehouse(spark, str(tmp_path), "second_session").append("t", frame(spark, KEYED, [(1, "a")])).count() == 2

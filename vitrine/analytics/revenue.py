@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.analytics.facts import category, distinct_orders, item_revenue, load_month, order_month
-from vitrine.forecasting.series import REVENUE_DIVISOR, category_series
+from vitrine.forecasting.series import REVENUE_DIVISOR, item_revenue_series
 from vitrine.functions.dates import month_range, month_start
 from vitrine.functions.numbers import or_zero, ratio, scaled
 from vitrine.functions.text import first_word
@@ -61,7 +61,7 @@ def category_growth(facts: DataFrame) -> DataFrame:
     months = Window.partitionBy("categoria").orderBy("ds")
     gap_end = F.coalesce(F.add_months(F.lead("ds").over(months), -1), "ds")
     spread = (
-        category_series(facts)
+        item_revenue_series(facts, ["categoria"])
         .withColumn("gap_end", gap_end)
         .withColumn("month", F.explode(month_range(F.col("ds"), F.col("gap_end"))))
     )

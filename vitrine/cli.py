@@ -12,9 +12,9 @@ from vitrine.forecasting import model
 from vitrine.forecasting.series import REVENUE_DIVISOR
 from vitrine.jobs import competitors, extract, forecasts, refresh
 from vitrine.plans.listing import named_queries
-from vitrine.session import build_session
+from vitrine.session import LARGE_STATE_SETTINGS, build_session
 from vitrine.sources.database import Database
-from vitrine.sources.raw import JsonLanding, ParquetTables, RawSource
+from vitrine.sources.raw import JsonLanding, PagedListings, ParquetTables, RawSource
 from vitrine.sources.staging import Staging
 from vitrine.sources.warehouse import NAMESPACE, SALES_TABLE, Warehouse
 from vitrine.streaming.setups import STREAMS, StreamPlaces
@@ -40,7 +40,6 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 def run_extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect, archive and reconcile the documents of all listed orders."""
     extract.extract_orders(_source(spark, args), args.work, strict=args.strict)
-    extract.reconcile(_source(spark, args), args.work)
 
 
 def run_transform(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,14 +55,18 @@ def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run extract, transform and load."""
     warehouse = _warehouse(spark, args)
-    refresh.refresh(_source(spark, args), args.work, warehouse, args.run_id, args.archive)
+    source = PagedListings(_source(spark, args)) if args.paged_listings else _source(spark, args)
+    refresh.refresh(source, args.work, warehouse, args.run_id, args.archive)
     refresh.control_totals(warehouse).show()
 
 
 def run_competitors(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load both competitor facts from folders of CSV exports."""
-    folders = (args.listings, args.marketplace, args.work)
-    competitors.load_export_folders(*folders, _warehouse(spark, args), args.strict).show()
+    warehouse = _warehouse(spark, args)
+    if args.uniform:
+        competitors.load_uniform_files(args.listings, args.marketplace, warehouse, args.strict)
+    else:
+        competitors.load_export_folders(args.listings, args.marketplace, args.work, warehouse, args.strict).show()
 
 
 def run_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,10 +141,14 @@ def build_parser() -> argparse.ArgumentParser:
     nightly = command(run_refresh, "raw", "format", "work", "warehouse", "namespace")
     nightly.add_argument("--run-id", default="", help="lets a repeated run skip to the load if it was staged")
     nightly.add_argument("--archive", action="store_true", help="also archive the raw documents as JSON")
+    nightly.add_argument(
+        "--paged-listings", action="store_true", help="take customers, products and prices from the API pages"
+    )
 
     exports = command(run_competitors, "work", "warehouse", "namespace", "strict")
     exports.add_argument("--listings", required=True, help="folder of price listing exports")
     exports.add_argument("--marketplace", required=True, help="folder of marketplace order exports")
+    exports.add_argument("--uniform", action="store_true", help="each feed has one header; allows files of any size")
 
     forecast = command(run_forecast, "warehouse", "namespace")
     forecast.add_argument("--divisor", type=float, default=REVENUE_DIVISOR, help="unit of the forecast, in reais")
@@ -175,4 +182,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("vitrine").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    args.run(build_session(settings=LARGE_STATE_SETTINGS), args)

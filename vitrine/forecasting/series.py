@@ -15,7 +15,7 @@ REVENUE_DIVISOR = 10
 ESTABLISHED_MONTHS = 24
 
 
-def monthly_sums(rows: DataFrame, value: Column, keys: Sequence[Column | str] = ()) -> DataFrame:
+def monthly_sums(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -> DataFrame:
     """The sum of ``value`` per key and month of ``data_pedido``. Months without a value stay absent."""
     known = rows.where(F.col("data_pedido").isNotNull() & value.isNotNull())
     return known.groupBy(*keys, order_month().alias("ds")).agg(F.sum(value).alias("y"))
@@ -27,8 +27,9 @@ def revenue_series(facts: DataFrame, divisor: float = REVENUE_DIVISOR, once_per_
     return monthly_sums(rows, F.col(subtotal)).withColumn("y", scaled(F.col("y"), divisor))
 
 
-def category_series(facts: DataFrame) -> DataFrame:
-    return monthly_sums(facts, item_revenue(), [category().alias("categoria")])
+def item_revenue_series(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Monthly price times units for each value of ``keys``: columns of the fact, or ``categoria``."""
+    return monthly_sums(facts.withColumn("categoria", category()), item_revenue(), keys)
 
 
 def state_series(marketplace_orders: DataFrame) -> DataFrame:

@@ -40,6 +40,12 @@ def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
     return replace_dataset(marketplace.unreadable_lines(lines), folder, BAD_LINES)
 
 
+def load_uniform_files(listings_path: str, marketplace_path: str, warehouse: Warehouse, strict: bool = False) -> None:
+    """Replace both facts from CSV files of any size. Each path is a file, or a folder of files with one header."""
+    load_prices(csv_exports.read_uniform_csv(warehouse.spark, listings_path).drop("line_no"), warehouse, strict)
+    load_marketplace(csv_exports.read_uniform_csv(warehouse.spark, marketplace_path), warehouse, strict)
+
+
 def load_export_folders(
     listings_folder: str, marketplace_folder: str, quarantine_folder: str, warehouse: Warehouse, strict: bool = False
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from vitrine.scratch import materialize
+from vitrine.scratch import materialize, materialize_all
 from vitrine.session import run_together
 from vitrine.shop import recovery
 from vitrine.sources import api
@@ -53,6 +53,10 @@ def fetched_documents(source: RawSource) -> DataFrame:
     return recovery.fetched_documents(source.read("order_docs"), api.order_documents(source.read("order_retries")))
 
 
+def _store_pending(summaries: DataFrame, ledger: DataFrame, folder: str) -> DataFrame:
+    return replace_dataset(recovery.pending_summaries(summaries, ledger), folder, PENDING_ORDERS)
+
+
 def _report(ledger: DataFrame) -> OrderCounts:
     counts = OrderCounts(**recovery.ledger_counts(ledger).first().asDict())
     log.info("%s", counts)
@@ -64,27 +68,30 @@ def extract_orders(
 ) -> tuple[DataFrame, OrderCounts]:
     """Store the documents of every listed order as one nested dataset, and quarantine what cannot be read.
 
-    A rerun replaces the job's datasets in ``folder``. With ``strict``, a bad page fails the job before
-    anything is replaced.
+    Orders still missing are stored as the work list of the next fetch. A rerun replaces the job's datasets
+    in ``folder``. With ``strict``, a bad page fails the job before anything is replaced.
     """
     pages, responses = source.read("api_pages"), source.read("order_retries")
-    summaries = materialize(recovery.order_summaries(pages, strict))
-
-    def collect() -> tuple[DataFrame, OrderCounts]:
-        recovered = materialize(api.order_documents(responses))
-        documents = recovery.fetched_documents(source.read("order_docs"), recovered)
-        ledger = materialize(recovery.order_ledger(summaries, documents))
-        collected = replace_dataset(recovery.collected_documents(documents, ledger), folder, COLLECTED_ORDERS)
-        return collected, _report(ledger)
-
-    side_outputs = [lambda: quarantine_pages(pages, folder), lambda: quarantine_responses(responses, folder)]
-    if archive:
-        side_outputs.append(lambda: archive_blocks(summaries, source.read("order_docs"), folder))
-    return run_together(pages.sparkSession, collect, *side_outputs)[0]
+    first_pass = source.read("order_docs")
+    summaries, recovered = materialize_all(recovery.order_summaries(pages, strict), api.order_documents(responses))
+    documents = recovery.fetched_documents(first_pass, recovered)
+    ledger = materialize(recovery.order_ledger(summaries, documents))
+    collected, counts, *_ = run_together(
+        pages.sparkSession,
+        lambda: replace_dataset(recovery.collected_documents(documents, ledger), folder, COLLECTED_ORDERS),
+        lambda: _report(ledger),
+        lambda: quarantine_pages(pages, folder),
+        lambda: quarantine_responses(responses, folder),
+        lambda: _store_pending(summaries, ledger, folder),
+        lambda: archive_blocks(summaries, first_pass, folder) if archive else None,
+    )
+    return collected, counts
 
 
 def reconcile(source: RawSource, folder: str) -> tuple[DataFrame, OrderCounts]:
-    """Store the listing records that still lack a document, as the work list of the next fetch."""
-    summaries = materialize(recovery.order_summaries(source.read("api_pages")))
-    ledger = materialize(recovery.order_ledger(summaries, fetched_documents(source)))
-    return replace_dataset(recovery.pending_summaries(summaries, ledger), folder, PENDING_ORDERS), _report(ledger)
+    """Only store the listing records that still lack a document, as the work list of the next fetch."""
+    summaries, found = materialize_all(
+        recovery.order_summaries(source.read("api_pages")), fetched_documents(source).select("numero", "retry_round")
+    )
+    ledger = materialize(recovery.order_ledger(summaries, found))
+    return _store_pending(summaries, ledger, folder), _report(ledger)

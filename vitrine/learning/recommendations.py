@@ -60,7 +60,8 @@ def recommend(facts: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     keys = ["id_cliente", "id_produto"]
     purchases = materialize(facts.where(F.col("id_cliente").isNotNull()).select(*keys).distinct())
     customers = materialize(circle_memberships(purchases))
-    members = customers.select("id_cliente", (F.col("owned") + count).alias("depth"), F.explode("circles").alias("circle"))
+    depth = (F.col("owned") + count).alias("depth")
+    members = customers.select("id_cliente", depth, F.explode("circles").alias("circle"))
     sizes = members.groupBy("circle").agg(F.count("*").alias("members"))
 
     offers = lookup_join(_offers(purchases, customers), sizes, ["circle"], "inner", match_nulls=True).withColumns(

@@ -28,7 +28,8 @@ def exported_listings(screened: DataFrame, max_columns: int = MAX_LISTING_COLUMN
     """
     accepted = screened.where((F.col("feed") == FEED) & F.col("reason").isNull())
     names = accepted.select(F.explode("names").alias("name")).where(F.col("name") != "price_brl")
-    commonest = [row.name for row in names.groupBy("name").count().orderBy(F.desc("count"), "name").take(max_columns + 1)]
+    by_use = names.groupBy("name").count().orderBy(F.desc("count"), "name")
+    commonest = [row.name for row in by_use.take(max_columns + 1)]
     own_columns = ["price_brl", *commonest[:max_columns]]
 
     cells = F.col("cells")

@@ -3,8 +3,8 @@
 Pairing up a basket of n items costs n squared, although hardly any of a huge basket's pairs occur twice.
 Following Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms" (1985), each membership is
 followed from its cheaper end: to the other items of its basket, or, if it is *heavy* because the basket is
-large and outnumbers the item's baskets, to the other baskets of its item. Heavy memberships give rise only
-to pairs that are in the result.
+large and outnumbers the item's baskets, to the other baskets of its item. Heavy memberships are paired only
+where two baskets overlap, and every such pair belongs to the result.
 """
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from vitrine.scratch import materialize
 
 SMALL_BASKET = 64
 
+_ANCHORS_PER_SALT = 64
 _PAIR = ["anchor", "partner"]
 
 
@@ -27,7 +28,7 @@ def recurring_pairs(memberships: DataFrame, small_basket: int = SMALL_BASKET) ->
     """
     members = materialize(_weighed(memberships, small_basket))
     counts = _count_within_baskets(members)
-    heavy = members.where("heavy").select("basket", "item")
+    heavy = members.where("heavy").drop("heavy")
     if not heavy.isEmpty():
         counts = _add_heavy_baskets(materialize(counts), heavy)
 
@@ -50,6 +51,7 @@ def _weighed(memberships: DataFrame, small_basket: int) -> DataFrame:
     weighed = lookup_join(lookup_join(memberships, sizes, ["basket"], "inner"), popularity, ["item"], "inner")
     return weighed.select(
         "basket",
+        "size",
         F.struct("baskets", F.col("item").alias("id")).alias("item"),
         (F.col("size") > F.greatest("baskets", F.lit(small_basket))).alias("heavy"),
     )
@@ -65,7 +67,7 @@ def _count_within_baskets(members: DataFrame) -> DataFrame:
 
 def _add_heavy_baskets(counts: DataFrame, heavy: DataFrame) -> DataFrame:
     """Add the baskets in which the anchor, and therefore the less popular partner too, is heavy."""
-    as_anchor, as_partner = (heavy.withColumnRenamed("item", role) for role in _PAIR)
+    as_anchor, as_partner = (heavy.select("basket", F.col("item").alias(role)) for role in _PAIR)
     seen_elsewhere = lookup_join(counts.select(*_PAIR), as_anchor, ["anchor"], "left_semi")
     candidates = seen_elsewhere.unionByName(_pairs_in_two_baskets(heavy)).distinct()
     with_partner = lookup_join(candidates, as_partner, ["partner"], "inner")
@@ -75,8 +77,18 @@ def _add_heavy_baskets(counts: DataFrame, heavy: DataFrame) -> DataFrame:
 
 
 def _pairs_in_two_baskets(heavy: DataFrame) -> DataFrame:
-    others = heavy.withColumnRenamed("basket", "other")
+    """At least the pairs that are heavy in two baskets. Large overlaps are salted over many tasks."""
+    others = heavy.select(F.col("basket").alias("other"), "item")
     overlaps = heavy.join(others, "item").where(F.col("basket") < F.col("other"))
-    as_anchor, as_partner = (overlaps.withColumnRenamed("item", role) for role in _PAIR)
-    pairs = as_anchor.join(as_partner, ["basket", "other"]).where(F.col("partner") < F.col("anchor"))
-    return pairs.select(*_PAIR)
+    # A basket with many near-copies would yield the same pairs for each, so its overlaps are pooled instead.
+    pooled = F.sum(F.col("count") ** 2) > F.col("size") ** 2
+    salts = F.ceil(F.when(pooled, F.col("size")).otherwise(F.max("count")) / _ANCHORS_PER_SALT)
+    overlap_sizes = overlaps.groupBy("basket", "size", "other").count()
+    layouts = overlap_sizes.groupBy("basket", "size").agg(pooled.alias("pooled"), salts.alias("salts"))
+
+    group = F.struct("basket", F.when(~F.col("pooled"), F.col("other")).alias("other")).alias("group")
+    groups = lookup_join(overlaps, layouts, ["basket", "size"], "inner").select(group, "item", "salts").distinct()
+    anchors = groups.select("group", F.pmod(F.xxhash64("item"), "salts").alias("salt"), F.col("item").alias("anchor"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    partners = groups.select("group", every_salt, F.col("item").alias("partner"))
+    return anchors.join(partners, ["group", "salt"]).where(F.col("partner") < F.col("anchor")).select(*_PAIR)

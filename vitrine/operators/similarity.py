@@ -1,11 +1,13 @@
 """The exact best match between word sets by Jaccard similarity.
 
-Short sets are never compared pairwise. A good match shares one of a few subsets with its probe, and of all
-targets that hold a given subset only the smallest, then earliest, can be the best. So targets are reduced
-to one per subset by an aggregate, and each probe looks up its own subsets. Common words cost nothing extra.
-
-Long sets have too many subsets. They meet their candidates through their rarest words, with the prefix,
-length and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+Sets that share a rare word are compared directly; a rare word brings few pairs by definition. Between all
+others, only a set's size and its common words, its *core*, matter. So sets with the same core are pooled,
+and a whole family of near-copies is searched as one.
+
+Short cores are not compared pairwise at all. A good match shares one of a few subsets with its probe, and of
+all targets that hold a given subset only the smallest, then earliest, can be the best. Long cores have too many
+subsets, and meet through the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
+Duplicate Detection" (2008).
 """
 
 from fractions import Fraction
@@ -14,76 +16,100 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.joins import lookup_join
-from vitrine.scratch import materialize
+from vitrine.scratch import materialize, materialize_all
 
-SHORT_SET = 8
+RARE_WORD_USES = 64
+SHORT_CORE = 8
 
 
 def best_matches(
-    probes: DataFrame, targets: DataFrame, threshold: Fraction, short_set: int = SHORT_SET
+    probes: DataFrame,
+    targets: DataFrame,
+    threshold: Fraction,
+    rare_word_uses: int = RARE_WORD_USES,
+    short_core: int = SHORT_CORE,
 ) -> DataFrame:
     """For each probe, the most similar target at or above ``threshold``; ties go to the least target id.
 
     Both inputs have a unique ``id`` and ``words``, an array without repeats. Returns ``probe``, ``target``
-    and ``similarity``. ``short_set`` only tunes the plan; the result is the same for any value.
+    and ``similarity``. The last two arguments only tune the plan; the result is the same for any values.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The similarity threshold must lie above 0 and not above 1")
-    vocabulary = materialize(_shared_vocabulary(probes, targets))
-    probes, targets = (materialize(_profiles(side, vocabulary, threshold)) for side in (probes, targets))
-
-    short = F.array_size("usable") <= short_set
-    candidates = (
-        _through_subsets(probes.where(short), targets.where(short))
-        .unionByName(_through_rare_words(probes.where(~short), targets, threshold))
-        .unionByName(_through_rare_words(probes.where(short), targets.where(~short), threshold))
-    )
-    overlap = F.col("overlap")
-    union = F.col("probe_size") + F.col("target_size") - overlap
-    similar = candidates.where(overlap * threshold.denominator >= union * threshold.numerator)
-    return similar.groupBy("probe").agg(
-        F.min_by("target", F.struct(-overlap / union, "target")).alias("target"),
-        F.max(overlap / union).alias("similarity"),
-    )
+    vocabulary = materialize(_shared_vocabulary(probes, targets).withColumn("rare", F.col("uses") <= rare_word_uses))
+    probes, targets = materialize_all(*[_profiles(side, vocabulary, threshold) for side in (probes, targets)])
+    through_rare_words = _through_prefixes(probes, targets, threshold, F.col("rare_words"))
+    return _best(through_rare_words.unionByName(_through_cores(probes, targets, threshold, short_core)))
 
 
 def _shared_vocabulary(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """The words that occur on both sides, with their ``frequency``."""
-    uses = probes.select(F.explode("words").alias("word"), F.lit(True).alias("in_probe")).unionByName(
-        targets.select(F.explode("words").alias("word"), F.lit(False).alias("in_probe"))
-    )
+    """The words that occur on both sides, with their number of ``uses``."""
+    probe_words = probes.select(F.explode("words").alias("word"), F.lit(True).alias("in_probe"))
+    words = probe_words.union(targets.select(F.explode("words"), F.lit(False)))
     on_both_sides = F.bool_or("in_probe") & ~F.bool_and("in_probe")
-    words = uses.groupBy("word").agg(F.count("*").alias("frequency"), on_both_sides.alias("shared"))
-    return words.where("shared").drop("shared")
+    counted = words.groupBy("word").agg(F.count("*").alias("uses"), on_both_sides.alias("shared"))
+    return counted.where("shared").drop("shared")
 
 
 def _profiles(sets: DataFrame, vocabulary: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set that can match at all: its ``size``, the overlap ``needed``, its ``usable`` words rarest first."""
+    """Each set's ``size``, the overlap ``needed`` to match, and its ``usable`` words, ``rare_words`` first."""
     words = sets.select("id", F.array_size("words").alias("size"), F.explode("words").alias("word"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "word")))["word"]
-    return (
+    by_rarity = F.sort_array(F.collect_list(F.struct("uses", "word")))["word"]
+    return _able_to_match(
         lookup_join(words, vocabulary, ["word"], "inner")
         .groupBy("id", "size")
-        .agg(by_rarity.alias("usable"))
+        .agg(by_rarity.alias("usable"), F.count_if("rare").cast("int").alias("rare_words"))
         .withColumn("needed", _share_of(F.col("size"), threshold))
-        .where(F.array_size("usable") >= F.col("needed"))
     )
 
 
+def _able_to_match(profiles: DataFrame) -> DataFrame:
+    return profiles.where(F.array_size("usable") >= F.col("needed"))
+
+
 def _share_of(count: Column, share: Fraction) -> Column:
     return F.ceil(count * share.numerator / share.denominator).cast("int")
 
 
-def _through_subsets(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """One candidate per probe subset. ``overlap`` is a lower bound that is exact for the best match."""
-    champions = _subsets(targets).groupBy("subset").agg(F.min(F.struct("size", "id")).alias("champion"))
-    return lookup_join(_subsets(probes), champions, ["subset"], "inner").select(
-        F.col("id").alias("probe"),
-        F.col("size").alias("probe_size"),
-        F.col("champion.id").alias("target"),
-        F.col("champion.size").alias("target_size"),
-        F.array_size("subset").alias("overlap"),
+def _overlap_needed(threshold: Fraction) -> Column:
+    return _share_of(F.col("probe_size") + F.col("target_size"), threshold / (1 + threshold))
+
+
+def _similar(pairs: DataFrame, overlap: Column, threshold: Fraction) -> DataFrame:
+    similarity = overlap / (F.col("probe_size") + F.col("target_size") - overlap)
+    return pairs.where(overlap >= _overlap_needed(threshold)).select("probe", "target", similarity.alias("similarity"))
+
+
+def _best(matches: DataFrame) -> DataFrame:
+    winner = F.min_by("target", F.struct(-F.col("similarity"), "target"))
+    return matches.groupBy("probe").agg(winner.alias("target"), F.max("similarity").alias("similarity"))
+
+
+def _through_cores(probes: DataFrame, targets: DataFrame, threshold: Fraction, short_core: int) -> DataFrame:
+    """Each probe's best match by common words alone. The similarity is exact if they share no rare word."""
+    core = ["usable", "size", "needed"]
+    common_words = F.slice("usable", F.col("rare_words") + 1, F.col("size"))
+    probes, targets = (_able_to_match(side.withColumn("usable", common_words)) for side in (probes, targets))
+    probe_cores, target_cores = materialize_all(
+        *[side.groupBy(*core).agg(F.min("id").alias("id")) for side in (probes, targets)]
+    )
+
+    short, any_word = F.array_size("usable") <= short_core, F.col("size")
+    core_matches = _best(
+        _through_subsets(probe_cores.where(short), target_cores.where(short), threshold)
+        .unionByName(_through_prefixes(probe_cores.where(~short), target_cores, threshold, any_word))
+        .unionByName(_through_prefixes(probe_cores.where(short), target_cores.where(~short), threshold, any_word))
     )
+    matched_cores = probe_cores.withColumnRenamed("id", "probe").join(core_matches, "probe").drop("probe")
+    return lookup_join(probes, matched_cores, core, "inner").select(F.col("id").alias("probe"), "target", "similarity")
+
+
+def _through_subsets(probes: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
+    """One candidate per probe subset. The subset bounds the overlap from below, exactly for the best match."""
+    champion = F.min(F.struct(F.col("size").alias("target_size"), F.col("id").alias("target")))
+    champions = _subsets(targets).groupBy("subset").agg(champion.alias("champion")).select("subset", "champion.*")
+    pairs = lookup_join(_subsets(probes).toDF("probe", "probe_size", "subset"), champions, ["subset"], "inner")
+    return _similar(pairs, F.array_size("subset"), threshold)
 
 
 def _subsets(profiles: DataFrame) -> DataFrame:
@@ -93,20 +119,17 @@ def _subsets(profiles: DataFrame) -> DataFrame:
     return large_enough.select("id", "size", chosen.alias("subset"))
 
 
-def _through_rare_words(probes: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs that have enough words left, from a shared rare word on, to reach the threshold."""
-    needed = _share_of(F.col("probe_size") + F.col("target_size"), threshold / (1 + threshold))
-    pairs = _rare_words(probes, "probe").join(_rare_words(targets, "target"), "word")
-    overlap = F.array_size(F.array_intersect("probe_words", "target_words"))
-    return pairs.where(F.least("probe_left", "target_left") >= needed).select(
-        "probe", "probe_size", "target", "target_size", overlap.alias("overlap")
-    )
+def _through_prefixes(probes: DataFrame, targets: DataFrame, threshold: Fraction, leading: Column) -> DataFrame:
+    """The similar pairs whose rarest shared word is among the ``leading`` words of each."""
+    pairs = _prefix_words(probes, "probe", leading).join(_prefix_words(targets, "target", leading), "word")
+    enough_words_left = pairs.where(F.least("probe_left", "target_left") >= _overlap_needed(threshold))
+    return _similar(enough_words_left, F.array_size(F.array_intersect("probe_words", "target_words")), threshold)
 
 
-def _rare_words(profiles: DataFrame, side: str) -> DataFrame:
-    """The words of which any match must share one: all but the ``needed - 1`` most common."""
-    rarest = F.slice("usable", 1, F.array_size("usable") - F.col("needed") + 1)
-    return profiles.select("*", F.posexplode(rarest).alias("position", "word")).select(
+def _prefix_words(profiles: DataFrame, side: str, leading: Column) -> DataFrame:
+    """A match cannot begin among the last ``needed - 1`` words, as too few would follow."""
+    prefix = F.slice("usable", 1, F.least(leading, F.array_size("usable") - F.col("needed") + 1))
+    return profiles.select("*", F.posexplode(prefix).alias("position", "word")).select(
         "word",
         F.col("id").alias(side),
         F.col("size").alias(f"{side}_size"),

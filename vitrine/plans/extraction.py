@@ -59,6 +59,11 @@ def missing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.missing_orders(_order_ledger(spark, data_dir))
 
 
+def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct orders were listed, fetched, and missing before and after recovery."""
+    return recovery.ledger_counts(_order_ledger(spark, data_dir))
+
+
 def recovery_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the set of missing orders shrinks with each retry."""
     return recovery.recovery_progress(_order_ledger(spark, data_dir))

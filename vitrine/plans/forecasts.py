@@ -11,15 +11,15 @@ from vitrine.scratch import scratch_folder
 from vitrine.sources.raw import ParquetTables, read_table
 from vitrine.sources.warehouse import FORECAST_TABLE, Warehouse
 
-_CATEGORY = ["categoria"]
+_CATEGORY = ("categoria",)
 
 
 def _category_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.category_series(read_table(spark, data_dir, "order_facts"))
+    return series.item_revenue_series(read_table(spark, data_dir, "order_facts"), _CATEGORY)
 
 
-def _category_forecast(spark: SparkSession, data_dir: str, horizon: int = model.HORIZON) -> DataFrame:
-    return model.forecast(_category_series(spark, data_dir), _CATEGORY, horizon)
+def _category_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.forecast(_category_series(spark, data_dir), _CATEGORY)
 
 
 def _stored_revenue_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -35,6 +35,11 @@ def revenue_forecast(
     return _stored_revenue_forecast(spark, data_dir, divisor=divisor, horizon=horizon)
 
 
+def month_end_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue forecast with its future points at month ends, starting with that of the last month."""
+    return _stored_revenue_forecast(spark, data_dir, anchor=model.MONTH_END)
+
+
 def order_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue forecast in whole reais with each order counted once, which is what the shop takes in."""
     return _stored_revenue_forecast(spark, data_dir, divisor=1, once_per_order=True)
@@ -55,9 +60,15 @@ def forecast_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FORECAST_TABLE)
 
 
-def category_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = model.HORIZON) -> DataFrame:
-    """Monthly item revenue of every category, fitted and continued."""
-    return _category_forecast(spark, data_dir, horizon).select("categoria", "ds", *model.ESTIMATES)
+def category_revenue_forecast(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = _CATEGORY, horizon: int = model.HORIZON
+) -> DataFrame:
+    """Monthly item revenue of every category, fitted and continued.
+
+    ``keys`` may name any columns of the fact, beside or instead of ``categoria``.
+    """
+    revenue = series.item_revenue_series(read_table(spark, data_dir, "order_facts"), keys)
+    return model.forecast(revenue, keys, horizon).select(*keys, "ds", *model.ESTIMATES)
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.shop import catalogue, customers
-from vitrine.sources.raw import read_table
+from vitrine.sources.raw import ParquetTables, read_table
 
 
 def parse_sku(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +19,14 @@ def product_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ambiguous SKUs, base names and prices of which the dimension takes the first."""
-    return catalogue.conflicts(read_table(spark, data_dir, "shop_products"), read_table(spark, data_dir, "shop_prices"))
+    source = ParquetTables(spark, data_dir)
+    return catalogue.conflicts(source.read("shop_products"), source.read("shop_prices"))
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new and changed prices in a later extract."""
-    return catalogue.changed_prices(read_table(spark, data_dir, "shop_prices"), read_table(spark, data_dir, "api_pages"))
+    source = ParquetTables(spark, data_dir)
+    return catalogue.changed_prices(source.read("shop_prices"), source.read("api_pages"))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

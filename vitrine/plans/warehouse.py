@@ -61,8 +61,11 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged tables into a warehouse that holds the order fact of earlier loads, and report."""
     source, staging = ParquetTables(spark, data_dir), Staging(spark, scratch_folder(spark))
     warehouse = Warehouse.temporary(spark)
-    earlier_loads = source.read("order_facts")
-    run_together(spark, lambda: warehouse.replace(SALES_TABLE, earlier_loads), lambda: refresh.transform(source, staging))
+    run_together(
+        spark,
+        lambda: warehouse.replace(SALES_TABLE, source.read("order_facts")),
+        lambda: refresh.transform(source, staging),
+    )
     return refresh.load_overview(warehouse, refresh.load(staging, warehouse))
 
 
@@ -122,8 +125,8 @@ def database_publish(
 
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and product ids in the fact that the dimensions lack, and why."""
-    source = ParquetTables(spark, data_dir)
-    return integrity.orphan_keys(source.read("order_facts"), source.read("shop_customers"), source.read("shop_products"))
+    read = ParquetTables(spark, data_dir).read
+    return integrity.orphan_keys(read("order_facts"), read("shop_customers"), read("shop_products"))
 
 
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ Everything lives under the shared folder that the cluster names in ``spark.check
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.session import run_together
 from vitrine.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -42,3 +44,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` independent DataFrames side by side."""
+    return run_together(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])

@@ -11,6 +11,8 @@ from vitrine.sources.raw import JSON_WRITE_OPTIONS
 
 ARCHIVED_DOCUMENT = StructType([*RAW_TABLES["order_docs"], StructField("block_no", ID)])
 
+_DATASET = "order_blocks"
+
 
 @dataclass(frozen=True)
 class OrderArchive:
@@ -23,11 +25,7 @@ class OrderArchive:
         # Rebalancing gives one file per block, yet splits a block that a much-repeated order inflates.
         by_block = documents.select(*ARCHIVED_DOCUMENT.names).hint("rebalance", "block_no")
         writer = by_block.write.options(partitionOverwriteMode="static", **JSON_WRITE_OPTIONS)
-        writer.partitionBy("block_no").json(self._path, mode="overwrite")
+        writer.partitionBy("block_no").json(files.claim(self.spark, self.folder, _DATASET), mode="overwrite")
 
     def read(self) -> DataFrame:
-        return self.spark.read.json(self._path, schema=ARCHIVED_DOCUMENT, mode="FAILFAST")
-
-    @property
-    def _path(self) -> str:
-        return files.join(self.folder, "order_blocks")
+        return self.spark.read.json(files.join(self.folder, _DATASET), schema=ARCHIVED_DOCUMENT, mode="FAILFAST")

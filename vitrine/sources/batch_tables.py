@@ -24,6 +24,7 @@ class BatchLog:
         self.spark = spark
         self.folder = folder
         self.schema = StructType([*schema.toNullable(), StructField(BATCH, LongType())])
+        self._columns = schema.names
         self._committed: set[int] = set()
 
     def batches(self) -> list[int]:
@@ -42,7 +43,8 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Store ``rows`` as that batch, unless it is stored already."""
         if not self.holds(batch_no):
-            rows.select(*self.schema.names[:-1]).write.parquet(self._path(batch_no), mode="overwrite")
+            writer = rows.select(*self._columns).write.options(**files.MARK_COMMIT)
+            writer.parquet(self._path(batch_no), mode="overwrite")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all committed ones."""

@@ -41,7 +41,8 @@ def read_export_folders(spark: SparkSession, folders: Mapping[str, str]) -> Data
         [(number, feed, name) for number, (name, feed) in enumerate(listed, start=1)],
         "file_id bigint, feed string, file_name string",
     )
-    columns = (F.input_file_name().alias("file_name"), F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    columns = (F.input_file_name().alias("file_name"), text.alias("csv_text"))
     texts = reduce(DataFrame.union, [scan.select(F.lit(feed).alias("feed"), *columns) for feed, scan in scans.items()])
     return names.join(texts, ["feed", "file_name"], "left").fillna({"csv_text": ""})
 
@@ -74,14 +75,17 @@ def export_cells(exports: DataFrame) -> DataFrame:
 
 def export_headers(exports: DataFrame) -> DataFrame:
     """One row per header cell, with its normalised name and whether another column of the file shares it."""
-    columns = _with_names(exports).select("*", F.posexplode("names").alias("position", "column_name"))
-    namesakes = F.filter("names", lambda name: name == F.col("column_name"))
-    return columns.select(
+    ordered = F.sort_array("names")
+    following = F.slice(ordered, 2, F.array_size("names"))
+    repeated = F.array_compact(F.zip_with(ordered, following, lambda name, after: F.when(name == after, name)))
+    headers = with_costly_column(_with_names(exports), "repeated", F.array_distinct(repeated))
+    numbered = F.posexplode(F.arrays_zip("raw_names", "names")).alias("position", "column")
+    return headers.select("file_id", "repeated", numbered).select(
         "file_id",
         (F.col("position") + 1).alias("column_no"),
-        F.get("raw_names", "position").alias("raw_name"),
-        "column_name",
-        (F.array_size(namesakes) > 1).alias("collides"),
+        F.col("column.raw_names").alias("raw_name"),
+        F.col("column.names").alias("column_name"),
+        F.array_contains("repeated", F.col("column.names")).alias("collides"),
     )
 
 

@@ -1,4 +1,4 @@
-"""The raw tables, as Parquet or as landed JSON Lines. Both are read with declared schemas."""
+"""The raw tables: as Parquet, as landed JSON Lines, or inside API pages. All have declared schemas."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -9,14 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import json_values
-from vitrine.schemas import RAW_TABLES
+from vitrine.schemas import CUSTOMER, PRICE, PRODUCT, RAW_TABLES
 from vitrine.scratch import materialize
 from vitrine.session import run_together
-from vitrine.sources import files
+from vitrine.sources import api, files
 
 # Spark writes local times with milliseconds only unless told otherwise.
 JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+_LISTING_ENDPOINTS = {
+    "shop_customers": (api.CUSTOMERS, CUSTOMER),
+    "shop_products": (api.PRODUCTS, PRODUCT),
+    "shop_prices": (api.PRICES, PRICE),
+}
+
 
 class RawSource(Protocol):
     """Where a job finds the raw tables."""
@@ -68,3 +74,17 @@ class JsonLanding:
     def copy_from(self, source: RawSource, names: Sequence[str]) -> None:
         """Land whole tables of another source, every value unchanged."""
         run_together(self.spark, *[partial(self.add, name, source.read(name)) for name in names])
+
+
+@dataclass(frozen=True)
+class PagedListings:
+    """A source whose customers, products and prices come from full listings among its API pages."""
+
+    source: RawSource
+
+    def read(self, name: str) -> DataFrame:
+        if name not in _LISTING_ENDPOINTS:
+            return self.source.read(name)
+        endpoint, schema = _LISTING_ENDPOINTS[name]
+        records = api.endpoint_records(self.source.read("api_pages"), endpoint, schema)
+        return materialize(records.select(F.struct("page_offset", "page_id", "record_pos").alias("seq"), *schema.names))

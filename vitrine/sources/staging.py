@@ -19,8 +19,8 @@ class IncompleteStagingError(RuntimeError):
 
 def replace_dataset(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as the Parquet dataset ``name`` of a job's output folder and return them as stored."""
-    path = files.join(folder, name)
-    rows.write.parquet(path, mode="overwrite")
+    path = files.claim(rows.sparkSession, folder, name)
+    rows.write.options(**files.MARK_COMMIT).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

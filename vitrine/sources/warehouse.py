@@ -54,16 +54,12 @@ class Warehouse:
         return f"{self.namespace}.{_identifier(table)}"
 
     def location(self, table: str) -> str:
-        return files.join(self.folder, _identifier(table))
+        """The table's folder, claimed for writing."""
+        return files.claim(self.spark, self.folder, _identifier(table))
 
     def exists(self, table: str) -> bool:
-        """Whether the table exists. One that only has its files left is entered into the catalog again."""
-        if self.spark.catalog.tableExists(self.full_name(table)):
-            return True
-        if not files.is_committed(self.spark, self.location(table)):
-            return False
-        self.spark.catalog.createTable(self.full_name(table), self.location(table), "parquet")
-        return True
+        self._register(table)
+        return self.spark.catalog.tableExists(self.full_name(table))
 
     def read(self, table: str) -> DataFrame:
         if not self.exists(table):
@@ -76,7 +72,8 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Append by column name, creating the table if absent, and return the whole table."""
-        return self._save(table, rows, "append" if self.exists(table) else "overwrite")
+        self._register(table)
+        return self._save(table, rows, "append")
 
     def ensure_table(self, table: str, schema: StructType, partitioned_by: Sequence[str] = ()) -> None:
         """Create a typed table unless the catalog has it."""
@@ -100,6 +97,13 @@ class Warehouse:
 
         return self.spark.sql(re.sub(r"\{([A-Za-z_]\w*)\}", resolve, sql), args=dict(parameters or {}))
 
+    def _register(self, table: str) -> None:
+        """Enter a table that only has its files left into the catalog again."""
+        name, path = self.full_name(table), files.join(self.folder, table)
+        if files.is_committed(self.spark, path) and not self.spark.catalog.tableExists(name):
+            self.spark.catalog.createTable(name, path, "parquet")
+
     def _save(self, table: str, rows: DataFrame, mode: str) -> DataFrame:
-        rows.write.saveAsTable(self.full_name(table), format="parquet", mode=mode, path=self.location(table))
+        writer = rows.write.options(path=self.location(table), **files.MARK_COMMIT)
+        writer.saveAsTable(self.full_name(table), format="parquet", mode=mode)
         return self.spark.table(self.full_name(table))
