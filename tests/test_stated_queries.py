@@ -13,6 +13,7 @@ STATED = [name for name in QUERIES if expected.is_stated(name)]
 # Reports that describe their tables, feeds or passes even when there is no input.
 ROWS_WITHOUT_INPUT = {
     "competitor_files_load": 2,
+    "load_counts": 1,
     "recovery_rounds": 1,
     "shop_transform_to_staging": 31,
     "warehouse_load": 3,
