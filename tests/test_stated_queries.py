@@ -1,5 +1,7 @@
 """Every query whose result can be stated exactly equals its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward_tables import AwkwardTables
@@ -9,6 +11,7 @@ from vitrine.plans.listing import named_queries
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if expected.is_stated(name)]
+CASES = [(tables, name) for tables in ("regular", "awkward") for name in STATED] + [("empty", name) for name in QUERIES]
 
 # Reports that describe their tables, feeds or passes even when there is no input.
 ROWS_WITHOUT_INPUT = {
@@ -22,15 +25,24 @@ ROWS_WITHOUT_INPUT = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return AwkwardTables(seed=0).write(tmp_path_factory.mktemp("empty"), rows=0)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, data_dir, name):
-    assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def checks(request, spark, regular_dir, awkward_dir, tmp_path_factory):
+    """The selected cases, run several at a time. That is faster, and shows that queries can share a session."""
+    empty_dir = AwkwardTables(seed=0).write(tmp_path_factory.mktemp("empty"), rows=0)
+    folders = {"regular": regular_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def check(tables: str, name: str) -> None:
+        result = QUERIES[name](spark, folders[tables])
+        if tables == "empty":
+            assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+        else:
+            assert_matches_statement(result, name, folders[tables])
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(check, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(checks, case):
+    checks[case].result()

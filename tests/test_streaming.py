@@ -105,7 +105,7 @@ def test_only_the_first_document_of_an_order_is_appended_and_logged(spark, runne
     job = stream.crash_before_commit().deliver(documents(20, document(3, [(8, 1)]))).run()
     assert rows_of(job.read(), "id_pedido", "id_produto") == [(1, 7), (1, 7), (3, 9)]
     assert rows_of(job.audit_log.read(), "pedido_id") == [(1,), (1,), (3,)]
-    assert rows_of(job.quarantine.read(), "seq") == [(12,)]
+    assert rows_of(job.read_set_aside(), "seq") == [(12,)]
 
 
 def test_late_and_undated_rows_go_to_the_side_output(spark, runner):
@@ -114,7 +114,7 @@ def test_late_and_undated_rows_go_to_the_side_output(spark, runner):
     rows = [{"id_pedido": n, "data_pedido": ordered, "inserted_at": ordered + delay} for n, delay in enumerate(delays)]
     job = runner(setups.DAILY_SALES).deliver(raw(spark, "order_facts", [*rows, {"id_pedido": 2}])).run()
     assert rows_of(job.read()) == [(ordered.date(), 1, 1, 0, 1)]
-    assert rows_of(job.set_aside.read(), "id_pedido", "reason") == [(1, "late"), (2, "undated")]
+    assert rows_of(job.read_set_aside(), "id_pedido", "reason") == [(1, "late"), (2, "undated")]
 
 
 def test_unusable_exports_are_quarantined_once(spark, runner):
@@ -125,4 +125,4 @@ def test_unusable_exports_are_quarantined_once(spark, runner):
     job = stream.run()
     assert rows_of(job.read()) == [("c1", 5, 1, 5, 1)]
     reasons = [(2, "missing_columns: listing_code"), (3, "colliding_columns")]
-    assert rows_of(job.read_quarantine(), "file_id", "reason") == reasons
+    assert rows_of(job.read_set_aside(), "file_id", "reason") == reasons

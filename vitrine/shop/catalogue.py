@@ -89,14 +89,16 @@ def _prices_by_name(products: DataFrame, uri_prices: DataFrame) -> DataFrame:
     for amount in _AMOUNTS:
         value = F.col("known")[amount]
         offers = offers.withColumn(amount, F.when(value.isNotNull(), F.struct("seq", value.alias("value"))))
-    # Named products offer under their name; nameless ones, pooled, under every name of their base code.
-    inherits_from = F.when(F.col("nome").isNull(), F.col("sku_base")).alias("sku_base")
-    pooled = offers.groupBy("nome", inherits_from).agg(*[F.min(amount).alias(amount) for amount in _AMOUNTS])
-    base_names = parsed.where("is_base").select("sku_base", F.col("nome").alias("base_name"))
-    inherited = base_names.join(pooled, "sku_base").select(F.col("base_name").alias("nome"), *_AMOUNTS)
-    named = pooled.drop("sku_base").unionByName(inherited).where(F.col("nome").isNotNull())
+    # Offers are pooled by name, or by base code if nameless. A name draws on its own pool and on the pool of
+    # every code whose base product bears it.
+    name = F.col("nome")
+    name_pool, base_pool = F.concat(F.lit("name "), name), F.concat(F.lit("base "), "sku_base")
+    pools = offers.groupBy(F.coalesce(name_pool, base_pool).alias("pool"))
+    drawn_on = F.explode(F.array(name_pool, F.when(F.col("is_base"), base_pool))).alias("pool")
+    draws = parsed.select(name.alias("nome_produto"), drawn_on).dropna()
+    offered = lookup_join(draws, pools.agg(*[F.min(amount).alias(amount) for amount in _AMOUNTS]), ["pool"], "inner")
     fallback = F.struct(*[F.min(amount)["value"].alias(amount) for amount in _AMOUNTS])
-    return named.groupBy(F.col("nome").alias("nome_produto")).agg(fallback.alias("fallback"))
+    return offered.groupBy("nome_produto").agg(fallback.alias("fallback"))
 
 
 def priced_products(products: DataFrame, prices: DataFrame) -> DataFrame:

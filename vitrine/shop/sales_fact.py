@@ -25,7 +25,7 @@ FACT_COLUMNS = (
 )
 
 
-def order_sales(documents: DataFrame, *carried: str) -> DataFrame:
+def order_sales(documents: DataFrame) -> DataFrame:
     """Each document cut down to what the fact needs: a ``header``, its ``items`` and its payment ``methods``."""
     header = F.struct(
         F.col("data_criacao").alias("data_pedido"),
@@ -40,7 +40,7 @@ def order_sales(documents: DataFrame, *carried: str) -> DataFrame:
     item_fields = ("produto", "nome", "preco_venda", "quantidade")
     items = F.arrays_zip(*[F.col("itens")[name].alias(name) for name in item_fields])
     methods = F.col("pagamentos.forma_pagamento.nome").alias("methods")
-    return documents.select("seq", "numero", header.alias("header"), items.alias("items"), methods, *carried)
+    return documents.select("seq", "numero", header.alias("header"), items.alias("items"), methods)
 
 
 def _fact_columns(rows: DataFrame, *extra: str | Column) -> DataFrame:

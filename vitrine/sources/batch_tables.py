@@ -29,22 +29,16 @@ class BatchLog:
 
     def batches(self) -> list[int]:
         """The numbers of the committed batches, ascending."""
-        for name in files.child_names(self.spark, self.folder):
-            prefix, _, number = name.partition("=")
-            if prefix == BATCH:
-                self.holds(int(number))
-        return sorted(self._committed)
+        names = [name.partition("=") for name in files.child_names(self.spark, self.folder)]
+        return sorted(filter(self._is_committed, [int(number) for prefix, _, number in names if prefix == BATCH]))
 
-    def holds(self, batch_no: int) -> bool:
-        if batch_no not in self._committed and files.is_committed(self.spark, self._path(batch_no)):
-            self._committed.add(batch_no)
-        return batch_no in self._committed
-
-    def append(self, rows: DataFrame, batch_no: int) -> None:
-        """Store ``rows`` as that batch, unless it is stored already."""
-        if not self.holds(batch_no):
-            writer = rows.select(*self._columns).write.options(**files.MARK_COMMIT)
-            writer.parquet(self._path(batch_no), mode="overwrite")
+    def append(self, rows: DataFrame, batch_no: int) -> bool:
+        """Store ``rows`` as that batch. If it is stored already, nothing happens and the result is false."""
+        if self._is_committed(batch_no):
+            return False
+        writer = rows.select(*self._columns).write.options(**files.MARK_COMMIT)
+        writer.parquet(self._path(batch_no), mode="overwrite")
+        return True
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all committed ones."""
@@ -60,6 +54,11 @@ class BatchLog:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
         return reader.parquet(*map(self._path, batches))
 
+    def _is_committed(self, batch_no: int) -> bool:
+        if batch_no not in self._committed and files.is_committed(self.spark, self._path(batch_no)):
+            self._committed.add(batch_no)
+        return batch_no in self._committed
+
     def _path(self, batch_no: int) -> str:
         return files.join(self.folder, f"{BATCH}={batch_no}")
 

@@ -13,14 +13,16 @@ from vitrine.sources.batch_tables import KeyedTable
 class StreamJob(ABC):
     """A stream whose micro-batches are stored under their batch numbers, so that a replay changes nothing.
 
-    The checkpoint lives in the job's own folder: batch numbers and stored batches must stay together.
+    Rows that the job cannot use, its ``set_aside`` stream, are appended exactly once to a dataset of their own.
+    The checkpoints live in the job's folder: batch numbers and stored batches must stay together.
     """
 
-    def __init__(self, stream: DataFrame, folder: str, output_mode: str = "append"):
+    def __init__(self, stream: DataFrame, folder: str, output_mode: str = "append", set_aside: DataFrame | None = None):
         self.spark = stream.sparkSession
         self.folder = folder
         self._stream = stream
         self._output_mode = output_mode
+        self._set_aside = set_aside
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -30,6 +32,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's main table as it stands."""
 
+    def read_set_aside(self) -> DataFrame:
+        return self.spark.read.schema(self._set_aside.schema).parquet(self._path("set_aside"))
+
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         """Poll for input at an interval such as ``"1 minute"``, or without one stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -46,8 +51,12 @@ class StreamJob(ABC):
                 query.stop()
 
     def _writers(self) -> list[DataStreamWriter]:
-        writer = self._stream.writeStream.outputMode(self._output_mode).foreachBatch(self.store)
-        return [writer.option("checkpointLocation", self._path("_checkpoint"))]
+        writers = {"main": self._stream.writeStream.outputMode(self._output_mode).foreachBatch(self.store)}
+        if self._set_aside is not None:
+            writers["set_aside"] = self._set_aside.writeStream.format("parquet").option("path", self._path("set_aside"))
+        return [
+            writer.option("checkpointLocation", self._path(f"_checkpoints/{name}")) for name, writer in writers.items()
+        ]
 
     def _path(self, name: str) -> str:
         return files.join(self.folder, name)
@@ -64,8 +73,8 @@ class MaintainedAggregate(StreamJob):
     There is no watermark, as these tables must take in rows however late. State is one small row per key.
     """
 
-    def __init__(self, aggregate: DataFrame, keys: Sequence[str], folder: str):
-        super().__init__(aggregate, folder, "update")
+    def __init__(self, aggregate: DataFrame, keys: Sequence[str], folder: str, set_aside: DataFrame | None = None):
+        super().__init__(aggregate, folder, "update", set_aside)
         self._table = KeyedTable(self.spark, self._path("table"), aggregate.schema, keys)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:

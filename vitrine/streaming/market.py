@@ -1,7 +1,6 @@
 """Competitor tables kept current as their exports arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.market import listings, marketplace
 from vitrine.sources import csv_exports
@@ -13,18 +12,8 @@ def marketplace_orders_job(lines: DataFrame, folder: str) -> StreamJob:
     return MaintainedAggregate(marketplace.order_fact(lines), ["id_pedido"], folder)
 
 
-class ListingPrices(MaintainedAggregate):
+def listing_prices_job(exports: DataFrame, folder: str) -> StreamJob:
     """Keeps the newest price of every listing, and quarantines exports whose header cannot be used."""
-
-    def __init__(self, exports: DataFrame, folder: str):
-        screened = csv_exports.screen_exports(exports, {listings.FEED: ["listing_code", "price_brl"]})
-        prices = listings.latest_prices(csv_exports.accepted_records(screened, listings.FEED))
-        super().__init__(prices, ["listing_code"], folder)
-        self._rejected = csv_exports.rejected_exports(screened)
-
-    def read_quarantine(self) -> DataFrame:
-        return self.spark.read.schema(self._rejected.schema).parquet(self._path("quarantine"))
-
-    def _writers(self) -> list[DataStreamWriter]:
-        locations = {"path": self._path("quarantine"), "checkpointLocation": self._path("_quarantine_checkpoint")}
-        return [*super()._writers(), self._rejected.writeStream.format("parquet").options(**locations)]
+    screened = csv_exports.screen_exports(exports, {listings.FEED: ["listing_code", "price_brl"]})
+    prices = listings.latest_prices(csv_exports.accepted_records(screened, listings.FEED))
+    return MaintainedAggregate(prices, ["listing_code"], folder, set_aside=csv_exports.rejected_exports(screened))

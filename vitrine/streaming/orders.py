@@ -38,25 +38,20 @@ class NewOrderFacts(StreamJob):
     """Appends the first document of each order to a sales fact, and logs every row it inserts.
 
     State is one count per order. Each batch carries its documents and the updated counts; an order is new
-    if all documents ever counted for it are in this batch.
+    if all documents ever counted for it are in this batch. Documents without a number are quarantined.
     """
 
     def __init__(self, documents: DataFrame, folder: str, warehouse: Warehouse):
-        counts = numbered(documents).groupBy("numero").agg(F.count("*").alias("ever_seen"))
-        super().__init__(documents.unionByName(counts, allowMissingColumns=True), folder, "update")
-        self._fact = BatchLog(self.spark, self._path("fact"), fact_rows(order_sales(documents)).schema)
-        self.quarantine = BatchLog(self.spark, self._path("quarantine"), documents.schema)
+        sales = order_sales(numbered(documents))
+        counts = sales.groupBy("numero").agg(F.count("*").alias("ever_seen"))
+        unnumbered = documents.where(F.col("numero").isNull())
+        super().__init__(sales.unionByName(counts, allowMissingColumns=True), folder, "update", unnumbered)
+        self._fact = BatchLog(self.spark, self._path("fact"), fact_rows(sales).schema)
         self.audit_log = AuditLog(warehouse)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
-            if self._fact.holds(batch_no):
-                consume(batch)
-            self._fact.append(fact_rows(_new_orders(batch)), batch_no)
-            self.quarantine.append(batch.where(F.col("numero").isNull()), batch_no)
-        finally:
-            batch.unpersist()
+        if not self._fact.append(fact_rows(_new_orders(batch)), batch_no):
+            consume(batch)
         self.audit_log.record(self._fact.read([batch_no]), batch_no)
 
     def read(self) -> DataFrame:
@@ -64,12 +59,8 @@ class NewOrderFacts(StreamJob):
 
 
 def _new_orders(batch: DataFrame) -> DataFrame:
-    orders = (
-        order_sales(numbered(batch), "ever_seen")
-        .groupBy("numero")
-        .agg(
-            F.min_by(F.struct("header", "items", "methods"), "seq").alias("first"),
-            (F.count("seq") == F.max("ever_seen")).alias("is_new"),
-        )
+    orders = batch.groupBy("numero").agg(
+        F.min_by(F.struct("header", "items", "methods"), "seq").alias("first"),
+        (F.count("seq") == F.max("ever_seen")).alias("is_new"),
     )
     return orders.where("is_new").select("first.*")

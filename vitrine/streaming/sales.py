@@ -1,12 +1,11 @@
 """Sales figures kept current from the stream of fact inserts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.analytics.facts import item_revenue, year_and_month
 from vitrine.analytics.products import TOP_COUNT, best_sellers_by_category, product_units
 from vitrine.functions.numbers import or_zero
-from vitrine.session import run_together
 from vitrine.sources.batch_tables import BatchLog, KeyedTable
 from vitrine.streaming.base import MaintainedAggregate, StreamJob, consume
 
@@ -37,9 +36,8 @@ class CategoryLeaders(StreamJob):
         self._rankings = BatchLog(self.spark, self._path("rankings"), self._rank(totals).schema)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        if self._rankings.holds(batch_no):
+        if not self._rankings.append(self._rank(batch), batch_no):
             consume(batch)
-        self._rankings.append(self._rank(batch), batch_no)
 
     def read(self) -> DataFrame:
         return self._rankings.read_latest()
@@ -59,19 +57,14 @@ class DailySales(StreamJob):
         deadline = F.col("data_pedido") + F.make_dt_interval(hours=F.lit(late_after_hours))
         reason = F.when(F.col("data_pedido").isNull(), "undated").when(F.col("inserted_at") > deadline, "late")
         judged = inserts.withColumn("reason", reason)
-        super().__init__(judged, folder)
+        super().__init__(judged, folder, set_aside=judged.where(F.col("reason").isNotNull()))
         order_days = _order_days(judged)
-        self.set_aside = BatchLog(self.spark, self._path("set_aside"), judged.schema)
         self._order_days = BatchLog(self.spark, self._path("order_days"), order_days.schema)
         self._days = KeyedTable(self.spark, self._path("table"), _day_totals(order_days).schema, ["dia"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        *_, (first_day, last_day) = run_together(
-            self.spark,
-            lambda: self.set_aside.append(batch.where(F.col("reason").isNotNull()), batch_no),
-            lambda: self._order_days.append(_order_days(batch), batch_no),
-            lambda: batch.agg(F.min(_day()), F.max(_day())).first(),
-        )
+        self._order_days.append(_order_days(batch), batch_no)
+        first_day, last_day = self._order_days.read([batch_no]).agg(F.min("dia"), F.max("dia")).first()
         touched = self._order_days.read().where(F.col("dia").between(first_day, last_day))
         self._days.upsert(_day_totals(touched), batch_no)
 
@@ -79,15 +72,11 @@ class DailySales(StreamJob):
         return self._days.read()
 
 
-def _day() -> Column:
-    return F.col("data_pedido").cast("date")
-
-
 def _order_days(judged: DataFrame) -> DataFrame:
     on_time = F.col("reason").isNull()
     return (
         judged.where(F.col("data_pedido").isNotNull())
-        .groupBy(_day().alias("dia"), F.when(on_time, F.col("id_pedido")).alias("id_pedido"))
+        .groupBy(F.col("data_pedido").cast("date").alias("dia"), F.when(on_time, F.col("id_pedido")).alias("id_pedido"))
         .agg(
             F.count_if(on_time).alias("row_count"),
             F.sum(F.when(on_time, item_revenue())).alias("item_revenue"),

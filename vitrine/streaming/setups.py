@@ -58,7 +58,7 @@ PENDING_ORDERS = StreamSetup(
 MARKETPLACE_ORDERS = StreamSetup(
     ("marketplace_lines",), lambda at, lines: market.marketplace_orders_job(lines, at.folder)
 )
-LISTING_PRICES = StreamSetup(("competitor_files",), lambda at, exports: market.ListingPrices(exports, at.folder))
+LISTING_PRICES = StreamSetup(("competitor_files",), lambda at, exports: market.listing_prices_job(exports, at.folder))
 
 STREAMS = {
     "audit-log": AUDIT_LOG,
