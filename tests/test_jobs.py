@@ -124,10 +124,10 @@ def test_further_listing_columns_are_kept_however_many_there_are(spark):
     texts = ["Price (BRL),Cor,Lote\n1,Azul,007", "cor,price_brl,%\nNA,2,x"]
     exports = raw(spark, "competitor_files", [{"feed": "listings", "csv_text": text} for text in texts])
     screened = csv_exports.screen_exports(exports, competitors.REQUIRED_COLUMNS)
-    fact = listings.price_fact(listings.exported_listings(screened))
+    fact = listings.price_fact(listings.exported_listings(screened, screened))
     wanted = [(1, "Azul", "007", None), (2, None, None, "x")]
     assert rows_of(fact, "price_brl", "cor", "lote", listings.UNNAMED_COLUMN) == wanted
-    narrow = listings.price_fact(listings.exported_listings(screened, max_columns=1))
+    narrow = listings.price_fact(listings.exported_listings(screened, screened, max_columns=1))
     assert rows_of(narrow) == [(1, "Azul", {"lote": "007"}), (2, None, {"": "x"})]
 
 

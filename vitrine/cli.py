@@ -13,6 +13,7 @@ from vitrine.forecasting.series import REVENUE_DIVISOR
 from vitrine.jobs import competitors, extract, forecasts, refresh
 from vitrine.plans.listing import named_queries
 from vitrine.session import LARGE_STATE_SETTINGS, build_session
+from vitrine.shop.recovery import BLOCK_SIZE
 from vitrine.sources.database import Database
 from vitrine.sources.raw import JsonLanding, PagedListings, ParquetTables, RawSource
 from vitrine.sources.staging import Staging
@@ -39,7 +40,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def run_extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect, archive and reconcile the documents of all listed orders."""
-    extract.extract_orders(_source(spark, args), args.work, strict=args.strict)
+    extract.extract_orders(_source(spark, args), args.work, args.block_size, args.strict)
 
 
 def run_transform(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,7 +57,7 @@ def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run extract, transform and load."""
     warehouse = _warehouse(spark, args)
     source = PagedListings(_source(spark, args)) if args.paged_listings else _source(spark, args)
-    refresh.refresh(source, args.work, warehouse, args.run_id, args.archive)
+    refresh.refresh(source, args.work, warehouse, args.run_id, args.block_size if args.archive else None)
     refresh.control_totals(warehouse).show()
 
 
@@ -117,6 +118,7 @@ _SHARED_OPTIONS = {
     "staging": {"required": True, "help": "folder of the staged tables"},
     "warehouse": {"required": True, "help": "folder of the warehouse tables"},
     "namespace": {"default": NAMESPACE, "help": "catalog namespace of the warehouse tables"},
+    "block-size": {"type": int, "default": BLOCK_SIZE, "help": "listed orders per folder of the archive"},
     "strict": {"action": "store_true", "help": "fail on malformed input"},
     "output": {"help": "new folder for the result as Parquet; without it the first rows are printed"},
 }
@@ -134,11 +136,11 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", **_SHARED_OPTIONS[option])
         return subparser
 
-    command(run_extract, "raw", "format", "work", "strict")
+    command(run_extract, "raw", "format", "work", "block-size", "strict")
     command(run_transform, "raw", "format", "staging")
     command(run_load, "staging", "warehouse", "namespace")
 
-    nightly = command(run_refresh, "raw", "format", "work", "warehouse", "namespace")
+    nightly = command(run_refresh, "raw", "format", "work", "warehouse", "namespace", "block-size")
     nightly.add_argument("--run-id", default="", help="lets a repeated run skip to the load if it was staged")
     nightly.add_argument("--archive", action="store_true", help="also archive the raw documents as JSON")
     nightly.add_argument(

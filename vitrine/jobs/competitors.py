@@ -60,11 +60,12 @@ def load_exports(exports: DataFrame, quarantine_folder: str, warehouse: Warehous
 
     Returns one row per feed: files loaded and rejected, and the written fact's rows, gaps and total.
     """
-    screened = materialize(csv_exports.screen_exports(exports, REQUIRED_COLUMNS))
+    screened = csv_exports.screen_exports(exports, REQUIRED_COLUMNS)
+    headers = materialize(screened.select("feed", "names", "reason"))
     order_records = csv_exports.accepted_records(screened, marketplace.FEED)
     prices, orders, _ = run_together(
         warehouse.spark,
-        lambda: load_prices(listings.exported_listings(screened), warehouse, strict),
+        lambda: load_prices(listings.exported_listings(screened, headers), warehouse, strict),
         lambda: load_marketplace(csv_exports.record_columns(order_records, MARKETPLACE_COLUMNS), warehouse, strict),
         lambda: replace_dataset(csv_exports.rejected_exports(screened), quarantine_folder, BAD_FILES),
     )
@@ -77,7 +78,7 @@ def load_exports(exports: DataFrame, quarantine_folder: str, warehouse: Warehous
     entries = (
         fact_entries(prices, listings.FEED, "price_brl", "price_brl")
         .union(fact_entries(orders, marketplace.FEED, "data_pedido", "valor_total"))
-        .unionByName(screened.select("feed", F.col("reason").isNull().alias("loaded")), allowMissingColumns=True)
+        .unionByName(headers.select("feed", F.col("reason").isNull().alias("loaded")), allowMissingColumns=True)
     )
     every_feed = warehouse.spark.range(1).select(F.explode(F.lit(list(REQUIRED_COLUMNS))).alias("feed"))
     return (

@@ -64,12 +64,13 @@ def _report(ledger: DataFrame) -> OrderCounts:
 
 
 def extract_orders(
-    source: RawSource, folder: str, archive: bool = True, strict: bool = False
+    source: RawSource, folder: str, block_size: int | None = recovery.BLOCK_SIZE, strict: bool = False
 ) -> tuple[DataFrame, OrderCounts]:
     """Store the documents of every listed order as one nested dataset, and quarantine what cannot be read.
 
-    Orders still missing are stored as the work list of the next fetch. A rerun replaces the job's datasets
-    in ``folder``. With ``strict``, a bad page fails the job before anything is replaced.
+    Orders still missing are stored as the work list of the next fetch, and unless ``block_size`` is None the
+    first-pass documents are archived. A rerun replaces the job's datasets in ``folder``. With ``strict``, a bad
+    page fails the job before anything is replaced.
     """
     pages, responses = source.read("api_pages"), source.read("order_retries")
     first_pass = source.read("order_docs")
@@ -83,7 +84,7 @@ def extract_orders(
         lambda: quarantine_pages(pages, folder),
         lambda: quarantine_responses(responses, folder),
         lambda: _store_pending(summaries, ledger, folder),
-        lambda: archive_blocks(summaries, first_pass, folder) if archive else None,
+        lambda: archive_blocks(summaries, first_pass, folder, block_size) if block_size else None,
     )
     return collected, counts
 

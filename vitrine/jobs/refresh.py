@@ -44,10 +44,13 @@ class TableLoad:
 
 def transform(source: RawSource, staging: Staging, documents: DataFrame | None = None, run_id: str = "") -> None:
     """Stage the two dimensions and the sales fact, from ``documents`` or else the source's first fetch pass."""
-    reads = [partial(source.read, name) for name in TRANSFORM_INPUTS]
-    if documents is not None:
-        reads[0] = lambda: documents
-    orders, customers, products, prices = run_together(staging.spark, *reads)
+    orders, customers, products, prices = run_together(
+        staging.spark,
+        lambda: source.read("order_docs") if documents is None else documents,
+        lambda: source.read("shop_customers"),
+        lambda: source.read("shop_products"),
+        lambda: source.read("shop_prices"),
+    )
     tables = {
         CUSTOMERS_TABLE: customer_dimension(customers, orders),
         PRODUCTS_TABLE: product_dimension(products, prices),
@@ -71,16 +74,16 @@ def load_table(warehouse: Warehouse, table: str, rows: DataFrame) -> TableLoad:
 
 
 def refresh(
-    source: RawSource, folder: str, warehouse: Warehouse, run_id: str = "", archive: bool = False
+    source: RawSource, folder: str, warehouse: Warehouse, run_id: str = "", block_size: int | None = None
 ) -> list[TableLoad]:
     """Run extract, transform and load, with ``folder`` for the extract's outputs and for staging.
 
     Starting again is safe after a stop at any point. A run with a ``run_id``, such as its date, that had
-    finished staging goes straight to the load.
+    finished staging goes straight to the load. With a ``block_size`` the raw documents are archived too.
     """
     staging = Staging(warehouse.spark, files.join(folder, "staging"))
     if not (run_id and staging.holds_run(run_id)):
-        collected, _ = extract_orders(source, files.join(folder, "extract"), archive)
+        collected, _ = extract_orders(source, files.join(folder, "extract"), block_size)
         transform(source, staging, in_fetch_order(collected), run_id)
     return load(staging, warehouse)
 

@@ -21,12 +21,13 @@ def price_fact(listings: DataFrame, strict: bool = False) -> DataFrame:
     return null_missing_tokens(listings).withColumn("price_brl", parse_brl(F.col("price_brl"), strict))
 
 
-def exported_listings(screened: DataFrame, max_columns: int = MAX_LISTING_COLUMNS) -> DataFrame:
+def exported_listings(screened: DataFrame, headers: DataFrame, max_columns: int = MAX_LISTING_COLUMNS) -> DataFrame:
     """The records of the accepted listing exports, with every column that any of them has, as text.
 
-    Should the files name more than ``max_columns`` further columns, the rarest are kept in one map column.
+    ``headers`` is ``screened`` with or without its texts. Should the files name more than ``max_columns``
+    further columns, the rarest are kept together in one map column.
     """
-    accepted = screened.where((F.col("feed") == FEED) & F.col("reason").isNull())
+    accepted = headers.where((F.col("feed") == FEED) & F.col("reason").isNull())
     names = accepted.select(F.explode("names").alias("name")).where(F.col("name") != "price_brl")
     by_use = names.groupBy("name").count().orderBy(F.desc("count"), "name")
     commonest = [row.name for row in by_use.take(max_columns + 1)]

@@ -69,20 +69,17 @@ def order_fact(lines: DataFrame, strict: bool = False, fold_accents: bool = True
     per item, without freight. With ``strict``, malformed money on a line that counts fails the job.
     """
     delivered = lines.where(_is_delivered() & _cell("id_pedido").isNotNull())
-    firsts = {
-        "id_cliente": _cell("id_cliente"),
-        "data_pedido": F.col("data_pedido"),
-        "estado": _cell("estado_cliente"),
-        "cidade": _cell("cidade_cliente"),
-    }
+    cells = {"id_cliente": "id_cliente", "estado": "estado_cliente", "cidade": "cidade_cliente", "item": "id_produto"}
+    firsts = ("id_cliente", "data_pedido", "estado", "cidade")
     orders = (
         _with_typed_values(delivered, strict, fold_accents)
+        .withColumns({name: _cell(source) for name, source in cells.items()})
         .groupBy("id_pedido")
         .agg(
-            *[first_known(value, F.col("line_no")).alias(name) for name, value in firsts.items()],
+            *[first_known(F.col(name), F.col("line_no")).alias(name) for name in firsts],
             or_zero(F.sum("valor")).alias("valor_total"),
             or_zero(F.sum("frete")).alias("frete_total"),
-            F.count(_cell("id_produto")).alias("qtd_itens"),
+            F.count("item").alias("qtd_itens"),
         )
     )
     return orders.withColumn("ticket_medio", ratio(F.col("valor_total"), F.col("qtd_itens")))

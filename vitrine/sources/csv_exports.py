@@ -32,19 +32,19 @@ def read_uniform_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_export_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The ``.csv`` files in each feed's folder as exports, numbered in the order of their paths."""
+    """The ``.csv`` files in each feed's folder as exports. A file's path is its id, and so gives their order."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    scans = {feed: reader.load(folder) for feed, folder in folders.items()}
-    # The names come from Spark's file listing, because a scan skips files of length zero.
-    listed = sorted((name, feed) for feed, scan in scans.items() for name in scan.inputFiles())
-    names = spark.createDataFrame(
-        [(number, feed, name) for number, (name, feed) in enumerate(listed, start=1)],
-        "file_id bigint, feed string, file_name string",
-    )
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    columns = (F.input_file_name().alias("file_name"), text.alias("csv_text"))
-    texts = reduce(DataFrame.union, [scan.select(F.lit(feed).alias("feed"), *columns) for feed, scan in scans.items()])
-    return names.join(texts, ["feed", "file_name"], "left").fillna({"csv_text": ""})
+
+    def exports(feed: str, folder: str) -> DataFrame:
+        scan = reader.load(folder)
+        text = F.make_valid_utf8(F.col("content").cast("string"))
+        texts = scan.select(F.input_file_name().alias("file_name"), text.alias("csv_text"))
+        # A scan skips files of length zero, but they should be rejected like any other without a header.
+        listed = spark.createDataFrame([(name, "") for name in scan.inputFiles()], texts.schema)
+        found = texts.union(listed.join(texts.select("file_name"), "file_name", "left_anti"))
+        return found.select(F.col("file_name").alias("file_id"), F.lit(feed).alias("feed"), "file_name", "csv_text")
+
+    return reduce(DataFrame.union, [exports(feed, folder) for feed, folder in folders.items()])
 
 
 def _with_header(exports: DataFrame) -> DataFrame:

@@ -67,6 +67,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> str:
     """Create ``folder``, which must be new, for the life of the application. Returns its full URI."""
     file_system, location = _resolve(spark, folder)

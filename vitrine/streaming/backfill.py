@@ -1,10 +1,12 @@
 """Bringing a new streaming job up to date from stored tables."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.session import run_together
 from vitrine.streaming.base import StreamJob
 from vitrine.streaming.inbox import Inbox
 from vitrine.streaming.setups import StreamPlaces, StreamSetup
@@ -35,10 +37,16 @@ def backfill(setup: StreamSetup, inbox_folder: str, places: StreamPlaces, batche
 
     The job is built anew and restarted from its checkpoint for every batch, as a scheduled run would be.
     """
-    deliveries = [arrival_batches(places.source.read(table), ARRIVAL_ORDER[table], batches) for table in setup.tables]
-    for arrived in zip(*deliveries):
-        for table, rows in zip(setup.tables, arrived):
-            Inbox(rows.sparkSession, inbox_folder, table).deliver(rows)
+    spark = places.warehouse.spark
+
+    def prepared(inbox: Inbox) -> list[str]:
+        ranges = arrival_batches(places.source.read(inbox.table), ARRIVAL_ORDER[inbox.table], batches)
+        return run_together(spark, *[partial(inbox.prepare, rows) for rows in ranges])
+
+    inboxes = [Inbox(spark, inbox_folder, table) for table in setup.tables]
+    for deliveries in zip(*map(prepared, inboxes)):
+        for inbox, delivery in zip(inboxes, deliveries):
+            inbox.release(delivery)
         job = setup.on_inboxes(inbox_folder, places)
         job.catch_up()
     return job

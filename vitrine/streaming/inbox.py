@@ -1,5 +1,6 @@
 """Folders that streams watch."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,21 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         files.make_folder(self.spark, self._path)
-        return self.spark.readStream.schema(RAW_TABLES[self.table]).parquet(self._path)
+        reader = self.spark.readStream.schema(RAW_TABLES[self.table])
+        return reader.parquet(self._path, recursiveFileLookup=True)
 
     def deliver(self, rows: DataFrame) -> None:
-        rows.write.parquet(self._path, mode="append")
+        """Add ``rows`` so that the stream sees all of them at once."""
+        self.release(self.prepare(rows))
+
+    def prepare(self, rows: DataFrame) -> str:
+        """Write ``rows`` to a hidden subfolder, and return the name under which to ``release`` them."""
+        delivery = uuid.uuid4().hex
+        rows.write.parquet(files.join(self._path, f"_{delivery}"))
+        return delivery
+
+    def release(self, delivery: str) -> None:
+        files.rename(self.spark, files.join(self._path, f"_{delivery}"), files.join(self._path, delivery))
 
     @property
     def _path(self) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitrine.analytics.facts import item_revenue, year_and_month
 from vitrine.analytics.products import TOP_COUNT, best_sellers_by_category, product_units
 from vitrine.functions.numbers import or_zero
-from vitrine.sources.batch_tables import BatchLog, KeyedTable
+from vitrine.sources.batch_tables import BATCH, BatchLog, KeyedTable
 from vitrine.streaming.base import MaintainedAggregate, StreamJob, consume
 
 LATE_AFTER_HOURS = 168
@@ -50,7 +50,8 @@ class DailySales(StreamJob):
     """Totals sales per day, and sets aside undated rows and rows inserted too long after their order.
 
     Lateness is judged row by row rather than by a watermark, so batch boundaries cannot change the result.
-    Each batch stores its sums per day and order; the days it touches are then totalled again from those.
+    Each batch stores its sums per day and order. The days it touches are then totalled again from the batches
+    since the first one that touched them, so the work does not grow with the age of the stream.
     """
 
     def __init__(self, inserts: DataFrame, folder: str, late_after_hours: int = LATE_AFTER_HOURS):
@@ -58,18 +59,19 @@ class DailySales(StreamJob):
         reason = F.when(F.col("data_pedido").isNull(), "undated").when(F.col("inserted_at") > deadline, "late")
         judged = inserts.withColumn("reason", reason)
         super().__init__(judged, folder, set_aside=judged.where(F.col("reason").isNotNull()))
-        order_days = _order_days(judged)
-        self._order_days = BatchLog(self.spark, self._path("order_days"), order_days.schema)
-        self._days = KeyedTable(self.spark, self._path("table"), _day_totals(order_days).schema, ["dia"])
+        self._order_days = BatchLog(self.spark, self._path("order_days"), _order_days(judged).schema)
+        no_days = _day_totals(self._order_days.read_numbered([]))
+        self._days = KeyedTable(self.spark, self._path("table"), no_days.schema, ["dia"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self._order_days.append(_order_days(batch), batch_no)
-        first_day, last_day = self._order_days.read([batch_no]).agg(F.min("dia"), F.max("dia")).first()
-        touched = self._order_days.read().where(F.col("dia").between(first_day, last_day))
-        self._days.upsert(_day_totals(touched), batch_no)
+        touched = F.col("dia").between(*self._order_days.read([batch_no]).agg(F.min("dia"), F.max("dia")).first())
+        since = self._days.read().where(touched).agg(F.coalesce(F.min("first_batch"), F.lit(batch_no))).first()[0]
+        recent = self._order_days.read_numbered(range(since, batch_no + 1))
+        self._days.upsert(_day_totals(recent.where(touched)), batch_no)
 
     def read(self) -> DataFrame:
-        return self._days.read()
+        return self._days.read().drop("first_batch")
 
 
 def _order_days(judged: DataFrame) -> DataFrame:
@@ -91,4 +93,5 @@ def _day_totals(order_days: DataFrame) -> DataFrame:
         F.count_distinct("id_pedido").alias("order_count"),
         or_zero(F.sum("item_revenue")).alias("item_revenue"),
         F.sum("late_rows").alias("late_rows"),
+        F.min(BATCH).alias("first_batch"),
     )
