@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, rows_of
 from vitrine.operators import columns, components, picking, running
 from vitrine.operators.cubes import cube_with_distinct_count
-from vitrine.operators.joins import lookup_join
+from vitrine.operators.joins import lookup_join, without_recent_keys
 from vitrine.operators.pairs import recurring_pairs
 from vitrine.operators.similarity import best_matches
 from vitrine.operators.versions import value_versions
@@ -54,6 +54,15 @@ def test_null_keys_match_only_on_request(spark):
     assert rows_of(lookup_join(rows, lookup, ["k"], "left_anti")) == [(None,)]
 
 
+@pytest.mark.parametrize("broadcast_keys", [1, 3, 99])
+def test_excluding_keys_is_exact_on_both_sides_of_the_broadcast_limit(spark, broadcast_keys):
+    records = [(a, b) for a in (None, *range(6)) for b in (None, 1)] * 2
+    excluded = [(None, 1), (1, None), (3, 1), (3, None), (3, None), (5, 1), (9, 1)]
+    rows, keys = (frame(spark, "a int, b int", values) for values in (records, excluded))
+    kept = without_recent_keys(rows, keys, ["a", "b"], broadcast_keys)
+    assert_same_rows(kept.collect(), [record for record in records if record not in excluded])
+
+
 def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, configure):
     configure(
         {

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_matches_statement, document, raw, rows_of
 from vitrine.plans.streams import audit_log_stream
 from vitrine.sources.raw import ParquetTables, read_table
+from vitrine.sources.warehouse import Warehouse
 from vitrine.streaming import setups
 from vitrine.streaming.backfill import ARRIVAL_ORDER, arrival_batches
 from vitrine.streaming.inbox import Inbox
@@ -94,6 +95,9 @@ def test_the_audit_log_never_changes_or_doubles_an_entry(spark, runner):
     assert final[:3] == first and [entry[1] for entry in final[3:]] == [2, 2]
     assert len({entry[0] for entry in final}) == 5
 
+    without_metastore = Warehouse(spark, stream.places.warehouse.folder, "later_session")
+    assert rows_of(without_metastore.query("SELECT id, pedido_id, cliente_id, data_log FROM {log_pedidos}")) == final
+
 
 def test_only_the_first_document_of_an_order_is_appended_and_logged(spark, runner):
     def documents(start, *orders):
@@ -126,3 +130,16 @@ def test_unusable_exports_are_quarantined_once(spark, runner):
     assert rows_of(job.read()) == [("c1", 5, 1, 5, 1)]
     reasons = [(2, "missing_columns: listing_code"), (3, "colliding_columns")]
     assert rows_of(job.read_set_aside(), "file_id", "reason") == reasons
+
+
+def test_a_polling_job_takes_in_deliveries_while_it_runs(spark, runner):
+    stream = runner(setups.ORDER_STATE)
+    job = stream.setup.on_inboxes(stream.inbox_folder, stream.places)
+    (query,) = job.start(every="100 milliseconds")
+    try:
+        for seq in (1, 2):
+            stream.deliver(raw(spark, "order_docs", [document(7, seq=seq)]))
+            query.processAllAvailable()
+            assert rows_of(job.read(), "numero", "last_seq", "doc_count") == [(7, seq, seq)]
+    finally:
+        query.stop()

@@ -18,7 +18,7 @@ from vitrine.sources.database import Database
 from vitrine.sources.raw import JsonLanding, PagedListings, ParquetTables, RawSource
 from vitrine.sources.staging import Staging
 from vitrine.sources.warehouse import NAMESPACE, SALES_TABLE, Warehouse
-from vitrine.streaming.setups import STREAMS, StreamPlaces
+from vitrine.streaming.setups import CATEGORY_LEADERS, STREAMS, StreamPlaces
 
 SHOWN_ROWS = 50
 
@@ -93,6 +93,8 @@ def run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from Parquet files arriving in <inbox>/<raw table>."""
     setup = STREAMS[args.name]
+    if setup is CATEGORY_LEADERS and not args.raw:
+        raise SystemExit(f"{args.name} needs --raw to look up product categories")
     job = setup.on_inboxes(args.inbox, StreamPlaces(args.work, _warehouse(spark, args), _source(spark, args)))
     if args.every:
         job.start(args.every)

@@ -42,7 +42,8 @@ def merge_orders(fact: KeyedTable, documents: DataFrame) -> MergedOrders:
     has_items = F.coalesce(F.array_size("items") > 0, F.lit(False))
     orders = sales.select(F.col("numero").alias("id_pedido"), has_items.alias("has_items"))
 
-    stored = fact.read().select("id_pedido", F.lit(True).alias("stored")).distinct()
+    stored_orders = fact.read().select("id_pedido", F.lit(True).alias("stored")).distinct()
+    stored = stored_orders.join(orders, "id_pedido", "left_semi")
     is_stored, stays = F.col("stored").isNotNull(), F.col("has_items")
     outcomes = (stays & ~is_stored, stays & is_stored, ~stays & is_stored)
     counts = MergedOrders(*orders.join(stored, "id_pedido", "left").agg(*map(F.count_if, outcomes)).first())

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_KEYS = 500_000
+
 
 def lookup_join(
     rows: DataFrame,
@@ -29,3 +31,26 @@ def lookup_join(
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def without_recent_keys(
+    rows: DataFrame, excluded: DataFrame, keys: Sequence[str], broadcast_keys: int = BROADCAST_KEYS
+) -> DataFrame:
+    """A null-safe anti-join that shuffles little of ``rows`` if most excluded keys are among the highest.
+
+    Such are the changes to a table with ascending ids. The lowest ``broadcast_keys`` excluded keys, which may
+    be all, are broadcast; only rows from the next key upwards are shuffled against the rest.
+    """
+
+    def anti_join(some_rows: DataFrame, some_keys: DataFrame) -> DataFrame:
+        return lookup_join(some_rows, some_keys, keys, "left_anti", match_nulls=True)
+
+    distinct, leading = excluded.select(*keys).distinct(), F.col(keys[0])
+    if excluded.count() <= broadcast_keys:
+        return anti_join(rows, F.broadcast(distinct))
+    cutoff = distinct.orderBy(leading).limit(broadcast_keys).agg(F.max(leading)).first()[0]
+    if cutoff is None:
+        return anti_join(rows, distinct)
+    low = leading.isNull() | (leading < F.lit(cutoff))
+    older = anti_join(rows.where(low), F.broadcast(distinct.where(low)))
+    return older.union(anti_join(rows.where(~low), distinct.where(~low)))

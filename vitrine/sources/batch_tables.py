@@ -11,12 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from vitrine.operators.joins import lookup_join
+from vitrine.operators.joins import lookup_join, without_recent_keys
 from vitrine.sources import files
 
 BATCH = "batch_no"
 
 
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of a folder's batches, ascending. They are written in turn, so only the last can be unfinished."""
+    names = [name.partition("=") for name in files.child_names(spark, folder)]
+    numbers = sorted(int(number) for prefix, _, number in names if prefix == BATCH)
+    while numbers and not files.is_committed(spark, _batch_path(folder, numbers[-1])):
+        numbers.pop()
+    return numbers
+
+
+def _batch_path(folder: str, batch_no: int) -> str:
+    return files.join(folder, f"{BATCH}={batch_no}")
+
+
 class BatchLog:
     """An append-only dataset in ``<folder>/batch_no=<n>``."""
 
@@ -25,19 +38,16 @@ class BatchLog:
         self.folder = folder
         self.schema = StructType([*schema.toNullable(), StructField(BATCH, LongType())])
         self._columns = schema.names
-        self._committed: set[int] = set()
 
     def batches(self) -> list[int]:
-        """The numbers of the committed batches, ascending."""
-        names = [name.partition("=") for name in files.child_names(self.spark, self.folder)]
-        return sorted(filter(self._is_committed, [int(number) for prefix, _, number in names if prefix == BATCH]))
+        return committed_batches(self.spark, self.folder)
 
     def append(self, rows: DataFrame, batch_no: int) -> bool:
         """Store ``rows`` as that batch. If it is stored already, nothing happens and the result is false."""
-        if self._is_committed(batch_no):
+        path = _batch_path(self.folder, batch_no)
+        if files.is_committed(self.spark, path):
             return False
-        writer = rows.select(*self._columns).write.options(**files.MARK_COMMIT)
-        writer.parquet(self._path(batch_no), mode="overwrite")
+        rows.select(*self._columns).write.options(**files.MARK_COMMIT).parquet(path, mode="overwrite")
         return True
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -52,15 +62,7 @@ class BatchLog:
         if not batches:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._path, batches))
-
-    def _is_committed(self, batch_no: int) -> bool:
-        if batch_no not in self._committed and files.is_committed(self.spark, self._path(batch_no)):
-            self._committed.add(batch_no)
-        return batch_no in self._committed
-
-    def _path(self, batch_no: int) -> str:
-        return files.join(self.folder, f"{BATCH}={batch_no}")
+        return reader.parquet(*[_batch_path(self.folder, batch_no) for batch_no in batches])
 
 
 class KeyedTable:
@@ -85,10 +87,10 @@ class KeyedTable:
         if not pending:
             return stored
         changes = self._changes.read_numbered(pending)
-        newest = changes.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
+        untouched = without_recent_keys(stored, changes, self.keys)
         if len(pending) > 1:
+            newest = changes.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
             changes = lookup_join(changes, newest, [*self.keys, BATCH], "left_semi", match_nulls=True)
-        untouched = lookup_join(stored, newest, self.keys, "left_anti", match_nulls=True)
         return untouched.unionByName(changes.where(~F.col("_deleted")).drop("_deleted", BATCH))
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None, deleted: DataFrame | None = None) -> bool:

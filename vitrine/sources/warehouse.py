@@ -6,10 +6,12 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine.scratch import scratch_folder
 from vitrine.sources import files
+from vitrine.sources.batch_tables import BATCH, committed_batches
 
 NAMESPACE = "dw"
 
@@ -75,15 +77,22 @@ class Warehouse:
         self._register(table)
         return self._save(table, rows, "append")
 
-    def ensure_table(self, table: str, schema: StructType, partitioned_by: Sequence[str] = ()) -> None:
-        """Create a typed table unless the catalog has it."""
-        partitioning = f"PARTITIONED BY ({', '.join(map(_identifier, partitioned_by))})" if partitioned_by else ""
+    def ensure_table(self, table: str, schema: StructType) -> None:
+        """Create a typed table unless the catalog has it. A ``batch_no`` column partitions it."""
+        files.make_folder(self.spark, self.location(table))
+        partitioning = f"PARTITIONED BY ({BATCH})" if BATCH in schema.names else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({schema.toDDL()}) "
             f"USING parquet {partitioning} LOCATION :location",
             args={"location": self.location(table)},
         )
 
+    def add_batches(self, table: str, batches: Sequence[int]) -> None:
+        """Show readers these committed batches of the ``BatchLog`` in the table's folder."""
+        if batches:
+            partitions = " ".join(f"PARTITION ({BATCH} = {number:d})" for number in batches)
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {partitions}")
+
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Replace the rows of an existing table, keeping its declared columns and types."""
         rows.select(*self.read(table).columns).write.insertInto(self.full_name(table), overwrite=True)
@@ -100,8 +109,13 @@ class Warehouse:
     def _register(self, table: str) -> None:
         """Enter a table that only has its files left into the catalog again."""
         name, path = self.full_name(table), files.join(self.folder, table)
-        if files.is_committed(self.spark, path) and not self.spark.catalog.tableExists(name):
+        if self.spark.catalog.tableExists(name):
+            return
+        if files.is_committed(self.spark, path):
             self.spark.catalog.createTable(name, path, "parquet")
+        elif batches := committed_batches(self.spark, path):
+            self.ensure_table(table, self.spark.read.parquet(path).withColumn(BATCH, F.col(BATCH).cast("long")).schema)
+            self.add_batches(table, batches)
 
     def _save(self, table: str, rows: DataFrame, mode: str) -> DataFrame:
         writer = rows.write.options(path=self.location(table), **files.MARK_COMMIT)

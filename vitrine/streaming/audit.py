@@ -1,7 +1,5 @@
 """The append-only audit log of rows inserted into the order fact."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -46,24 +44,18 @@ class AuditLog:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._entries = BatchLog(warehouse.spark, warehouse.location(AUDIT_TABLE), AUDIT_ENTRY)
-        warehouse.ensure_table(AUDIT_TABLE, self._entries.schema, partitioned_by=[BATCH])
-        self._publish(self._entries.batches())
+        warehouse.ensure_table(AUDIT_TABLE, self._entries.schema)
+        warehouse.add_batches(AUDIT_TABLE, self._entries.batches())
 
     def record(self, inserted: DataFrame, batch_no: int) -> None:
         # Empty batches are not stored, so the latest stored batch always holds the greatest id.
         if not inserted.isEmpty():
             self._entries.append(stamp(inserted, self._entries.read_latest()), batch_no)
-            self._publish([batch_no])
+            self._warehouse.add_batches(AUDIT_TABLE, [batch_no])
 
     def read(self) -> DataFrame:
         return self._warehouse.read(AUDIT_TABLE).drop(BATCH)
 
-    def _publish(self, batches: Sequence[int]) -> None:
-        if batches:
-            partitions = " ".join(f"PARTITION ({BATCH} = {number})" for number in batches)
-            table = self._warehouse.full_name(AUDIT_TABLE)
-            self._warehouse.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-
 
 class InsertAudit(StreamJob):
     """Logs every row of a stream of fact inserts exactly once."""
