@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from vitrine.forecasting.solver import COEFFICIENTS, YEAR_DAYS, ModelSettings, fit_batches
 from vitrine.functions.dates import month_range
+from vitrine.operators.columns import with_costly_column
 
 HORIZON = 6
 INTERVAL_WIDTH = 0.8
@@ -38,7 +39,7 @@ def fill_gaps(histories: DataFrame, last_month: Column) -> DataFrame:
     """Run each history up to ``last_month``, with 0 for the months it lacks."""
     absent = F.array_except(month_range(F.get("history.ds", 0), last_month), "history.ds")
     zeros = F.transform(absent, lambda ds: F.struct(ds.alias("ds"), F.lit(0.0).alias("y")))
-    return histories.withColumn("history", F.sort_array(F.concat("history", zeros)))
+    return with_costly_column(histories, "history", F.sort_array(F.concat("history", zeros)))
 
 
 def fit(histories: DataFrame, min_months: int = 2, settings: ModelSettings = ModelSettings()) -> DataFrame:

@@ -73,10 +73,11 @@ def fit_batches(batches: Iterator[pa.RecordBatch], settings: ModelSettings) -> I
 
 
 def _to_arrow(values: np.ndarray) -> pa.Array:
+    """A vector as a column; a matrix as a column of lists, without its masked entries."""
     if values.ndim == 1:
         return pa.array(values)
-    offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-    return pa.ListArray.from_arrays(offsets, values.ravel())
+    offsets = np.r_[0, np.ma.count(values, axis=1).cumsum()].astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.ma.compressed(values))
 
 
 def _fit_stack(days: np.ndarray, y: np.ndarray, settings: ModelSettings) -> dict[str, np.ndarray]:
@@ -111,8 +112,8 @@ def _fit_stack(days: np.ndarray, y: np.ndarray, settings: ModelSettings) -> dict
     return {
         "level": weights[:, 0],
         "slope": weights[:, 1] / span,
-        "changepoints": days[:, bend_at] - days[:, :1],
-        "slope_changes": slope_changes,
+        "changepoints": np.ma.masked_where(slope_changes == 0, days[:, bend_at] - days[:, :1]),
+        "slope_changes": np.ma.masked_equal(slope_changes, 0),
         "sines": weights[:, 2 : 2 + len(harmonics)],
         "cosines": weights[:, 2 + len(harmonics) :],
         "y_scale": y_scale,
