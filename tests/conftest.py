@@ -12,7 +12,6 @@ from vitrine.sources.warehouse import Warehouse
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),

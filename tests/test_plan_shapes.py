@@ -47,7 +47,7 @@ def operators(plan: str) -> list[str]:
         (integrity.insert_trail, ["order_facts"], 2),
         (orders.address_table, ["order_docs"], 3),
         (revenue.revenue_by_month, ["order_facts"], 3),
-        (sales_fact.sales_fact, ["order_docs"], 4),
+        (sales_fact.sales_fact, ["order_docs"], 3),
         (customers.customer_dimension, ["shop_customers", "order_docs"], 4),
         (catalogue.product_dimension, ["shop_products", "shop_prices"], 16),
     ],

@@ -3,13 +3,16 @@
 import json
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
 from tests.support import document, raw, rows_of
 from vitrine.analytics.products import best_sellers
 from vitrine.analytics.revenue import revenue_by_month
 from vitrine.shop import catalogue, customers, recovery
-from vitrine.shop.sales_fact import item_fact, sales_fact
+from vitrine.shop.sales_fact import MANY_COPIES, item_fact, sales_fact
 from vitrine.sources import api
 from vitrine.sources.raw import PagedListings
 
@@ -125,6 +128,16 @@ def test_repeated_documents_multiply_and_unnumbered_ones_match_nothing(spark):
     assert rows_of(counts) == [(7, 5, "Pix", 8), (8, None, None, 2)]
 
 
+def test_a_much_copied_order_is_spread_over_tasks(spark, many_tasks):
+    copies = MANY_COPIES + 4
+    documents = [document(1, [(n, 1)], [str(n)], valor_total=n) for n in range(copies)] + [document(2, [(1, 1)])]
+    fact = sales_fact(raw(spark, "order_docs", documents))
+    wanted = [(1, item, total, str(method)) for item, total, method in product(range(copies), repeat=3)]
+    found = rows_of(fact, "id_pedido", "id_produto", "valor_total_pedido", "forma_pagamento")
+    assert found == [*sorted(wanted), (2, 1, None, None)]
+    assert max(rows for _, rows in fact.groupBy(F.spark_partition_id()).count().collect()) < len(found) / 2
+
+
 def order_listing(spark, count: int):
     summaries = [{"numero": n, "resource_uri": f"/o/{n}"} for n in range(1, count + 1)]
     pages = [

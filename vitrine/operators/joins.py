@@ -20,8 +20,8 @@ def lookup_join(
     Adaptive execution splits an oversized join partition only if both sides come straight from a shuffle
     and nothing downstream relies on their partitioning. A lookup that was just aggregated by the join key
     fails that test under plain equality. Null-safe equality hashes other expressions than the bare keys,
-    which gives the join shuffles of its own, so a hot key is always spread over many tasks. Spark still
-    broadcasts a lookup that it measures to be small.
+    which gives the join shuffles of its own, unless another lookup by the same keys follows it directly.
+    Spark still broadcasts a lookup that it measures to be small.
 
     Null keys match each other only with ``match_nulls``.
     """

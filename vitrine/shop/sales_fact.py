@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import uris
 from vitrine.functions.numbers import list_length
-from vitrine.operators.joins import lookup_join
-from vitrine.shop.orders import latest_documents
+from vitrine.shop.orders import latest_documents, numbered
 
 # Columns of the sales fact, in table order.
 FACT_COLUMNS = (
@@ -24,6 +23,10 @@ FACT_COLUMNS = (
     "forma_pagamento",
 )
 
+MANY_COPIES = 16
+_MOST_SALTED_ORDERS = 1000
+_SALTS = 128
+
 
 def order_sales(documents: DataFrame) -> DataFrame:
     """Each document cut down to what the fact needs: a ``header``, its ``items`` and its payment ``methods``."""
@@ -61,16 +64,26 @@ def sales_fact(documents: DataFrame) -> DataFrame:
     each other. Items of a document without a number keep only their own columns. See ``item_fact`` for a
     fact without such repeats.
     """
-    # A document without a number is keyed by its own seq, so that such documents neither meet nor pile up.
-    has_number = F.col("numero").isNotNull()
-    sales = order_sales(documents).withColumn("own_key", F.when(~has_number, F.col("seq")))
-    keys = ["numero", "own_key"]
-    headers = sales.select(*keys, F.when(has_number, F.col("header")).alias("header"))
-    payments = sales.where(has_number).select(*keys, F.explode("methods").alias("forma_pagamento"))
-    items = sales.select(*keys, F.explode("items").alias("item"))
-    paid_headers = lookup_join(headers, payments, keys, match_nulls=True)
-    # With the keys reversed the second join gets its own shuffle, in which a much-repeated order can be split.
-    return _fact_columns(lookup_join(paid_headers, items, keys[::-1], "inner", match_nulls=True))
+    # k copies of an order give k cubed rows from few bytes, which adaptive execution does not see as skew.
+    # So the items of much-copied orders are salted, and their headers and payments sent to every salt. Items
+    # without a number match nothing and may go to any task.
+    sales = _with_salt_count(order_sales(documents))
+    scattered = F.xxhash64("seq")
+    one_salt = F.when(F.col("numero").isNull(), scattered).otherwise(F.pmod(scattered, "salts"))
+    every_salt = numbered(sales).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    keys = ["numero", "salt"]
+    items = sales.select("numero", one_salt.alias("salt"), F.explode("items").alias("item"))
+    headers = every_salt.select(*keys, "header")
+    payments = every_salt.select(*keys, F.explode("methods").alias("forma_pagamento"))
+    return _fact_columns(items.join(headers, keys, "left").join(payments, keys, "left"))
+
+
+def _with_salt_count(sales: DataFrame) -> DataFrame:
+    """Add ``salts``, which is 1 for all but the most-copied orders. It affects the balance of tasks only."""
+    copies = numbered(sales).groupBy("numero").count().where(F.col("count") >= MANY_COPIES)
+    most_copied = copies.orderBy(F.desc("count")).take(_MOST_SALTED_ORDERS)
+    is_hot = F.col("numero").isin([order.numero for order in most_copied])
+    return sales.withColumn("salts", F.when(is_hot, _SALTS).otherwise(1).cast("bigint"))
 
 
 def fact_rows(sales: DataFrame) -> DataFrame:

@@ -44,6 +44,8 @@ class Database:
         """The embedded Derby that ships with Spark, for trying things out. No other process can see it."""
         if not runs_in_one_process(spark):
             raise ValueError(f"On a cluster, set {URL_SETTING} to a database that every executor can reach")
+        # Derby would otherwise leave a log file in the working directory.
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, "jdbc:derby:memory:vitrine;create=true")
 
     def replace(self, table: str, rows: DataFrame) -> None:
