@@ -128,6 +128,11 @@ def test_tables_are_found_again_without_a_metastore(spark, tmp_path):
     assert Warehouse(spark, str(tmp_path), "second_session").append("t", frame(spark, KEYED, [(1, "a")])).count() == 2
 
 
+def test_a_table_can_have_another_name_in_the_catalog(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), "renaming", {"t": "known_to_dashboards"}).replace("t", spark.range(2))
+    assert spark.table("renaming.known_to_dashboards").count() == 2
+
+
 def test_a_typed_table_keeps_its_types_and_parameters_are_bound(spark, warehouse):
     for value in ("old", "it's {t}"):
         warehouse.ensure_table("t", StructType.fromDDL("k bigint, v string"))

@@ -8,6 +8,7 @@ from vitrine.functions.text import first_word
 
 
 def order_month() -> Column:
+    """The first day of the month in which the order was placed."""
     return month_start(F.col("data_pedido"))
 
 
@@ -16,10 +17,12 @@ def year_and_month() -> list[Column]:
 
 
 def category() -> Column:
+    """The first word of the product's name, case kept."""
     return first_word(F.col("nome_produto"))
 
 
 def item_revenue() -> Column:
+    """Price times units. Unlike the order's amounts, it is the row's own."""
     return F.col("preco_produto") * F.col("qtd_produto")
 
 

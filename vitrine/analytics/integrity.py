@@ -1,9 +1,10 @@
-"""Checks of the stored fact: keys without a dimension row, and orders inserted more than once."""
+"""Checks of the stored fact: keys without a dimension row, outdated orders, and orders inserted more than once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.shop.catalogue import sellable_products
+from vitrine.shop.orders import latest_documents
 
 CUSTOMER = "cliente"
 PRODUCT = "produto"
@@ -35,6 +36,18 @@ def orphan_keys(facts: DataFrame, customers: DataFrame, products: DataFrame) ->
     return orphans.select("entity", "orphan_id", reason.otherwise("dropped").alias("reason"), "row_count", "last_order")
 
 
+def outdated_orders(facts: DataFrame, documents: DataFrame) -> DataFrame:
+    """The stored states of orders whose latest document has another status or total, with their row counts."""
+    stored = facts.groupBy(
+        "id_pedido", F.col("situacao_pedido").alias("stored_status"), F.col("valor_total_pedido").alias("stored_total")
+    ).agg(F.count("*").alias("row_count"))
+    fetched = latest_documents(
+        documents, F.col("situacao.nome").alias("fetched_status"), F.col("valor_total").alias("fetched_total")
+    )
+    differs = F.struct("stored_status", "stored_total") != F.struct("fetched_status", "fetched_total")
+    return stored.join(fetched, F.col("id_pedido") == F.col("numero")).where(differs).drop("numero", "seq")
+
+
 def insert_trail(facts: DataFrame) -> DataFrame:
     """When and how often each pair of order and customer was inserted, and how long after the order."""
     pairs = facts.groupBy(F.col("id_pedido").alias("pedido_id"), F.col("id_cliente").alias("cliente_id")).agg(

@@ -28,7 +28,7 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> RawSource:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.namespace)
+    return Warehouse(spark, args.warehouse, args.namespace, args.catalog_names)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -81,8 +81,9 @@ def run_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy warehouse tables to the database named by the spark.vitrine.jdbc.* settings."""
     warehouse, database = _warehouse(spark, args), Database.from_settings(spark)
+    write = database.append if args.append else database.replace
     for table in args.tables:
-        (database.append if args.append else database.replace)(table, warehouse.read(table))
+        write(warehouse.catalog_names.get(table, table), warehouse.read(table))
 
 
 def run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,6 +114,7 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+_WAREHOUSE_OPTIONS = ("warehouse", "namespace", "catalog-names")
 _SHARED_OPTIONS = {
     "raw": {"required": True, "help": "folder of the raw tables"},
     "format": {"choices": ["parquet", "json"], "default": "parquet", "help": "format of the raw tables"},
@@ -120,6 +122,7 @@ _SHARED_OPTIONS = {
     "staging": {"required": True, "help": "folder of the staged tables"},
     "warehouse": {"required": True, "help": "folder of the warehouse tables"},
     "namespace": {"default": NAMESPACE, "help": "catalog namespace of the warehouse tables"},
+    "catalog-names": {"type": json.loads, "help": "JSON object that gives tables other names in the catalog"},
     "block-size": {"type": int, "default": BLOCK_SIZE, "help": "listed orders per folder of the archive"},
     "strict": {"action": "store_true", "help": "fail on malformed input"},
     "output": {"help": "new folder for the result as Parquet; without it the first rows are printed"},
@@ -140,36 +143,36 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(run_extract, "raw", "format", "work", "block-size", "strict")
     command(run_transform, "raw", "format", "staging")
-    command(run_load, "staging", "warehouse", "namespace")
+    command(run_load, "staging", *_WAREHOUSE_OPTIONS)
 
-    nightly = command(run_refresh, "raw", "format", "work", "warehouse", "namespace", "block-size")
+    nightly = command(run_refresh, "raw", "format", "work", *_WAREHOUSE_OPTIONS, "block-size")
     nightly.add_argument("--run-id", default="", help="lets a repeated run skip to the load if it was staged")
     nightly.add_argument("--archive", action="store_true", help="also archive the raw documents as JSON")
     nightly.add_argument(
         "--paged-listings", action="store_true", help="take customers, products and prices from the API pages"
     )
 
-    exports = command(run_competitors, "work", "warehouse", "namespace", "strict")
+    exports = command(run_competitors, "work", *_WAREHOUSE_OPTIONS, "strict")
     exports.add_argument("--listings", required=True, help="folder of price listing exports")
     exports.add_argument("--marketplace", required=True, help="folder of marketplace order exports")
     exports.add_argument("--uniform", action="store_true", help="each feed has one header; allows files of any size")
 
-    forecast = command(run_forecast, "warehouse", "namespace")
+    forecast = command(run_forecast, *_WAREHOUSE_OPTIONS)
     forecast.add_argument("--divisor", type=float, default=REVENUE_DIVISOR, help="unit of the forecast, in reais")
     forecast.add_argument("--horizon", type=int, default=model.HORIZON, help="months to forecast")
     forecast.add_argument("--anchor", choices=[model.MONTH_START, model.MONTH_END], default=model.MONTH_START)
     forecast.add_argument("--once-per-order", action="store_true", help="count an order once, not per fact row")
     forecast.add_argument("--run-id", type=int, help="number that tells this run's rows from earlier ones")
 
-    publish = command(run_publish, "warehouse", "namespace")
+    publish = command(run_publish, *_WAREHOUSE_OPTIONS)
     publish.add_argument("tables", nargs="+")
     publish.add_argument("--append", action="store_true", help="append instead of replacing")
 
-    sql = command(run_sql, "warehouse", "namespace", "output")
+    sql = command(run_sql, *_WAREHOUSE_OPTIONS, "output")
     sql.add_argument("statement")
     sql.add_argument("--parameters", type=json.loads, default={}, help="JSON object of parameter values")
 
-    stream = command(run_stream, "format", "work", "warehouse", "namespace", "output")
+    stream = command(run_stream, "format", "work", *_WAREHOUSE_OPTIONS, "output")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the input arrives")
     stream.add_argument("--raw", help="folder of the raw tables, for streams that look up products")

@@ -33,6 +33,7 @@ def item_revenue_series(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def state_series(marketplace_orders: DataFrame) -> DataFrame:
+    """The marketplace's monthly delivered revenue in each state."""
     return monthly_sums(marketplace_orders, F.col("valor_total"), ["estado"])
 
 

@@ -37,6 +37,7 @@ def load_marketplace(lines: DataFrame, warehouse: Warehouse, strict: bool = Fals
 
 
 def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Store the marketplace lines whose date or money cannot be read, cells unchanged."""
     return replace_dataset(marketplace.unreadable_lines(lines), folder, BAD_LINES)
 
 

@@ -33,10 +33,12 @@ class OrderCounts:
 
 
 def quarantine_pages(pages: DataFrame, folder: str) -> DataFrame:
+    """Store the pages that hold no usable JSON, each with its body and a reason."""
     return replace_dataset(api.bad_pages(pages), folder, BAD_PAGES)
 
 
 def quarantine_responses(responses: DataFrame, folder: str) -> DataFrame:
+    """Store the retry responses that hold no order, each with its body and a reason."""
     return replace_dataset(api.bad_responses(responses), folder, BAD_RESPONSES)
 
 
@@ -50,6 +52,7 @@ def archive_blocks(
 
 
 def fetched_documents(source: RawSource) -> DataFrame:
+    """The source's first-pass documents together with those parsed from its retry responses."""
     return recovery.fetched_documents(source.read("order_docs"), api.order_documents(source.read("order_retries")))
 
 

@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MergedOrders:
+    """Distinct orders by what a merge did to them."""
+
     added: int
     replaced: int
     deleted: int

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from vitrine.functions.numbers import parse_brl
 from vitrine.functions.text import first_word, null_if_missing
 from vitrine.operators.columns import null_missing_tokens
+from vitrine.operators.versions import value_versions
 from vitrine.sources import csv_exports
 
 FEED = "listings"
 MAX_LISTING_COLUMNS = 500
 
+# What an export needs for its listings to be followed from file to file.
+TRACKING_COLUMNS = ("listing_code", "price_brl")
+
 # Normalised header names hold no hyphen, so these two cannot clash with any of them.
 UNNAMED_COLUMN = "unnamed-column"
 OVERFLOW_COLUMN = "other-columns"
@@ -41,10 +45,13 @@ def exported_listings(screened: DataFrame, headers: DataFrame, max_columns: int
     return csv_exports.accepted_records(screened, FEED).select(*columns)
 
 
+def _coded_prices(records: DataFrame) -> DataFrame:
+    return price_fact(csv_exports.record_columns(records, TRACKING_COLUMNS)).dropna()
+
+
 def latest_prices(records: DataFrame) -> DataFrame:
     """The newest and the lowest price of each listing in accepted export records. Works on streams too."""
-    priced = price_fact(csv_exports.record_columns(records, ["listing_code", "price_brl"])).dropna()
-    return priced.groupBy("listing_code").agg(
+    return _coded_prices(records).groupBy("listing_code").agg(
         F.max_by("price_brl", "line_no").alias("price_brl"),
         F.max("line_no.file_id").alias("file_id"),
         F.min("price_brl").alias("lowest_price"),
@@ -52,6 +59,17 @@ def latest_prices(records: DataFrame) -> DataFrame:
     )
 
 
+def price_history(records: DataFrame) -> DataFrame:
+    """The successive prices of each listing, from the export that first showed one to the export that ended it.
+
+    Within one export, a listing's last record counts.
+    """
+    exports = _coded_prices(records).groupBy("listing_code", F.col("line_no.file_id").alias("file_id"))
+    prices = exports.agg(F.max_by("price_brl", "line_no.record_no").alias("price_brl"))
+    versions = value_versions(prices, key="listing_code", sequence="file_id", value="price_brl", time="file_id")
+    return versions.withColumnsRenamed({"valid_from": "from_file", "valid_to": "to_file", "observations": "file_count"})
+
+
 def category_prices(prices: DataFrame) -> DataFrame:
     """The positive prices of the price fact, each with the lower-cased first word of its title."""
     positive = prices.where(F.col("price_brl") > 0)

@@ -11,7 +11,7 @@ SEQUENCE_SPAN = 1 << 18
 def value_versions(
     rows: DataFrame, key: str, sequence: str, value: str, time: str, span: int = SEQUENCE_SPAN
 ) -> DataFrame:
-    """One row per run of equal ``value`` in the order of ``sequence``, a unique whole number.
+    """One row per run of equal ``value`` in the order of ``sequence``, a whole number unique per key.
 
     Returns ``key``, ``version_no``, ``value``, ``valid_from``, ``valid_to``, ``is_current`` and
     ``observations``. Runs are found within stretches of ``span`` sequence numbers and then stitched

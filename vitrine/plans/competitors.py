@@ -82,6 +82,13 @@ def approx_competitor_price_quantiles(spark: SparkSession, data_dir: str) -> Dat
     return listings.price_bands(_competitor_prices(spark, data_dir))
 
 
+def competitor_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the competitor repriced each listing from export to export."""
+    exports = read_table(spark, data_dir, "competitor_files")
+    screened = csv_exports.screen_exports(exports, {listings.FEED: listings.TRACKING_COLUMNS})
+    return listings.price_history(csv_exports.accepted_records(screened, listings.FEED))
+
+
 def competitor_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's median price against the competitor's in each category."""
     source = ParquetTables(spark, data_dir)

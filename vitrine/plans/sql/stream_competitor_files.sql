@@ -1,10 +1,4 @@
-WITH records AS (
-    SELECT file_id, line_no, cells['listing_code'] AS listing_code, cells['price_brl'] AS cell, reais(cell) AS price
-    FROM {{export_records}} JOIN competitor_files USING (file_id)
-    WHERE feed = 'listings'
-)
 SELECT listing_code, arg_max(price, line_no) AS price_brl, arg_max(file_id, line_no) AS file_id,
        min(price) AS lowest_price, count(*) AS seen_count
-FROM records
-WHERE listing_code IS NOT NULL AND price IS NOT NULL
+FROM {{exported_prices}}
 GROUP BY listing_code

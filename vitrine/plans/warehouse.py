@@ -129,6 +129,12 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_keys(read("order_facts"), read("shop_customers"), read("shop_products"))
 
 
+def outdated_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored orders whose status or total has changed since, which a merge would correct."""
+    read = ParquetTables(spark, data_dir).read
+    return integrity.outdated_orders(read("order_facts"), read("order_docs"))
+
+
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and for whom each order was recorded, and whether it was inserted more than once."""
     return integrity.insert_trail(read_table(spark, data_dir, "order_facts"))

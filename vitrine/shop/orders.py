@@ -13,6 +13,7 @@ from vitrine.schemas import MONEY_TOTAL, QUANTITY_TOTAL
 
 
 def numbered(documents: DataFrame) -> DataFrame:
+    """The rows that carry an order number."""
     return documents.where(F.col("numero").isNotNull())
 
 
@@ -34,6 +35,7 @@ def _children(documents: DataFrame, field: str, position: str) -> DataFrame:
 
 
 def item_table(documents: DataFrame) -> DataFrame:
+    """One row per item of every document, with the ids read from the item's URIs."""
     return _children(documents, "itens", "item_pos").select(
         "seq",
         "item_pos",
@@ -50,10 +52,12 @@ def item_table(documents: DataFrame) -> DataFrame:
 
 
 def payment_table(documents: DataFrame) -> DataFrame:
+    """One row per payment of every document."""
     return _children(documents, "pagamentos", "payment_pos")
 
 
 def shipment_table(documents: DataFrame) -> DataFrame:
+    """One row per shipment of every document."""
     return _children(documents, "envios", "shipment_pos")
 
 

@@ -72,6 +72,7 @@ def page_records(pages: DataFrame, schema: StructType, strict: bool = False) ->
 
 
 def endpoint_records(pages: DataFrame, endpoint: str, schema: StructType, strict: bool = False) -> DataFrame:
+    """The ``page_records`` of one endpoint; other endpoints' pages are not parsed."""
     return page_records(pages.where(F.col("endpoint") == endpoint), schema, strict)
 
 

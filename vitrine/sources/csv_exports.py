@@ -101,6 +101,7 @@ def screen_exports(exports: DataFrame, required: Mapping[str, Sequence[str]]) ->
 
 
 def rejected_exports(screened: DataFrame) -> DataFrame:
+    """The screened exports that cannot be loaded, whole, with their ``reason``."""
     return screened.where(F.col("reason").isNotNull()).drop("raw_names", "names")
 
 

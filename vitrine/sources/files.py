@@ -28,6 +28,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Leave a short text file, replacing any earlier note at ``path``."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location)
     try:

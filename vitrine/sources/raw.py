@@ -37,6 +37,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ParquetTables:
+    """A folder with one Parquet file or subfolder per raw table."""
+
     spark: SparkSession
     folder: str
 

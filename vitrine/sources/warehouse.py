@@ -21,8 +21,8 @@ PRODUCTS_TABLE = "produtos"
 SALES_TABLE = "itens_pedidos"
 FORECAST_TABLE = "tabela_previsao"
 AUDIT_TABLE = "log_pedidos"
-COMPETITOR_PRICES_TABLE = "fato_shein"
-MARKETPLACE_ORDERS_TABLE = "fato_pedidos_modabrasileira"
+COMPETITOR_PRICES_TABLE = "fato_precos_concorrente"
+MARKETPLACE_ORDERS_TABLE = "fato_pedidos_marketplace"
 INSERTS_TABLE = "fato_pedidos"
 DASHBOARD_TABLE = "resumo_vendas"
 SKETCHES_TABLE = "resumo_mensal"
@@ -39,10 +39,18 @@ class Warehouse:
     """A namespace, created if absent, whose tables are stored in ``<folder>/<table>``.
 
     The files outlive the catalog entries, so a session without a metastore finds the tables again.
+    ``catalog_names`` lists any tables under other names, for dashboards that already expect those.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, namespace: str = NAMESPACE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        namespace: str = NAMESPACE,
+        catalog_names: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
+        self.catalog_names = dict(catalog_names or {})
         self.folder = files.qualified(spark, folder)
         self.namespace = _identifier(namespace)
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION :folder", {"folder": self.folder})
@@ -53,7 +61,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark), f"{NAMESPACE}_{uuid.uuid4().hex}")
 
     def full_name(self, table: str) -> str:
-        return f"{self.namespace}.{_identifier(table)}"
+        return f"{self.namespace}.{_identifier(self.catalog_names.get(table, table))}"
 
     def location(self, table: str) -> str:
         """The table's folder, claimed for writing."""

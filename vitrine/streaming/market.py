@@ -14,6 +14,6 @@ def marketplace_orders_job(lines: DataFrame, folder: str) -> StreamJob:
 
 def listing_prices_job(exports: DataFrame, folder: str) -> StreamJob:
     """Keeps the newest price of every listing, and quarantines exports whose header cannot be used."""
-    screened = csv_exports.screen_exports(exports, {listings.FEED: ["listing_code", "price_brl"]})
+    screened = csv_exports.screen_exports(exports, {listings.FEED: listings.TRACKING_COLUMNS})
     prices = listings.latest_prices(csv_exports.accepted_records(screened, listings.FEED))
     return MaintainedAggregate(prices, ["listing_code"], folder, set_aside=csv_exports.rejected_exports(screened))
