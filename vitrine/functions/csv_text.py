@@ -43,8 +43,12 @@ def normalize_name(raw_name: str) -> str:
     return re.sub("[^a-z0-9_]", "", "_".join(unaccented.lower().split()))
 
 
-@F.arrow_udf(ArrayType(StringType()))
-def normalize_names(headers: pa.Array) -> pa.Array:
-    """``normalize_name`` over each file's header. Spark has no built-in Unicode decomposition."""
-    names = [[normalize_name(raw_name) for raw_name in header] for header in headers.to_pylist()]
-    return pa.array(names, pa.list_(pa.string()))
+def normalize_names(raw_names: Column) -> Column:
+    """``normalize_name`` over a file's header. It runs in Python, as Spark cannot decompose Unicode."""
+
+    @F.arrow_udf(ArrayType(StringType()))
+    def normalize_headers(headers: pa.Array) -> pa.Array:
+        names = [[normalize_name(raw_name) for raw_name in header] for header in headers.to_pylist()]
+        return pa.array(names, pa.list_(pa.string()))
+
+    return normalize_headers(raw_names)

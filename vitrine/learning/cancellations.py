@@ -59,4 +59,4 @@ def cancellation_risks(documents: DataFrame, scored_months: int = SCORED_MONTHS)
     examples = hasher.transform(past).select("numero", "features", F.col("cancelled").cast("double").alias("label"))
     learner = LogisticRegression(regParam=5 / count, standardization=False, maxIter=40, tol=1e-5)
     predictions = learner.fit(stable_layout(examples, "numero", count)).transform(hasher.transform(scored))
-    return predictions.select("numero", "cancelled", F.round(vector_to_array("probability")[1], 6).alias("risk"))
+    return predictions.select("numero", "cancelled", F.round(vector_to_array("probability")[1], 9).alias("risk"))

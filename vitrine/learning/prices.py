@@ -50,7 +50,7 @@ def _estimate(training: DataFrame, listings: DataFrame) -> DataFrame:
         learner = LinearRegression(regParam=_RIDGE / count, standardization=False, solver="l-bfgs", maxIter=30)
         predicted = learner.fit(stable_layout(examples, "line_no", count)).transform(listings)
     within_seen = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return predicted.withColumn("estimated_price", F.round(F.exp(within_seen), 2))
+    return predicted.withColumn("estimated_price", F.round(F.exp(within_seen), 6))
 
 
 def fill_prices(listings: DataFrame) -> DataFrame:

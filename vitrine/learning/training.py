@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame
 from vitrine.scratch import materialize
 
 SEED = 20190101
-ROWS_PER_TASK = 200_000
+
+# Tasks stay small until there are enough to keep a modest cluster busy, and then grow instead.
+_SMALL_TASK_ROWS = 20_000
+_LARGE_TASK_ROWS = 500_000
+_BUSY_TASKS = 64
 
 
 def stable_layout(rows: DataFrame, unique_key: str, row_count: int) -> DataFrame:
@@ -16,5 +20,5 @@ def stable_layout(rows: DataFrame, unique_key: str, row_count: int) -> DataFrame
     Seeded sampling and floating-point sums follow the layout of the data, which would otherwise change with
     the input files and the size of the cluster.
     """
-    tasks = max(1, math.ceil(row_count / ROWS_PER_TASK))
+    tasks = math.ceil(max(2, min(row_count / _SMALL_TASK_ROWS, _BUSY_TASKS), row_count / _LARGE_TASK_ROWS))
     return materialize(rows.repartition(tasks, unique_key).sortWithinPartitions(unique_key))

@@ -53,7 +53,7 @@ def _with_header(exports: DataFrame) -> DataFrame:
 
 
 def _with_names(exports: DataFrame) -> DataFrame:
-    return with_costly_column(_with_header(exports), "names", csv_text.normalize_names("raw_names"))
+    return with_costly_column(_with_header(exports), "names", csv_text.normalize_names(F.col("raw_names")))
 
 
 def _data_records(exports: DataFrame, *carried: Column | str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The warehouse: Parquet tables in one namespace of the session's catalog."""
 
+import atexit
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -35,6 +36,12 @@ def _identifier(name: str) -> str:
     return name
 
 
+def _forget_namespace(spark: SparkSession, namespace: str) -> None:
+    """Take a temporary warehouse out of a lasting metastore, provided the session still runs."""
+    if SparkSession.getActiveSession() is not None:
+        spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")
+
+
 class Warehouse:
     """A namespace, created if absent, whose tables are stored in ``<folder>/<table>``.
 
@@ -58,7 +65,10 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch folder, which cannot disturb production tables."""
-        return cls(spark, scratch_folder(spark), f"{NAMESPACE}_{uuid.uuid4().hex}")
+        warehouse = cls(spark, scratch_folder(spark), f"{NAMESPACE}_{uuid.uuid4().hex}")
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_forget_namespace, spark, warehouse.namespace)
+        return warehouse
 
     def full_name(self, table: str) -> str:
         return f"{self.namespace}.{_identifier(self.catalog_names.get(table, table))}"
