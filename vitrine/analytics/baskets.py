@@ -4,11 +4,11 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.analytics.facts import category
-from vitrine.operators.joins import lookup_join
+from vitrine.operators.joins import broadcast_if_small, lookup_join
 from vitrine.operators.pairs import recurring_pairs
 from vitrine.scratch import materialize
 
@@ -16,15 +16,19 @@ MIN_SUPPORT = Fraction(5, 1000)
 MIN_ORDERS = 2
 
 
-def memberships(facts: DataFrame, basket: str, item: str) -> DataFrame:
-    """The distinct, fully identified ``basket`` and ``item`` pairs of the fact, computed once."""
-    return materialize(facts.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
+def _basket_items(facts: DataFrame, item: Column) -> DataFrame:
+    """The distinct, non-null pairs of an order, as ``basket``, and an ``item``, computed once."""
+    return materialize(facts.select(F.col("id_pedido").alias("basket"), item.alias("item")).dropna().distinct())
+
+
+def _basket_count(bought: DataFrame) -> int:
+    return bought.agg(F.count_distinct("basket")).first()[0]
 
 
 def product_pairs(facts: DataFrame) -> DataFrame:
     """The pairs of products that share two or more orders, and their lift over chance."""
-    bought = memberships(facts, "id_pedido", "id_produto")
-    orders = bought.agg(F.count_distinct("basket").cast("double")).scalar()
+    bought = _basket_items(facts, F.col("id_produto"))
+    orders = float(_basket_count(bought))
     return recurring_pairs(bought).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
@@ -37,13 +41,13 @@ def product_pairs(facts: DataFrame) -> DataFrame:
 
 def category_sets(facts: DataFrame, min_support: Fraction = MIN_SUPPORT, min_orders: int = MIN_ORDERS) -> DataFrame:
     """The sets of categories contained in at least ``min_support`` of all orders and in ``min_orders``."""
-    bought = memberships(facts.withColumn("categoria", F.lower(category())), "id_pedido", "categoria")
-    orders = bought.agg(F.count_distinct("basket")).first()[0]
+    bought = _basket_items(facts, F.lower(category()))
+    orders = _basket_count(bought)
     needed = max(math.ceil(min_support * orders), min_orders)
 
     # Only frequent categories can be in a frequent set, and there are few enough of them to bound a basket.
-    frequent = bought.groupBy("item").count().where(F.col("count") >= needed)
-    kept = lookup_join(bought, frequent, ["item"], "left_semi")
+    frequent = materialize(bought.groupBy("item").count().where(F.col("count") >= needed))
+    kept = lookup_join(bought, broadcast_if_small(frequent), ["item"], "left_semi")
     baskets = materialize(kept.groupBy("basket").agg(F.collect_list("item").alias("items")))
     # Half an order below the limit, so that rounding the share back up to a count cannot overshoot.
     miner = FPGrowth(minSupport=(needed - 0.5) / max(baskets.count(), needed))

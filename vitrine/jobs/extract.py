@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from vitrine.schemas import ORDER_NUMBER
 from vitrine.scratch import materialize, materialize_all
 from vitrine.session import run_together
 from vitrine.shop import recovery
@@ -51,9 +52,10 @@ def archive_blocks(
     return blocks
 
 
-def fetched_documents(source: RawSource) -> DataFrame:
-    """The source's first-pass documents together with those parsed from its retry responses."""
-    return recovery.fetched_documents(source.read("order_docs"), api.order_documents(source.read("order_retries")))
+def fetched_numbers(source: RawSource) -> DataFrame:
+    """``numero`` and ``retry_round`` of every fetched document, without typing the rest of it."""
+    recovered = api.order_documents(source.read("order_retries"), ORDER_NUMBER).select("numero", "retry_round")
+    return recovery.fetched_documents(source.read("order_docs").select("numero"), recovered)
 
 
 def _store_pending(summaries: DataFrame, ledger: DataFrame, folder: str) -> DataFrame:
@@ -94,8 +96,6 @@ def extract_orders(
 
 def reconcile(source: RawSource, folder: str) -> tuple[DataFrame, OrderCounts]:
     """Only store the listing records that still lack a document, as the work list of the next fetch."""
-    summaries, found = materialize_all(
-        recovery.order_summaries(source.read("api_pages")), fetched_documents(source).select("numero", "retry_round")
-    )
+    summaries, found = materialize_all(recovery.order_summaries(source.read("api_pages")), fetched_numbers(source))
     ledger = materialize(recovery.order_ledger(summaries, found))
     return _store_pending(summaries, ledger, folder), _report(ledger)

@@ -33,6 +33,11 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Mark stored, narrow rows for broadcast if a count shows them to be few, however Spark estimates them."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def without_recent_keys(
     rows: DataFrame, excluded: DataFrame, keys: Sequence[str], broadcast_keys: int = BROADCAST_KEYS
 ) -> DataFrame:

@@ -51,7 +51,7 @@ def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     source = ParquetTables(spark, data_dir)
-    return recovery.order_ledger(recovery.order_summaries(source.read("api_pages")), extract.fetched_documents(source))
+    return recovery.order_ledger(recovery.order_summaries(source.read("api_pages")), extract.fetched_numbers(source))
 
 
 def missing_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,11 @@ def _stamped(record: StructType, **stamps: DataType) -> StructType:
     return StructType(_struct(**stamps).fields + record.fields)
 
 
+# The fields in which the various endpoints keep a record's id and URI.
+RECORD_KEYS = _struct(numero=ID, id=ID, produto=TEXT, resource_uri=TEXT)
+
+ORDER_NUMBER = _struct(numero=ID)
+
 ORDER_SUMMARY = _struct(numero=ID, resource_uri=TEXT)
 
 ORDER_ITEM = _struct(

@@ -2,13 +2,13 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from vitrine.functions.dates import month_start
 from vitrine.functions.json_values import parse_container
 from vitrine.functions.numbers import list_length
 from vitrine.operators.columns import decode_variant, with_costly_column
-from vitrine.schemas import ID, ORDER_DOCUMENT, TEXT
+from vitrine.schemas import ORDER_DOCUMENT, ORDER_NUMBER, RECORD_KEYS
 
 ORDERS = "pedido"
 CUSTOMERS = "cliente"
@@ -21,15 +21,6 @@ HTTP_ERROR = "http_error"
 CORRUPT_BODY = "corrupt_body"
 NO_ORDER_NUMBER = "no_order_number"
 
-_RECORD_KEYS = StructType(
-    [
-        StructField("numero", ID),
-        StructField("id", ID),
-        StructField("produto", TEXT),
-        StructField("resource_uri", TEXT),
-    ]
-)
-
 
 def _with_payload(responses: DataFrame) -> DataFrame:
     """Add ``payload``, the body as a variant, and the ``reason`` why there is none."""
@@ -79,7 +70,7 @@ def endpoint_records(pages: DataFrame, endpoint: str, schema: StructType, strict
 def record_index(pages: DataFrame, strict: bool = False) -> DataFrame:
     """The id and URI of every record of every endpoint, whichever fields that endpoint keeps them in."""
     endpoint = F.col("endpoint")
-    return page_records(pages, _RECORD_KEYS, strict).select(
+    return page_records(pages, RECORD_KEYS, strict).select(
         "page_id",
         "record_pos",
         "endpoint",
@@ -109,16 +100,16 @@ def page_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
     return requests.withColumn("verdict", verdict.otherwise("full"))
 
 
-def order_documents(responses: DataFrame) -> DataFrame:
-    """The responses that hold an order, typed as nested documents, with ``retry_round`` and ``seq``."""
+def order_documents(responses: DataFrame, schema: StructType = ORDER_DOCUMENT) -> DataFrame:
+    """The responses that hold an order, with ``retry_round``, ``seq`` and the typed fields of ``schema``."""
     parsed = _with_payload(responses.where(F.col("http_status") == 200))
     payloads = parsed.select("retry_round", "seq", "fetched_at", "payload")
-    return decode_variant(payloads, "payload", ORDER_DOCUMENT).where(F.col("numero").isNotNull())
+    return decode_variant(payloads, "payload", schema).where(F.col("numero").isNotNull())
 
 
 def bad_responses(responses: DataFrame) -> DataFrame:
     """The responses that ``order_documents`` leaves out, unchanged, with a ``reason``."""
-    numbered = decode_variant(_with_payload(responses), "payload", StructType([ORDER_DOCUMENT["numero"]]))
+    numbered = decode_variant(_with_payload(responses), "payload", ORDER_NUMBER)
     rejected = numbered.where(F.col("numero").isNull()).drop("numero")
     return rejected.withColumn("reason", F.coalesce("reason", F.lit(NO_ORDER_NUMBER)))
 
