@@ -123,6 +123,14 @@ def test_a_folder_made_by_someone_else_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "t" / "notes.txt").read_text() == "keep me"
 
 
+def test_a_catalog_table_stored_elsewhere_is_never_replaced(spark, tmp_path):
+    theirs, ours = (Warehouse(spark, str(tmp_path / folder), "shared") for folder in ("their tables", "ours"))
+    theirs.replace("t", spark.range(1))
+    with pytest.raises(FileExistsError):
+        ours.replace("t", spark.range(2))
+    assert theirs.replace("t", spark.range(3)).count() == 3
+
+
 def test_tables_are_found_again_without_a_metastore(spark, tmp_path):
     Warehouse(spark, str(tmp_path), "first_session").append("t", frame(spark, KEYED, [(1, "a")]))
     assert Warehouse(spark, str(tmp_path), "second_session").append("t", frame(spark, KEYED, [(1, "a")])).count() == 2

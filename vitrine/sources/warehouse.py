@@ -1,6 +1,7 @@
 """The warehouse: Parquet tables in one namespace of the session's catalog."""
 
 import atexit
+import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -88,6 +89,7 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the table's schema and rows, and return the table."""
+        self._refuse_foreign(table)
         return self._save(table, rows, "overwrite")
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -113,6 +115,7 @@ class Warehouse:
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Replace the rows of an existing table, keeping its declared columns and types."""
+        self._refuse_foreign(table)
         rows.select(*self.read(table).columns).write.insertInto(self.full_name(table), overwrite=True)
 
     def query(self, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
@@ -135,6 +138,14 @@ class Warehouse:
             self.ensure_table(table, self.spark.read.parquet(path).withColumn(BATCH, F.col(BATCH).cast("long")).schema)
             self.add_batches(table, batches)
 
+    def _refuse_foreign(self, table: str) -> None:
+        """Replacing a catalog table that is stored elsewhere could delete files of somebody else's."""
+        name, location = self.full_name(table), self.location(table)
+        if self.spark.catalog.tableExists(name):
+            stored_in = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]).get("location")
+            if stored_in != location:
+                raise FileExistsError(f"{name} is stored in {stored_in} and will not be replaced")
+
     def _save(self, table: str, rows: DataFrame, mode: str) -> DataFrame:
         writer = rows.write.options(path=self.location(table), **files.MARK_COMMIT)
         writer.saveAsTable(self.full_name(table), format="parquet", mode=mode)
