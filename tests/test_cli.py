@@ -7,6 +7,7 @@ from vitrine.cli import main
 from vitrine.market.listings import price_fact
 from vitrine.session import LARGE_STATE_SETTINGS
 from vitrine.sources.database import Database
+from vitrine.sources.datasets import read_dataset
 from vitrine.sources.raw import read_table
 from vitrine.sources.warehouse import COMPETITOR_PRICES_TABLE, MARKETPLACE_ORDERS_TABLE, Warehouse
 from vitrine.streaming.inbox import Inbox
@@ -40,7 +41,8 @@ def test_a_night_of_jobs(spark, small_dir, tmp_path, configure, capsys):
 
 def test_the_steps_can_run_one_by_one(spark, small_dir, tmp_path):
     main(["extract", *options(raw=small_dir, work=tmp_path / "work")])
-    assert_matches_statement(spark.read.parquet(str(tmp_path / "work/pending_orders")), "reconcile_orders", small_dir)
+    pending = read_dataset(spark, str(tmp_path / "work"), "pending_orders")
+    assert_matches_statement(pending, "reconcile_orders", small_dir)
     main(["transform", *options(raw=small_dir, staging=tmp_path / "staging")])
     main(["load", *options(staging=tmp_path / "staging", warehouse=tmp_path / "warehouse", namespace="steps")])
     customers = Warehouse(spark, str(tmp_path / "warehouse"), "steps").read("clientes")

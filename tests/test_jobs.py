@@ -17,6 +17,7 @@ from vitrine.shop.sales_fact import sales_fact
 from vitrine.sources import csv_exports
 from vitrine.sources.archive import OrderArchive
 from vitrine.sources.batch_tables import KeyedTable
+from vitrine.sources.datasets import read_dataset
 from vitrine.sources.raw import JsonLanding, ParquetTables
 from vitrine.sources.staging import IncompleteStagingError, Staging
 from vitrine.sources.warehouse import COMPETITOR_PRICES_TABLE, CUSTOMERS_TABLE
@@ -24,17 +25,17 @@ from vitrine.sources.warehouse import COMPETITOR_PRICES_TABLE, CUSTOMERS_TABLE
 
 def test_a_rerun_of_the_extract_replaces_all_its_outputs(spark, regular_dir, awkward_dir, tmp_path):
     extract.extract_orders(ParquetTables(spark, regular_dir), str(tmp_path))
-    assert len(list((tmp_path / "order_blocks").glob("block_no=*"))) > 1
+    assert len(list(tmp_path.glob("order_blocks/v000001/block_no=*"))) > 1
 
     source = ParquetTables(spark, awkward_dir)
     collected, counts = extract.extract_orders(source, str(tmp_path))
-    assert [block.name for block in (tmp_path / "order_blocks").glob("block_no=*")] == ["block_no=1"]
+    assert [block.name for block in tmp_path.glob("order_blocks/v000002/block_no=*")] == ["block_no=1"]
     originals = {row.seq: row for row in source.read("order_docs").collect()}
     archived = OrderArchive(spark, str(tmp_path)).read().drop("block_no").collect()
     first_pass = collected.where("retry_round = 0").drop("retry_round").collect()
     assert archived and first_pass and all(row == originals[row.seq] for row in archived + first_pass)
     for quarantine in (extract.BAD_PAGES, extract.BAD_RESPONSES):
-        assert spark.read.parquet(str(tmp_path / quarantine)).where("reason = 'corrupt_body'").count() > 0
+        assert read_dataset(spark, str(tmp_path), quarantine).where("reason = 'corrupt_body'").count() > 0
 
     pending, same_counts = extract.reconcile(source, str(tmp_path))
     assert counts == same_counts and counts.listed == counts.fetched + counts.missing
@@ -115,7 +116,7 @@ def test_folders_of_csv_files_load_like_the_export_table(spark, awkward_dir, war
     for _ in range(2):
         report = competitors.load_export_folders(*folders, warehouse)
         assert_matches_statement(report, "competitor_files_load", awkward_dir)
-    quarantined = spark.read.parquet(str(tmp_path / "work" / competitors.BAD_FILES)).collect()
+    quarantined = read_dataset(spark, str(tmp_path / "work"), competitors.BAD_FILES).collect()
     assert len(quarantined) == sum(row.files_rejected for row in report.collect())
     assert {row.reason.split(":")[0] for row in quarantined} == {"colliding_columns", "missing_columns"}
 

@@ -113,14 +113,14 @@ def test_replace_changes_the_schema_and_append_keeps_rows(spark, warehouse):
         warehouse.replace("../t", frame(spark, KEYED, []))
 
 
-def test_a_folder_made_by_someone_else_is_never_replaced(spark, tmp_path):
+def test_replacing_deletes_no_file_and_leaves_earlier_readers_working(spark, tmp_path):
     (tmp_path / "t").mkdir()
     (tmp_path / "t" / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError):
-        Staging(spark, str(tmp_path)).write({"t": spark.range(1)})
-    with pytest.raises(FileExistsError):
-        Warehouse(spark, str(tmp_path), "borrowed").replace("t", spark.range(1))
-    assert (tmp_path / "t" / "notes.txt").read_text() == "keep me"
+    warehouse = Warehouse(spark, str(tmp_path), "borrowed")
+    earlier = warehouse.replace("t", spark.range(1))
+    before = set(tmp_path.rglob("*"))
+    assert warehouse.replace("t", spark.range(2)).count() == 2
+    assert before <= set(tmp_path.rglob("*")) and earlier.count() == 1
 
 
 def test_a_catalog_table_stored_elsewhere_is_never_replaced(spark, tmp_path):
@@ -196,8 +196,8 @@ def test_a_batch_is_stored_once_and_only_when_committed(spark, tmp_path):
     assert log.read().count() == 0
     log.append(frame(spark, KEYED, [(1, "a")]), 0)
     log.append(frame(spark, KEYED, [(1, "again")]), 0)
-    (tmp_path / "batch_no=1").mkdir()
-    (tmp_path / "batch_no=1" / "part-0.parquet").write_text("left by a stopped write")
+    (tmp_path / "batch_no=1" / "v000001").mkdir(parents=True)
+    (tmp_path / "batch_no=1" / "v000001" / "part-0.parquet").write_text("left by a stopped write")
     assert rows_of(log.read()) == [(1, "a")]
     log.append(frame(spark, KEYED, [(2, "b")]), 1)
     assert rows_of(log.read()) == [(1, "a"), (2, "b")] and rows_of(log.read_latest()) == [(2, "b")]

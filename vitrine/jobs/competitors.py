@@ -10,7 +10,7 @@ from vitrine.schemas import MARKETPLACE_COLUMNS, MONEY_TOTAL
 from vitrine.scratch import materialize
 from vitrine.session import run_together
 from vitrine.sources import csv_exports
-from vitrine.sources.staging import replace_dataset
+from vitrine.sources.datasets import replace_dataset
 from vitrine.sources.warehouse import COMPETITOR_PRICES_TABLE, MARKETPLACE_ORDERS_TABLE, Warehouse
 
 REQUIRED_COLUMNS = {listings.FEED: ("price_brl",), marketplace.FEED: MARKETPLACE_COLUMNS}
@@ -20,20 +20,19 @@ BAD_FILES = "quarantined_files"
 BAD_LINES = "quarantined_lines"
 
 
-def _load(warehouse: Warehouse, table: str, fact: DataFrame, strict: bool) -> DataFrame:
-    # A strict load meets its failure before the old table is given up.
-    load_table(warehouse, table, materialize(fact) if strict else fact)
+def _load(warehouse: Warehouse, table: str, fact: DataFrame) -> DataFrame:
+    load_table(warehouse, table, fact)
     return warehouse.read(table)
 
 
 def load_prices(records: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Replace the competitor price fact with all-text listing records, and return it."""
-    return _load(warehouse, COMPETITOR_PRICES_TABLE, listings.price_fact(records, strict), strict)
+    return _load(warehouse, COMPETITOR_PRICES_TABLE, listings.price_fact(records, strict))
 
 
 def load_marketplace(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Replace the marketplace order fact with the roll-up of all-text order lines, and return it."""
-    return _load(warehouse, MARKETPLACE_ORDERS_TABLE, marketplace.order_fact(lines, strict), strict)
+    return _load(warehouse, MARKETPLACE_ORDERS_TABLE, marketplace.order_fact(lines, strict))
 
 
 def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ from vitrine.session import run_together
 from vitrine.shop import recovery
 from vitrine.sources import api
 from vitrine.sources.archive import OrderArchive
+from vitrine.sources.datasets import replace_dataset
 from vitrine.sources.raw import RawSource
-from vitrine.sources.staging import replace_dataset
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from vitrine.schemas import ID, RAW_TABLES
-from vitrine.sources import files
+from vitrine.sources import datasets, files
 from vitrine.sources.raw import JSON_WRITE_OPTIONS
 
 ARCHIVED_DOCUMENT = StructType([*RAW_TABLES["order_docs"], StructField("block_no", ID)])
@@ -24,8 +24,11 @@ class OrderArchive:
     def replace(self, documents: DataFrame) -> None:
         # Rebalancing gives one file per block, yet splits a block that a much-repeated order inflates.
         by_block = documents.select(*ARCHIVED_DOCUMENT.names).hint("rebalance", "block_no")
-        writer = by_block.write.options(partitionOverwriteMode="static", **JSON_WRITE_OPTIONS)
-        writer.partitionBy("block_no").json(files.claim(self.spark, self.folder, _DATASET), mode="overwrite")
+        writer = by_block.write.partitionBy("block_no").options(**JSON_WRITE_OPTIONS)
+        datasets.write_version(self.spark, writer, files.join(self.folder, _DATASET), "json")
 
     def read(self) -> DataFrame:
-        return self.spark.read.json(files.join(self.folder, _DATASET), schema=ARCHIVED_DOCUMENT, mode="FAILFAST")
+        path = datasets.current_version(self.spark, files.join(self.folder, _DATASET))
+        if path is None:
+            raise FileNotFoundError(f"{self.folder} has no order archive")
+        return self.spark.read.json(path, schema=ARCHIVED_DOCUMENT, mode="FAILFAST")

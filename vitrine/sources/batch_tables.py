@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from vitrine.operators.joins import lookup_join, without_recent_keys
-from vitrine.sources import files
+from vitrine.sources import datasets, files
 
 BATCH = "batch_no"
 
@@ -21,12 +21,17 @@ def committed_batches(spark: SparkSession, folder: str) -> list[int]:
     """The numbers of a folder's batches, ascending. They are written in turn, so only the last can be unfinished."""
     names = [name.partition("=") for name in files.child_names(spark, folder)]
     numbers = sorted(int(number) for prefix, _, number in names if prefix == BATCH)
-    while numbers and not files.is_committed(spark, _batch_path(folder, numbers[-1])):
+    while numbers and batch_location(spark, folder, numbers[-1]) is None:
         numbers.pop()
     return numbers
 
 
-def _batch_path(folder: str, batch_no: int) -> str:
+def batch_location(spark: SparkSession, folder: str, batch_no: int) -> str | None:
+    """Where a batch's files are, or None if it has not been committed."""
+    return datasets.current_version(spark, _batch_dataset(folder, batch_no))
+
+
+def _batch_dataset(folder: str, batch_no: int) -> str:
     return files.join(folder, f"{BATCH}={batch_no}")
 
 
@@ -44,10 +49,9 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_no: int) -> bool:
         """Store ``rows`` as that batch. If it is stored already, nothing happens and the result is false."""
-        path = _batch_path(self.folder, batch_no)
-        if files.is_committed(self.spark, path):
+        if batch_location(self.spark, self.folder, batch_no):
             return False
-        rows.select(*self._columns).write.options(**files.MARK_COMMIT).parquet(path, mode="overwrite")
+        datasets.write_version(self.spark, rows.select(*self._columns).write, _batch_dataset(self.folder, batch_no))
         return True
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -62,7 +66,7 @@ class BatchLog:
         if not batches:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*[_batch_path(self.folder, batch_no) for batch_no in batches])
+        return reader.parquet(*[batch_location(self.spark, self.folder, batch_no) for batch_no in batches])
 
 
 class KeyedTable:

@@ -2,9 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-# Write options that leave the mark ``is_committed`` looks for, even where a cluster turns it off.
-MARK_COMMIT = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -15,11 +12,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_committed(spark: SparkSession, dataset: str) -> bool:
-    """Whether a Spark write to the folder ``dataset`` ran to its end."""
-    return exists(spark, join(dataset, "_SUCCESS"))
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
@@ -49,20 +41,6 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def claim(spark: SparkSession, folder: str, name: str) -> str:
-    """The path of the dataset ``name`` in ``folder``, which a job may replace.
-
-    A hidden note beside the dataset records that this library made it. Anything else of that name is
-    refused, so a mistyped folder argument cannot cost somebody their files.
-    """
-    path, note = join(folder, name), join(folder, f".{name}.vitrine")
-    if not exists(spark, note):
-        if child_names(spark, path):
-            raise FileExistsError(f"{path} was not written by this library and will not be replaced")
-        write_note(spark, note, "")
-    return path
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.session import run_together
 from vitrine.sources import files
+from vitrine.sources.datasets import read_dataset, replace_dataset
 
 _UNFINISHED = "unfinished"
 _FINISHED = "finished run "
@@ -17,13 +18,6 @@ class IncompleteStagingError(RuntimeError):
     """A staged dataset is missing, or the job that wrote it did not finish."""
 
 
-def replace_dataset(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``rows`` as the Parquet dataset ``name`` of a job's output folder and return them as stored."""
-    path = files.claim(rows.sparkSession, folder, name)
-    rows.write.options(**files.MARK_COMMIT).parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @dataclass(frozen=True)
 class Staging:
     """A folder of datasets that belong together. A status note tells a whole set from a half-replaced one."""
@@ -44,11 +38,10 @@ class Staging:
         """The named datasets with their stored types, or an error unless all of them are whole."""
         if files.read_note(self.spark, self._status_path) == _UNFINISHED:
             raise IncompleteStagingError(f"The last write to {self.folder} did not finish")
-        paths = {name: files.join(self.folder, name) for name in names}
-        missing = [name for name, path in paths.items() if not files.is_committed(self.spark, path)]
-        if missing:
-            raise IncompleteStagingError(f"Not staged in {self.folder}: {', '.join(missing)}")
-        return {name: self.spark.read.parquet(path) for name, path in paths.items()}
+        try:
+            return {name: read_dataset(self.spark, self.folder, name) for name in names}
+        except FileNotFoundError as missing:
+            raise IncompleteStagingError(str(missing)) from missing
 
     @property
     def _status_path(self) -> str:

@@ -8,12 +8,11 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine.scratch import scratch_folder
-from vitrine.sources import files
-from vitrine.sources.batch_tables import BATCH, committed_batches
+from vitrine.sources import datasets, files
+from vitrine.sources.batch_tables import BATCH, BatchLog, batch_location, committed_batches
 
 NAMESPACE = "dw"
 
@@ -75,8 +74,7 @@ class Warehouse:
         return f"{self.namespace}.{_identifier(self.catalog_names.get(table, table))}"
 
     def location(self, table: str) -> str:
-        """The table's folder, claimed for writing."""
-        return files.claim(self.spark, self.folder, _identifier(table))
+        return files.join(self.folder, _identifier(table))
 
     def exists(self, table: str) -> bool:
         self._register(table)
@@ -88,35 +86,39 @@ class Warehouse:
         return self.spark.table(self.full_name(table))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace the table's schema and rows, and return the table."""
+        """Replace the table's schema and rows, and return the table. The old ones stay until the new are written."""
         self._refuse_foreign(table)
-        return self._save(table, rows, "overwrite")
+        version = datasets.write_version(self.spark, rows.write, self.location(table))
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
+        return self.spark.catalog.createTable(self.full_name(table), version, "parquet", rows.schema.toNullable())
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Append by column name, creating the table if absent, and return the whole table."""
-        self._register(table)
-        return self._save(table, rows, "append")
+        if not self.exists(table):
+            return self.replace(table, rows)
+        rows.write.saveAsTable(self.full_name(table), format="parquet", mode="append")
+        return self.read(table)
 
     def ensure_table(self, table: str, schema: StructType) -> None:
-        """Create a typed table unless the catalog has it. A ``batch_no`` column partitions it."""
-        files.make_folder(self.spark, self.location(table))
-        partitioning = f"PARTITIONED BY ({BATCH})" if BATCH in schema.names else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({schema.toDDL()}) "
-            f"USING parquet {partitioning} LOCATION :location",
-            args={"location": self.location(table)},
-        )
+        """Create an empty typed table unless it exists."""
+        if not self.exists(table):
+            self._create(table, schema, datasets.next_version(self.spark, self.location(table)))
+
+    def ensure_batch_table(self, table: str, schema: StructType) -> None:
+        """Show the ``BatchLog`` in the table's folder as a typed table partitioned by batch."""
+        self._create(table, schema, self.location(table), f"PARTITIONED BY ({BATCH})")
+        self.add_batches(table, committed_batches(self.spark, self.location(table)))
 
     def add_batches(self, table: str, batches: Sequence[int]) -> None:
-        """Show readers these committed batches of the ``BatchLog`` in the table's folder."""
+        """Let readers of a batch table see these committed batches."""
         if batches:
-            partitions = " ".join(f"PARTITION ({BATCH} = {number:d})" for number in batches)
-            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {partitions}")
+            folders = {f"at{number}": batch_location(self.spark, self.location(table), number) for number in batches}
+            partitions = " ".join(f"PARTITION ({BATCH} = {number:d}) LOCATION :at{number}" for number in batches)
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {partitions}", folders)
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Replace the rows of an existing table, keeping its declared columns and types."""
-        self._refuse_foreign(table)
-        rows.select(*self.read(table).columns).write.insertInto(self.full_name(table), overwrite=True)
+        self.replace(table, rows.to(self.read(table).schema))
 
     def query(self, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL in which ``{table}`` names a table of this warehouse and ``:name`` a bound parameter."""
@@ -127,26 +129,29 @@ class Warehouse:
 
         return self.spark.sql(re.sub(r"\{([A-Za-z_]\w*)\}", resolve, sql), args=dict(parameters or {}))
 
+    def _create(self, table: str, schema: StructType, location: str, partitioning: str = "") -> None:
+        files.make_folder(self.spark, location)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({schema.toDDL()}) "
+            f"USING parquet {partitioning} LOCATION :location",
+            {"location": location},
+        )
+
     def _register(self, table: str) -> None:
         """Enter a table that only has its files left into the catalog again."""
-        name, path = self.full_name(table), files.join(self.folder, table)
+        name, folder = self.full_name(table), self.location(table)
         if self.spark.catalog.tableExists(name):
             return
-        if files.is_committed(self.spark, path):
-            self.spark.catalog.createTable(name, path, "parquet")
-        elif batches := committed_batches(self.spark, path):
-            self.ensure_table(table, self.spark.read.parquet(path).withColumn(BATCH, F.col(BATCH).cast("long")).schema)
-            self.add_batches(table, batches)
+        if version := datasets.current_version(self.spark, folder):
+            self.spark.catalog.createTable(name, version, "parquet")
+        elif batches := committed_batches(self.spark, folder):
+            latest = self.spark.read.parquet(batch_location(self.spark, folder, batches[-1]))
+            self.ensure_batch_table(table, BatchLog(self.spark, folder, latest.schema).schema)
 
     def _refuse_foreign(self, table: str) -> None:
-        """Replacing a catalog table that is stored elsewhere could delete files of somebody else's."""
-        name, location = self.full_name(table), self.location(table)
+        """This warehouse's tables are external, so dropping one keeps its files. Another's might not."""
+        name = self.full_name(table)
         if self.spark.catalog.tableExists(name):
-            stored_in = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]).get("location")
-            if stored_in != location:
-                raise FileExistsError(f"{name} is stored in {stored_in} and will not be replaced")
-
-    def _save(self, table: str, rows: DataFrame, mode: str) -> DataFrame:
-        writer = rows.write.options(path=self.location(table), **files.MARK_COMMIT)
-        writer.saveAsTable(self.full_name(table), format="parquet", mode=mode)
-        return self.spark.table(self.full_name(table))
+            description = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+            if not description.get("location", "").startswith(f"{self.location(table)}/"):
+                raise FileExistsError(f"{name} is not stored in {self.folder} and will not be replaced")

@@ -44,8 +44,7 @@ class AuditLog:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._entries = BatchLog(warehouse.spark, warehouse.location(AUDIT_TABLE), AUDIT_ENTRY)
-        warehouse.ensure_table(AUDIT_TABLE, self._entries.schema)
-        warehouse.add_batches(AUDIT_TABLE, self._entries.batches())
+        warehouse.ensure_batch_table(AUDIT_TABLE, self._entries.schema)
 
     def record(self, inserted: DataFrame, batch_no: int) -> None:
         # Empty batches are not stored, so the latest stored batch always holds the greatest id.
