@@ -43,7 +43,7 @@ def _forget_namespace(spark: SparkSession, namespace: str) -> None:
 
 
 class Warehouse:
-    """A namespace, created if absent, whose tables are stored in ``<folder>/<table>``.
+    """A namespace, created if absent, whose tables are stored under ``<folder>/<table>``.
 
     The files outlive the catalog entries, so a session without a metastore finds the tables again.
     ``catalog_names`` lists any tables under other names, for dashboards that already expect those.
