@@ -28,14 +28,17 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not runs_in_one_process(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="vitrine-"))
+    context.setCheckpointDir(_new_folder(spark, tempfile.gettempdir()))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = files.join(shared_folder(spark), f"vitrine-{uuid.uuid4().hex}")
-    return files.make_temporary_folder(spark, folder)
+    return _new_folder(spark, shared_folder(spark))
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    return files.make_temporary_folder(spark, files.join(parent, f"vitrine-{uuid.uuid4().hex}"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,3 +52,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` independent DataFrames side by side."""
     return run_together(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: later reads load only the fields they use, and Spark knows the size."""
+    spark = rows.sparkSession
+    path = files.join(scratch_folder(spark), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
