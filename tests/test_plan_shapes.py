@@ -36,8 +36,6 @@ def operators(plan: str) -> list[str]:
 @pytest.mark.parametrize(
     ("transform", "tables", "most_shuffles"),
     [
-        (api.record_index, ["api_pages"], 0),
-        (api.order_documents, ["order_retries"], 0),
         (listings.price_fact, ["competitor_listings"], 0),
         (orders.amount_mismatches, ["order_docs"], 0),
         (csv_exports.export_cells, ["competitor_files"], 1),
@@ -65,7 +63,15 @@ def test_only_needed_fields_of_nested_documents_are_read(read, plan_of):
 
 def test_the_endpoint_filter_reaches_the_scan_and_bodies_are_parsed_once(read, plan_of):
     plan = plan_of(recovery.order_summaries(read("api_pages")).where("numero > 0 AND resource_uri <> ''"))
-    assert "EqualTo(endpoint,pedido)" in plan and plan.count("parseJson") == 1
+    assert "EqualTo(endpoint,pedido)" in plan and plan.count("parseJson(concat(") == 1
+
+
+@pytest.mark.parametrize("parse, table", [(api.record_index, "api_pages"), (api.order_documents, "order_retries")])
+def test_parsing_needs_no_shuffle_and_only_refused_bodies_reach_python(read, plan_of, parse, table):
+    plan = plan_of(parse(read(table)))
+    costly = [name for name in operators(plan) if re.search("Exchange|Python|Arrow|Window|Cartesian|Broadcast", name)]
+    assert costly == ["ArrowEvalPython"]
+    assert re.search(r"simplify_refused_json\(CASE WHEN .*isnull\(payload#\d+\)\)? THEN body#\d+ END\)", plan)
 
 
 def test_top_lists_are_cut_before_the_shuffle(read, plan_of):

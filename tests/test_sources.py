@@ -63,6 +63,27 @@ def test_each_response_is_a_document_or_quarantined(spark):
     ]
 
 
+@pytest.mark.parametrize("session_allows_repeats", ["false", "true"])
+def test_nothing_in_an_unknown_field_loses_a_page_or_an_order(spark, configure, session_allows_repeats):
+    configure({"spark.sql.variant.allowDuplicateKeys": session_allows_repeats})
+    unknown = ['{"a": 1, "a": 2}', f'"{"x" * 21_000_000}"', "9" * 1_100, "[" * 1_200 + "]" * 1_200]
+    orders = [f'{{"numero": 0, "obs": {value}, "numero": 7, "valor_total": 10.005}}' for value in unknown]
+    broken = [orders[0][:-1], orders[0] + " trailing", orders[0].replace("10.005", "NaN")]
+
+    responses = raw(spark, "order_retries", [{"http_status": 200, "body": body} for body in orders + broken])
+    assert rows_of(api.order_documents(responses), "numero", "valor_total") == [(7, Decimal("10.01"))] * 4
+    pages = raw(spark, "api_pages", [page(f'{{"objects": [{body}]}}') for body in orders + broken])
+    assert rows_of(api.record_index(pages), "page_id", "record_id") == [(1, 7), (2, 7), (3, 7), (4, 7)]
+    for quarantined in (api.bad_pages(pages), api.bad_responses(responses)):
+        assert rows_of(quarantined, "reason") == [("corrupt_body",)] * 3
+
+
+def test_a_declared_field_too_large_for_spark_has_a_reason_of_its_own(spark):
+    pages = raw(spark, "api_pages", [page([{"nome": "x" * 21_000_000}]), page(f'[{{"numero": {"9" * 1_100}}}]')])
+    assert rows_of(api.bad_pages(pages), "page_id", "reason") == [(1, "oversized_field")]
+    assert rows_of(api.record_index(pages), "page_id", "record_id") == [(2, None)]
+
+
 def test_landing_as_json_changes_no_value(spark, awkward_dir, tmp_path):
     source, landing = ParquetTables(spark, awkward_dir), JsonLanding(spark, str(tmp_path))
     landing.copy_from(source, list(RAW_TABLES))

@@ -4,6 +4,11 @@ A value is first read in its *wire type*, the declared type with untyped leaves,
 leaf. A leaf that does not convert becomes null without spoiling its neighbours.
 """
 
+import json
+from collections.abc import Collection
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,6 +28,7 @@ from pyspark.sql.types import (
 )
 
 _END_MARK = "end of the JSON text"
+_LONGEST_BARE_NUMBER = 1_000
 
 _INTEGER = r"([+-]?[0-9]++)"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -41,7 +47,10 @@ _LEAF_PATTERNS = {
 
 
 def parse_container(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one well-formed JSON object or array, else null."""
+    """``text`` as a variant if it is exactly one well-formed JSON object or array, else null.
+
+    Spark also refuses enormous values and, on most sessions, repeated keys. ``simplified`` rescues such texts.
+    """
     # Spark's parser ignores whatever follows the first value. Inside a list with a closing mark, such a
     # remainder either breaks the syntax or displaces the mark.
     enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
@@ -52,6 +61,47 @@ def parse_container(text: Column) -> Column:
     return F.when(text.rlike(r"\A[ \t\r\n]*+[\[{]"), F.get(F.get(intact, 0), 0))
 
 
+def simplified(text: Column, fields: Collection[str]) -> Column:
+    """One well-formed JSON object or array written anew, with only the last of each key that is among ``fields``.
+
+    Null for any other text. It runs in Python, so pass it only the texts that ``parse_container`` refused.
+    """
+
+    @F.arrow_udf(StringType())
+    def simplify_refused_json(texts: pa.Array) -> pa.Array:
+        return pa.array([_simplify(text, fields) if text else None for text in texts.to_pylist()], pa.string())
+
+    return simplify_refused_json(text)
+
+
+def _simplify(text: str, fields: Collection[str]) -> str | None:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def written(value: Any) -> str:
+        if isinstance(value, dict):
+            return "{" + ",".join(f'"{key}":{written(item)}' for key, item in value.items() if key in fields) + "}"
+        if isinstance(value, list):
+            return "[" + ",".join(map(written, value)) + "]"
+        if isinstance(value, bytes):
+            return value.decode() if len(value) <= _LONGEST_BARE_NUMBER else f'"{value.decode()}"'
+        return json.dumps(value)
+
+    try:
+        # Numbers are kept as the bytes they were written with, so that none is rounded or too long to read.
+        content = json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=refuse)
+        return written(content) if isinstance(content, (dict, list)) else None
+    except (ValueError, RecursionError):
+        return None
+
+
+def field_names(declared: DataType) -> set[str]:
+    """The names of all fields of a type, at any depth."""
+    if isinstance(declared, StructType):
+        return {name for f in declared for name in (f.name, *field_names(f.dataType))}
+    return field_names(declared.elementType) if isinstance(declared, ArrayType) else set()
+
+
 def wire_type(declared: DataType, integer_leaf: DataType = StringType()) -> DataType:
     """``declared`` with every leaf read as text, except integers, which are read as ``integer_leaf``."""
     if isinstance(declared, StructType):

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine.functions.dates import month_start
-from vitrine.functions.json_values import parse_container
+from vitrine.functions.json_values import field_names, parse_container, simplified
 from vitrine.functions.numbers import list_length
 from vitrine.operators.columns import decode_variant, with_costly_column
-from vitrine.schemas import ORDER_DOCUMENT, ORDER_NUMBER, RECORD_KEYS
+from vitrine.schemas import CUSTOMER, ORDER_DOCUMENT, ORDER_NUMBER, PRICE, PRODUCT, RECORD_KEYS
 
 ORDERS = "pedido"
 CUSTOMERS = "cliente"
@@ -19,15 +19,28 @@ PAGE_SIZE = 20
 
 HTTP_ERROR = "http_error"
 CORRUPT_BODY = "corrupt_body"
+OVERSIZED_FIELD = "oversized_field"
 NO_ORDER_NUMBER = "no_order_number"
 
+_READ_FIELDS = {"objects", "results"}.union(*map(field_names, (RECORD_KEYS, ORDER_DOCUMENT, CUSTOMER, PRODUCT, PRICE)))
 
-def _with_payload(responses: DataFrame) -> DataFrame:
-    """Add ``payload``, the body as a variant, and the ``reason`` why there is none."""
-    succeeded = F.col("http_status").eqNullSafe(200)
+
+def _with_payload(responses: DataFrame, schema: StructType = RECORD_KEYS) -> DataFrame:
+    """Add ``payload``, the body as a variant, and the ``reason`` why there is none.
+
+    A body that Spark refuses is parsed once more without the fields that nobody reads, so nothing in those can
+    lose it. Only a declared field beyond what Spark can hold, 20 million characters, is ``OVERSIZED_FIELD``.
+    """
+    succeeded, payload = F.col("http_status").eqNullSafe(200), F.col("payload")
     parsed = with_costly_column(responses, "payload", F.when(succeeded, parse_container(F.col("body"))))
-    reason = F.when(~succeeded, HTTP_ERROR).when(F.col("payload").isNull(), CORRUPT_BODY)
-    return parsed.withColumn("reason", reason)
+    refused = F.when(succeeded & payload.isNull(), F.col("body"))
+    retried = with_costly_column(parsed, "simplified", simplified(refused, _READ_FIELDS | field_names(schema)))
+    fault = F.when(F.col("simplified").isNull(), CORRUPT_BODY).otherwise(OVERSIZED_FIELD)
+    return (
+        retried.withColumn("payload", F.coalesce(payload, F.try_parse_json("simplified")))
+        .withColumn("reason", F.when(~succeeded, HTTP_ERROR).when(payload.isNull(), fault))
+        .drop("simplified")
+    )
 
 
 def unwrap_envelope(payload: Column) -> Column:
@@ -52,7 +65,7 @@ def page_records(pages: DataFrame, schema: StructType, strict: bool = False) ->
     payload = F.col("payload")
     if strict:
         payload = F.coalesce(payload, F.raise_error(F.format_string("Bad page %d: %s", "page_id", "reason")))
-    records = _with_payload(pages).select(
+    records = _with_payload(pages, schema).select(
         "page_id",
         "fetched_at",
         "endpoint",
@@ -102,7 +115,7 @@ def page_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
 
 def order_documents(responses: DataFrame, schema: StructType = ORDER_DOCUMENT) -> DataFrame:
     """The responses that hold an order, with ``retry_round``, ``seq`` and the typed fields of ``schema``."""
-    parsed = _with_payload(responses.where(F.col("http_status") == 200))
+    parsed = _with_payload(responses.where(F.col("http_status") == 200), schema)
     payloads = parsed.select("retry_round", "seq", "fetched_at", "payload")
     return decode_variant(payloads, "payload", schema).where(F.col("numero").isNotNull())
 
