@@ -45,7 +45,6 @@ def operators(plan: str) -> list[str]:
         (integrity.insert_trail, ["order_facts"], 2),
         (orders.address_table, ["order_docs"], 3),
         (revenue.revenue_by_month, ["order_facts"], 3),
-        (sales_fact.sales_fact, ["order_docs"], 3),
         (customers.customer_dimension, ["shop_customers", "order_docs"], 4),
         (catalogue.product_dimension, ["shop_products", "shop_prices"], 16),
     ],
@@ -56,6 +55,13 @@ def test_core_transforms_stay_in_the_jvm_without_windows(read, plan_of, transfor
     assert not [name for name in used if re.search("Python|Arrow|Window|Cartesian|Broadcast", name)]
 
 
+def test_orders_with_one_document_are_neither_shuffled_nor_joined_to_themselves(read, plan_of):
+    used = operators(plan_of(sales_fact.sales_fact(read("order_docs"))))
+    lone = used[: used.index("Generate")]
+    assert "Exchange" not in lone and [name for name in lone if "Join" in name] == ["BroadcastHashJoin"]
+    assert used.count("Exchange") <= 3 and not [name for name in used if re.search("Python|Arrow|Window|Cartesian", name)]
+
+
 def test_only_needed_fields_of_nested_documents_are_read(read, plan_of):
     scanned = " ".join(re.findall("ReadSchema: .*", plan_of(sales_fact.sales_fact(read("order_docs")))))
     assert "preco_venda" in scanned and not re.search("preco_cheio|produto_pai|envios|endereco", scanned)

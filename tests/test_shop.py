@@ -6,13 +6,15 @@ from decimal import Decimal
 from itertools import product
 from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import document, raw, rows_of
 from vitrine.analytics.products import best_sellers
 from vitrine.analytics.revenue import revenue_by_month
+from vitrine.operators import joins
 from vitrine.shop import catalogue, customers, recovery
-from vitrine.shop.sales_fact import MANY_COPIES, item_fact, sales_fact
+from vitrine.shop.sales_fact import item_fact, sales_fact
 from vitrine.sources import api
 from vitrine.sources.raw import PagedListings
 
@@ -129,7 +131,7 @@ def test_repeated_documents_multiply_and_unnumbered_ones_match_nothing(spark):
 
 
 def test_a_much_copied_order_is_spread_over_tasks(spark, many_tasks):
-    copies = MANY_COPIES + 4
+    copies = 20
     documents = [document(1, [(n, 1)], [str(n)], valor_total=n) for n in range(copies)] + [document(2, [(1, 1)])]
     fact = sales_fact(raw(spark, "order_docs", documents))
     wanted = [(1, item, total, str(method)) for item, total, method in product(range(copies), repeat=3)]
@@ -138,6 +140,33 @@ def test_a_much_copied_order_is_spread_over_tasks(spark, many_tasks):
     assert max(rows for _, rows in fact.groupBy(F.spark_partition_id()).count().collect()) < len(found) / 2
 
 
+def copied_orders(spark, orders: int, copies: int):
+    one = raw(spark, "order_docs", [document(0, [(1, 1)])])
+    return one.withColumn("seq", F.explode(F.sequence(F.lit(1), F.lit(orders * copies)))).withColumn(
+        "numero", (F.col("seq") % orders).cast("bigint")
+    )
+
+
+def rows_and_least_tasks_per_key(rows, key: str) -> list[tuple]:
+    per_key = rows.select(key, F.spark_partition_id().alias("task")).groupBy(key)
+    counted = per_key.agg(F.count("*").alias("rows"), F.count_distinct("task").alias("tasks"))
+    return rows_of(counted.groupBy("rows").agg(F.min("tasks")))
+
+
+@pytest.mark.parametrize("broadcast_keys", [joins.BROADCAST_KEYS, 0])
+def test_every_one_of_many_hot_orders_is_split(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast_keys)
+    ((rows, tasks),) = rows_and_least_tasks_per_key(sales_fact(copied_orders(spark, 1_200, 20)), "id_pedido")
+    assert rows == 20 * 20 and tasks > 1
+
+
+def test_a_hot_order_in_the_archive_is_split(spark):
+    blocks = spark.range(300).selectExpr("id % 3 AS block_no", "0L AS numero", "'/o/0' AS resource_uri")
+    fetched = recovery.block_documents(blocks, copied_orders(spark, 1, 200))
+    ((rows, tasks),) = rows_and_least_tasks_per_key(fetched, "numero")
+    assert rows == 300 * 200 and tasks > 4
+
+
 def order_listing(spark, count: int):
     summaries = [{"numero": n, "resource_uri": f"/o/{n}"} for n in range(1, count + 1)]
     pages = [

@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.scratch import materialize
+
 BROADCAST_KEYS = 500_000
+ROWS_PER_SALT = 500
+
+SALT = "_salt"
 
 
 def lookup_join(
@@ -38,6 +43,46 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
+class Salting:
+    """Spreads the keys on which a join multiplies rows.
+
+    Such a key makes much output from few bytes, so adaptive execution does not see it as skew. Each row of one
+    side gets one of its key's salts, and the rows of the other sides are copied to all of them.
+    """
+
+    def __init__(self, counts: DataFrame, key: str):
+        """``counts`` has, for any number of keys, the ``rows`` to spread and the ``matches`` of each such row."""
+        self._key, self._tasks = key, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted = F.ceil(F.col("rows").cast("double") * F.col("matches") / ROWS_PER_SALT)
+        salts = materialize(counts.select(key, F.least(wanted, "rows", F.lit(4 * self._tasks)).alias("_salts")))
+        key_count, self._salted_keys = salts.agg(F.count("*"), F.count_if(F.col("_salts") > 1)).first()
+        self._salts = F.broadcast(salts) if key_count <= BROADCAST_KEYS else salts
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is null or not among the counted ones."""
+        return lookup_join(rows, self._salts, [self._key], "left_anti")
+
+    def spread(self, rows: DataFrame, by: str, how: str = "inner") -> DataFrame:
+        """Add one ``SALT``, drawn from the column ``by``. With ``how="left"``, the ``others`` stay with salt 0."""
+        salt = F.pmod(F.xxhash64(by), F.coalesce("_salts", F.lit(1)))
+        salted = lookup_join(rows, self._salts, [self._key], how).withColumn(SALT, salt).drop("_salts")
+        # A stated number of tasks keeps adaptive execution from merging these small partitions again.
+        return salted.repartition(self._tasks, self._key, SALT) if self._salted_keys else salted
+
+    def copy(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """One row for every ``SALT`` of its key."""
+        every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+        return lookup_join(rows, self._salts, [self._key], how).withColumn(SALT, every_salt).drop("_salts")
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner many-to-many join in which no key's output comes from one task. ``left`` has ``spread_by``."""
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False))).dropna()
+    counts = sides.groupBy(key).agg(F.count_if("is_left").alias("rows"), F.count_if(~F.col("is_left")).alias("matches"))
+    salting = Salting(counts.where(F.col("rows").cast("double") * F.col("matches") > ROWS_PER_SALT), key)
+    return salting.spread(left, spread_by, "left").join(salting.copy(right, "left"), [key, SALT]).drop(SALT)
+
+
 def without_recent_keys(
     rows: DataFrame, excluded: DataFrame, keys: Sequence[str], broadcast_keys: int = BROADCAST_KEYS
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import list_length, or_zero
-from vitrine.operators.joins import lookup_join
+from vitrine.operators.joins import lookup_join, salted_join
 from vitrine.operators.running import with_position
 from vitrine.schemas import MONEY_TOTAL, ORDER_SUMMARY
 from vitrine.shop.orders import numbered
@@ -100,7 +100,7 @@ def assign_blocks(summaries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
 
 def block_documents(blocks: DataFrame, documents: DataFrame) -> DataFrame:
     """The documents that each block's requests return; an order listed twice is fetched twice."""
-    return documents.join(blocks.where(_has_uri()).select("block_no", "numero"), "numero")
+    return salted_join(documents, blocks.where(_has_uri()).select("block_no", "numero"), "numero", spread_by="seq")
 
 
 def block_totals(blocks: DataFrame, archived: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import uris
 from vitrine.functions.numbers import list_length
+from vitrine.operators.joins import SALT, Salting
 from vitrine.shop.orders import latest_documents, numbered
 
 # Columns of the sales fact, in table order.
@@ -23,10 +24,6 @@ FACT_COLUMNS = (
     "forma_pagamento",
 )
 
-MANY_COPIES = 16
-_MOST_SALTED_ORDERS = 1000
-_SALTS = 128
-
 
 def order_sales(documents: DataFrame) -> DataFrame:
     """Each document cut down to what the fact needs: a ``header``, its ``items`` and its payment ``methods``."""
@@ -63,27 +60,22 @@ def sales_fact(documents: DataFrame) -> DataFrame:
     An order with i items and p payments gives i x max(p, 1) rows, and documents of the same number multiply
     each other. Items of a document without a number keep only their own columns. See ``item_fact`` for a
     fact without such repeats.
+
+    Most numbers have one document, whose rows need no join. Only the repeated ones are joined; as k copies give
+    k cubed rows, they are salted.
     """
-    # k copies of an order give k cubed rows from few bytes, which adaptive execution does not see as skew.
-    # So the items of much-copied orders are salted, and their headers and payments sent to every salt. Items
-    # without a number match nothing and may go to any task.
-    sales = _with_salt_count(order_sales(documents))
-    scattered = F.xxhash64("seq")
-    one_salt = F.when(F.col("numero").isNull(), scattered).otherwise(F.pmod(scattered, "salts"))
-    every_salt = numbered(sales).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    keys = ["numero", "salt"]
-    items = sales.select("numero", one_salt.alias("salt"), F.explode("items").alias("item"))
-    headers = every_salt.select(*keys, "header")
-    payments = every_salt.select(*keys, F.explode("methods").alias("forma_pagamento"))
-    return _fact_columns(items.join(headers, keys, "left").join(payments, keys, "left"))
-
-
-def _with_salt_count(sales: DataFrame) -> DataFrame:
-    """Add ``salts``, which is 1 for all but the most-copied orders. It affects the balance of tasks only."""
-    copies = numbered(sales).groupBy("numero").count().where(F.col("count") >= MANY_COPIES)
-    most_copied = copies.orderBy(F.desc("count")).take(_MOST_SALTED_ORDERS)
-    is_hot = F.col("numero").isin([order.numero for order in most_copied])
-    return sales.withColumn("salts", F.when(is_hot, _SALTS).otherwise(1).cast("bigint"))
+    sales = order_sales(documents)
+    copies = numbered(documents).groupBy("numero").agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
+    repeated = Salting(copies.withColumn("matches", F.col("rows") ** 2), "numero")
+
+    if_numbered = {name: F.when(F.col("numero").isNotNull(), F.col(name)) for name in ("header", "methods")}
+    lone_rows = fact_rows(repeated.others(sales).withColumns(if_numbered))
+
+    keys = ["numero", SALT]
+    items = repeated.spread(sales.select("numero", "seq", "items"), "seq").withColumn("item", F.explode("items"))
+    headers = repeated.copy(sales.select("numero", "header"))
+    payments = repeated.copy(sales.select("numero", "methods")).withColumn("forma_pagamento", F.explode("methods"))
+    return lone_rows.union(_fact_columns(items.join(headers, keys, "left").join(payments, keys, "left")))
 
 
 def fact_rows(sales: DataFrame) -> DataFrame:
