@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from vitrine.analytics import integrity, products, revenue
 from vitrine.forecasting import model, series
 from vitrine.market import listings, marketplace
+from vitrine.scratch import materialize
 from vitrine.shop import catalogue, customers, orders, recovery, sales_fact
 from vitrine.sources import api, csv_exports
 from vitrine.sources.raw import ParquetTables
@@ -46,7 +47,6 @@ def operators(plan: str) -> list[str]:
         (orders.address_table, ["order_docs"], 3),
         (revenue.revenue_by_month, ["order_facts"], 3),
         (customers.customer_dimension, ["shop_customers", "order_docs"], 4),
-        (catalogue.product_dimension, ["shop_products", "shop_prices"], 16),
     ],
 )
 def test_core_transforms_stay_in_the_jvm_without_windows(read, plan_of, transform, tables, most_shuffles):
@@ -55,6 +55,19 @@ def test_core_transforms_stay_in_the_jvm_without_windows(read, plan_of, transfor
     assert not [name for name in used if re.search("Python|Arrow|Window|Cartesian|Broadcast", name)]
 
 
+def test_the_product_dimension_scans_each_input_once(read, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(catalogue, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    plans.append(plan_of(catalogue.product_dimension(read("shop_products"), read("shop_prices"))))
+    used = [name for plan in plans for name in operators(plan)]
+    assert "".join(plans).count("ReadSchema") == 2 and used.count("Exchange") <= 10
+    assert not [name for name in used if re.search("Python|Arrow|Window|Cartesian|Broadcast", name)]
+
+
+def test_monthly_revenue_scans_the_fact_once(read, plan_of):
+    assert operators(plan_of(revenue.revenue_by_month(read("order_facts")))).count("Scan") == 1
+
+
 def test_orders_with_one_document_are_neither_shuffled_nor_joined_to_themselves(read, plan_of):
     used = operators(plan_of(sales_fact.sales_fact(read("order_docs"))))
     lone = used[: used.index("Generate")]

@@ -9,11 +9,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import document, raw, rows_of
+from tests.support import document, frame, raw, rows_of
 from vitrine.analytics.products import best_sellers
 from vitrine.analytics.revenue import revenue_by_month
 from vitrine.operators import joins
 from vitrine.shop import catalogue, customers, recovery
+from vitrine.shop.orders import item_table
 from vitrine.shop.sales_fact import item_fact, sales_fact
 from vitrine.sources import api
 from vitrine.sources.raw import PagedListings
@@ -140,6 +141,12 @@ def test_a_much_copied_order_is_spread_over_tasks(spark, many_tasks):
     assert max(rows for _, rows in fact.groupBy(F.spark_partition_id()).count().collect()) < len(found) / 2
 
 
+def test_the_item_table_leaves_out_fields_that_the_documents_lack(spark):
+    ddl = "seq long, numero long, itens array<struct<produto: string, nome: string>>"
+    items = item_table(frame(spark, ddl, [(1, 7, [{"produto": "/api/v1/produto/5", "nome": "Saia"}])]))
+    assert items.first().asDict() == {"seq": 1, "item_pos": 0, "id_pedido": 7, "nome_produto": "Saia", "id_produto": 5}
+
+
 def copied_orders(spark, orders: int, copies: int):
     one = raw(spark, "order_docs", [document(0, [(1, 1)])])
     return one.withColumn("seq", F.explode(F.sequence(F.lit(1), F.lit(orders * copies)))).withColumn(

@@ -19,12 +19,20 @@ def revenue_by_month(facts: DataFrame, divisor: float = REVENUE_DIVISOR) -> Data
 
     Undated rows form the last row.
     """
-    by_row = facts.select(order_month().alias("ds"), F.col("valor_subtotal_pedido").alias("per_row"))
-    by_order = distinct_orders(facts).select(order_month().alias("ds"), F.col("subtotal").alias("per_order"))
-    months = (
-        by_row.unionByName(by_order, allowMissingColumns=True)
-        .groupBy("ds")
-        .agg(F.sum("per_row").alias("receita_liquida"), F.sum("per_order").alias("receita_pedidos"))
+    subtotal = F.col("valor_subtotal_pedido")
+    # One pass totals each month and describes each order. An order counts in the month of its earliest date.
+    totals = (
+        facts.withColumn("ds", order_month())
+        .groupingSets([["ds"], ["id_pedido"]], "ds", "id_pedido")
+        .agg(
+            F.when(F.grouping("ds") == 0, F.sum(subtotal)).alias("per_row"),
+            F.max(subtotal).alias("per_order"),
+            F.min("data_pedido").alias("data_pedido"),
+        )
+    )
+    months = totals.groupBy(order_month().alias("ds")).agg(
+        F.sum("per_row").cast(MONEY_TOTAL).alias("receita_liquida"),
+        F.sum(F.when(F.col("id_pedido").isNotNull(), F.col("per_order"))).alias("receita_pedidos"),
     )
     return months.select(
         F.year("ds").alias("ano"),

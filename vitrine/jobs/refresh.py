@@ -51,12 +51,12 @@ def transform(source: RawSource, staging: Staging, documents: DataFrame | None =
         lambda: source.read("shop_products"),
         lambda: source.read("shop_prices"),
     )
-    tables = {
-        CUSTOMERS_TABLE: customer_dimension(customers, orders),
-        PRODUCTS_TABLE: product_dimension(products, prices),
-        SALES_TABLE: sales_fact(orders),
+    builders = {
+        CUSTOMERS_TABLE: partial(customer_dimension, customers, orders),
+        PRODUCTS_TABLE: partial(product_dimension, products, prices),
+        SALES_TABLE: partial(sales_fact, orders),
     }
-    staging.write(tables, run_id)
+    staging.write(builders, run_id)
 
 
 def load(staging: Staging, warehouse: Warehouse, tables: Sequence[str] = SHOP_TABLES) -> list[TableLoad]:

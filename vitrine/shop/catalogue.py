@@ -6,7 +6,7 @@ Products without a SKU all share one base code, so listing those combinations wo
 firsts are ever used, names and prices are instead reduced to their firsts before they are joined.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import sku as skus
@@ -14,6 +14,7 @@ from vitrine.functions.text import contains_marker, first_word
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.picking import first_known, first_per_key, last_per_key
 from vitrine.schemas import PRICE
+from vitrine.scratch import materialize
 from vitrine.sources import api
 
 # The product type and the name markers of records that are not for sale.
@@ -37,29 +38,31 @@ def with_sku_parts(products: DataFrame) -> DataFrame:
     )
 
 
-def _first_per_sku(products: DataFrame) -> DataFrame:
-    """The first record of each SKU, with its own or inherited name and the ``reason`` to drop it, if any."""
-    bases = with_sku_parts(products).where("is_base")
-    base_names = bases.groupBy("sku_base").agg(F.min_by("nome", "seq").alias("base_name"))
-    firsts = with_sku_parts(first_per_key(products.fillna({"sku": ""}), ["sku"], "seq"))
+def _with_names(parsed: DataFrame, *per_base: Column) -> DataFrame:
+    """Add ``nome_produto``, each record's own or inherited name, and any further aggregates of its base code."""
+    base_name = F.min_by("nome", F.when(F.col("is_base"), F.col("seq"))).alias("base_name")
+    based = lookup_join(parsed, parsed.groupBy("sku_base").agg(base_name, *per_base), ["sku_base"])
+    return based.withColumn("nome_produto", F.coalesce("nome", "base_name")).drop("base_name")
+
+
+def _first_per_sku(named: DataFrame) -> DataFrame:
+    """The first record of each SKU, with the ``reason`` to drop it, if any."""
     sku, name = F.col("sku"), F.col("nome_produto")
     reason = (
         F.when(F.col("tipo") == EXCLUDED_TYPE, "type_normal")
         .when(contains_marker(sku, DUPLICATE_MARKER) | contains_marker(name, DUPLICATE_MARKER), "duplicate_marker")
         .when(contains_marker(sku, DRAFT_MARKER), "draft")
     )
-    named = lookup_join(firsts, base_names, ["sku_base"]).withColumn("nome_produto", F.coalesce("nome", "base_name"))
-    return named.withColumn("reason", reason)
+    return first_per_key(named, ["sku"], "seq").withColumn("reason", reason)
 
 
-def sellable_products(products: DataFrame) -> DataFrame:
-    """The rows of the dimension before prices are attached, with their ``seq`` and ``resource_uri``."""
+def _sellable(named: DataFrame, *carried: str) -> DataFrame:
     return (
-        _first_per_sku(products)
+        _first_per_sku(named)
         .where(F.col("reason").isNull())
         .select(
             "seq",
-            "resource_uri",
+            *carried,
             F.col("id").alias("id_produto"),
             "nome_produto",
             "removido",
@@ -71,6 +74,11 @@ def sellable_products(products: DataFrame) -> DataFrame:
     )
 
 
+def sellable_products(products: DataFrame) -> DataFrame:
+    """The rows of the dimension before prices are attached, with their ``seq`` and ``resource_uri``."""
+    return _sellable(_with_names(with_sku_parts(products)), "resource_uri")
+
+
 def _prices_by_uri(prices: DataFrame) -> DataFrame:
     """For each URI, the amounts of its ``first`` price record, and separately the first ``known`` amounts."""
     known = F.struct(*[first_known(F.col(amount), F.col("seq")).alias(amount) for amount in _AMOUNTS])
@@ -79,36 +87,31 @@ def _prices_by_uri(prices: DataFrame) -> DataFrame:
     )
 
 
-def _prices_by_name(products: DataFrame, uri_prices: DataFrame) -> DataFrame:
+def _offer(amount: str) -> Column:
+    """A record's first known amount behind its ``seq``, so that the least offer is the earliest; null if none."""
+    value = F.col("known")[amount]
+    return F.when(value.isNotNull(), F.struct("seq", value.alias("value")))
+
+
+def _prices_by_name(named: DataFrame) -> DataFrame:
     """For each name, the ``fallback`` amounts: the first known among all products that bear or inherit it.
 
-    Records that the dimension drops donate their prices too.
+    A base product passes the ``nameless`` offers of its code on to its name. Records that the dimension drops
+    donate their prices too.
     """
-    parsed = with_sku_parts(products)
-    offers = lookup_join(parsed, uri_prices, ["resource_uri"], "inner")
-    for amount in _AMOUNTS:
-        value = F.col("known")[amount]
-        offers = offers.withColumn(amount, F.when(value.isNotNull(), F.struct("seq", value.alias("value"))))
-    # Offers are pooled by name, or by base code if nameless. A name draws on its own pool and on the pool of
-    # every code whose base product bears it.
-    name = F.col("nome")
-    name_pool, base_pool = F.concat(F.lit("name "), name), F.concat(F.lit("base "), "sku_base")
-    pools = offers.groupBy(F.coalesce(name_pool, base_pool).alias("pool"))
-    drawn_on = F.explode(F.array(name_pool, F.when(F.col("is_base"), base_pool))).alias("pool")
-    draws = parsed.select(name.alias("nome_produto"), drawn_on).dropna()
-    offered = lookup_join(draws, pools.agg(*[F.min(amount).alias(amount) for amount in _AMOUNTS]), ["pool"], "inner")
-    fallback = F.struct(*[F.min(amount)["value"].alias(amount) for amount in _AMOUNTS])
-    return offered.groupBy("nome_produto").agg(fallback.alias("fallback"))
+    passed_on = F.when(F.col("is_base"), F.col("nameless"))
+    fallback = [F.min(F.least(_offer(amount), passed_on[amount]))["value"].alias(amount) for amount in _AMOUNTS]
+    return named.groupBy(F.col("nome").alias("nome_produto")).agg(F.struct(*fallback).alias("fallback"))
 
 
 def priced_products(products: DataFrame, prices: DataFrame) -> DataFrame:
-    """The product dimension with the ``seq`` of the record behind each row."""
-    uri_prices = _prices_by_uri(prices)
-    sellable = sellable_products(products)
-    priced = lookup_join(sellable, uri_prices, ["resource_uri"])
-    filled = lookup_join(priced, _prices_by_name(products, uri_prices), ["nome_produto"])
-    return filled.select(
-        *sellable.drop("resource_uri", "categoria").columns,
+    """The product dimension with the ``seq`` of the record behind each row. Each input is scanned once."""
+    priced = materialize(lookup_join(with_sku_parts(products), _prices_by_uri(prices), ["resource_uri"]))
+    nameless = [F.min(F.when(F.col("nome").isNull(), _offer(amount))).alias(amount) for amount in _AMOUNTS]
+    named = materialize(_with_names(priced.drop("resource_uri"), F.struct(*nameless).alias("nameless")))
+    sellable = _sellable(named.drop("known", "nameless", "sku_base", "nome"), "first")
+    return lookup_join(sellable, _prices_by_name(named), ["nome_produto"]).select(
+        *sellable.drop("first", "categoria").columns,
         *[F.coalesce(f"first.{amount}", f"fallback.{amount}").alias(f"preco_{amount}") for amount in _AMOUNTS],
         "categoria",
     )
@@ -127,7 +130,8 @@ def one_row_per_id(dimension: DataFrame, *columns: str) -> DataFrame:
 
 def rejected_products(products: DataFrame) -> DataFrame:
     """The records that give no row of the dimension, each with the first reason that applies."""
-    verdicts = _first_per_sku(products).select("seq", "reason", F.lit(True).alias("is_first"))
+    firsts = _first_per_sku(_with_names(with_sku_parts(products)))
+    verdicts = firsts.select("seq", "reason", F.lit(True).alias("is_first"))
     records = products.fillna({"sku": ""}).join(verdicts, "seq", "left")
     reason = F.when(F.col("is_first"), F.col("reason")).otherwise("repeated_sku")
     return records.select("seq", "id", "sku", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -6,11 +6,26 @@ from pyspark.sql.types import DecimalType
 
 from vitrine.functions import uris
 from vitrine.functions.numbers import list_length, or_zero
-from vitrine.operators.columns import flatten_structs
+from vitrine.operators.columns import flatten_structs, project
 from vitrine.operators.picking import last_per_key
 from vitrine.operators.versions import value_versions
 from vitrine.schemas import MONEY_TOTAL, QUANTITY_TOTAL
 
+# Fields of an item and their names in the item table, in table order.
+ITEM_COLUMNS = {
+    "seq": "seq",
+    "item_pos": "item_pos",
+    "numero_pedido": "id_pedido",
+    "nome": "nome_produto",
+    "preco_cheio": "preco_cheio",
+    "preco_promocional": "preco_promocional",
+    "preco_subtotal": "preco_subtotal",
+    "preco_venda": "preco_venda",
+    "quantidade": "quantidade",
+    "produto": "id_produto",
+    "produto_pai": "id_produto_pai",
+}
+
 
 def numbered(documents: DataFrame) -> DataFrame:
     """The rows that carry an order number."""
@@ -35,20 +50,13 @@ def _children(documents: DataFrame, field: str, position: str) -> DataFrame:
 
 
 def item_table(documents: DataFrame) -> DataFrame:
-    """One row per item of every document, with the ids read from the item's URIs."""
-    return _children(documents, "itens", "item_pos").select(
-        "seq",
-        "item_pos",
-        F.col("numero_pedido").alias("id_pedido"),
-        F.col("nome").alias("nome_produto"),
-        "preco_cheio",
-        "preco_promocional",
-        "preco_subtotal",
-        "preco_venda",
-        "quantidade",
-        uris.product_id(F.col("produto")).alias("id_produto"),
-        uris.product_id(F.col("produto_pai")).alias("id_produto_pai"),
-    )
+    """One row per item of every document, with the ids read from the item's URIs.
+
+    Fields that the documents' schema lacks, as in an archive of an older API version, are left out.
+    """
+    items = project(_children(documents, "itens", "item_pos"), ITEM_COLUMNS, ignore_absent=True)
+    links = [name for name in ("id_produto", "id_produto_pai") if name in items.columns]
+    return items.withColumns({name: uris.product_id(F.col(name)) for name in links})
 
 
 def payment_table(documents: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Named, typed datasets that one job leaves for the next."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,10 +25,14 @@ class Staging:
     spark: SparkSession
     folder: str
 
-    def write(self, datasets: Mapping[str, DataFrame], run_id: str = "") -> None:
+    def write(self, datasets: Mapping[str, DataFrame | Callable[[], DataFrame]], run_id: str = "") -> None:
+        """Write the datasets side by side. Give a function for one whose making already runs Spark jobs."""
+
+        def stage(name: str, rows: DataFrame | Callable[[], DataFrame]) -> None:
+            replace_dataset(rows() if callable(rows) else rows, self.folder, name)
+
         files.write_note(self.spark, self._status_path, _UNFINISHED)
-        writes = [partial(replace_dataset, rows, self.folder, name) for name, rows in datasets.items()]
-        run_together(self.spark, *writes)
+        run_together(self.spark, *[partial(stage, *dataset) for dataset in datasets.items()])
         files.write_note(self.spark, self._status_path, _FINISHED + run_id)
 
     def holds_run(self, run_id: str) -> bool:
