@@ -122,14 +122,32 @@ def test_folders_of_csv_files_load_like_the_export_table(spark, awkward_dir, war
 
 
 def test_further_listing_columns_are_kept_however_many_there_are(spark):
-    texts = ["Price (BRL),Cor,Lote\n1,Azul,007", "cor,price_brl,%\nNA,2,x"]
+    named, many = ["price_brl", "cor", "lote", listings.UNNAMED_COLUMN], [f"c{n}" for n in range(600)]
+    wide = "price_brl,{0}\n3,{0}".format(",".join(many))
+    texts = ["Price (BRL),Cor,Lote\n1,Azul,007", "cor,price_brl,%\nNA,2,x", wide]
     exports = raw(spark, "competitor_files", [{"feed": "listings", "csv_text": text} for text in texts])
-    screened = csv_exports.screen_exports(exports, competitors.REQUIRED_COLUMNS)
-    fact = listings.price_fact(listings.exported_listings(screened, screened))
-    wanted = [(1, "Azul", "007", None), (2, None, None, "x")]
-    assert rows_of(fact, "price_brl", "cor", "lote", listings.UNNAMED_COLUMN) == wanted
-    narrow = listings.price_fact(listings.exported_listings(screened, screened, max_columns=1))
-    assert rows_of(narrow) == [(1, "Azul", {"lote": "007"}), (2, None, {"": "x"})]
+    fact = listings.exported_listings(exports, csv_exports.screen_once(exports, competitors.REQUIRED_COLUMNS))
+    assert sorted(fact.dtypes) == sorted((name, "string") for name in [*named, *many])
+    wanted = [(1, "Azul", "007", None, None), (2, None, None, "x", None), (3, None, None, None, "c599")]
+    assert rows_of(listings.price_fact(fact), *named, "c599") == wanted
+
+
+def test_a_large_export_in_a_folder_is_read_in_chunks_and_counted_once(spark, warehouse, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    folders = [tmp_path / name for name in ("listings", "marketplace", "work")]
+    for folder in folders:
+        folder.mkdir()
+    (folders[0] / "large.csv").write_text("Price (BRL),Note\n" + "".join(f'{n},"a\n{n}"\n' for n in range(2_000)))
+    report = competitors.load_export_folders(*map(str, folders), warehouse)
+    assert rows_of(report, "feed", "files_loaded", "row_count") == [("listings", 1, 2_000), ("marketplace", 0, 0)]
+    assert rows_of(warehouse.read(COMPETITOR_PRICES_TABLE)) == [(n, f"a\n{n}") for n in range(2_000)]
+
+
+def test_one_price_file_keeps_its_record_order(spark, warehouse, tmp_path):
+    (tmp_path / "prices.csv").write_text('Title,Price (BRL)\n"two\nlines","R$ 1.000,50"\n,\n\nlast,N/A')
+    fact = competitors.load_price_file(str(tmp_path / "prices.csv"), warehouse)
+    assert fact.columns == ["record_no", "title", "price_brl"]
+    assert rows_of(fact) == [(1, "two\nlines", 1000.5), (2, None, None), (3, "last", None)]
 
 
 def test_a_failed_strict_load_keeps_the_old_fact(spark, warehouse):

@@ -1,6 +1,7 @@
 """Readers and writers. The broken files, responses and credentials are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from tests.support import frame, raw, rows_of
 from vitrine import scratch
 from vitrine.schemas import RAW_TABLES
-from vitrine.sources import api, csv_exports
+from vitrine.sources import api, csv_exports, csv_files
 from vitrine.sources.batch_tables import BatchLog, KeyedTable
 from vitrine.sources.database import Database
 from vitrine.sources.raw import JsonLanding, ParquetTables
@@ -110,6 +111,31 @@ def test_uniform_csv_is_read_as_text_in_file_order(spark, tmp_path):
     assert cells.collect() == [("007", '1,5 "a"\nb\\'), ("2", None), ("3", "x")]
 
 
+@pytest.mark.parametrize("range_bytes", [23, 101, 2_000])
+def test_one_csv_file_reads_alike_wherever_it_is_divided(spark, tmp_path, configure, range_bytes):
+    def written(cell: str) -> str:
+        needs_quotes = cell.startswith('"') or any(mark in cell for mark in ",\r\n")
+        return '"' + cell.replace('"', '""') + '"' if needs_quotes else cell
+
+    draw, parts = random.Random(1), ["a", " ", "ç😀", ",", '"', '"', "\n", "\r\n", "\\", "\n\nlong line" * 3]
+    records = [["".join(draw.choices(parts, k=draw.randrange(4))) for _ in range(3)] for _ in range(120)]
+    text = "".join(",".join(map(written, record)) + draw.choice(["\n", "\r\n", "\n\r\n"]) for record in records)
+    path = tmp_path / "large.csv"
+    path.write_bytes(f'\ufeff"First\nname",B,C\n{text}'.encode())
+
+    configure({"spark.sql.files.maxPartitionBytes": str(range_bytes)})
+    assert csv_files.scan_lines(spark.read, str(path)).rdd.getNumPartitions() > 1
+    cells = rows_of(csv_exports.read_uniform_csv(spark, str(path)), "line_no.record_no", "first_name", "b", "c")
+    assert cells == [(number, *[cell or None for cell in record]) for number, record in enumerate(records, start=1)]
+
+
+def test_uniform_csv_refuses_differing_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "b.csv").write_text("b,a\n1,2\n")
+    with pytest.raises(ValueError, match="one header"):
+        csv_exports.read_uniform_csv(spark, str(tmp_path))
+
+
 def test_staging_refuses_a_missing_or_half_replaced_set(spark, tmp_path):
     staging, rows = Staging(spark, str(tmp_path)), frame(spark, "cpf string", [("00000000001",)])
     staging.write({"a": rows}, run_id="monday")

@@ -70,6 +70,11 @@ def run_competitors(spark: SparkSession, args: argparse.Namespace) -> None:
         competitors.load_export_folders(args.listings, args.marketplace, args.work, warehouse, args.strict).show()
 
 
+def run_prices(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the competitor price fact from one CSV file of any size."""
+    competitors.load_price_file(args.file, _warehouse(spark, args), args.strict)
+
+
 def run_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast monthly revenue from the sales fact and append it to the forecast table."""
     warehouse = _warehouse(spark, args)
@@ -155,7 +160,9 @@ def build_parser() -> argparse.ArgumentParser:
     exports = command(run_competitors, "work", *_WAREHOUSE_OPTIONS, "strict")
     exports.add_argument("--listings", required=True, help="folder of price listing exports")
     exports.add_argument("--marketplace", required=True, help="folder of marketplace order exports")
-    exports.add_argument("--uniform", action="store_true", help="each feed has one header; allows files of any size")
+    exports.add_argument("--uniform", action="store_true", help="each feed has one header, so none is screened")
+
+    command(run_prices, *_WAREHOUSE_OPTIONS, "strict").add_argument("file", help="the competitor's price export")
 
     forecast = command(run_forecast, *_WAREHOUSE_OPTIONS)
     forecast.add_argument("--divisor", type=float, default=REVENUE_DIVISOR, help="unit of the forecast, in reais")

@@ -14,6 +14,14 @@ from pyspark.sql.types import ArrayType, StringType
 
 _CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?:\A\uFEFF)?+(?!\A\uFEFF)(?=[^\r\n])({_CELL}(?:,{_CELL})*+)"
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_LINE_WITH_OPEN_QUOTE = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
+
+
+def ends_within_quotes(line: Column, begins_within_quotes: bool) -> Column:
+    """Whether the break after a line belongs to a quoted cell. A quote inside an unquoted cell opens nothing."""
+    from_cell_start = F.concat(F.lit('"'), line) if begins_within_quotes else line
+    return F.when(line.contains('"'), from_cell_start.rlike(_LINE_WITH_OPEN_QUOTE)).otherwise(begins_within_quotes)
 
 
 def records(text: Column) -> Column:

@@ -7,7 +7,6 @@ from vitrine.functions.numbers import or_zero
 from vitrine.jobs.refresh import load_table
 from vitrine.market import listings, marketplace
 from vitrine.schemas import MARKETPLACE_COLUMNS, MONEY_TOTAL
-from vitrine.scratch import materialize
 from vitrine.session import run_together
 from vitrine.sources import csv_exports
 from vitrine.sources.datasets import replace_dataset
@@ -40,6 +39,12 @@ def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
     return replace_dataset(marketplace.unreadable_lines(lines), folder, BAD_LINES)
 
 
+def load_price_file(path: str, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Replace the price fact from one CSV file of any size, and return it. ``record_no`` keeps the file's order."""
+    records = csv_exports.read_uniform_csv(warehouse.spark, path)
+    return load_prices(records.select("line_no.record_no", "*").drop("line_no"), warehouse, strict)
+
+
 def load_uniform_files(listings_path: str, marketplace_path: str, warehouse: Warehouse, strict: bool = False) -> None:
     """Replace both facts from CSV files of any size. Each path is a file, or a folder of files with one header."""
     load_prices(csv_exports.read_uniform_csv(warehouse.spark, listings_path).drop("line_no"), warehouse, strict)
@@ -60,14 +65,13 @@ def load_exports(exports: DataFrame, quarantine_folder: str, warehouse: Warehous
 
     Returns one row per feed: files loaded and rejected, and the written fact's rows, gaps and total.
     """
-    screened = csv_exports.screen_exports(exports, REQUIRED_COLUMNS)
-    headers = materialize(screened.select("feed", "names", "reason"))
-    order_records = csv_exports.accepted_records(screened, marketplace.FEED)
+    headers = csv_exports.screen_once(exports, REQUIRED_COLUMNS)
+    order_records = csv_exports.accepted_records(exports, marketplace.FEED, headers)
     prices, orders, _ = run_together(
         warehouse.spark,
-        lambda: load_prices(listings.exported_listings(screened, headers), warehouse, strict),
+        lambda: load_prices(listings.exported_listings(exports, headers), warehouse, strict),
         lambda: load_marketplace(csv_exports.record_columns(order_records, MARKETPLACE_COLUMNS), warehouse, strict),
-        lambda: replace_dataset(csv_exports.rejected_exports(screened), quarantine_folder, BAD_FILES),
+        lambda: replace_dataset(csv_exports.rejected_exports(exports, headers), quarantine_folder, BAD_FILES),
     )
 
     def fact_entries(fact: DataFrame, feed: str, essential: str, amount: str) -> DataFrame:

@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import parse_brl
-from vitrine.functions.text import first_word, null_if_missing
+from vitrine.functions.text import first_word
 from vitrine.operators.columns import null_missing_tokens
 from vitrine.operators.versions import value_versions
 from vitrine.sources import csv_exports
 
 FEED = "listings"
-MAX_LISTING_COLUMNS = 500
 
 # What an export needs for its listings to be followed from file to file.
 TRACKING_COLUMNS = ("listing_code", "price_brl")
 
-# Normalised header names hold no hyphen, so these two cannot clash with any of them.
+# Normalised header names hold no hyphen, so this one cannot clash with any of them.
 UNNAMED_COLUMN = "unnamed-column"
-OVERFLOW_COLUMN = "other-columns"
 
 
 def price_fact(listings: DataFrame, strict: bool = False) -> DataFrame:
@@ -25,24 +23,16 @@ def price_fact(listings: DataFrame, strict: bool = False) -> DataFrame:
     return null_missing_tokens(listings).withColumn("price_brl", parse_brl(F.col("price_brl"), strict))
 
 
-def exported_listings(screened: DataFrame, headers: DataFrame, max_columns: int = MAX_LISTING_COLUMNS) -> DataFrame:
-    """The records of the accepted listing exports, with every column that any of them has, as text.
+def exported_listings(exports: DataFrame, headers: DataFrame) -> DataFrame:
+    """The records of the accepted listing exports, with every column that any of them has as text, commonest first.
 
-    ``headers`` is ``screened`` with or without its texts. Should the files name more than ``max_columns``
-    further columns, the rarest are kept together in one map column.
+    ``headers`` comes from ``csv_exports.screen_once``.
     """
     accepted = headers.where((F.col("feed") == FEED) & F.col("reason").isNull())
-    names = accepted.select(F.explode("names").alias("name")).where(F.col("name") != "price_brl")
-    by_use = names.groupBy("name").count().orderBy(F.desc("count"), "name")
-    commonest = [row.name for row in by_use.take(max_columns + 1)]
-    own_columns = ["price_brl", *commonest[:max_columns]]
-
-    cells = F.col("cells")
-    columns = [cells[name].alias(name or UNNAMED_COLUMN) for name in own_columns]
-    if len(commonest) > max_columns:
-        others = F.map_filter(cells, lambda name, _: ~name.isin(*own_columns))
-        columns.append(F.transform_values(others, lambda _, cell: null_if_missing(cell)).alias(OVERFLOW_COLUMN))
-    return csv_exports.accepted_records(screened, FEED).select(*columns)
+    uses = accepted.select(F.explode("names").alias("name")).where(F.col("name") != "price_brl").groupBy("name").count()
+    further = [name for name, _ in sorted(uses.collect(), key=lambda use: (-use["count"], use["name"]))]
+    columns = [F.col("cells")[name].alias(name or UNNAMED_COLUMN) for name in ("price_brl", *further)]
+    return csv_exports.accepted_records(exports, FEED, headers).select(*columns)
 
 
 def _coded_prices(records: DataFrame) -> DataFrame:

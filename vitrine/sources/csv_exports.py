@@ -1,7 +1,8 @@
 """CSV exports whose headers differ from file to file.
 
-An *export* is a row of ``file_id``, ``feed``, ``file_name`` and ``csv_text``. One task only finds the record
-boundaries of a file; its records are then spread over the cluster before they are split into cells.
+An *export* is a row of ``file_id``, ``feed``, ``file_name`` and ``csv_text``. A file of any size can be several
+such rows, each with the header, some of the records, and the number of ``records_before`` them. Records are spread
+over the cluster in chunks before they are split into cells.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 from vitrine.functions import csv_text
 from vitrine.functions.text import null_if_missing
 from vitrine.operators.columns import normalize_column_names, null_missing_tokens, with_costly_column
+from vitrine.operators.joins import lookup_join
+from vitrine.scratch import store
+from vitrine.sources import files
+from vitrine.sources.csv_files import file_records, scan_lines
 
 COLLIDING_COLUMNS = "colliding_columns"
 MISSING_COLUMNS = "missing_columns"
@@ -21,30 +26,48 @@ _RECORDS_PER_CHUNK = 512
 
 
 def read_uniform_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of any size that share one header: all cells as text, names normalised.
+    """Read a CSV file of any size, or a folder of files with one header, in parallel: cells as text, names normalised.
 
-    ``line_no`` is a struct that sorts by file name, then position in the file.
+    ``line_no`` is a struct of ``file_name`` and ``record_no``, which counts from 1 in each file.
     """
-    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
-    cells = spark.read.options(**options).csv(path)
-    position = F.struct(F.col("_metadata.file_path"), F.monotonically_increasing_id().alias("position"))
-    return null_missing_tokens(normalize_column_names(cells.select(position.alias("line_no"), "*")))
+    records = file_records(scan_lines(spark.read, path))
+    records = with_costly_column(records, "cells", csv_text.cells(F.col("record")))
+    headers = records.where(F.col("record_no") == 0).select(csv_text.normalize_names(F.col("cells"))).distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"{path} must have exactly one header, but has {[names for (names,) in headers]}")
+    cells = [F.get("cells", position).alias(name) for position, name in enumerate(headers[0][0])]
+    rows = records.where(F.col("record_no") > 0).select(F.struct("file_name", "record_no").alias("line_no"), *cells)
+    return null_missing_tokens(normalize_column_names(rows))
 
 
 def read_export_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The ``.csv`` files in each feed's folder as exports. A file's path is its id, and so gives their order."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
 
     def exports(feed: str, folder: str) -> DataFrame:
-        scan = reader.load(folder)
-        text = F.make_valid_utf8(F.col("content").cast("string"))
-        texts = scan.select(F.input_file_name().alias("file_name"), text.alias("csv_text"))
-        # A scan skips files of length zero, but they should be rejected like any other without a header.
-        listed = spark.createDataFrame([(name, "") for name in scan.inputFiles()], texts.schema)
-        found = texts.union(listed.join(texts.select("file_name"), "file_name", "left_anti"))
-        return found.select(F.col("file_name").alias("file_id"), F.lit(feed).alias("feed"), "file_name", "csv_text")
-
-    return reduce(DataFrame.union, [exports(feed, folder) for feed, folder in folders.items()])
+        scan = scan_lines(spark.read.options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True), folder)
+        records, before = file_records(scan), F.col("record_no") - 1
+        headers = records.where(before < 0).select("file_name", F.col("record").alias("header"))
+        # Every file gets a first chunk, so that one without records, or without any byte, is counted and screened.
+        openings = files.scanned_files(scan).select("file_name", F.lit(1), F.lit(None))
+        chunks = (
+            records.where(before >= 0)
+            .union(openings)
+            .groupBy("file_name", (before - before % _RECORDS_PER_CHUNK).alias("records_before"))
+            .agg(F.sort_array(F.collect_list(F.struct("record_no", "record")))["record"].alias("records"))
+        )
+        return lookup_join(chunks, headers, ["file_name"]).select(
+            F.col("file_name").alias("file_id"),
+            F.lit(feed).alias("feed"),
+            "file_name",
+            F.concat_ws("\n", "header", "records").alias("csv_text"),
+            "records_before",
+        )
+
+    return store(reduce(DataFrame.union, [exports(feed, folder) for feed, folder in folders.items()]))
+
+
+def _records_before(exports: DataFrame) -> Column:
+    return F.col("records_before") if "records_before" in exports.columns else F.lit(0).cast("bigint")
 
 
 def _with_header(exports: DataFrame) -> DataFrame:
@@ -56,18 +79,30 @@ def _with_names(exports: DataFrame) -> DataFrame:
     return with_costly_column(_with_header(exports), "names", csv_text.normalize_names(F.col("raw_names")))
 
 
-def _data_records(exports: DataFrame, *carried: Column | str) -> DataFrame:
-    """One row per record after the header: ``file_id``, the ``carried`` columns, ``record_no``, ``cells``."""
-    numbered = F.posexplode(csv_text.records(F.col("csv_text"))).alias("record_no", "record")
-    records = exports.select("file_id", *carried, numbered).where(F.col("record_no") > 0)
-    spread = records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_CHUNK))
-    split = with_costly_column(spread, "cells", csv_text.cells(F.col("record")))
-    return split.withColumn("record_no", F.col("record_no").cast("bigint")).drop("record")
+def _chunks(exports: DataFrame, *carried: Column | str) -> DataFrame:
+    """The ``records`` after the header in chunks, each with its ``first_record`` and the ``carried`` columns once."""
+    listed, count = with_costly_column(exports, "listed", csv_text.records(F.col("csv_text"))), F.array_size("listed")
+
+    def chunk(start: Column) -> Column:
+        first_record, records = _records_before(exports) + start - 1, F.slice("listed", start, _RECORDS_PER_CHUNK)
+        return F.struct(first_record.alias("first_record"), records.alias("records"))
+
+    starts = F.when(count > 1, F.sequence(F.lit(2), count, F.lit(_RECORDS_PER_CHUNK)))
+    chunks = listed.select("file_id", *carried, F.inline(F.transform(starts, chunk)))
+    return chunks.repartition("file_id", "first_record")
+
+
+def _data_records(chunks: DataFrame) -> DataFrame:
+    """One row per record: the chunk's other columns, ``record_no`` and ``cells``."""
+    records = chunks.select("*", F.posexplode("records").alias("position", "record"))
+    numbered = records.withColumn("record_no", F.col("first_record") + F.col("position"))
+    split = with_costly_column(numbered, "cells", csv_text.cells(F.col("record")))
+    return split.drop("first_record", "records", "position", "record")
 
 
 def export_cells(exports: DataFrame) -> DataFrame:
     """One row per record and header column. Short records are padded with nulls and surplus cells dropped."""
-    records = _data_records(_with_header(exports), F.array_size("raw_names").alias("width"))
+    records = _data_records(_chunks(_with_header(exports), F.array_size("raw_names").alias("width")))
     columns = records.withColumn("column_no", F.explode(F.sequence(F.lit(1), "width")))
     cell = null_if_missing(F.try_element_at("cells", F.col("column_no")))
     return columns.select("file_id", "record_no", "column_no", cell.alias("cell"))
@@ -100,14 +135,34 @@ def screen_exports(exports: DataFrame, required: Mapping[str, Sequence[str]]) ->
     return _with_names(exports.where(F.col("feed").isin(*required))).withColumn("reason", reason)
 
 
-def rejected_exports(screened: DataFrame) -> DataFrame:
-    """The screened exports that cannot be loaded, whole, with their ``reason``."""
-    return screened.where(F.col("reason").isNotNull()).drop("raw_names", "names")
+def screen_once(exports: DataFrame, required: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The stored outcome of ``screen_exports``: one row of ``file_id``, ``feed``, ``names`` and ``reason`` per file."""
+    screened = screen_exports(exports.where(_records_before(exports) == 0), required)
+    return store(screened.select("file_id", "feed", "names", "reason"))
+
 
+def rejected_exports(exports: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """The exports that cannot be loaded, whole, with their ``reason``.
 
-def accepted_records(screened: DataFrame, feed: str) -> DataFrame:
-    """The records of a feed's accepted exports: ``file_id``, ``record_no`` and a map ``cells`` by name."""
-    records = _data_records(screened.where((F.col("feed") == feed) & F.col("reason").isNull()), "names")
+    Takes either screened exports, or plain ones and their ``headers`` from ``screen_once``.
+    """
+    if headers is not None:
+        exports = lookup_join(exports, headers.select("file_id", "reason"), ["file_id"], "inner")
+    return exports.where(F.col("reason").isNotNull()).drop("raw_names", "names")
+
+
+def accepted_records(exports: DataFrame, feed: str, headers: DataFrame | None = None) -> DataFrame:
+    """The records of a feed's accepted exports: ``file_id``, ``record_no`` and a map ``cells`` by name.
+
+    Takes its exports as ``rejected_exports`` does.
+    """
+    in_feed, accepted = F.col("feed") == feed, F.col("reason").isNull()
+    if headers is None:
+        chunks = _chunks(exports.where(in_feed & accepted), "names")
+    else:
+        names = headers.where(in_feed & accepted).select("file_id", "names")
+        chunks = lookup_join(_chunks(exports.where(in_feed)), names, ["file_id"], "inner")
+    records = _data_records(chunks)
     width = F.least(F.array_size("names"), F.array_size("cells"))
     by_name = F.map_from_arrays(F.slice("names", 1, width), F.slice("cells", 1, width))
     return with_costly_column(records, "cells", by_name).drop("names")

@@ -1,6 +1,6 @@
 """The few folder operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -19,6 +19,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``file_name`` of every file behind a scan, even an empty one. The list stays in the JVM, where Spark has it."""
+    spark = scan.sparkSession
+    names = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).toDF("file_name")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Leave a short text file, replacing any earlier note at ``path``."""
     file_system, location = _resolve(spark, path)
