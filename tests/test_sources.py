@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tests.support import frame, raw, rows_of
 from vitrine import scratch
 from vitrine.schemas import RAW_TABLES
-from vitrine.sources import api, csv_exports, csv_files
+from vitrine.sources import api, csv_exports, csv_files, files
 from vitrine.sources.batch_tables import BatchLog, KeyedTable
 from vitrine.sources.database import Database
 from vitrine.sources.raw import JsonLanding, ParquetTables
@@ -248,6 +248,8 @@ def test_a_batch_is_stored_once_and_only_when_committed(spark, tmp_path):
     assert rows_of(log.read()) == [(1, "a")]
     log.append(frame(spark, KEYED, [(2, "b")]), 1)
     assert rows_of(log.read()) == [(1, "a"), (2, "b")] and rows_of(log.read_latest()) == [(2, "b")]
+    files.write_note(spark, str(tmp_path / "_recent_batches"), "0")
+    assert log.batches() == [0, 1]
 
 
 @pytest.mark.parametrize("snapshot_every", [1, 2, 32])

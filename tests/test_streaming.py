@@ -6,11 +6,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_statement, document, raw, rows_of
+from tests.support import assert_matches_statement, document, frame, raw, rows_of
 from vitrine.plans.streams import audit_log_stream
+from vitrine.sources import batch_tables, files
 from vitrine.sources.raw import ParquetTables, read_table
 from vitrine.sources.warehouse import Warehouse
 from vitrine.streaming import setups
+from vitrine.streaming.audit import AuditLog
 from vitrine.streaming.backfill import ARRIVAL_ORDER, arrival_batches
 from vitrine.streaming.inbox import Inbox
 
@@ -121,6 +123,49 @@ def test_late_and_undated_rows_go_to_the_side_output(spark, runner):
     assert rows_of(job.read_set_aside(), "id_pedido", "reason") == [(1, "late"), (2, "undated")]
 
 
+def rewritten_by_second_batch(spark, job, key: str) -> list[tuple]:
+    return rows_of(spark.read.parquet(f"{job.folder}/table/changes/batch_no=1/v000001").select(key).distinct())
+
+
+def test_a_very_late_row_rewrites_only_its_own_day(spark, runner):
+    def sales(*orders: tuple[int, int, int]):
+        times = [(order, datetime(2024, 3, ordered), datetime(2024, 3, inserted)) for order, ordered, inserted in orders]
+        return raw(spark, "order_facts", [dict(zip(("id_pedido", "data_pedido", "inserted_at"), row)) for row in times])
+
+    stream = runner(setups.DAILY_SALES)
+    stream.deliver(sales(*[(day, day, day) for day in range(1, 21)])).run()
+    job = stream.deliver(sales((50, 1, 20), (20, 20, 20), (51, 20, 20))).run()
+    assert [day.day for (day,) in rewritten_by_second_batch(spark, job, "dia")] == [1, 20]
+    first, *_, last = rows_of(job.read(), "dia", "row_count", "order_count", "late_rows")
+    assert (first[1:], last[1:]) == ((1, 1, 1), (3, 2, 0))
+
+
+def test_only_touched_categories_are_ranked_again(spark, runner):
+    def sales(units: dict[int, int]):
+        return raw(spark, "order_facts", [{"id_produto": product, "qtd_produto": n} for product, n in units.items()])
+
+    stream = runner(setups.CATEGORY_LEADERS)
+    stream.places.categories = frame(spark, "id_produto long, categoria string", enumerate("AAAAAABB"))
+    stream.deliver(sales({product: 10 + product for product in range(8)})).run()
+    job = stream.deliver(sales({5: -15})).run()
+    assert rewritten_by_second_batch(spark, job, "categoria") == [("A",)]
+    assert [product for *_, product in rows_of(job.read().drop("total_vendido"))] == [4, 3, 2, 1, 0, 7, 6]
+
+
+def test_file_system_work_does_not_grow_with_the_age_of_the_log(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batch_tables, "REMEMBERED_BATCHES", 2)
+    child_names, listed = files.child_names, []
+    monkeypatch.setattr(files, "child_names", lambda *where: listed.extend(names := child_names(*where)) or names)
+    inserted, work = raw(spark, "order_facts", [{"id_pedido": 1}]), []
+    for batch_no in range(7):
+        listed.clear()
+        AuditLog(warehouse).record(inserted, batch_no)
+        AuditLog(Warehouse(spark, warehouse.folder, "without_a_metastore"))
+        work.append(len(listed))
+    assert len(set(work[1:])) == 1
+    assert Warehouse(spark, warehouse.folder, "without_a_metastore").read("log_pedidos").count() == 7
+
+
 def test_unusable_exports_are_quarantined_once(spark, runner):
     # Made-up exports: a good one, one without a listing code, and one whose names collide.
     texts = ["Listing Code,Price (BRL)\nc1,5", "Price (BRL)\n5", "listing_code,price_brl,Price BRL\nc1,1,2"]

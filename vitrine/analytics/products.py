@@ -73,7 +73,12 @@ def _best_first() -> list[Column]:
 
 def best_sellers_by_category(totals: DataFrame, categories: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The products with the greatest ``total_vendido`` in each category; unknown products share the null one."""
-    leaders = top_per_group(lookup_join(totals, categories, ["id_produto"]), ["categoria"], _best_first(), count)
+    return category_leaders(lookup_join(totals, categories, ["id_produto"]), count)
+
+
+def category_leaders(totals: DataFrame, count: int = TOP_COUNT) -> DataFrame:
+    """``best_sellers_by_category`` for totals that already carry their ``categoria``."""
+    leaders = top_per_group(totals, ["categoria"], _best_first(), count)
     return leaders.select("categoria", "place", "id_produto", "total_vendido")
 
 

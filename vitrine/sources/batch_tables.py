@@ -2,7 +2,8 @@
 
 Each batch is a folder that counts once its write has committed and is never touched again. Writing a batch
 twice therefore stores it once, a stopped write is invisible, and a change costs its own size rather than a
-rewrite of the table.
+rewrite of the table. A note beside the batches names the latest ones, so that neither a batch nor a restart has to
+list all that were ever written.
 """
 
 from collections.abc import Sequence
@@ -15,15 +16,36 @@ from vitrine.operators.joins import lookup_join, without_recent_keys
 from vitrine.sources import datasets, files
 
 BATCH = "batch_no"
+REMEMBERED_BATCHES = 64
 
+_RECENT_NOTE = "_recent_batches"
 
-def committed_batches(spark: SparkSession, folder: str) -> list[int]:
-    """The numbers of a folder's batches, ascending. They are written in turn, so only the last can be unfinished."""
+
+def committed_batches(spark: SparkSession, folder: str, after: int = -1) -> list[int]:
+    """The numbers of a folder's batches above ``after``, ascending. It is listed only if they go back far."""
+    recent = recent_batches(spark, folder)
+    goes_back_further = len(recent) >= REMEMBERED_BATCHES and recent[0] > after
+    return [number for number in (_listed_batches(spark, folder) if goes_back_further else recent) if number > after]
+
+
+def recent_batches(spark: SparkSession, folder: str) -> list[int]:
+    """The last ``REMEMBERED_BATCHES`` of the ``committed_batches``. A note that is absent or cut off is not needed."""
+    note = files.read_note(spark, files.join(folder, _RECENT_NOTE))
+    if note and note.endswith("\n"):
+        return sorted(_finished(spark, folder, [int(number) for number in note.split()]))[-REMEMBERED_BATCHES:]
+    return _listed_batches(spark, folder)[-REMEMBERED_BATCHES:]
+
+
+def _listed_batches(spark: SparkSession, folder: str) -> list[int]:
     names = [name.partition("=") for name in files.child_names(spark, folder)]
-    numbers = sorted(int(number) for prefix, _, number in names if prefix == BATCH)
-    while numbers and batch_location(spark, folder, numbers[-1]) is None:
-        numbers.pop()
-    return numbers
+    return _finished(spark, folder, sorted(int(number) for prefix, _, number in names if prefix == BATCH))
+
+
+def _finished(spark: SparkSession, folder: str, begun: list[int]) -> list[int]:
+    """Batches are written in turn, so only the last ones begun can be unfinished."""
+    while begun and batch_location(spark, folder, begun[-1]) is None:
+        begun.pop()
+    return begun
 
 
 def batch_location(spark: SparkSession, folder: str, batch_no: int) -> str | None:
@@ -44,13 +66,20 @@ class BatchLog:
         self.schema = StructType([*schema.toNullable(), StructField(BATCH, LongType())])
         self._columns = schema.names
 
-    def batches(self) -> list[int]:
-        return committed_batches(self.spark, self.folder)
+    def batches(self, after: int = -1) -> list[int]:
+        return committed_batches(self.spark, self.folder, after)
+
+    def latest(self) -> list[int]:
+        """The number of the latest batch, as a list of at most one."""
+        return recent_batches(self.spark, self.folder)[-1:]
 
     def append(self, rows: DataFrame, batch_no: int) -> bool:
         """Store ``rows`` as that batch. If it is stored already, nothing happens and the result is false."""
         if batch_location(self.spark, self.folder, batch_no):
             return False
+        # The note comes first, so that no stop can leave a committed batch that it does not name.
+        begun = [*recent_batches(self.spark, self.folder), batch_no]
+        files.write_note(self.spark, files.join(self.folder, _RECENT_NOTE), " ".join(map(str, begun)) + "\n")
         datasets.write_version(self.spark, rows.select(*self._columns).write, _batch_dataset(self.folder, batch_no))
         return True
 
@@ -59,7 +88,7 @@ class BatchLog:
         return self.read_numbered(self.batches() if batches is None else batches).drop(BATCH)
 
     def read_latest(self) -> DataFrame:
-        return self.read(self.batches()[-1:])
+        return self.read(self.latest())
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch_no``."""
@@ -119,7 +148,12 @@ class KeyedTable:
             self._snapshots.append(self.read(), batch_no)
         return True
 
+    def latest_batch(self) -> int:
+        """The number of the last batch that took effect; -1 before the first."""
+        snapshot, pending = self._current_batches()
+        return max(snapshot + pending, default=-1)
+
     def _current_batches(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, as a list of at most one, and the changes that came after it."""
-        snapshot = self._snapshots.batches()[-1:]
-        return snapshot, [number for number in self._changes.batches() if number > max(snapshot, default=-1)]
+        snapshot = self._snapshots.latest()
+        return snapshot, self._changes.batches(after=max(snapshot, default=-1))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from vitrine.scratch import scratch_folder
 from vitrine.sources import datasets, files
-from vitrine.sources.batch_tables import BATCH, BatchLog, batch_location, committed_batches
+from vitrine.sources.batch_tables import BATCH, BatchLog, batch_location, committed_batches, recent_batches
 
 NAMESPACE = "dw"
 
@@ -29,6 +29,8 @@ DASHBOARD_TABLE = "resumo_vendas"
 SKETCHES_TABLE = "resumo_mensal"
 MODELS_TABLE = "modelos_previsao"
 
+_PARTITIONS_PER_STATEMENT = 500
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
@@ -102,19 +104,23 @@ class Warehouse:
     def ensure_table(self, table: str, schema: StructType) -> None:
         """Create an empty typed table unless it exists."""
         if not self.exists(table):
-            self._create(table, schema, datasets.next_version(self.spark, self.location(table)))
+            self._create(self.full_name(table), schema, datasets.next_version(self.spark, self.location(table)))
 
     def ensure_batch_table(self, table: str, schema: StructType) -> None:
-        """Show the ``BatchLog`` in the table's folder as a typed table partitioned by batch."""
-        self._create(table, schema, self.location(table), f"PARTITIONED BY ({BATCH})")
-        self.add_batches(table, committed_batches(self.spark, self.location(table)))
+        """Show the ``BatchLog`` in the table's folder as a typed table partitioned by batch.
+
+        Only the latest batch can have been stored without being shown. If the catalog has forgotten the whole
+        table, its first reader enters it again, so that a writer's start never depends on the number of batches.
+        """
+        if recent := recent_batches(self.spark, self.location(table)):
+            self.show_batch(table, recent[-1])
+        else:
+            self._create(self.full_name(table), schema, self.location(table), f"PARTITIONED BY ({BATCH})")
 
-    def add_batches(self, table: str, batches: Sequence[int]) -> None:
-        """Let readers of a batch table see these committed batches."""
-        if batches:
-            folders = {f"at{number}": batch_location(self.spark, self.location(table), number) for number in batches}
-            partitions = " ".join(f"PARTITION ({BATCH} = {number:d}) LOCATION :at{number}" for number in batches)
-            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {partitions}", folders)
+    def show_batch(self, table: str, batch_no: int) -> None:
+        """Let readers of a batch table see a committed batch."""
+        if self.spark.catalog.tableExists(self.full_name(table)):
+            self._add_partitions(self.full_name(table), self.location(table), [batch_no])
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Replace the rows of an existing table, keeping its declared columns and types."""
@@ -129,14 +135,20 @@ class Warehouse:
 
         return self.spark.sql(re.sub(r"\{([A-Za-z_]\w*)\}", resolve, sql), args=dict(parameters or {}))
 
-    def _create(self, table: str, schema: StructType, location: str, partitioning: str = "") -> None:
+    def _create(self, name: str, schema: StructType, location: str, partitioning: str = "") -> None:
         files.make_folder(self.spark, location)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({schema.toDDL()}) "
-            f"USING parquet {partitioning} LOCATION :location",
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet {partitioning} LOCATION :location",
             {"location": location},
         )
 
+    def _add_partitions(self, name: str, folder: str, batches: Sequence[int]) -> None:
+        for start in range(0, len(batches), _PARTITIONS_PER_STATEMENT):
+            numbers = batches[start : start + _PARTITIONS_PER_STATEMENT]
+            folders = {f"at{number}": batch_location(self.spark, folder, number) for number in numbers}
+            partitions = " ".join(f"PARTITION ({BATCH} = {number:d}) LOCATION :at{number}" for number in numbers)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}", folders)
+
     def _register(self, table: str) -> None:
         """Enter a table that only has its files left into the catalog again."""
         name, folder = self.full_name(table), self.location(table)
@@ -146,7 +158,11 @@ class Warehouse:
             self.spark.catalog.createTable(name, version, "parquet")
         elif batches := committed_batches(self.spark, folder):
             latest = self.spark.read.parquet(batch_location(self.spark, folder, batches[-1]))
-            self.ensure_batch_table(table, BatchLog(self.spark, folder, latest.schema).schema)
+            # The table gets its name only once it has every batch.
+            draft = f"{name}_{uuid.uuid4().hex[:8]}"
+            self._create(draft, BatchLog(self.spark, folder, latest.schema).schema, folder, f"PARTITIONED BY ({BATCH})")
+            self._add_partitions(draft, folder, batches)
+            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
     def _refuse_foreign(self, table: str) -> None:
         """This warehouse's tables are external, so dropping one keeps its files. Another's might not."""

@@ -39,7 +39,7 @@ def stamp(inserted: DataFrame, previous: DataFrame) -> DataFrame:
 
 
 class AuditLog:
-    """The warehouse's log table, fed by one stream. A batch becomes a partition once it is fully written."""
+    """The warehouse's log table, fed by one stream or one series of loads. A batch shows once it is fully written."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
@@ -50,7 +50,11 @@ class AuditLog:
         # Empty batches are not stored, so the latest stored batch always holds the greatest id.
         if not inserted.isEmpty():
             self._entries.append(stamp(inserted, self._entries.read_latest()), batch_no)
-            self._warehouse.add_batches(AUDIT_TABLE, [batch_no])
+            self._warehouse.show_batch(AUDIT_TABLE, batch_no)
+
+    def latest_batch(self) -> int:
+        """The number of the last batch that has entries; -1 before the first."""
+        return max(self._entries.latest(), default=-1)
 
     def read(self) -> DataFrame:
         return self._warehouse.read(AUDIT_TABLE).drop(BATCH)

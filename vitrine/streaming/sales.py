@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.analytics.facts import item_revenue, year_and_month
-from vitrine.analytics.products import TOP_COUNT, best_sellers_by_category, product_units
+from vitrine.analytics.products import TOP_COUNT, category_leaders, product_units
 from vitrine.functions.numbers import or_zero
-from vitrine.sources.batch_tables import BATCH, BatchLog, KeyedTable
-from vitrine.streaming.base import MaintainedAggregate, StreamJob, consume
+from vitrine.operators.joins import lookup_join
+from vitrine.scratch import materialize
+from vitrine.sources.batch_tables import BatchLog, KeyedTable
+from vitrine.streaming.base import MaintainedAggregate, StreamJob
 
 LATE_AFTER_HOURS = 168
 
@@ -25,33 +27,36 @@ def monthly_revenue_job(inserts: DataFrame, folder: str) -> StreamJob:
 class CategoryLeaders(StreamJob):
     """Publishes the best sellers of each category after every batch.
 
-    Returns can lift any product into the lead, so the running total of every product is kept and ranked.
+    Returns can lift any product into the lead, so the running total of every product is stored. A batch emits
+    only the products that it changes, and only their categories are ranked again.
     """
 
     def __init__(self, inserts: DataFrame, categories: DataFrame, folder: str, count: int = TOP_COUNT):
         totals = product_units(inserts)
-        super().__init__(totals, folder, "complete")
-        self._categories = categories
-        self._count = count
-        self._rankings = BatchLog(self.spark, self._path("rankings"), self._rank(totals).schema)
+        super().__init__(totals, folder, "update")
+        self._categories, self._count = categories, count
+        schema = lookup_join(totals, categories, ["id_produto"]).schema
+        self._totals = KeyedTable(self.spark, self._path("totals"), schema, ["id_produto"])
+        leaders = category_leaders(self.spark.createDataFrame([], schema))
+        self._leaders = KeyedTable(self.spark, self._path("table"), leaders.schema, ["categoria"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        if not self._rankings.append(self._rank(batch), batch_no):
-            consume(batch)
+        changed = materialize(lookup_join(batch, self._categories, ["id_produto"]))
+        self._totals.upsert(changed, batch_no)
+        touched = changed.select("categoria").distinct()
+        contenders = lookup_join(self._totals.read(), touched, ["categoria"], "left_semi", match_nulls=True)
+        self._leaders.upsert(category_leaders(contenders, self._count), batch_no)
 
     def read(self) -> DataFrame:
-        return self._rankings.read_latest()
-
-    def _rank(self, totals: DataFrame) -> DataFrame:
-        return best_sellers_by_category(totals, self._categories, self._count)
+        return self._leaders.read()
 
 
 class DailySales(StreamJob):
     """Totals sales per day, and sets aside undated rows and rows inserted too long after their order.
 
     Lateness is judged row by row rather than by a watermark, so batch boundaries cannot change the result.
-    Each batch stores its sums per day and order. The days it touches are then totalled again from the batches
-    since the first one that touched them, so the work does not grow with the age of the stream.
+    Each batch stores its sums per day and order, and adds them to just the days it touches. To count an order
+    once, it looks back only to the first batch with on-time rows of those days; late rows need no looking back.
     """
 
     def __init__(self, inserts: DataFrame, folder: str, late_after_hours: int = LATE_AFTER_HOURS):
@@ -60,15 +65,17 @@ class DailySales(StreamJob):
         judged = inserts.withColumn("reason", reason)
         super().__init__(judged, folder, set_aside=judged.where(F.col("reason").isNotNull()))
         self._order_days = BatchLog(self.spark, self._path("order_days"), _order_days(judged).schema)
-        no_days = _day_totals(self._order_days.read_numbered([]))
+        no_days = _day_totals(_day_increments(self._order_days.read([]), self._order_days.read([]), 0))
         self._days = KeyedTable(self.spark, self._path("table"), no_days.schema, ["dia"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self._order_days.append(_order_days(batch), batch_no)
-        touched = F.col("dia").between(*self._order_days.read([batch_no]).agg(F.min("dia"), F.max("dia")).first())
-        since = self._days.read().where(touched).agg(F.coalesce(F.min("first_batch"), F.lit(batch_no))).first()[0]
-        recent = self._order_days.read_numbered(range(since, batch_no + 1))
-        self._days.upsert(_day_totals(recent.where(touched)), batch_no)
+        arrived = self._order_days.read([batch_no])
+        touched = arrived.groupBy("dia").agg(F.bool_or(F.col("id_pedido").isNotNull()).alias("gets_orders"))
+        stored = materialize(self._days.read().join(touched, "dia"))
+        since = stored.where("gets_orders").agg(F.coalesce(F.min("first_batch"), F.lit(batch_no))).first()[0]
+        added = _day_increments(arrived, self._order_days.read(range(since, batch_no)), batch_no)
+        self._days.upsert(_day_totals(stored.drop("gets_orders").unionByName(added)), batch_no)
 
     def read(self) -> DataFrame:
         return self._days.read().drop("first_batch")
@@ -87,11 +94,20 @@ def _order_days(judged: DataFrame) -> DataFrame:
     )
 
 
-def _day_totals(order_days: DataFrame) -> DataFrame:
-    return order_days.groupBy("dia").agg(
-        F.sum("row_count").alias("row_count"),
-        F.count_distinct("id_pedido").alias("order_count"),
-        or_zero(F.sum("item_revenue")).alias("item_revenue"),
-        F.sum("late_rows").alias("late_rows"),
-        F.min(BATCH).alias("first_batch"),
+def _day_increments(arrived: DataFrame, earlier: DataFrame, batch_no: int) -> DataFrame:
+    """What each of a batch's ``_order_days`` adds to its day. An order that ``earlier`` has there adds no order."""
+    key, is_order = ["dia", "id_pedido"], F.col("id_pedido").isNotNull()
+    known = earlier.join(arrived, key, "left_semi").select(*key, F.lit(True).alias("known")).distinct()
+    return arrived.join(known, key, "left").select(
+        "dia",
+        "row_count",
+        (is_order & F.col("known").isNull()).cast("bigint").alias("order_count"),
+        "item_revenue",
+        "late_rows",
+        F.when(is_order, batch_no).cast("bigint").alias("first_batch"),
     )
+
+
+def _day_totals(increments: DataFrame) -> DataFrame:
+    sums = [or_zero(F.sum(name)).alias(name) for name in ("row_count", "order_count", "item_revenue", "late_rows")]
+    return increments.groupBy("dia").agg(*sums, F.min("first_batch").alias("first_batch"))
