@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
-from vitrine.operators import columns, components, picking, running
+from vitrine.operators import columns, components, picking, running, similarity
 from vitrine.operators.cubes import cube_with_distinct_count
 from vitrine.operators.joins import lookup_join, without_recent_keys
 from vitrine.operators.pairs import recurring_pairs
@@ -188,3 +188,32 @@ def test_a_family_of_near_copies_is_not_paired_up(spark):
     matches = best_matches(family(0), family(30_000), Fraction(3, 5))
     outcomes = matches.groupBy("similarity", F.col("target") == F.greatest(F.col("probe") - 30_000, F.lit(0))).count()
     assert rows_of(outcomes) == [(12 / 14, True, 30_000), (1.0, True, 30_000)]
+
+
+@pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 5)])
+def test_best_matches_of_long_sets_equal_comparing_every_pair(spark, threshold):
+    generator, vocabulary = random.Random(6), [f"w{n}" for n in range(120)]
+    probes = [set(generator.sample(vocabulary, generator.randint(1, 50))) for _ in range(80)]
+    targets = [
+        {word for word in probe if generator.random() < 0.8} | set(generator.sample(vocabulary, len(probe) // 3))
+        for probe in probes
+    ]
+    scores = [[Fraction(len(probe & target), len(probe | target)) for target in targets] for probe in probes]
+    wanted = [(n, row.index(max(row)), float(max(row))) for n, row in enumerate(scores) if max(row) >= threshold]
+    sides = [frame(spark, "id int, words array<string>", enumerate(map(sorted, sets))) for sets in (probes, targets)]
+    assert_same_rows(best_matches(*sides, threshold, rare_word_uses=0).collect(), wanted)
+
+
+def test_long_titles_from_a_small_vocabulary_bring_few_candidates(spark, monkeypatch):
+    generator, vocabulary, titles = random.Random(7), [f"w{n}" for n in range(300)], 3_000
+    drawn = [[(n, generator.sample(vocabulary, 12)) for n in range(titles)] for _ in range(2)]
+    signature_matches, candidates = similarity.signature_matches, []
+
+    def counted(*sides):
+        matches = signature_matches(*sides)
+        candidates.append(matches.count())
+        return matches
+
+    monkeypatch.setattr(similarity, "signature_matches", counted)
+    best_matches(*[frame(spark, "id int, words array<string>", side) for side in drawn], Fraction(3, 5))
+    assert 0 < sum(candidates) < 0.005 * titles**2

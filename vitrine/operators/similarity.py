@@ -6,8 +6,8 @@ and a whole family of near-copies is searched as one.
 
 Short cores are not compared pairwise at all. A good match shares one of a few subsets with its probe, and of
 all targets that hold a given subset only the smallest, then earliest, can be the best. Long cores have too many
-subsets, and meet through the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection" (2008).
+subsets. They meet on triples of words from an extended prefix, which is as exact as the prefix filter of Xiao et al.,
+"Efficient Similarity Joins for Near Duplicate Detection" (2008), but far more selective than single words.
 """
 
 from fractions import Fraction
@@ -15,12 +15,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import lookup_join
+from vitrine.operators.joins import lookup_join, salted_join
 from vitrine.scratch import materialize, materialize_all
 
 RARE_WORD_USES = 64
 SHORT_CORE = 8
 
+_TRIPLE = 3
+
 
 def best_matches(
     probes: DataFrame,
@@ -94,11 +96,12 @@ def _through_cores(probes: DataFrame, targets: DataFrame, threshold: Fraction, s
         *[side.groupBy(*core).agg(F.min("id").alias("id")) for side in (probes, targets)]
     )
 
-    short, any_word = F.array_size("usable") <= short_core, F.col("size")
+    short = F.array_size("usable") <= short_core
+    probe_cores, target_cores = (cores.withColumn("is_long", ~short) for cores in (probe_cores, target_cores))
     core_matches = _best(
-        _through_subsets(probe_cores.where(short), target_cores.where(short), threshold)
-        .unionByName(_through_prefixes(probe_cores.where(~short), target_cores, threshold, any_word))
-        .unionByName(_through_prefixes(probe_cores.where(short), target_cores.where(~short), threshold, any_word))
+        _through_subsets(probe_cores.where(short), target_cores.where(short), threshold).unionByName(
+            _through_long_cores(probe_cores, target_cores, threshold)
+        )
     )
     matched_cores = probe_cores.withColumnRenamed("id", "probe").join(core_matches, "probe").drop("probe")
     return lookup_join(probes, matched_cores, core, "inner").select(F.col("id").alias("probe"), "target", "similarity")
@@ -119,6 +122,69 @@ def _subsets(profiles: DataFrame) -> DataFrame:
     return large_enough.select("id", "size", chosen.alias("subset"))
 
 
+def _through_long_cores(probes: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The similar pairs of which at least one core ``is_long``. Word lists are attached to distinct id pairs only."""
+
+    def words(cores: DataFrame, side: str) -> DataFrame:
+        return cores.select("id", "size", "usable").toDF(side, f"{side}_size", f"{side}_words")
+
+    pairs = signature_matches(probes, targets).distinct()
+    for cores, side in ((probes, "probe"), (targets, "target")):
+        pairs = lookup_join(pairs, words(cores, side), [side], "inner")
+    by_triples = _similar(pairs, F.array_size(F.array_intersect("probe_words", "target_words")), threshold)
+
+    # Under a low threshold a match may rest on fewer than three words.
+    probes, targets = (cores.where(F.col("needed") < _TRIPLE) for cores in (probes, targets))
+    is_long, any_word = F.col("is_long"), F.col("size")
+    return by_triples.unionByName(_through_prefixes(probes.where(is_long), targets, threshold, any_word)).unionByName(
+        _through_prefixes(probes.where(~is_long), targets.where(is_long), threshold, any_word)
+    )
+
+
+def signature_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``probe`` and ``target`` once for each triple that they share, unless both cores are short."""
+
+    def signatures(cores: DataFrame, side: str, with_long_probes: Column) -> DataFrame:
+        tagged = _triples(cores).withColumn("probe_is_long", F.explode(with_long_probes))
+        return tagged.select(F.col("id").alias(side), F.xxhash64("probe_is_long", "classes", "triple").alias("signature"))
+
+    probe_signatures = signatures(probes, "probe", F.array("is_long"))
+    target_signatures = signatures(targets, "target", F.array_distinct(F.array(F.lit(True), ~F.col("is_long"))))
+    return salted_join(probe_signatures, target_signatures, "signature", spread_by="probe").drop("signature")
+
+
+def _triples(cores: DataFrame) -> DataFrame:
+    """Signatures of which any two similar cores share one, if their overlap is three words or more.
+
+    Words are hashed into m ``classes``. Of the 2m + 1 rarest words that two cores share, three fall in one class.
+    A pair uses the greatest power of two with 3m within its overlap, which keeps the number of signatures in
+    proportion to the length of a core.
+    """
+    classes, count = F.col("classes"), F.array_size("usable")
+
+    def exponent(overlap: Column) -> Column:
+        return F.length(F.bin(F.greatest(F.floor(overlap / _TRIPLE), F.lit(1)))) - 1
+
+    def after(position: str) -> Column:
+        return F.slice("rest", F.col(position) + 2, count)
+
+    choices = F.transform(F.sequence(exponent(F.col("needed")), exponent(count)), lambda n: F.pow(2, n).cast("int"))
+    prefix = F.slice("usable", 1, count - F.greatest("needed", _TRIPLE * classes) + 2 * classes + 1)
+    by_class = F.transform(
+        F.sequence(F.lit(0), classes - 1), lambda n: F.filter(prefix, lambda word: F.pmod(F.hash(word), classes) == n)
+    )
+    about = ["id", "is_long", "classes", "usable"]
+    return (
+        cores.withColumn("classes", F.explode(choices))
+        .select(*about, F.explode(by_class).alias("rest"))
+        .select(*about, "rest", F.posexplode("rest").alias("at", "first"))
+        .select(*about, "first", after("at").alias("rest"))
+        .select(*about, "first", "rest", F.posexplode("rest").alias("at", "second"))
+        .select(*about, "first", "second", F.explode(after("at")).alias("third"))
+        .select("id", "is_long", "classes", F.array("first", "second", "third").alias("triple"))
+    )
+
+
 def _through_prefixes(probes: DataFrame, targets: DataFrame, threshold: Fraction, leading: Column) -> DataFrame:
     """The similar pairs whose rarest shared word is among the ``leading`` words of each."""
     pairs = _prefix_words(probes, "probe", leading).join(_prefix_words(targets, "target", leading), "word")
