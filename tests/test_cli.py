@@ -35,7 +35,9 @@ def test_a_night_of_jobs(spark, small_dir, tmp_path, configure, capsys):
 
     database = Database.in_memory(spark)
     configure({"spark.vitrine.jdbc.url": database.url})
-    main(["publish", "produtos", *place])
+    main(["publish", "produtos", "itens_pedidos", *place])
+    main(["forecast-database", "--horizon=4"])
+    assert "2024-09-01" in capsys.readouterr().out
     assert_matches_statement(database.read("produtos", split_by="id_produto"), "dim_products", small_dir)
 
 

@@ -233,6 +233,15 @@ def test_runs_are_appended_and_earlier_ones_stay(spark, regular_dir, warehouse):
     assert warehouse.read(FORECAST_TABLE).count() == history.count()
 
 
+def test_the_database_holds_the_same_forecast_once_per_run(spark, data_dir):
+    stored = forecasts.database_forecast(spark, data_dir)
+    forecast = forecasts.revenue_forecast(spark, data_dir)
+    assert stored.columns == ["data", "receita_liquida", *forecast.columns[1:], "stored_rows"]
+    assert_same_rows(stored.drop("receita_liquida").collect(), [(*row, 2) for row in forecast.collect()])
+    history = stated(data_dir, "monthly_revenue", "SELECT ds, y FROM ({}) WHERE ds IS NOT NULL AND y IS NOT NULL")
+    assert_same_rows(rows_of(stored.dropna(), "data", "receita_liquida"), history)
+
+
 def test_month_end_estimates_lie_a_day_before_the_month_start_ones(spark, regular_dir):
     starts = rows_of(forecasts.revenue_forecast(spark, regular_dir))
     ends = rows_of(forecasts.month_end_revenue_forecast(spark, regular_dir))

@@ -223,8 +223,9 @@ def test_database_writes_survive_repeated_and_failing_tasks(spark, monkeypatch):
 
     monkeypatch.setattr(Database, "_write", write_and_repeat_a_task)
     database.append("numbers", rows)
-    with pytest.raises(PySparkException):
-        database.append("numbers", rows.selectExpr("id div (7 - id) AS id"))
+    for failing_write in (database.append, database.replace):
+        with pytest.raises(PySparkException):
+            failing_write("numbers", rows.selectExpr("id div (7 - id) AS id"))
     assert not repeats and rows_of(database.read("numbers", split_by="id")) == rows_of(rows)
     assert database.query("SELECT tablename FROM sys.systables WHERE tablename LIKE 'NUMBERS%'").count() == 1
 

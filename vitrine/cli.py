@@ -17,7 +17,7 @@ from vitrine.shop.recovery import BLOCK_SIZE
 from vitrine.sources.database import Database
 from vitrine.sources.raw import JsonLanding, PagedListings, ParquetTables, RawSource
 from vitrine.sources.staging import Staging
-from vitrine.sources.warehouse import NAMESPACE, SALES_TABLE, Warehouse
+from vitrine.sources.warehouse import FORECAST_TABLE, NAMESPACE, SALES_TABLE, Warehouse
 from vitrine.streaming.setups import CATEGORY_LEADERS, STREAMS, StreamPlaces
 
 SHOWN_ROWS = 50
@@ -38,6 +38,10 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(SHOWN_ROWS, truncate=40)
 
 
+def _show_future(forecast: DataFrame, horizon: int) -> None:
+    forecast.where(forecast.receita_liquida.isNull()).drop("receita_liquida").orderBy("data").show(horizon)
+
+
 def run_extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect, archive and reconcile the documents of all listed orders."""
     extract.extract_orders(_source(spark, args), args.work, args.block_size, args.strict)
@@ -78,9 +82,14 @@ def run_prices(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast monthly revenue from the sales fact and append it to the forecast table."""
     warehouse = _warehouse(spark, args)
-    options = {name: getattr(args, name) for name in ("divisor", "horizon", "anchor", "once_per_order", "run_id")}
-    forecast = forecasts.forecast_revenue(warehouse.read(SALES_TABLE), warehouse, **options)
-    forecast.where(forecast.receita_liquida.isNull()).drop("receita_liquida").orderBy("data").show(args.horizon)
+    options = {name: getattr(args, name) for name in (*_FORECAST_OPTIONS, "once_per_order", "run_id")}
+    _show_future(forecasts.forecast_revenue(warehouse.read(SALES_TABLE), warehouse, **options), args.horizon)
+
+
+def run_forecast_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forecast monthly revenue within the database named by the spark.vitrine.jdbc.* settings."""
+    options = {name: getattr(args, name) for name in ("sales_table", "forecast_table", *_FORECAST_OPTIONS)}
+    _show_future(forecasts.forecast_in_database(Database.from_settings(spark), **options), args.horizon)
 
 
 def run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,6 +129,7 @@ def _summary(function: Callable) -> str:
 
 
 _WAREHOUSE_OPTIONS = ("warehouse", "namespace", "catalog-names")
+_FORECAST_OPTIONS = ("divisor", "horizon", "anchor")
 _SHARED_OPTIONS = {
     "raw": {"required": True, "help": "folder of the raw tables"},
     "format": {"choices": ["parquet", "json"], "default": "parquet", "help": "format of the raw tables"},
@@ -129,6 +139,9 @@ _SHARED_OPTIONS = {
     "namespace": {"default": NAMESPACE, "help": "catalog namespace of the warehouse tables"},
     "catalog-names": {"type": json.loads, "help": "JSON object that gives tables other names in the catalog"},
     "block-size": {"type": int, "default": BLOCK_SIZE, "help": "listed orders per folder of the archive"},
+    "divisor": {"type": float, "default": REVENUE_DIVISOR, "help": "unit of the forecast, in reais"},
+    "horizon": {"type": int, "default": model.HORIZON, "help": "months to forecast"},
+    "anchor": {"choices": [model.MONTH_START, model.MONTH_END], "default": model.MONTH_START},
     "strict": {"action": "store_true", "help": "fail on malformed input"},
     "output": {"help": "new folder for the result as Parquet; without it the first rows are printed"},
 }
@@ -139,7 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, *shared: str, **details) -> argparse.ArgumentParser:
-        name = run.__name__.removeprefix("run_")
+        name = run.__name__.removeprefix("run_").replace("_", "-")
         subparser = commands.add_parser(name, help=_summary(run), description=_summary(run), **details)
         subparser.set_defaults(run=run)
         for option in shared:
@@ -164,13 +177,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(run_prices, *_WAREHOUSE_OPTIONS, "strict").add_argument("file", help="the competitor's price export")
 
-    forecast = command(run_forecast, *_WAREHOUSE_OPTIONS)
-    forecast.add_argument("--divisor", type=float, default=REVENUE_DIVISOR, help="unit of the forecast, in reais")
-    forecast.add_argument("--horizon", type=int, default=model.HORIZON, help="months to forecast")
-    forecast.add_argument("--anchor", choices=[model.MONTH_START, model.MONTH_END], default=model.MONTH_START)
+    forecast = command(run_forecast, *_WAREHOUSE_OPTIONS, *_FORECAST_OPTIONS)
     forecast.add_argument("--once-per-order", action="store_true", help="count an order once, not per fact row")
     forecast.add_argument("--run-id", type=int, help="number that tells this run's rows from earlier ones")
 
+    in_database = command(run_forecast_database, *_FORECAST_OPTIONS)
+    in_database.add_argument("--sales-table", default=SALES_TABLE)
+    in_database.add_argument("--forecast-table", default=FORECAST_TABLE)
+
     publish = command(run_publish, *_WAREHOUSE_OPTIONS)
     publish.add_argument("tables", nargs="+")
     publish.add_argument("--append", action="store_true", help="append instead of replacing")

@@ -9,9 +9,10 @@ from vitrine.analytics.facts import split_at_newest_load
 from vitrine.forecasting import diagnostics, model, series
 from vitrine.jobs import forecasts
 from vitrine.market.marketplace import order_fact
-from vitrine.scratch import scratch_folder
+from vitrine.scratch import materialize, scratch_folder
+from vitrine.sources.database import Database
 from vitrine.sources.raw import ParquetTables, read_table
-from vitrine.sources.warehouse import FORECAST_TABLE, Warehouse
+from vitrine.sources.warehouse import FORECAST_TABLE, SALES_TABLE, Warehouse
 
 _CATEGORY = ("categoria",)
 
@@ -37,6 +38,23 @@ def revenue_forecast(
     return _stored_revenue_forecast(spark, data_dir, divisor=divisor, horizon=horizon)
 
 
+def database_forecast(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Publish the fact to a database, run the forecast job there twice, and read back what it stored per date.
+
+    The database is the caller's, else the one that the session's settings name, else an in-memory one. The tables
+    lie in a schema of their own, which is dropped at the end.
+    """
+    database = database or Database.configured_or_in_memory(spark)
+    with database.temporary_schema(SALES_TABLE, FORECAST_TABLE) as schema:
+        sales_table, forecast_table = f"{schema}.{SALES_TABLE}", f"{schema}.{FORECAST_TABLE}"
+        database.replace(sales_table, read_table(spark, data_dir, "order_facts"))
+        for _ in range(2):
+            run = forecasts.forecast_in_database(database, sales_table, forecast_table)
+        stored = database.query(f"SELECT * FROM {forecast_table}")
+        per_date = stored.groupBy(*stored.columns).agg(F.count("*").alias("stored_rows"))
+        return materialize(run.select("data", "receita_liquida").join(per_date, "data", "right"))
+
+
 def month_end_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue forecast with its future points at month ends, starting with that of the last month."""
     return _stored_revenue_forecast(spark, data_dir, anchor=model.MONTH_END)

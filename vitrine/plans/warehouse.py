@@ -14,7 +14,7 @@ from vitrine.shop.catalogue import product_dimension
 from vitrine.shop.customers import current_customers, customer_dimension
 from vitrine.shop.sales_fact import FACT_COLUMNS, sales_fact
 from vitrine.sources.batch_tables import KeyedTable
-from vitrine.sources.database import URL_SETTING, Database
+from vitrine.sources.database import Database
 from vitrine.sources.raw import JsonLanding, ParquetTables, read_table
 from vitrine.sources.staging import Staging
 from vitrine.sources.warehouse import CUSTOMERS_TABLE, INSERTS_TABLE, PRODUCTS_TABLE, SALES_TABLE, Warehouse
@@ -107,8 +107,7 @@ def database_publish(
 
     The database is the caller's, else the one that the session's settings name, else an in-memory one.
     """
-    if database is None:
-        database = Database.from_settings(spark) if spark.conf.get(URL_SETTING, None) else Database.in_memory(spark)
+    database = database or Database.configured_or_in_memory(spark)
     earlier, newest = split_at_newest_load(read_table(spark, data_dir, "order_facts"))
     database.replace(table, earlier)
     database.append(table, newest)

@@ -1,7 +1,8 @@
 """Tables in a relational database, written and read in parallel over JDBC."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
@@ -12,6 +13,7 @@ SETTINGS_PREFIX = "spark.vitrine.jdbc."
 URL_SETTING = SETTINGS_PREFIX + "url"
 
 _WRITE_ATTEMPTS = 3
+_WITH_RENAME_COMMAND = ("jdbc:db2:", "jdbc:derby:")
 
 
 @dataclass(frozen=True)
@@ -48,33 +50,61 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, "jdbc:derby:memory:vitrine;create=true")
 
+    @classmethod
+    def configured_or_in_memory(cls, spark: SparkSession) -> "Database":
+        return cls.from_settings(spark) if spark.conf.get(URL_SETTING, None) else cls.in_memory(spark)
+
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace the table's schema and rows.
+        """Replace the table's schema and rows. The old ones stay in force until all new ones are stored.
 
-        Each task commits on its own, so one that is lost just after its commit gets written twice. The row
-        count reveals that, and the table is then written afresh.
+        The tasks fill a side table, with which the table then trades names in one transaction.
         """
-        expected = rows.count()
-        for _ in range(_WRITE_ATTEMPTS):
-            self._write(table, rows, "overwrite")
-            if self._aggregate(table, "COUNT(*) AS stored")[0] == expected:
-                return
-        raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
+        with self._side_table(table, rows) as incoming:
+            self._write(table, rows.limit(0), "ignore")
+            spare = _unused_name(table)
+            self._execute(self._rename(table, spare), self._rename(incoming, table), self._rename(spare, incoming))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append all rows or none, creating the table if absent.
 
         The tasks fill a side table, which a single statement then copies.
         """
-        incoming = f"{table}_{uuid.uuid4().hex[:8]}"
         columns = ", ".join(map(self._quoted, rows.columns))
-        self._write(table, rows.limit(0), "append")
-        self._write(incoming, rows.limit(0), "error")
-        try:
-            self.replace(incoming, rows)
+        with self._side_table(table, rows) as incoming:
+            self._write(table, rows.limit(0), "ignore")
             self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {incoming}")
+
+    @contextmanager
+    def _side_table(self, like: str, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table, beginning ``like`` another, that holds just ``rows`` and is dropped afterwards.
+
+        Each task commits on its own, so one that is lost just after its commit gets written twice. The row
+        count reveals that, and the table is then written afresh.
+        """
+        table, expected = _unused_name(like), rows.count()
+        self._write(table, rows.limit(0), "error")
+        try:
+            for _ in range(_WRITE_ATTEMPTS):
+                self._write(table, rows, "overwrite")
+                if self._aggregate(table, "COUNT(*) AS stored")[0] == expected:
+                    break
+            else:
+                raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
+            yield table
+        finally:
+            self._execute(f"DROP TABLE {table}")
+
+    @contextmanager
+    def temporary_schema(self, *tables: str) -> Iterator[str]:
+        """The name of a new schema, which is dropped afterwards with whichever of ``tables`` were made in it."""
+        schema = _unused_name("vitrine")
+        self._execute(f"CREATE SCHEMA {schema}")
+        try:
+            yield schema
         finally:
-            self._execute(f"DROP TABLE {incoming}")
+            for table in tables:
+                self._write(f"{schema}.{table}", self.spark.range(0), "ignore")
+            self._execute(*[f"DROP TABLE {schema}.{table}" for table in tables], f"DROP SCHEMA {schema} RESTRICT")
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """Read the table over several connections, each taking a range of the integer column ``split_by``."""
@@ -83,6 +113,12 @@ class Database:
         ranges = {"lowerBound": lowest or 0, "upperBound": highest or 0, "numPartitions": self.connections}
         return self._reader().options(dbtable=table, partitionColumn=split_by, **ranges).load()
 
+    def daily_sums(self, table: str, time: str, money: str) -> DataFrame:
+        """The column ``money`` summed per day of the column ``time`` by the database itself, under the same names."""
+        day = f"CAST({self._quoted(time)} AS DATE)"
+        total = f"SUM(CAST({self._quoted(money)} AS DECIMAL(28, 2)))"
+        return self.query(f"SELECT {day} AS on_day, {total} AS total FROM {table} GROUP BY {day}").toDF(time, money)
+
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs itself. It comes over one connection, so keep it small."""
         return self._reader().option("query", sql).load()
@@ -98,15 +134,28 @@ class Database:
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
         rows.write.jdbc(self.url, table, mode, options)
 
-    def _execute(self, statement: str) -> None:
+    def _rename(self, table: str, new_name: str) -> str:
+        command = "RENAME TABLE {} TO {}" if self.url.startswith(_WITH_RENAME_COMMAND) else "ALTER TABLE {} RENAME TO {}"
+        return command.format(table, new_name.rpartition(".")[2])
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.update(self.options)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
         finally:
+            connection.rollback()
             connection.close()
 
     def _quoted(self, column: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+
+
+def _unused_name(like: str) -> str:
+    return f"{like}_{uuid.uuid4().hex[:8]}"
