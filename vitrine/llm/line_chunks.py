@@ -91,12 +91,11 @@ def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
-    kept = F.when(~changed | (F.col("text") != ""), F.array(row))
-    return _cleaned(docs, chunking).select(F.inline(kept))
+    return _cleaned(docs, chunking).where(~F.col("is_emptied")).select(row.alias("row")).select("row.*")
 
 
 def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """The original ``row``, its new ``text`` and ``n_chunks_removed``."""
+    """The original ``row``, its new ``text``, ``n_chunks_removed`` and whether it ``is_emptied``."""
     repeats = store(_per_document(_repeats(docs, chunking)))
     marked = lookup_join(keyed(docs).drop("text"), repeats, ROW_KEY, match_nulls=True)
 
@@ -105,10 +104,12 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
     resumes = F.concat(F.array(F.lit(1)), F.transform(chunks, lambda chunk: chunk["first"] + chunk["length"]))
     stops = F.concat(chunks["first"], F.array(F.size("lines") + 1))
     kept = F.flatten(F.zip_with(resumes, stops, lambda resume, stop: F.slice("lines", resume, stop - resume)))
+    removed_lines = F.aggregate(chunks["length"], F.lit(0), lambda total, length: total + length)
     return marked.withColumn("lines", lines).select(
         "row",
         F.coalesce(F.array_join(kept, "\n"), "row.text").alias("text"),
         F.coalesce(F.array_size(chunks), F.lit(0)).alias("n_chunks_removed"),
+        (chunks.isNotNull() & (removed_lines == F.size("lines"))).alias("is_emptied"),
     )
 
 
