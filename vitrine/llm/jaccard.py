@@ -92,7 +92,8 @@ class JaccardJoin:
 
     def _labelled(self, representatives: DataFrame, label: Column, name: str) -> DataFrame:
         labelled = lookup_join(self._sets, representatives.select("digest", label.alias(name)), ["digest"])
-        return labelled.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce(name, "doc_id").alias(name))
+        found_or_own = F.when(F.col("doc_id").isNotNull(), F.coalesce(name, "doc_id"))
+        return labelled.select("doc_id", F.col("size").alias("n_shingles"), found_or_own.alias(name))
 
     def _search(self, every_link: bool) -> DataFrame:
         found = store(self._search_cells(self._cells_around_pivots(), every_link))

@@ -114,7 +114,8 @@ def standard_texts() -> list[KnownText]:
     folder = files(__package__) / "licence_texts"
     known = [KnownText(path.name.removesuffix(".txt"), path.read_text(encoding="utf-8")) for path in folder.iterdir()]
     for licence, names in LICENCE_NAMES.items():
-        wordings = product(NOTICE_OPENINGS, ("", "the", "a"), (licence, *names), ("", "License"))
+        articles = ("", "the", "a") if licence.startswith("CC") else ("", "the")
+        wordings = product(NOTICE_OPENINGS, articles, (licence, *names), ("", "License"))
         known += [KnownText(licence, " ".join(parts)) for parts in wordings]
     return [*known, KnownText(RIGHTS_RESERVED, "All rights reserved.")]
 
