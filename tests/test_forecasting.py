@@ -105,7 +105,7 @@ def test_a_bend_is_found_where_the_trend_turns(spark):
     generator = random.Random(3)
     turning = [seasonal(i) - 25 * max(i - 30, 0) + generator.gauss(0, 5) for i in range(60)]
     histories = model.gather(series_of(spark, {"turning": turning, "flat": [5.0] * 60}), ["k"])
-    bends = diagnostics.trend_bends(model.fit(histories, settings=diagnostics.DESCRIPTIVE_TREND), ["k"]).collect()
+    bends = diagnostics.trend_bends(model.fit(histories), ["k"]).collect()
     assert {bend.k for bend in bends} == {"turning"}
     near = [bend.slope_change for bend in bends if month(28) <= bend.ds <= month(32)]
     assert sum(near) == pytest.approx(-25, rel=0.1)
@@ -183,8 +183,24 @@ def test_components_add_up_and_the_season_repeats_every_four_years(spark, regula
         assert np.allclose(slopes, slopes[0])
 
 
-def test_category_forecasts_beat_last_years_values(spark, regular_dir):
-    assert diagnostics.accuracy(forecasts.forecast_backtest(spark, regular_dir), []).first().relative_error < 1
+def test_the_reported_bends_are_those_of_the_forecasts_own_trend(spark, regular_dir):
+    bends = forecasts.trend_changepoints(spark, regular_dir).collect()
+    trends = rows_of(forecasts.forecast_components(spark, regular_dir), "categoria", "ds", "trend")
+    at = {point[:2]: position for position, point in enumerate(trends)}
+    assert bends
+    for bend in bends:
+        position = at[bend.categoria, bend.ds]
+        _, dates, levels = zip(*trends[position - 1 : position + 2])
+        slopes = np.diff(levels) / np.diff([day.toordinal() for day in dates]) * 365.25 / 12
+        assert slopes == pytest.approx([bend.slope_before, bend.slope_after])
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "sf0.1", "odd"])
+def test_category_forecasts_keep_the_laws_and_beat_last_years_values(spark, data_root, request, data_set):
+    folder = request.getfixturevalue("odd_dir") if data_set == "odd" else str(data_root / data_set)
+    assert_sound(forecasts.forecast_vs_actual(spark, folder).withColumnRenamed("categoria", "k").toPandas())
+    assert_sound(forecasts.marketplace_state_forecast(spark, folder).withColumnRenamed("estado", "k").toPandas())
+    assert diagnostics.accuracy(forecasts.forecast_backtest(spark, folder), []).first().relative_error < 1
 
 
 def test_state_forecasts_rest_on_the_delivered_orders(spark, data_dir):

@@ -34,9 +34,8 @@ class ModelSettings:
     Attributes:
         max_changepoints: months at which the slope may change.
         changepoint_range: the leading share of the history over which those months are spread.
-        changepoint_scale: the typical slope change, with history length and largest value scaled to 1.
-        min_significance: if set, replaces that prior by adaptive ridge (Frommlet and Nuel, 2016), which keeps
-            just the slope changes of about this many standard errors or more, and shrinks them little.
+        changepoint_scale: the typical slope change, with history length and largest value scaled to 1. The
+            default gave the least forecast error on simulated series with up to two bends and 3 to 25% noise.
         max_harmonics: sine and cosine pairs of the season; monthly data cannot tell more than six apart.
         season_damping: ridge penalty on the first harmonic, growing with the square of the frequency.
         steps: reweighting steps.
@@ -44,17 +43,10 @@ class ModelSettings:
 
     max_changepoints: int = 25
     changepoint_range: float = 0.8
-    changepoint_scale: float = 0.05
-    min_significance: float | None = None
+    changepoint_scale: float = 0.15
     max_harmonics: int = 6
     season_damping: float = 0.1
-    steps: int = 16
-
-    def prior_variance(self, bends: np.ndarray) -> np.ndarray:
-        """The variance of a normal prior that pulls on each slope change as the real prior does."""
-        if self.min_significance:
-            return (2 * bends / self.min_significance) ** 2
-        return self.changepoint_scale * np.abs(bends)
+    steps: int = 30
 
 
 def fit_batches(batches: Iterator[pa.RecordBatch], settings: ModelSettings) -> Iterator[pa.RecordBatch]:
@@ -145,14 +137,15 @@ def _fit_bends(
     all_bends, all_terms = np.zeros_like(moments), steady_terms.copy()
     # Where no ramp pulls harder than the Laplace prior holds back, the straight trend is already the answer.
     pull = np.abs(moments).max(axis=(1, 2), initial=0) / (_variance(rest, steady_terms) + _TINY)
-    bent = pull > (0 if settings.min_significance else 1 / settings.changepoint_scale)
+    bent = pull > 1 / settings.changepoint_scale
 
     rest, ramp_rest, moments, steady_terms = rest[bent], ramp_rest[bent], moments[bent], steady_terms[bent]
     gram = ramps[bent].mT @ ramp_rest
     bends, residuals, terms = np.ones_like(moments), rest, steady_terms
     for _ in range(settings.steps):
         noise = _variance(residuals, terms)[:, None, None] + _TINY
-        ridge = noise / (settings.prior_variance(bends) + _TINY**2)
+        # A normal prior of this variance pulls on each slope change as the Laplace prior does.
+        ridge = noise / (settings.changepoint_scale * np.abs(bends) + _TINY**2)
         inverse = np.linalg.inv(gram + ridge * np.eye(ramps.shape[2]))
         bends = inverse @ moments
         residuals, terms = rest - ramp_rest @ bends, steady_terms + (inverse * gram).sum(axis=(1, 2))

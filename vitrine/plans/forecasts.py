@@ -126,9 +126,9 @@ def forecast_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months in which a category's trend changes its slope, and by how much."""
+    """The months in which the trend of a category's forecast changes its slope, and by how much."""
     histories = model.gather(_category_series(spark, data_dir), _CATEGORY)
-    return diagnostics.trend_bends(model.fit(histories, settings=diagnostics.DESCRIPTIVE_TREND), _CATEGORY)
+    return diagnostics.trend_bends(model.fit(histories), _CATEGORY)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
