@@ -111,6 +111,23 @@ class AwkwardTables:
             **self.response(self.random.choice(envelopes)),
         }
 
+    def extract_pages(self) -> dict:
+        makers = {
+            "pedido_bloco": self.order_docs,
+            "cliente": self.shop_customers,
+            "produto": self.shop_products,
+            "produto_preco": self.shop_prices,
+            "pedido": self.order_docs,
+        }
+        endpoint = self.random.choice(list(makers))
+        records = [self.random.choice([makers[endpoint]()] * 8 + [None, 7, [{}]]) for _ in range(12)]
+        records = json.loads(json.dumps(records[: self.random.randrange(13)], default=str))
+        return {
+            "endpoint": endpoint,
+            "page_offset": 20 * self.random.choice([0, 1, 2, 5, 9, 2**40]),
+            **self.response(self.random.choice([records, {"objects": records}, {"results": records}])),
+        }
+
     def order_retries(self) -> dict:
         def item():
             prices = {name: self.pick(JSON_NUMBERS) for name in ("preco_venda", "quantidade")}

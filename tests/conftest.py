@@ -25,9 +25,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data sets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """A further data set with nulls, repeated rows and repeated keys, if there is one beside the others."""
+    if not (data_root / "odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no data set named odd")
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def regular_dir(data_root) -> str:
     return str(data_root / "sf0.01")

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitrine.plans import expected
-from vitrine.schemas import RAW_TABLES
+from vitrine.schemas import ARRIVAL_COLUMNS, RAW_TABLES
 
 SOME_TIME = datetime(2024, 1, 1, 3)
 
@@ -27,9 +27,8 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
 def raw_arrow(name: str, records: Iterable[dict]) -> pa.Table:
     """Rows of a raw table. Unnamed columns are null, but the arrival columns are filled in."""
     schema = RAW_TABLES[name]
-    stamps = ("seq", "line_no", "page_id", "file_id")
     filled = [
-        {**dict.fromkeys(stamps, number), "fetched_at": SOME_TIME, "inserted_at": SOME_TIME, **record}
+        {**dict.fromkeys(ARRIVAL_COLUMNS, number), "fetched_at": SOME_TIME, "inserted_at": SOME_TIME, **record}
         for number, record in enumerate(records, start=1)
     ]
     return pa.Table.from_pylist(filled, to_arrow_schema(schema))

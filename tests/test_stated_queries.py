@@ -18,6 +18,7 @@ ROWS_WITHOUT_INPUT = {
     "competitor_files_load": 2,
     "load_counts": 1,
     "recovery_rounds": 1,
+    "refresh_from_pages": 31,
     "shop_transform_to_staging": 31,
     "warehouse_load": 3,
     "warehouse_refresh": 3,

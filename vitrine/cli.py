@@ -15,6 +15,7 @@ from vitrine.plans.listing import named_queries
 from vitrine.session import LARGE_STATE_SETTINGS, build_session
 from vitrine.shop.recovery import BLOCK_SIZE
 from vitrine.sources.database import Database
+from vitrine.sources.pages import read_page_folders
 from vitrine.sources.raw import JsonLanding, PagedListings, ParquetTables, RawSource
 from vitrine.sources.staging import Staging
 from vitrine.sources.warehouse import FORECAST_TABLE, NAMESPACE, SALES_TABLE, Warehouse
@@ -65,6 +66,16 @@ def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh.control_totals(warehouse).show()
 
 
+def run_refresh_pages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reload the shop's tables from folders of raw listing pages and order block files."""
+    warehouse, staging = _warehouse(spark, args), refresh.stage_pages(read_page_folders(spark, args.pages), args.work)
+    if args.preview:
+        _deliver(refresh.pending_changes(staging, warehouse), args.output)
+    else:
+        refresh.load(staging, warehouse)
+        _deliver(refresh.control_totals(warehouse), args.output)
+
+
 def run_competitors(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load both competitor facts from folders of CSV exports."""
     warehouse = _warehouse(spark, args)
@@ -170,6 +181,10 @@ def build_parser() -> argparse.ArgumentParser:
         "--paged-listings", action="store_true", help="take customers, products and prices from the API pages"
     )
 
+    paged = command(run_refresh_pages, "work", *_WAREHOUSE_OPTIONS, "output")
+    paged.add_argument("--pages", required=True, help="folder with one subfolder of JSON files per endpoint")
+    paged.add_argument("--preview", action="store_true", help="only stage, and report what a load would change")
+
     exports = command(run_competitors, "work", *_WAREHOUSE_OPTIONS, "strict")
     exports.add_argument("--listings", required=True, help="folder of price listing exports")
     exports.add_argument("--marketplace", required=True, help="folder of marketplace order exports")

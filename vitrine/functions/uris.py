@@ -12,3 +12,9 @@ def last_segment(uri: Column) -> Column:
 def product_id(uri: Column) -> Column:
     """The number after ``/produto/``; null if there is none or it exceeds 64 bits."""
     return F.get(F.regexp_extract_all(uri, F.lit("/produto/([0-9]+)"), 1), 0).try_cast("bigint")
+
+
+def file_numbers(uri: Column) -> Column:
+    """The numbers in a file's name, as an array by which ``page_9`` sorts before ``page_10``."""
+    name = F.regexp_replace(last_segment(uri), "%[0-9A-Fa-f]{2}", " ")
+    return F.regexp_extract_all(name, F.lit("[0-9]{1,18}"), 0).cast("array<bigint>")

@@ -38,8 +38,11 @@ def merge_customers(table: KeyedTable, pages: DataFrame) -> DataFrame:
     return table.read().join(changes.select("id", "outcome"), "id", "left").fillna({"outcome": "unchanged"})
 
 
-def merge_orders(fact: KeyedTable, documents: DataFrame) -> MergedOrders:
-    """Replace whole orders in a fact keyed by ``id_pedido``. A document without items deletes its order."""
+def merge_orders(fact: KeyedTable, documents: DataFrame, load_no: int | None = None) -> MergedOrders:
+    """Replace whole orders in a fact keyed by ``id_pedido``. A document without items deletes its order.
+
+    An ``AuditedFact`` also logs the inserted rows, and needs the ``load_no``.
+    """
     sales = materialize(latest_sales(documents))
     has_items = F.coalesce(F.array_size("items") > 0, F.lit(False))
     orders = sales.select(F.col("numero").alias("id_pedido"), has_items.alias("has_items"))
@@ -50,7 +53,7 @@ def merge_orders(fact: KeyedTable, documents: DataFrame) -> MergedOrders:
     outcomes = (stays & ~is_stored, stays & is_stored, ~stays & is_stored)
     counts = MergedOrders(*orders.join(stored, "id_pedido", "left").agg(*map(F.count_if, outcomes)).first())
 
-    fact.upsert(fact_rows(sales), deleted=orders.where(~stays))
+    fact.upsert(fact_rows(sales), load_no, deleted=orders.where(~stays))
     log.info("%s", counts)
     return counts
 

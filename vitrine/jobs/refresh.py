@@ -5,17 +5,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DecimalType, NumericType, StringType, StructField
 
 from vitrine.functions.numbers import or_zero
-from vitrine.jobs.extract import extract_orders
+from vitrine.jobs.extract import BAD_PAGES, extract_orders
+from vitrine.operators.differences import keyed_differences
 from vitrine.schemas import MONEY, MONEY_TOTAL
 from vitrine.session import run_together
 from vitrine.shop.catalogue import product_dimension
 from vitrine.shop.customers import customer_dimension
 from vitrine.shop.sales_fact import sales_fact
 from vitrine.sources import files
+from vitrine.sources.datasets import replace_dataset
+from vitrine.sources.pages import PagedExtract
 from vitrine.sources.raw import RawSource
 from vitrine.sources.staging import Staging
 from vitrine.sources.warehouse import CUSTOMERS_TABLE, PRODUCTS_TABLE, SALES_TABLE, Warehouse
@@ -25,6 +29,11 @@ log = logging.getLogger(__name__)
 TRANSFORM_INPUTS = ("order_docs", "shop_customers", "shop_products", "shop_prices")
 SHOP_TABLES = (CUSTOMERS_TABLE, PRODUCTS_TABLE, SALES_TABLE)
 
+# The dataset, in a job's folder, of the requests that no good page answered.
+LOST_REQUESTS = "lost_requests"
+
+_PROFILE_TOTAL = DecimalType(38, 4)
+
 # What the control totals look at in each table: its id, a column filled by a join, and its amount.
 _CONTROL_COLUMNS = {
     CUSTOMERS_TABLE: ("id_cliente", "cep_cliente", None),
@@ -88,6 +97,41 @@ def refresh(
     return load(staging, warehouse)
 
 
+def stage_pages(pages: DataFrame, folder: str) -> Staging:
+    """Stage the three tables in ``<folder>/staging`` from a full extract of raw pages.
+
+    Bad pages are quarantined in ``folder``, and the requests that no good page answered are listed there.
+    """
+    spark, extract = pages.sparkSession, PagedExtract(pages)
+    staging = Staging(spark, files.join(folder, "staging"))
+    lost, *_ = run_together(
+        spark,
+        lambda: replace_dataset(extract.lost_requests(), folder, LOST_REQUESTS).count(),
+        lambda: replace_dataset(extract.bad_pages(), folder, BAD_PAGES),
+        lambda: transform(extract, staging),
+    )
+    log.log(logging.WARNING if lost else logging.INFO, "%d requested pages never arrived whole", lost)
+    return staging
+
+
+def refresh_from_pages(pages: DataFrame, folder: str, warehouse: Warehouse) -> list[TableLoad]:
+    """``stage_pages``, and only then replace the warehouse's three tables. A rerun leaves the same tables."""
+    return load(stage_pages(pages, folder), warehouse)
+
+
+def pending_changes(staging: Staging, warehouse: Warehouse) -> DataFrame:
+    """The customers and products that loading ``staging`` would add, remove or change. Neither side is touched."""
+
+    def changes(table: str, staged: DataFrame) -> DataFrame:
+        key, _, _ = _CONTROL_COLUMNS[table]
+        stored = warehouse.read(table) if warehouse.exists(table) else staged.limit(0)
+        differences = keyed_differences(stored, staged, key).withColumnRenamed(key, "record_id")
+        return differences.select(F.lit(table).alias("table_name"), "*")
+
+    dimensions = staging.read([CUSTOMERS_TABLE, PRODUCTS_TABLE]).items()
+    return reduce(DataFrame.union, run_together(staging.spark, *[partial(changes, *table) for table in dimensions]))
+
+
 def in_fetch_order(collected: DataFrame) -> DataFrame:
     """Collected documents with a ``seq`` that sorts recovered ones after the first pass."""
     return collected.withColumn("seq", F.struct("retry_round", "seq"))
@@ -124,11 +168,21 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Row, null and exact distinct counts for every column of the given tables, in one scan of each."""
+    """Row, null and exact distinct counts for every column of the given tables, in one scan of each.
+
+    ``value_total`` sums a column's numbers, text lengths or true values; it is null for dates and times.
+    """
+
+    def cell(field: StructField) -> Column:
+        value, kind = F.col(field.name), field.dataType
+        amount = value if isinstance(kind, (NumericType, BooleanType)) else F.lit(None)
+        amount = F.length(value) if isinstance(kind, StringType) else amount
+        described = F.lit(field.name).alias("column_name"), value.cast("string").alias("value")
+        return F.struct(*described, amount.cast(_PROFILE_TOTAL).alias("amount"))
 
     def profile(table: str, rows: DataFrame) -> DataFrame:
-        as_text = rows.select(*[F.col(name).cast("string") for name in rows.columns])
-        values = as_text.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
+        cells = rows.select(F.inline(F.array(*map(cell, rows.schema))))
+        values = cells.groupBy("column_name", "value").agg(F.count("*").alias("count"), F.sum("amount").alias("amount"))
         names = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
         columns = values.unionByName(names, allowMissingColumns=True).groupBy(
             F.lit(table).alias("table_name"), "column_name"
@@ -138,6 +192,7 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
             or_zero(F.sum("count")).alias("row_count"),
             or_zero(F.sum(F.when(F.col("value").isNull(), F.col("count")))).alias("null_count"),
             F.count("value").alias("distinct_count"),
+            F.sum("amount").alias("value_total"),
         )
 
     return reduce(DataFrame.unionByName, [profile(table, rows) for table, rows in tables.items()])

@@ -7,6 +7,7 @@ from vitrine.analytics import integrity
 from vitrine.analytics.facts import split_at_newest_load, year_and_month
 from vitrine.forecasting.series import REVENUE_DIVISOR
 from vitrine.jobs import merges, refresh
+from vitrine.jobs.audited_loads import AuditedFact, entries_by_load
 from vitrine.schemas import CUSTOMER, INSERTED_FACT
 from vitrine.scratch import materialize, scratch_folder
 from vitrine.session import run_together
@@ -54,7 +55,7 @@ def shop_transform_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, staging = JsonLanding(spark, scratch_folder(spark)), Staging(spark, scratch_folder(spark))
     landing.copy_from(ParquetTables(spark, data_dir), refresh.TRANSFORM_INPUTS)
     refresh.transform(landing, staging)
-    return refresh.column_profiles(staging.read(refresh.SHOP_TABLES))
+    return refresh.column_profiles(staging.read(refresh.SHOP_TABLES)).drop("value_total")
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,25 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.control_totals(warehouse)
 
 
+def refresh_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the warehouse from raw listing pages and order blocks alone, and profile every column of it."""
+    warehouse = Warehouse.temporary(spark)
+    refresh.refresh_from_pages(read_table(spark, data_dir, "extract_pages"), scratch_folder(spark), warehouse)
+    return refresh.column_profiles({table: warehouse.read(table) for table in refresh.SHOP_TABLES}).drop("column_no")
+
+
+def reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers and products that a reload from the later extract would add, remove or change."""
+    read, warehouse = ParquetTables(spark, data_dir).read, Warehouse.temporary(spark)
+    staging, *_ = run_together(
+        spark,
+        lambda: refresh.stage_pages(read("extract_pages"), scratch_folder(spark)),
+        lambda: warehouse.replace(CUSTOMERS_TABLE, customer_dimension(read("shop_customers"), read("order_docs"))),
+        lambda: warehouse.replace(PRODUCTS_TABLE, product_dimension(read("shop_products"), read("shop_prices"))),
+    )
+    return refresh.pending_changes(staging, warehouse)
+
+
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer listing, merge the later extract into it, and return each row with its outcome."""
     table = KeyedTable(spark, scratch_folder(spark), CUSTOMER, ["id"])
@@ -92,6 +112,15 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read()
 
 
+def audited_fact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the order fact, merge the freshly fetched orders into it, and sum up what each load left in the audit log."""
+    stored, warehouse = read_table(spark, data_dir, "order_facts").select(*FACT_COLUMNS), Warehouse.temporary(spark)
+    fact = AuditedFact(scratch_folder(spark), stored.schema, warehouse)
+    fact.insert(stored, load_no=1)
+    merges.merge_orders(fact, read_table(spark, data_dir, "order_docs"), load_no=2)
+    return entries_by_load(warehouse)
+
+
 def warehouse_sql_query(spark: SparkSession, data_dir: str, divisor: float = REVENUE_DIVISOR) -> DataFrame:
     """Load the order fact into a typed table and ask it, in SQL, for yearly revenue by status."""
     warehouse = Warehouse.temporary(spark)

@@ -107,10 +107,13 @@ MARKETPLACE_COLUMNS = (
     "soma_de_preco_frete_real",
 )
 
+PAGE = _struct(page_id=ID, fetched_at=LOCAL_TIME, endpoint=TEXT, page_offset=ID, http_status=IntegerType(), body=TEXT)
+
+# Each raw table but the order fact begins with one of these, a unique number that gives the order of arrival.
+ARRIVAL_COLUMNS = ("seq", "line_no", "page_id", "file_id")
+
 RAW_TABLES = {
-    "api_pages": _struct(
-        page_id=ID, fetched_at=LOCAL_TIME, endpoint=TEXT, page_offset=ID, http_status=IntegerType(), body=TEXT
-    ),
+    "api_pages": PAGE,
     "order_docs": _stamped(ORDER_DOCUMENT, seq=ID, fetched_at=LOCAL_TIME),
     "order_retries": _struct(
         seq=ID,
@@ -127,4 +130,5 @@ RAW_TABLES = {
     "competitor_listings": _struct(line_no=ID, **dict.fromkeys(LISTING_COLUMNS, TEXT)),
     "marketplace_lines": _struct(line_no=ID, **dict.fromkeys(MARKETPLACE_COLUMNS, TEXT)),
     "competitor_files": _struct(file_id=ID, feed=TEXT, file_name=TEXT, csv_text=TEXT),
+    "extract_pages": PAGE,
 }

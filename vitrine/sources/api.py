@@ -11,6 +11,7 @@ from vitrine.operators.columns import decode_variant, with_costly_column
 from vitrine.schemas import CUSTOMER, ORDER_DOCUMENT, ORDER_NUMBER, PRICE, PRODUCT, RECORD_KEYS
 
 ORDERS = "pedido"
+ORDER_BLOCKS = "pedido_bloco"
 CUSTOMERS = "cliente"
 PRODUCTS = "produto"
 PRICES = "produto_preco"
@@ -75,6 +76,22 @@ def page_records(pages: DataFrame, schema: StructType, strict: bool = False) ->
     return decode_variant(records, "record", schema)
 
 
+def page_contents(pages: DataFrame, schema: StructType) -> DataFrame:
+    """Like ``page_records``, but a page without records gives one row too, so that one parse tells everything.
+
+    ``opens_page`` marks each page's first row and ``is_object`` the records that are objects. A bad page has its
+    ``reason``, and only then its ``body``.
+    """
+    numbered = F.posexplode_outer(unwrap_envelope(F.col("payload"))).alias("record_pos", "record")
+    records = _with_payload(pages, schema).select("*", numbered).drop("payload")
+    described = {
+        "body": F.when(F.col("reason").isNotNull(), F.col("body")),
+        "opens_page": F.coalesce("record_pos", F.lit(0)) == 0,
+        "is_object": F.col("record").try_cast("struct<id: variant>").isNotNull(),
+    }
+    return decode_variant(records.withColumns(described), "record", schema)
+
+
 def endpoint_records(pages: DataFrame, endpoint: str, schema: StructType, strict: bool = False) -> DataFrame:
     """The ``page_records`` of one endpoint; other endpoints' pages are not parsed."""
     return page_records(pages.where(F.col("endpoint") == endpoint), schema, strict)

@@ -8,20 +8,18 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions import json_values
-from vitrine.schemas import CUSTOMER, PRICE, PRODUCT, RAW_TABLES
-from vitrine.scratch import materialize
+from vitrine.functions import json_values, uris
+from vitrine.operators.running import with_position
+from vitrine.schemas import ARRIVAL_COLUMNS, RAW_TABLES
+from vitrine.scratch import store
 from vitrine.session import run_together
 from vitrine.sources import api, files
+from vitrine.sources.pages import ENDPOINTS
 
 # Spark writes local times with milliseconds only unless told otherwise.
 JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-_LISTING_ENDPOINTS = {
-    "shop_customers": (api.CUSTOMERS, CUSTOMER),
-    "shop_products": (api.PRODUCTS, PRODUCT),
-    "shop_prices": (api.PRICES, PRICE),
-}
+_LISTINGS = ("shop_customers", "shop_products", "shop_prices")
 
 
 class RawSource(Protocol):
@@ -55,17 +53,34 @@ class JsonLanding:
     _parsed: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def read(self, name: str) -> DataFrame:
-        """The table as it was when first asked for. Jobs scan a table several times, but it is parsed once."""
+        """The table as it was when first asked for. It is parsed once and kept as Parquet for the scans of a job.
+
+        If any record lacks its arrival number, as those straight from the API do, all are numbered anew: by the
+        number if they have one, and the others after them by the numbers in their file's name and their place there.
+        """
         if name not in self._parsed:
-            self._parsed[name] = materialize(self.scan(name))
+            records, arrival = store(self.scan(name)), RAW_TABLES[name].names[0]
+            if arrival in ARRIVAL_COLUMNS and not records.where(F.col(arrival).isNull()).isEmpty():
+                numbered = with_position(records, [F.asc_nulls_last(arrival), "origin"], name="_arrival")
+                records = store(numbered.withColumn(arrival, F.col("_arrival")))
+            self._parsed[name] = records.select(*RAW_TABLES[name].names)
         return self._parsed[name]
 
     def scan(self, name: str) -> DataFrame:
-        """Numbers may be quoted or bare and absent fields are null. A line that is no JSON fails the job."""
+        """The records, each with its ``origin``. A line is a record or an array of them; any other fails the job.
+
+        Numbers may be quoted or bare, and absent fields are null.
+        """
         declared = RAW_TABLES[name]
         wire = json_values.wire_type(declared)
         lines = self.spark.read.json(files.join(self.folder, name), schema=wire, mode="FAILFAST")
-        return lines.withColumns(
+        origin = F.struct(
+            uris.file_numbers(F.col("_metadata.file_path")).alias("file_numbers"),
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("position"),
+        )
+        return lines.withColumn("origin", origin).withColumns(
             {f.name: json_values.convert(F.col(f.name), wire[f.name].dataType, f.dataType) for f in declared}
         )
 
@@ -85,8 +100,8 @@ class PagedListings:
     source: RawSource
 
     def read(self, name: str) -> DataFrame:
-        if name not in _LISTING_ENDPOINTS:
+        if name not in _LISTINGS:
             return self.source.read(name)
-        endpoint, schema = _LISTING_ENDPOINTS[name]
+        endpoint, schema = ENDPOINTS[name]
         records = api.endpoint_records(self.source.read("api_pages"), endpoint, schema)
-        return materialize(records.select(F.struct("page_offset", "page_id", "record_pos").alias("seq"), *schema.names))
+        return store(records.select(F.struct("page_offset", "page_id", "record_pos").alias("seq"), *schema.names))
