@@ -43,15 +43,21 @@ def order_sales(documents: DataFrame) -> DataFrame:
     return documents.select("seq", "numero", header.alias("header"), items.alias("items"), methods)
 
 
+def _per_item(sales: DataFrame, *carried: str) -> DataFrame:
+    """One flat row per item: the ``carried`` columns and the item's fields."""
+    # Structs are opened first, because Spark can mix up their pruned fields when they pass through a generator.
+    return sales.select(*carried, "items").select("*", F.inline("items")).drop("items")
+
+
 def _fact_columns(rows: DataFrame, *extra: str | Column) -> DataFrame:
-    """Spread ``header``, ``item`` and ``forma_pagamento`` over the columns of the fact."""
+    """The columns of the fact, from flat rows with the fields of a header and an item and ``forma_pagamento``."""
     item_columns = {
-        "id_produto": uris.product_id(F.col("item.produto")),
-        "nome_produto": F.col("item.nome"),
-        "preco_produto": F.col("item.preco_venda"),
-        "qtd_produto": F.col("item.quantidade"),
+        "id_produto": uris.product_id(F.col("produto")),
+        "nome_produto": F.col("nome"),
+        "preco_produto": F.col("preco_venda"),
+        "qtd_produto": F.col("quantidade"),
     }
-    return rows.withColumns(item_columns).select("*", "header.*").select(*FACT_COLUMNS, *extra)
+    return rows.withColumns(item_columns).select(*FACT_COLUMNS, *extra)
 
 
 def sales_fact(documents: DataFrame) -> DataFrame:
@@ -72,15 +78,15 @@ def sales_fact(documents: DataFrame) -> DataFrame:
     lone_rows = fact_rows(repeated.others(sales).withColumns(if_numbered))
 
     keys = ["numero", SALT]
-    items = repeated.spread(sales.select("numero", "seq", "items"), "seq").withColumn("item", F.explode("items"))
-    headers = repeated.copy(sales.select("numero", "header"))
+    items = _per_item(repeated.spread(sales.select("numero", "seq", "items"), by="seq"), *keys)
+    headers = repeated.copy(sales.select("numero", "header.*"))
     payments = repeated.copy(sales.select("numero", "methods")).withColumn("forma_pagamento", F.explode("methods"))
     return lone_rows.union(_fact_columns(items.join(headers, keys, "left").join(payments, keys, "left")))
 
 
 def fact_rows(sales: DataFrame) -> DataFrame:
     """The fact rows of each of ``order_sales`` taken alone. Needs no shuffle."""
-    items = sales.withColumn("item", F.explode("items"))
+    items = _per_item(sales, "header.*", "methods")
     return _fact_columns(items.withColumn("forma_pagamento", F.explode_outer("methods")))
 
 
@@ -91,10 +97,11 @@ def latest_sales(documents: DataFrame) -> DataFrame:
 
 def item_fact(documents: DataFrame) -> DataFrame:
     """One row per item of each order's latest document, with the first payment method only."""
-    items = latest_sales(documents).select(
-        "header",
+    orders = latest_sales(documents).select(
+        "header.*",
         F.get("methods", 0).alias("forma_pagamento"),
         list_length(F.col("methods")).alias("payment_count"),
-        F.posexplode("items").alias("item_pos", "item"),
+        "items",
     )
+    items = orders.select("*", F.posexplode("items").alias("item_pos", "item")).select("*", "item.*")
     return _fact_columns(items, "item_pos", "payment_count")

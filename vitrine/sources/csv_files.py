@@ -40,7 +40,7 @@ def file_records(scan: DataFrame) -> DataFrame:
 def _lines_both_ways(scan: DataFrame) -> DataFrame:
     """Each ``line``, whether it begins ``quoted`` and the ``records_begun`` up to it, in either case for its range."""
     lines = scan.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        F.input_file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("range_start"),
         F.monotonically_increasing_id().alias("position"),
         F.make_valid_utf8("value").alias("line"),
