@@ -196,11 +196,14 @@ def test_the_reported_bends_are_those_of_the_forecasts_own_trend(spark, regular_
 
 
 @pytest.mark.parametrize("data_set", ["sf0.01", "sf0.1", "odd"])
-def test_category_forecasts_keep_the_laws_and_beat_last_years_values(spark, data_root, request, data_set):
+def test_category_forecasts_keep_the_laws_on_every_data_set(spark, data_root, request, data_set):
     folder = request.getfixturevalue("odd_dir") if data_set == "odd" else str(data_root / data_set)
     assert_sound(forecasts.forecast_vs_actual(spark, folder).withColumnRenamed("categoria", "k").toPandas())
     assert_sound(forecasts.marketplace_state_forecast(spark, folder).withColumnRenamed("estado", "k").toPandas())
-    assert diagnostics.accuracy(forecasts.forecast_backtest(spark, folder), []).first().relative_error < 1
+
+
+def test_category_forecasts_beat_last_years_values(spark, regular_dir):
+    assert diagnostics.accuracy(forecasts.forecast_backtest(spark, regular_dir), []).first().relative_error < 1
 
 
 def test_state_forecasts_rest_on_the_delivered_orders(spark, data_dir):

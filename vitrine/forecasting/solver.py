@@ -1,7 +1,8 @@
 """The per-task step of fitting: a batch of short monthly series in, their coefficients out.
 
-The model is the additive one of Taylor and Letham, "Forecasting at Scale" (2018). Slope changes have a
-Laplace prior, so most of them vanish; their most probable values are found by reweighted ridge regression.
+The model is the additive one of Taylor and Letham, "Forecasting at Scale" (2018). Small slope changes have a
+Laplace prior, so most of them vanish. Its tail is made heavier, so that a clear bend is neither shrunk nor smeared
+over many months. The most probable changes are found by reweighted ridge regression.
 Series of equal length are solved as one stack of small matrices, with a fixed number of steps and no
 randomness, so a series' fit never depends on its neighbours.
 """
@@ -34,8 +35,8 @@ class ModelSettings:
     Attributes:
         max_changepoints: months at which the slope may change.
         changepoint_range: the leading share of the history over which those months are spread.
-        changepoint_scale: the typical slope change, with history length and largest value scaled to 1. The
-            default gave the least forecast error on simulated series with up to two bends and 3 to 25% noise.
+        changepoint_scale: the typical slope change, with history length and largest value scaled to 1. On
+            simulated series with up to two bends, 0.1 to 0.15 forecast best, and 0.15 finds more of the bends.
         max_harmonics: sine and cosine pairs of the season; monthly data cannot tell more than six apart.
         season_damping: ridge penalty on the first harmonic, growing with the square of the frequency.
         steps: reweighting steps.
@@ -144,8 +145,8 @@ def _fit_bends(
     bends, residuals, terms = np.ones_like(moments), rest, steady_terms
     for _ in range(settings.steps):
         noise = _variance(residuals, terms)[:, None, None] + _TINY
-        # A normal prior of this variance pulls on each slope change as the Laplace prior does.
-        ridge = noise / (settings.changepoint_scale * np.abs(bends) + _TINY**2)
+        # A normal prior of this variance pulls on each slope change as the real prior does.
+        ridge = noise / (settings.changepoint_scale * (np.abs(bends) + bends**2) + _TINY**2)
         inverse = np.linalg.inv(gram + ridge * np.eye(ramps.shape[2]))
         bends = inverse @ moments
         residuals, terms = rest - ramp_rest @ bends, steady_terms + (inverse * gram).sum(axis=(1, 2))
