@@ -46,8 +46,8 @@ def test_shards_and_blocks_do_not_change_the_answer(spark, many_tasks, shard_com
 
 
 def test_odd_vectors(spark):
-    rows = [(1, [2, 3]), (1, [2, 3]), (2, [5]), (2, [7]), (3, []), (4, None), (5, [9, None]), (None, [9]), (6, [-1] * 900)]
-    table = vectors(spark, rows)
+    rows = [(1, [2, 3]), (1, [2, 3]), (2, [5]), (2, [7]), (3, []), (4, None), (5, [9, None]), (None, [9])]
+    table = vectors(spark, [*rows, (6, [-1] * 900)])
     assert rows_of(top_inner_products(table.where("vec_id IN (1, 4, 5)"), table)) == [
         (1, 1, 2, 10),
         (1, 2, 3, 0),

@@ -69,4 +69,5 @@ def test_every_odd_row_is_reported(spark):
 def test_the_scan_finds_the_documents_that_speak_of_rights(spark, regular_dir):
     docs = read_corpus_table(spark, regular_dir, "documents")
     speaking = rows_of(docs.where(F.col("text").rlike("(?i)licen[cs]e|rights reserved")), "doc_id")
-    assert speaking and rows_of(queries.licence_scan(spark, regular_dir).where("size(licences) > 0"), "doc_id") == speaking
+    found = queries.licence_scan(spark, regular_dir).where("size(licences) > 0")
+    assert speaking and rows_of(found, "doc_id") == speaking
