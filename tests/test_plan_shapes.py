@@ -72,7 +72,8 @@ def test_orders_with_one_document_are_neither_shuffled_nor_joined_to_themselves(
     used = operators(plan_of(sales_fact.sales_fact(read("order_docs"))))
     lone = used[: used.index("Generate")]
     assert "Exchange" not in lone and [name for name in lone if "Join" in name] == ["BroadcastHashJoin"]
-    assert used.count("Exchange") <= 3 and not [name for name in used if re.search("Python|Arrow|Window|Cartesian", name)]
+    assert used.count("Exchange") <= 3
+    assert not [name for name in used if re.search("Python|Arrow|Window|Cartesian", name)]
 
 
 def test_only_needed_fields_of_nested_documents_are_read(read, plan_of):

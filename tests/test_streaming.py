@@ -129,7 +129,7 @@ def rewritten_by_second_batch(spark, job, key: str) -> list[tuple]:
 
 def test_a_very_late_row_rewrites_only_its_own_day(spark, runner):
     def sales(*orders: tuple[int, int, int]):
-        times = [(order, datetime(2024, 3, ordered), datetime(2024, 3, inserted)) for order, ordered, inserted in orders]
+        times = [(order, datetime(2024, 3, placed), datetime(2024, 3, stored)) for order, placed, stored in orders]
         return raw(spark, "order_facts", [dict(zip(("id_pedido", "data_pedido", "inserted_at"), row)) for row in times])
 
     stream = runner(setups.DAILY_SALES)

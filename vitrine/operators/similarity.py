@@ -146,7 +146,7 @@ def signature_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
     def signatures(cores: DataFrame, side: str, with_long_probes: Column) -> DataFrame:
         tagged = _triples(cores).withColumn("probe_is_long", F.explode(with_long_probes))
-        return tagged.select(F.col("id").alias(side), F.xxhash64("probe_is_long", "classes", "triple").alias("signature"))
+        return tagged.select("id", F.xxhash64("probe_is_long", "classes", "triple")).toDF(side, "signature")
 
     probe_signatures = signatures(probes, "probe", F.array("is_long"))
     target_signatures = signatures(targets, "target", F.array_distinct(F.array(F.lit(True), ~F.col("is_long"))))

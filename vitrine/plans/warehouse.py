@@ -113,7 +113,7 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audited_fact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the order fact, merge the freshly fetched orders into it, and sum up what each load left in the audit log."""
+    """Load the order fact, merge the freshly fetched orders into it, and sum up the audit entries of each load."""
     stored, warehouse = read_table(spark, data_dir, "order_facts").select(*FACT_COLUMNS), Warehouse.temporary(spark)
     fact = AuditedFact(scratch_folder(spark), stored.schema, warehouse)
     fact.insert(stored, load_no=1)

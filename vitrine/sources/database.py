@@ -135,8 +135,10 @@ class Database:
         rows.write.jdbc(self.url, table, mode, options)
 
     def _rename(self, table: str, new_name: str) -> str:
-        command = "RENAME TABLE {} TO {}" if self.url.startswith(_WITH_RENAME_COMMAND) else "ALTER TABLE {} RENAME TO {}"
-        return command.format(table, new_name.rpartition(".")[2])
+        unqualified = new_name.rpartition(".")[2]
+        if self.url.startswith(_WITH_RENAME_COMMAND):
+            return f"RENAME TABLE {table} TO {unqualified}"
+        return f"ALTER TABLE {table} RENAME TO {unqualified}"
 
     def _execute(self, *statements: str) -> None:
         """Run statements as one transaction."""

@@ -20,7 +20,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def scanned_files(scan: DataFrame) -> DataFrame:
-    """The ``file_name`` of every file behind a scan, even an empty one. The list stays in the JVM, where Spark has it."""
+    """The ``file_name`` of every file behind a scan, even an empty one. The list never passes through Python."""
     spark = scan.sparkSession
     names = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
     listed = spark._jsparkSession.createDataset(names, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
