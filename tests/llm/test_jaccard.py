@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import Rows, assert_equals_statement, documents, edited, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
-from vitrine.llm import queries, statements
+from vitrine.llm import blocks, queries, statements
 from vitrine.llm.divide_skip import InvertedIndex
 from vitrine.llm.jaccard import JaccardJoin, drop_near_duplicates
+from vitrine.llm.shingles import profiled_sets
 
 
 def shingles(text: str | None, width: int = 5) -> frozenset:
@@ -65,6 +66,15 @@ def test_groups_equal_brute_force(spark, seed, width, percent, cell_sets):
     assert rows_of(join.groups()) == brute_force_groups(rows, width, percent)
 
 
+def test_relays_change_no_profile(spark, monkeypatch):
+    def profiles() -> list[tuple]:
+        return rows_of(profiled_sets(documents(spark, tangled_corpus(5)), 5, 75, block_bytes=3_000))
+
+    direct = profiles()
+    monkeypatch.setattr(blocks, "MOST_DIRECT_BLOCKS", 1)
+    assert profiles() == direct
+
+
 def test_pairs_and_copies_lose_no_link(spark, many_tasks):
     rows = tangled_corpus(4)
     join = JaccardJoin(documents(spark, rows), cell_sets=16)

@@ -4,6 +4,10 @@ Documents are dealt into blocks of bounded size, and the space of window hashes
 block sends each shard one packed array of questions about its distinct windows there. The shard sees all questions
 about a window and returns one packed array of answers in the same order, so neither direction has to carry
 document ids or positions. A window that fills a third of the corpus still costs one question per block.
+
+With very many shards those arrays would shrink to single questions. They then travel through relays: n blocks and n
+shards form √n groups each, and one relay per pair of groups sorts the questions of its blocks by shard. Every task
+keeps the size of a block and exchanges only √n arrays.
 """
 
 import math
@@ -21,6 +25,7 @@ from vitrine.llm.corpus import each_text, text_bytes
 from vitrine.llm.hashing import run_starts
 
 BLOCK_BYTES = 6 << 20
+MOST_DIRECT_BLOCKS = 1 << 15
 
 _BLOCKS_PER_CORE = 4
 _ROW_OVERHEAD_BYTES = 64
@@ -75,23 +80,19 @@ class TextBlocks:
     def inquire(self, inquiry: Inquiry, *earlier: Answers) -> Answers:
         """Put every block's questions to the shards."""
         shard_count = self.count
+        group = math.isqrt(shard_count - 1) + 1
+        is_relayed = shard_count > MOST_DIRECT_BLOCKS
 
         def ask(block: Block, *answers: np.ndarray) -> pa.Table:
             hashes, questions = inquiry.ask(block, *answers)
-            shards = ((hashes >> 32) * shard_count >> 32).astype(np.int32)
-            starts = np.flatnonzero(run_starts(shards))
-            entries = [_pack(part) for part in np.split(np.asarray(questions), starts)[1:]]
-            sender = pa.repeat(block.rows["block"][0], len(starts))
-            return pa.table({"block": sender, "shard": shards[starts], "entries": pa.array(entries, pa.binary())})
-
-        def reply(messages: pa.Table) -> pa.Table:
-            answers = inquiry.reply(_unpack(messages, inquiry.question)).astype(inquiry.answer)
-            ends = np.cumsum(pc.binary_length(messages["entries"]).to_numpy()) // inquiry.question.itemsize
-            entries = [_pack(part) for part in np.split(answers, ends[:-1])]
-            return messages.select(["block", "shard"]).append_column("entries", pa.array(entries, pa.binary()))
+            sender, shards = block.rows["block"][0].as_py(), (hashes >> 32) * shard_count >> 32
+            if not is_relayed:
+                return _addressed(sender, shards, questions)
+            relays = sender // group * group + shards // group
+            return _addressed(sender, relays, np.rec.fromarrays([shards, questions], dtype=_in_transit(inquiry)))
 
         questions = self.apply(ask, _MESSAGES, *earlier)
-        return Answers(questions.groupBy("shard").applyInArrow(reply, _MESSAGES), inquiry.answer)
+        return Answers((_answered_through_relays if is_relayed else _answered)(questions, inquiry), inquiry.answer)
 
     def apply(self, function: Callable[..., pa.Table], schema: str, *answers: Answers) -> DataFrame:
         """Call ``function`` with each block and, from each of ``answers``, the array that answers its questions."""
@@ -117,6 +118,52 @@ class TextBlocks:
         return blocks.cogroup(reduce(DataFrame.union, tagged).groupBy("block")).applyInArrow(with_answers, schema)
 
 
+def _answered(questions: DataFrame, inquiry: Inquiry) -> DataFrame:
+    def reply(messages: pa.Table) -> pa.Table:
+        return _in_reply_to(messages, inquiry.reply(_unpack(messages, inquiry.question)).astype(inquiry.answer))
+
+    return questions.groupBy("shard").applyInArrow(reply, _MESSAGES)
+
+
+def _answered_through_relays(questions: DataFrame, inquiry: Inquiry) -> DataFrame:
+    """A relay stands in for a ``shard`` towards the blocks, and for a ``block`` towards the shards."""
+
+    def forward(messages: pa.Table) -> pa.Table:
+        entries = _unpack(messages.sort_by("block"), _in_transit(inquiry))
+        entries = entries[np.argsort(entries["shard"], kind="stable")]
+        return _addressed(messages["shard"][0].as_py(), entries["shard"], entries["question"])
+
+    def hand_back(messages: pa.Table, replies: pa.Table) -> pa.Table:
+        messages = messages.sort_by("block")
+        forwarded = np.argsort(_unpack(messages, _in_transit(inquiry))["shard"], kind="stable")
+        answers = np.empty(len(forwarded), inquiry.answer)
+        answers[forwarded] = _unpack(replies.sort_by("shard"), inquiry.answer)
+        return _in_reply_to(messages, answers)
+
+    replies = _answered(questions.groupBy("shard").applyInArrow(forward, _MESSAGES), inquiry)
+    return questions.groupBy("shard").cogroup(replies.groupBy("block")).applyInArrow(hand_back, _MESSAGES)
+
+
+def _in_transit(inquiry: Inquiry) -> np.dtype:
+    return np.dtype([("shard", "<u4"), ("question", inquiry.question)])
+
+
+def _addressed(block: int, shards: np.ndarray, entries: np.ndarray) -> pa.Table:
+    """One message from ``block`` for each run of entries with the same shard."""
+    starts = np.flatnonzero(run_starts(shards))
+    packed = pa.array([_pack(part) for part in np.split(np.asarray(entries), starts)[1:]], pa.binary())
+    ends = {"block": np.full(len(starts), block, np.int32), "shard": shards[starts].astype(np.int32)}
+    return pa.table(ends | {"entries": packed})
+
+
+def _in_reply_to(messages: pa.Table, answers: np.ndarray) -> pa.Table:
+    """The same messages, each with the answers to its questions in their place."""
+    ends = np.cumsum(pc.binary_length(messages["entries"]).to_numpy())
+    question_bytes = ends[-1] // len(answers)
+    packed = pa.array([_pack(part) for part in np.split(answers, ends[:-1] // question_bytes)], pa.binary())
+    return messages.select(["block", "shard"]).append_column("entries", packed)
+
+
 def _pack(entries: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on, so that shuffle compression removes the unused ones."""
     return np.ascontiguousarray(entries).view(np.uint8).reshape(-1, entries.itemsize).T.tobytes()
