@@ -5,38 +5,34 @@ count, and pieces of equal length form a bucket. Each piece is a sequence of its
 documents and none needs padding. A training batch takes a fixed number of tokens from a single bucket.
 """
 
-import struct
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from vitrine.llm.corpus import each_text, text_bytes
+from vitrine.llm.hashing import run_starts
+from vitrine.llm.token_ids import ID_BYTES, TextEncoder, packed_ids
 from vitrine.operators.running import with_position
 from vitrine.scratch import store
 
-WORD_MEMORY_BYTES = 160 << 20
-
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_ID_BYTES = 4
-_BATCH_BYTES = 4 << 20
-_ENTRY_OVERHEAD_BYTES = 128
-_CLOSING_MARKS = b'!"#$%&)*,.:;?'
+_SLICE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A ``tokenizers`` JSON file, and the id that closes each document. Executors need no copy of the file.
 
-    Set ``by_word`` if the tokenizer drops white space and never joins a letter to the punctuation after it. Each
-    worker then encodes a word once and remembers its ids, which gives the same ids several times faster.
+    Set ``by_word`` if the tokenizer splits at white space and drops it. Each worker then encodes a word once and
+    remembers its ids, which gives the same ids several times faster.
     """
 
     path: str
@@ -61,25 +57,19 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, longest: int = 4096
         raise ValueError(f"The longest sequence must be a power of two, not {longest}")
     # A worker keeps a broadcast value between its tasks, and with it the encoder that it builds there.
     per_worker = docs.sparkSession.sparkContext.broadcast({"json": Path(vocabulary.path).read_text(encoding="utf-8")})
-    schema, closing = to_arrow_schema(StructType.fromDDL(_PIECES)), _packed([vocabulary.end_id])
+    schema, closing = to_arrow_schema(StructType.fromDDL(_PIECES)), packed_ids([vocabulary.end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = per_worker.value
         if "encoder" not in kept:
-            kept["encoder"] = text_encoder(Tokenizer.from_str(kept["json"]), vocabulary.by_word)
-        for batch in batches:
-            pieces, held = [], 0
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), each_text(batch["text"])):
-                ids = kept["encoder"](text) + closing
-                pieces += _pieces(doc_id, ids, longest)
-                held += len(ids)
-                if held >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(pieces, schema)
-                    pieces, held = [], 0
-            if pieces:
-                yield pa.RecordBatch.from_pylist(pieces, schema)
-
-    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(cut, _PIECES)
+            kept["encoder"] = TextEncoder(Tokenizer.from_str(kept["json"]), vocabulary.by_word)
+        for rows in _slices(batches):
+            encoded = zip(rows["doc_id"].to_pylist(), kept["encoder"].encode(rows["text"]).to_pylist())
+            pieces = [piece for doc_id, ids in encoded for piece in _pieces(doc_id, ids + closing, longest)]
+            yield pa.RecordBatch.from_pylist(pieces, schema)
+
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(cut, _PIECES)
 
 
 def into_buckets(pieces: DataFrame, batch_tokens: int = 4096) -> DataFrame:
@@ -111,47 +101,16 @@ def write_buckets(sequences: DataFrame, folder: str) -> None:
     sequences.sortWithinPartitions("length", "sequence_id").write.partitionBy("length").parquet(folder)
 
 
-def text_encoder(tokenizer: Tokenizer, by_word: bool) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its packed ids, without special ids, padding or truncation."""
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    encode = partial(_encode, tokenizer)
-    if not by_word:
-        return encode
-    ids_of = _WordIds(encode).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
-
-
-class _WordIds(dict):
-    """The packed ids of the words seen lately, within ``WORD_MEMORY_BYTES``."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        super().__init__()
-        self._encode, self._held = encode, 0
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_CLOSING_MARKS)
-        divisible = stem != word and stem[-1:].isalpha()
-        ids = self[stem] + self[word[len(stem) :]] if divisible else self._encode(word)
-        if self._held >= WORD_MEMORY_BYTES:
-            self.clear()
-            self._held = 0
-        self._held += len(word) + len(ids) + _ENTRY_OVERHEAD_BYTES
-        self[word] = ids
-        return ids
-
-
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-
-def _packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches of about ``_SLICE_BYTES`` of text."""
+    for batch in batches:
+        starts = np.flatnonzero(run_starts(np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _SLICE_BYTES))
+        yield from map(batch.slice, starts, np.diff(starts, append=batch.num_rows))
 
 
 def _pieces(doc_id: int | None, ids: bytes, longest: int) -> Iterator[dict]:
-    tokens, start = len(ids) // _ID_BYTES, 0
+    tokens, start = len(ids) // ID_BYTES, 0
     for length in binary_lengths(tokens, longest):
-        own = ids[start * _ID_BYTES : (start + length) * _ID_BYTES]
+        own = ids[start * ID_BYTES : (start + length) * ID_BYTES]
         yield {"doc_id": doc_id, "start": start, "length": length, "doc_tokens": tokens, "ids": own}
         start += length
