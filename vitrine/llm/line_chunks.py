@@ -97,7 +97,7 @@ def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """The original ``row``, its new ``text``, ``n_chunks_removed`` and whether it ``is_emptied``."""
     repeats = store(_per_document(_repeats(docs, chunking)))
-    marked = lookup_join(keyed(docs).drop("text"), repeats, ROW_KEY, match_nulls=True)
+    marked = _with_chunks(keyed(docs).drop("text"), repeats, "left")
 
     chunks = F.col("chunks")
     lines = F.when(chunks.isNotNull(), F.split("row.text", _LINE_BREAK))
@@ -121,9 +121,7 @@ def _repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     suspect_keys = broadcast_if_small(suspects.select(*ROW_KEY))
     texts = lookup_join(keyed(docs).drop("row"), suspect_keys, ROW_KEY, "left_semi", match_nulls=True)
-    with_lines = lookup_join(texts, suspects, ROW_KEY, "inner", match_nulls=True).select(
-        *ROW_KEY, "chunks", F.split("text", _LINE_BREAK).alias("lines")
-    )
+    with_lines = _with_chunks(texts, suspects, "inner").withColumn("lines", F.split("text", _LINE_BREAK))
 
     def with_bytes(chunk: Column) -> Column:
         return chunk.withField("bytes", F.array_join(F.slice("lines", chunk["first"], chunk["length"]), "\n"))
@@ -135,6 +133,11 @@ def _repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
     return lookup_join(places, originals, [*ROW_KEY, "first"], "left_anti", match_nulls=True)
 
 
+def _with_chunks(texts: DataFrame, chunk_lists: DataFrame, how: str) -> DataFrame:
+    """The lists grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts."""
+    return lookup_join(texts, chunk_lists.hint("shuffle_hash"), ROW_KEY, how, match_nulls=True)
+
+
 def _per_document(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(F.struct("first", "length"))).alias("chunks"))
 
