@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import csv_text
+from vitrine.functions.arrays import sub_array
 from vitrine.functions.text import null_if_missing
 from vitrine.operators.columns import normalize_column_names, null_missing_tokens, with_costly_column
 from vitrine.operators.joins import lookup_join
@@ -84,8 +85,8 @@ def _chunks(exports: DataFrame, *carried: Column | str) -> DataFrame:
     listed, count = with_costly_column(exports, "listed", csv_text.records(F.col("csv_text"))), F.array_size("listed")
 
     def chunk(start: Column) -> Column:
-        first_record, records = _records_before(exports) + start - 1, F.slice("listed", start, _RECORDS_PER_CHUNK)
-        return F.struct(first_record.alias("first_record"), records.alias("records"))
+        records = sub_array("listed", start, F.least(count - start + 1, F.lit(_RECORDS_PER_CHUNK)))
+        return F.struct((_records_before(exports) + start - 1).alias("first_record"), records.alias("records"))
 
     starts = F.when(count > 1, F.sequence(F.lit(2), count, F.lit(_RECORDS_PER_CHUNK)))
     chunks = listed.select("file_id", *carried, F.inline(F.transform(starts, chunk)))
