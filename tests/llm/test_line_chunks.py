@@ -56,7 +56,7 @@ def test_a_single_repeated_line_stays_even_beside_blank_lines(spark):
 
 
 def test_odd_rows_stay_as_they_are(spark):
-    page, long_page = "\r\n".join(lines(1, 9)), "\n".join(lines(2, 20_000))
+    page, long_page = "\r\n".join(lines(1, 9)), "\n".join(lines(2, 90_000))
     rows = [*odd_rows(), (7, page), (7, page), (8, long_page)]
     result = remove_repeated_chunks(documents(spark, [*rows, (None, page), (9, long_page)]))
     assert_same_rows(result.select("doc_id", "text").collect(), [*rows, (None, ""), (9, "")])

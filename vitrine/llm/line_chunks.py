@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.arrays import sub_array
 from vitrine.llm.corpus import ROW_KEY, keyed
 from vitrine.operators.joins import broadcast_if_small, lookup_join
 from vitrine.scratch import store
@@ -54,7 +55,7 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
 
     def chunk(end: Column, number: Column) -> Column:
         start = F.coalesce(F.get("ends", number - 1), F.lit(0))
-        fingerprint = chunking.fingerprint(F.slice(lines, start + 1, end - start))
+        fingerprint = chunking.fingerprint(sub_array(lines, start + 1, end - start))
         return F.struct((start + 1).alias("first"), (end - start).alias("length"), fingerprint.alias("fingerprint"))
 
     every_line = F.when(count >= least, F.sequence(F.lit(1), count))
@@ -103,7 +104,7 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
     lines = F.when(chunks.isNotNull(), F.split("row.text", _LINE_BREAK))
     resumes = F.concat(F.array(F.lit(1)), F.transform(chunks, lambda chunk: chunk["first"] + chunk["length"]))
     stops = F.concat(chunks["first"], F.array(F.size("lines") + 1))
-    kept = F.flatten(F.zip_with(resumes, stops, lambda resume, stop: F.slice("lines", resume, stop - resume)))
+    kept = F.flatten(F.zip_with(resumes, stops, lambda resume, stop: sub_array("lines", resume, stop - resume)))
     removed_lines = F.aggregate(chunks["length"], F.lit(0), lambda total, length: total + length)
     return marked.withColumn("lines", lines).select(
         "row",
@@ -124,7 +125,7 @@ def _repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
     with_lines = _with_chunks(texts, suspects, "inner").withColumn("lines", F.split("text", _LINE_BREAK))
 
     def with_bytes(chunk: Column) -> Column:
-        return chunk.withField("bytes", F.array_join(F.slice("lines", chunk["first"], chunk["length"]), "\n"))
+        return chunk.withField("bytes", F.array_join(sub_array("lines", chunk["first"], chunk["length"]), "\n"))
 
     occurrences = with_lines.select(*ROW_KEY, F.inline(F.transform("chunks", with_bytes)))
     place = F.struct(F.col("doc_id").isNull().alias("comes_last"), *ROW_KEY, "first")
