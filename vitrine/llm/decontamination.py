@@ -8,14 +8,14 @@
 3. Each hit aligns an item with a place in a document, where the two are then compared token by token.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.arrays import sub_array
 from vitrine.llm.corpus import ROW_KEY, keyed, without_rows
-from vitrine.operators.joins import broadcast_if_small, lookup_join
+from vitrine.operators.joins import BROADCAST_KEYS, broadcast_if_small, lookup_join
 from vitrine.scratch import store
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -39,6 +39,10 @@ UNITS = [*_REGULAR_UNITS, *(f"{unit}s" for unit in _REGULAR_UNITS), *_OTHER_UNIT
 _TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[$€£¥%°]"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 
+# A long item is compared in overlapping segments, which bounds the work for one alignment.
+_SEGMENT_TOKENS = 512
+_MOST_FILTER_WORDS = 1 << 21
+
 # In a string of 0 and 1 that marks agreeing tokens: a 1 within four in a row. Shorter runs arise by chance.
 _IN_RUN_OF_FOUR = "1(?=111)|(?<=1)1(?=11)|(?<=11)1(?=1)|(?<=111)1"
 
@@ -88,7 +92,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
       consistent: a value is replaced alike wherever it recurs, and different names stay different.
     - ``inconsistent``: the template fits but the slots don't, so this is another question.
 
-    Null and empty texts match nothing. Equal items are reported as the one with the least id.
+    Null and empty texts match nothing. Equal items are reported as the one with the least id. An item
+    of many hundred tokens is matched in segments, each with a row of its own.
     """
     items = store(_items(benchmark, matching))
     alignments = store(_alignments(docs, items, matching))
@@ -97,13 +102,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     texts = lookup_join(keyed(docs).drop("row"), suspects, ROW_KEY, "left_semi", match_nulls=True)
     placed = lookup_join(texts.dropDuplicates(list(ROW_KEY)), alignments, ROW_KEY, "inner", match_nulls=True)
 
-    def with_excerpt(place: Column) -> Column:
-        span = F.sequence(place["offset"], place["offset"] + place["length"] - 1)
-        excerpt = F.transform(span, lambda at: _token(F.get("shapes", at), F.get("values", at)))
-        return place.withField("excerpt", excerpt)
+    def aligned(tokens: str) -> Column:
+        offset = F.col("offset")
+        before_text = F.greatest(-offset, F.lit(0))
+        within = F.slice(tokens, offset + before_text + 1, F.col("length") - before_text)
+        return F.concat(F.array_repeat(F.lit(""), before_text), within)
 
-    excerpts = with_template(placed).select(*ROW_KEY, F.inline(F.transform("places", with_excerpt)))
-    originals = items.select("item", "item_id", F.zip_with("shapes", "values", _token).alias("original"))
+    excerpts = (
+        with_template(placed)
+        .select("*", F.inline("places"))
+        .select(*ROW_KEY, "item", "offset", aligned("shapes").alias("new_shape"), aligned("values").alias("new"))
+    )
+    originals = items.withColumnsRenamed({"shapes": "shape", "values": "old"})
     judged = store(_judged(lookup_join(excerpts, originals, ["item"], "inner"), matching))
     return judged.where(F.col("verdict").isNotNull())
 
@@ -137,10 +147,6 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     return benchmark_matches(docs, benchmark, matching).where(F.col("verdict") != INCONSISTENT)
 
 
-def _token(shape: Column, value: Column) -> Column:
-    return F.struct(shape.alias("shape"), value.alias("value"))
-
-
 def _is_slot(shape: Column) -> Column:
     return shape.isin(NUMBER, NAME, UNIT)
 
@@ -152,8 +158,18 @@ def _window_hash(tokens: str, width: int) -> Column:
 
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The distinct items. Those with one ``template`` and ``pattern`` differ only by a consistent change of slots."""
+    count, overlap = F.size("values"), 2 * matching.evidence
+
+    def segment(start: Column) -> Column:
+        length = F.least(count - start, F.lit(_SEGMENT_TOKENS + overlap))
+        tokens = [sub_array(name, start + 1, length).alias(name) for name in ("shapes", "values")]
+        return F.struct(start.alias("segment_start"), *tokens)
+
+    starts = F.sequence(F.lit(0), F.greatest(count - overlap, F.lit(0)), F.lit(_SEGMENT_TOKENS))
     templated = with_template(benchmark.select("item_id", "text"))
-    distinct = templated.groupBy("shapes", "values").agg(F.min("item_id").alias("item_id"))
+    segments = templated.select("item_id", F.inline(F.transform(starts, segment)))
+    origin = F.min(F.struct("item_id", "segment_start")).alias("origin")
+    distinct = segments.groupBy("shapes", "values").agg(origin).select("shapes", "values", "origin.*")
     first_mentions = F.transform("values", lambda value: F.array_position("values", value))
     return distinct.where(F.size("values") >= matching.shortest).withColumns(
         {
@@ -193,25 +209,34 @@ def _alignments(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFr
     texts = with_template(keyed(docs).drop("row"))
     positions = texts.select("*", F.explode(F.sequence(F.lit(0), F.size("values"))).alias("at"))
     windows = positions.select(*ROW_KEY, "at", keys.alias("keys")).withColumn("key", F.explode_outer("keys"))
-    hits = windows.join(broadcast_if_small(store(_anchors(items, matching))), "key")
+    hits = _hits(windows.drop("keys"), store(_anchors(items, matching)))
     place = F.struct("item", (F.col("at") - F.col("item_at")).alias("offset"), "length")
     return hits.groupBy(*ROW_KEY).agg(F.collect_set(place).alias("places"))
 
 
+def _hits(windows: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Join by ``key``. If the anchors are too many to broadcast, a Bloom filter of them spares most of the shuffle."""
+    count = anchors.count()
+    if count <= BROADCAST_KEYS:
+        return windows.join(F.broadcast(anchors), "key")
+    word = F.pmod(F.shiftright("key", 18), F.lit(min(count, _MOST_FILTER_WORDS))).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom_filter = anchors.groupBy(word).agg(F.bit_or(bits).alias("set_bits"))
+    probed = windows.select("*", word).join(F.broadcast(bloom_filter), "word")
+    return probed.where(F.col("set_bits").bitwiseAND(bits) == bits).join(anchors, "key")
+
+
 def _judged(alignments: DataFrame, matching: Matching) -> DataFrame:
-    """Compare each ``excerpt`` with its ``original``. The verdict is null where too little agrees."""
-
-    def marks(agree: Callable[[Column, Column], Column]) -> Column:
-        return F.array_join(F.zip_with("original", "excerpt", lambda a, b: F.when(agree(a, b), "1").otherwise("0")), "")
-
-    same = marks(lambda a, b: a["value"] == b["value"])
-    alike = marks(lambda a, b: (a["value"] == b["value"]) | (a["shape"] == b["shape"]))
-    pairs = F.arrays_zip(
-        F.col("original.shape").alias("shape"),
-        F.col("original.value").alias("old"),
-        F.col("excerpt.value").alias("new"),
-        F.split(F.regexp_replace(alike, _IN_RUN_OF_FOUR, "x"), "").alias("mark"),
-    )
+    """Compare the item's ``shape`` and ``old`` values with the document's. Too little agreement gets no verdict."""
+
+    def marks(agreements: Column) -> Column:
+        return F.array_join(agreements.cast("array<int>").cast("array<string>"), "", "0")
+
+    same_values = F.zip_with("old", "new", lambda old, new: old == new)
+    same_shapes = F.zip_with("shape", "new_shape", lambda old, new: old == new)
+    same, alike = marks(same_values), marks(F.zip_with(same_values, same_shapes, lambda value, shape: value | shape))
+    in_run = F.split(F.regexp_replace(alike, _IN_RUN_OF_FOUR, "x"), "")
+    pairs = F.arrays_zip("shape", "old", "new", in_run.alias("mark"))
     matched = alignments.withColumn("matched", F.filter(pairs, lambda pair: pair["mark"] == "x"))
 
     needed, count = F.least("length", F.lit(matching.evidence)), F.size("matched")
@@ -221,7 +246,7 @@ def _judged(alignments: DataFrame, matching: Matching) -> DataFrame:
     return matched.select(
         *ROW_KEY,
         "item_id",
-        "offset",
+        (F.col("offset") - F.col("segment_start")).alias("offset"),
         count.alias("matched_tokens"),
         changed.alias("changed_slots"),
         F.when(is_verbatim, VERBATIM).when(follows, by_slots).alias("verdict"),
