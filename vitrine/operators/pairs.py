@@ -7,10 +7,10 @@ large and outnumbers the item's baskets, to the other baskets of its item. Heavy
 where two baskets overlap, and every such pair belongs to the result.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import lookup_join
+from vitrine.operators.joins import lookup_join, salted_join
 from vitrine.scratch import materialize
 
 SMALL_BASKET = 64
@@ -58,9 +58,10 @@ def _weighed(memberships: DataFrame, small_basket: int) -> DataFrame:
 
 
 def _count_within_baskets(members: DataFrame) -> DataFrame:
-    """Count each pair in the baskets where its more popular item, the anchor, is not heavy. Large ones are salted."""
-    salted = members.select(F.col("basket").alias("group"), "item", "heavy", _salts_for(F.col("size")))
-    pairs = _pairs_within_groups(salted.where(~F.col("heavy")), salted)
+    """Count each pair in the baskets where its more popular item, the anchor, is not heavy."""
+    anchors = members.where(~F.col("heavy")).select("basket", F.col("item").alias("anchor"))
+    partners = members.select("basket", F.col("item").alias("partner"))
+    pairs = salted_join(anchors, partners, "basket", spread_by="anchor").where(F.col("partner") < F.col("anchor"))
     return pairs.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
 
@@ -81,22 +82,13 @@ def _pairs_in_two_baskets(heavy: DataFrame) -> DataFrame:
     overlaps = heavy.join(others, "item").where(F.col("basket") < F.col("other"))
     # A basket with many near-copies would yield the same pairs for each, so its overlaps are pooled instead.
     pooled = F.sum(F.col("count") ** 2) > F.col("size") ** 2
-    salts = _salts_for(F.when(pooled, F.col("size")).otherwise(F.max("count")))
+    salts = F.ceil(F.when(pooled, F.col("size")).otherwise(F.max("count")) / _ANCHORS_PER_SALT)
     overlap_sizes = overlaps.groupBy("basket", "size", "other").count()
-    layouts = overlap_sizes.groupBy("basket", "size").agg(pooled.alias("pooled"), salts)
+    layouts = overlap_sizes.groupBy("basket", "size").agg(pooled.alias("pooled"), salts.alias("salts"))
 
     group = F.struct("basket", F.when(~F.col("pooled"), F.col("other")).alias("other")).alias("group")
     groups = lookup_join(overlaps, layouts, ["basket", "size"], "inner").select(group, "item", "salts").distinct()
-    return _pairs_within_groups(groups, groups)
-
-
-def _salts_for(anchors: Column) -> Column:
-    return F.ceil(anchors / _ANCHORS_PER_SALT).alias("salts")
-
-
-def _pairs_within_groups(anchors: DataFrame, partners: DataFrame) -> DataFrame:
-    """Each anchor with the less popular partners of its group. Both sides have ``group``, ``item`` and ``salts``."""
-    anchors = anchors.select("group", F.pmod(F.xxhash64("item"), "salts").alias("salt"), F.col("item").alias("anchor"))
+    anchors = groups.select("group", F.pmod(F.xxhash64("item"), "salts").alias("salt"), F.col("item").alias("anchor"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
-    partners = partners.select("group", every_salt, F.col("item").alias("partner"))
+    partners = groups.select("group", every_salt, F.col("item").alias("partner"))
     return anchors.join(partners, ["group", "salt"]).where(F.col("partner") < F.col("anchor")).select(*_PAIR)
