@@ -24,6 +24,7 @@ COEFFICIENTS = """
 """
 
 _SERIES_PER_STACK = 256
+_TERMS_PER_MONTH = 0.6
 _LEAST_DAMPING = 1e-6
 _TINY = 1e-10
 
@@ -37,6 +38,7 @@ class ModelSettings:
         changepoint_range: the leading share of the history over which those months are spread.
         changepoint_scale: the typical slope change, with history length and largest value scaled to 1. On
             simulated series with up to two bends, 0.1 to 0.15 forecast best, and 0.15 finds more of the bends.
+        max_scale_in_noise: lowers that scale to so many times the noise, lest a smooth series bend at every wiggle.
         max_harmonics: sine and cosine pairs of the season; monthly data cannot tell more than six apart.
         season_damping: ridge penalty on the first harmonic, growing with the square of the frequency.
         steps: reweighting steps.
@@ -45,10 +47,14 @@ class ModelSettings:
     max_changepoints: int = 25
     changepoint_range: float = 0.8
     changepoint_scale: float = 0.15
+    max_scale_in_noise: float = 2.0
     max_harmonics: int = 6
     season_damping: float = 0.1
     steps: int = 30
 
+    def bend_scale(self, noise_variance: np.ndarray) -> np.ndarray:
+        return np.minimum(self.changepoint_scale, self.max_scale_in_noise * np.sqrt(noise_variance))
+
 
 def fit_batches(batches: Iterator[pa.RecordBatch], settings: ModelSettings) -> Iterator[pa.RecordBatch]:
     """Extend each row, whose ``history`` is a sorted list of two or more (ds, y), by the ``COEFFICIENTS``."""
@@ -87,7 +93,7 @@ def _fit_stack(days: np.ndarray, y: np.ndarray, settings: ModelSettings) -> dict
     roughness = np.diag(np.r_[0, 0, harmonics, harmonics] ** 2)
 
     last_bend = max(int(months * settings.changepoint_range) - 1, 0)
-    bend_count = min(settings.max_changepoints, last_bend, (months - steady.shape[2]) // 2)
+    bend_count = min(settings.max_changepoints, last_bend, max(int(months * _TERMS_PER_MONTH) - steady.shape[2], 0))
     bend_at = np.linspace(0, last_bend, bend_count + 1).round().astype(int)[1:]
     ramps = np.maximum(time[:, :, None] - time[:, None, bend_at], 0)
 
@@ -137,8 +143,8 @@ def _fit_bends(
     moments = ramps.mT @ rest
     all_bends, all_terms = np.zeros_like(moments), steady_terms.copy()
     # Where no ramp pulls harder than the Laplace prior holds back, the straight trend is already the answer.
-    pull = np.abs(moments).max(axis=(1, 2), initial=0) / (_variance(rest, steady_terms) + _TINY)
-    bent = pull > 1 / settings.changepoint_scale
+    noise = _variance(rest, steady_terms) + _TINY
+    bent = np.abs(moments).max(axis=(1, 2), initial=0) > noise / settings.bend_scale(noise)
 
     rest, ramp_rest, moments, steady_terms = rest[bent], ramp_rest[bent], moments[bent], steady_terms[bent]
     gram = ramps[bent].mT @ ramp_rest
@@ -146,7 +152,8 @@ def _fit_bends(
     for _ in range(settings.steps):
         noise = _variance(residuals, terms)[:, None, None] + _TINY
         # A normal prior of this variance pulls on each slope change as the real prior does.
-        ridge = noise / (settings.changepoint_scale * (np.abs(bends) + bends**2) + _TINY**2)
+        prior_variance = settings.bend_scale(noise) * np.abs(bends) + settings.changepoint_scale * bends**2
+        ridge = noise / (prior_variance + _TINY**2)
         inverse = np.linalg.inv(gram + ridge * np.eye(ramps.shape[2]))
         bends = inverse @ moments
         residuals, terms = rest - ramp_rest @ bends, steady_terms + (inverse * gram).sum(axis=(1, 2))
