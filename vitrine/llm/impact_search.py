@@ -125,9 +125,11 @@ def _answer(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if block.num_rows and shard.num_rows:
         width = max(1, *(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (block, shard)))
-        ids, vectors = _matrix(shard, width)
+        (query_ids, queries), (ids, vectors) = _matrix(block, width), _matrix(shard, width)
+        if np.linalg.norm(queries, axis=1).max() * np.linalg.norm(vectors, axis=1).max() >= 2.0**63:
+            raise OverflowError("These vectors are too long for their inner products to fit in 64 bits")
         index = ImpactIndex(vectors)
-        for query_id, query in zip(*_matrix(block, width)):
+        for query_id, query in zip(query_ids, queries):
             rows, scores = index.search(query, k + 1)
             hits = np.stack([np.full(len(rows), query_id), ids[rows], scores])
             found.append(hits[:, ids[rows] != query_id][:, :k])
@@ -139,8 +141,6 @@ def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     ids, lengths = rows["vec_id"].to_numpy(), pc.list_value_length(rows["vector"]).to_numpy()
     vectors = np.zeros((len(ids), width), np.int64)
     vectors[np.arange(width) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
-    if np.square(vectors, dtype=float).sum(axis=1).max() >= 2.0**62:
-        raise OverflowError("A vector is too long for its inner products to fit in 64 bits")
     order = np.argsort(ids)
     if not run_starts(ids[order]).all():
         order = np.lexsort((*vectors.T[::-1], ids))

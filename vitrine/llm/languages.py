@@ -82,7 +82,7 @@ class LanguageIdentifier:
         """Learn from a sample, within ``bound``, of the documents that have a ``lang`` and a letter.
 
         A language that ``families`` does not name is a family of its own. Each text also lends a snippet of a
-        few words, so that the machines learn to judge short texts. More than ``MOST_MACHINES`` are refused.
+        few words, so that the machines learn from short texts too. More than ``MOST_MACHINES`` are refused.
         """
         family_of = {language: name for name, languages in families.items() for language in languages}
         texts, languages = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), bound)
