@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
-from vitrine.llm import queries, token_ids
+from vitrine.llm import packing, queries, token_ids
 from vitrine.llm.corpus import read_corpus_table
 from vitrine.llm.packing import Vocabulary, binary_lengths, cut_into_pieces, into_buckets, write_buckets
 from vitrine.llm.token_ids import TextEncoder
@@ -88,7 +88,8 @@ def test_empty_tables_and_unfit_lengths(spark):
         cut_into_pieces(documents(spark, []), queries.word_vocabulary(), longest=3_000)
 
 
-def test_the_query_covers_every_id_once(spark, regular_dir, tokenizer):
+def test_the_query_covers_every_id_once(spark, regular_dir, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "_SLICE_BYTES", 100_000)
     pieces = defaultdict(list)
     for piece in queries.packing(spark, regular_dir).orderBy("start").collect():
         pieces[piece.doc_id].append(piece)

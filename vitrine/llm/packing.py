@@ -24,7 +24,7 @@ from vitrine.operators.running import with_position
 from vitrine.scratch import store
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 5 << 20
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, longest: int = 4096
             encoded = zip(rows["doc_id"].to_pylist(), kept["encoder"].encode(rows["text"]).to_pylist())
             pieces = [piece for doc_id, ids in encoded for piece in _pieces(doc_id, ids + closing, longest)]
             yield pa.RecordBatch.from_pylist(pieces, schema)
+            # Workers are reused, and Arrow would keep the memory of its hash tables through all their later tasks.
+            pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(cut, _PIECES)
