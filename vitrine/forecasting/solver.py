@@ -3,6 +3,7 @@
 The model is the additive one of Taylor and Letham, "Forecasting at Scale" (2018). Small slope changes have a
 Laplace prior, so most of them vanish. Its tail is made heavier, so that a clear bend is neither shrunk nor smeared
 over many months. The most probable changes are found by reweighted ridge regression.
+
 Series of equal length are solved as one stack of small matrices, with a fixed number of steps and no
 randomness, so a series' fit never depends on its neighbours.
 """
