@@ -3,8 +3,8 @@
 1. Every text becomes tokens, each with a lower-case value and a shape. The shape of a number, name or unit is a
    typed placeholder, called a slot; that of any other word is its value. The shapes are the text's template.
 2. Hashed windows of the documents are joined to those of the items. Windows of values are joined too, so that a
-   change of case cannot hide a copy. A window that many templates share stands only for the first of them, so
-   common instructions don't multiply the join.
+   change of case cannot hide a copy. A window that many templates share stands for the first of them, so common
+   instructions don't multiply the join. Every other passage is found by its own rarest window.
 3. Each hit aligns an item with a place in a document, where the two are then compared token by token.
 """
 
@@ -43,6 +43,9 @@ _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 _SEGMENT_TOKENS = 512
 _MOST_FILTER_WORDS = 1 << 21
 
+# An anchor's columns, in the order that breaks ties between anchors.
+_ANCHOR = ("length", "template", "item", "item_at", "key")
+
 # In a string of 0 and 1 that marks agreeing tokens: a 1 within four in a row. Shorter runs arise by chance.
 _IN_RUN_OF_FOUR = "1(?=111)|(?<=1)1(?=11)|(?<=11)1(?=1)|(?<=111)1"
 
@@ -59,6 +62,10 @@ class Matching:
     evidence: int = 13
     shortest: int = 5
 
+    def __post_init__(self):
+        if not 0 < self.shortest <= self.window <= self.evidence:
+            raise ValueError("The lengths must be positive and in the order shortest, window, evidence")
+
 
 def with_template(rows: DataFrame) -> DataFrame:
     """Replace the column ``text`` by the ``values`` and ``shapes`` of its tokens. Any capitalised word is a name."""
@@ -92,8 +99,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
       consistent: a value is replaced alike wherever it recurs, and different names stay different.
     - ``inconsistent``: the template fits but the slots don't, so this is another question.
 
-    Null and empty texts match nothing. Equal items are reported as the one with the least id. An item
-    of many hundred tokens is matched in segments, each with a row of its own.
+    Null and empty texts match nothing. Equal items are reported as the one with the least id, and a passage that
+    several items share as at least one of them. An item of many hundred tokens is matched in segments, each with a
+    row of its own.
     """
     items = store(_items(benchmark, matching))
     alignments = store(_alignments(docs, items, matching))
@@ -181,23 +189,45 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
+def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
+    """The ``key`` of every window of values and of shapes, its place ``item_at``, and the ``passages`` that hold it.
+
+    A passage is the hash of a run that is long enough to convict, or of a whole template with its pattern.
+    """
+    length = F.col("length")
+    width = F.when(length >= matching.window, matching.window).otherwise(matching.shortest)
+    needed = F.least(length, F.lit(matching.evidence))
+    at = F.col("item_at")
+
+    def windows(tokens: str) -> DataFrame:
+        def runs(size: Column) -> Column:
+            return F.transform(F.sequence(F.lit(0), length - size), lambda n: F.xxhash64(F.slice(tokens, n + 1, size)))
+
+        first = F.greatest(at + width - needed, F.lit(0))
+        hashed = items.withColumn("passages", runs(needed))
+        placed = hashed.select("*", F.posexplode(runs(width)).alias("item_at", "key"))
+        return placed.withColumn("passages", F.slice("passages", first + 1, at - first + 1))
+
+    has_words = F.size(F.filter(F.slice("shapes", at + 1, width), _is_slot)) <= width * 0.75
+    with_whole = F.array_append("passages", F.xxhash64("template", "pattern"))
+    of_shapes = windows("shapes").where(has_words).withColumn("passages", with_whole)
+    return windows("values").union(of_shapes).select(*_ANCHOR, "pattern", "passages")
+
+
 def _anchors(items: DataFrame, matching: Matching) -> DataFrame:
-    """For each window ``key``, the ``item`` that it stands for and its place there: one per pattern of slots."""
-    width = F.when(F.col("length") >= matching.window, matching.window).otherwise(matching.shortest)
-
-    def keys(at: Column) -> Column:
-        shapes, values = (F.slice(tokens, at + 1, width) for tokens in ("shapes", "values"))
-        has_words = F.size(F.filter(shapes, _is_slot)) <= width * 0.75
-        return F.array_compact(F.array(F.xxhash64(values), F.when(has_words, F.xxhash64(shapes))))
-
-    about = ["item", "template", "pattern", "length"]
-    every_window = F.transform(F.sequence(F.lit(0), F.col("length") - width), keys)
-    windows = items.select(*about, F.posexplode(every_window).alias("item_at", "keys"))
-    windows = windows.select(*about, "item_at", F.explode("keys").alias("key"))
-    owners = windows.groupBy("key").agg(F.min_by("template", F.struct("length", "template")).alias("template"))
-    owned = lookup_join(windows, owners, ["key", "template"], "left_semi")
-    first = owned.groupBy("key", "pattern").agg(F.min(F.struct("item", "item_at", "length")).alias("first"))
-    return first.select("key", "first.*")
+    """For each window ``key``, the items that it stands for and its place in them.
+
+    These are its shortest template, once per pattern of slots, and one item for each passage that has no rarer window.
+    """
+    windows = store(_item_windows(items, matching))
+    keys = windows.groupBy("key").agg(
+        F.min_by("template", F.struct("length", "template")).alias("owner"), F.count("*").alias("uses")
+    )
+    counted = lookup_join(windows, keys, ["key"], "inner")
+    rarest = F.min(F.struct("uses", *_ANCHOR)).alias("rarest")
+    of_owners = counted.where(F.col("template") == F.col("owner")).groupBy("key", "pattern").agg(rarest)
+    of_passages = counted.withColumn("passage", F.explode("passages")).groupBy("passage").agg(rarest)
+    return of_owners.select("rarest.*").union(of_passages.select("rarest.*")).select(*_ANCHOR).distinct()
 
 
 def _alignments(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
