@@ -4,6 +4,8 @@ A word is a run of anything but space, tab, line feed, vertical tab, form feed a
 """
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
 # 2^64 divided by the golden ratio: an odd multiplier that spreads small differences over all high bits.
@@ -15,19 +17,30 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxh3_64_digest, text.split())), "<u8")
 
 
-def wide_word_hashes(text: bytes) -> np.ndarray:
-    """One row of two 64-bit hashes per word."""
-    return np.frombuffer(b"".join(map(xxh3_128_digest, text.split())), "<u8").reshape(-1, 2)
+def wide_word_hashes(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """One row of two 64-bit hashes for each word of all ``texts``, and the number of the text that it stands in.
+
+    Each distinct word is hashed once.
+    """
+    parts = pc.ascii_split_whitespace(texts.view(pa.string()))
+    coded = parts.flatten().dictionary_encode()
+    hashes = np.frombuffer(b"".join(map(xxh3_128_digest, coded.dictionary.view(pa.binary()).to_numpy(False))), "<u8")
+    # White space at either end of a text leaves an empty part.
+    is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
+    owners = pc.list_parent_indices(parts).to_numpy()
+    return hashes.reshape(-1, 2).take(coded.indices.to_numpy()[is_word], axis=0), owners[is_word]
 
 
 def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every run of ``width`` consecutive rows of ``symbols``; none if there are fewer rows."""
-    count = max(len(symbols) - width + 1, 0)
-    hashes = np.full((count, *symbols.shape[1:]), width, np.uint64) * MULTIPLIER
-    for shift in range(width):
-        hashes ^= hashes >> 29
-        hashes += symbols[shift : shift + count]
-        hashes *= MULTIPLIER
+    """A hash of every run of ``width`` consecutive ``symbols``; none if there are fewer.
+
+    Each step joins two shorter runs, so the work grows with the logarithm of the width.
+    """
+    hashes, covered = (symbols + np.uint64(width << 32)) * MULTIPLIER, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        left, right = hashes[:-step], hashes[step:]
+        hashes, covered = (left ^ (left >> 29)) * MULTIPLIER + right, covered + step
     return hashes
 
 

@@ -64,28 +64,34 @@ def merged_estimates(increments: np.ndarray) -> np.ndarray:
 
 
 class _Windows:
-    """The distinct windows of a block in hash order, and which of them starts at each word of each document."""
+    """The windows of a block in hash order, less those of rows without an id.
+
+    ``high`` and ``low`` are the fingerprints of the distinct ones. ``places``, among all words of the block, and
+    ``doc_ids`` have an entry for every occurrence, and ``starts`` tells where each window's occurrences begin.
+    """
 
     def __init__(self, block: Block, width: int):
-        texts = (text if doc_id.is_valid else b"" for doc_id, text in zip(block.doc_ids, block.texts()))
-        per_document = [window_hashes(wide_word_hashes(text), width) for text in texts]
-        self.per_document = np.array([len(hashes) for hashes in per_document])
-        self.doc_ids = np.repeat(block.doc_ids.fill_null(0).to_numpy(), self.per_document)
-
-        high, low = np.concatenate(per_document).T
-        order = np.argsort(high)
-        is_new = run_starts(high[order], low[order])
-        starts = np.flatnonzero(is_new)
-        self.high, self.low = high[order[starts]], low[order[starts]]
-        self.first_doc = np.minimum.reduceat(self.doc_ids[order], starts)
-        self.in_two_docs = np.maximum.reduceat(self.doc_ids[order], starts) > self.first_doc
-        self.at_word = np.empty(len(order), np.intp)
-        self.at_word[order] = np.cumsum(is_new) - 1
+        words, owners = wide_word_hashes(block.rows["text"].combine_chunks())
+        high, low = (window_hashes(half, width) for half in words.T)
+        self.word_counts = np.bincount(owners, minlength=block.rows.num_rows)
+
+        begins_in, ends_in = owners[: len(high)], owners[width - 1 :]
+        places = np.flatnonzero((begins_in == ends_in) & block.doc_ids.is_valid().to_numpy()[begins_in])
+        self.places = places[np.argsort(high[places])]
+        self.doc_ids = block.doc_ids.fill_null(0).to_numpy()[owners[self.places]]
+        high, low = high[self.places], low[self.places]
+        self.starts = np.flatnonzero(run_starts(high, low))
+        self.high, self.low = high[self.starts], low[self.starts]
+        self.first_doc = np.minimum.reduceat(self.doc_ids, self.starts)
+
+    def per_occurrence(self, values: np.ndarray) -> np.ndarray:
+        return np.repeat(values, np.diff(self.starts, append=len(self.places)))
 
 
 def _sketch(width: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
     windows = _Windows(block, width)
-    return windows.high, np.rec.fromarrays([windows.low, 1 + windows.in_two_docs], dtype=INCREMENT)
+    in_two_docs = np.maximum.reduceat(windows.doc_ids, windows.starts) > windows.first_doc
+    return windows.high, np.rec.fromarrays([windows.low, 1 + in_two_docs], dtype=INCREMENT)
 
 
 def _claims(width: int, block: Block, estimates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,9 +114,11 @@ def _cut(width: int, block: Block, estimates: np.ndarray, outranked: np.ndarray)
     windows = _Windows(block, width)
     taken = np.zeros(len(estimates), bool)
     taken[estimates > 1] = outranked
-    is_repeat = taken[windows.at_word] | (windows.first_doc[windows.at_word] < windows.doc_ids)
+    is_repeat = windows.per_occurrence(taken) | (windows.per_occurrence(windows.first_doc) < windows.doc_ids)
+    starts_repeat = np.zeros(windows.word_counts.sum(), bool)
+    starts_repeat[windows.places[is_repeat]] = True
 
-    per_document = np.split(is_repeat, np.cumsum(windows.per_document)[:-1])
+    per_document = np.split(starts_repeat, np.cumsum(windows.word_counts)[:-1])
     word_counts, removed_counts, spans, texts = zip(*map(partial(_cut_text, width), block.texts(), per_document))
     return pa.table(
         {
@@ -127,7 +135,7 @@ def _cut_text(width: int, text: bytes, starts_repeat: np.ndarray) -> tuple[int,
     words = text.split()
     if not starts_repeat.any():
         return len(words), 0, [], b" ".join(words)
-    covered = np.convolve(starts_repeat, np.ones(width, bool))
+    covered = np.convolve(starts_repeat, np.ones(width, bool))[: len(words)]
     edges = np.flatnonzero(np.diff(covered, prepend=False, append=False)).tolist()
     kept = b" ".join(compress(words, (~covered).tolist()))
     return len(words), int(covered.sum()), list(zip(edges[::2], edges[1::2])), kept
