@@ -6,11 +6,13 @@
    change of case cannot hide a copy. A window that many templates share stands for the first of them, so common
    instructions don't multiply the join. Every other passage is found by its own rarest window.
 3. Each hit aligns an item with a place in a document, where the two are then compared token by token.
+4. Where a shared window is part of no leak found so far, the place is compared with every other item that holds the
+   window. So the choice made in step 2 saves work, but never decides that a document is clean.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import sub_array
@@ -43,6 +45,9 @@ _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 _SEGMENT_TOKENS = 512
 _MOST_FILTER_WORDS = 1 << 21
 
+# A document that must be compared with very many items gets several rows of this many places.
+_PLACES_PER_ROW = 4096
+
 # An anchor's columns, in the order that breaks ties between anchors.
 _ANCHOR = ("length", "template", "item", "item_at", "key")
 
@@ -104,26 +109,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     row of its own.
     """
     items = store(_items(benchmark, matching))
-    alignments = store(_alignments(docs, items, matching))
-
-    suspects = broadcast_if_small(alignments.select(*ROW_KEY))
-    texts = lookup_join(keyed(docs).drop("row"), suspects, ROW_KEY, "left_semi", match_nulls=True)
-    placed = lookup_join(texts.dropDuplicates(list(ROW_KEY)), alignments, ROW_KEY, "inner", match_nulls=True)
-
-    def aligned(tokens: str) -> Column:
-        offset = F.col("offset")
-        before_text = F.greatest(-offset, F.lit(0))
-        within = F.slice(tokens, offset + before_text + 1, F.col("length") - before_text)
-        return F.concat(F.array_repeat(F.lit(""), before_text), within)
-
-    excerpts = (
-        with_template(placed)
-        .select("*", F.inline("places"))
-        .select(*ROW_KEY, "item", "offset", aligned("shapes").alias("new_shape"), aligned("values").alias("new"))
-    )
-    originals = items.withColumnsRenamed({"shapes": "shape", "values": "old"})
-    judged = store(_judged(lookup_join(excerpts, originals, ["item"], "inner"), matching))
-    return judged.where(F.col("verdict").isNotNull())
+    windows = store(_item_windows(items, matching))
+    alignments = store(_alignments(docs, items, store(_anchors(windows)), matching))
+    judged = store(_compared(docs, items, alignments.drop("shared_hits"), matching))
+    remaining = store(_remaining_alignments(alignments, judged, windows))
+    if not remaining.isEmpty():
+        judged = judged.union(store(_compared(docs, items, remaining, matching).where(F.col("verdict").isNotNull())))
+    offset = (F.col("offset") - F.col("segment_start")).alias("offset")
+    found = judged.where(F.col("verdict").isNotNull())
+    return found.select(*ROW_KEY, "item_id", offset, "matched_tokens", "changed_slots", "verdict")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -214,24 +208,28 @@ def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
     return windows("values").union(of_shapes).select(*_ANCHOR, "pattern", "passages")
 
 
-def _anchors(items: DataFrame, matching: Matching) -> DataFrame:
-    """For each window ``key``, the items that it stands for and its place in them.
+def _anchors(windows: DataFrame) -> DataFrame:
+    """For each window ``key``, the items that it stands for, its place in them, and whether it ``is_shared``.
 
     These are its shortest template, once per pattern of slots, and one item for each passage that has no rarer window.
     """
-    windows = store(_item_windows(items, matching))
     keys = windows.groupBy("key").agg(
-        F.min_by("template", F.struct("length", "template")).alias("owner"), F.count("*").alias("uses")
+        F.min_by("template", F.struct("length", "template")).alias("owner"),
+        F.count("*").alias("uses"),
+        (F.min(F.struct("item", "item_at")) != F.max(F.struct("item", "item_at"))).alias("is_shared"),
     )
     counted = lookup_join(windows, keys, ["key"], "inner")
-    rarest = F.min(F.struct("uses", *_ANCHOR)).alias("rarest")
+    rarest = F.min(F.struct("uses", *_ANCHOR, "is_shared")).alias("rarest")
     of_owners = counted.where(F.col("template") == F.col("owner")).groupBy("key", "pattern").agg(rarest)
     of_passages = counted.withColumn("passage", F.explode("passages")).groupBy("passage").agg(rarest)
-    return of_owners.select("rarest.*").union(of_passages.select("rarest.*")).select(*_ANCHOR).distinct()
+    return of_owners.select("rarest.*").union(of_passages.select("rarest.*")).drop("uses").distinct()
 
 
-def _alignments(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """For each document with a hit, the ``places`` to compare: ``item``, ``offset`` and ``length``."""
+def _alignments(docs: DataFrame, items: DataFrame, anchors: DataFrame, matching: Matching) -> DataFrame:
+    """For each document with a hit, the ``places`` to compare: ``item``, ``offset`` and ``length``.
+
+    Its ``shared_hits`` are the position ``at`` and the ``key`` of each window that the items hold more than once.
+    """
     has_short_items = not items.where(F.col("length") < matching.window).isEmpty()
     widths = (matching.window, matching.shortest) if has_short_items else (matching.window,)
     keys = F.array(*[_window_hash(tokens, width) for tokens in ("shapes", "values") for width in widths])
@@ -239,9 +237,28 @@ def _alignments(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFr
     texts = with_template(keyed(docs).drop("row"))
     positions = texts.select("*", F.explode(F.sequence(F.lit(0), F.size("values"))).alias("at"))
     windows = positions.select(*ROW_KEY, "at", keys.alias("keys")).withColumn("key", F.explode_outer("keys"))
-    hits = _hits(windows.drop("keys"), store(_anchors(items, matching)))
+    hits = _hits(windows.drop("keys"), anchors)
     place = F.struct("item", (F.col("at") - F.col("item_at")).alias("offset"), "length")
-    return hits.groupBy(*ROW_KEY).agg(F.collect_set(place).alias("places"))
+    shared = F.when(F.col("is_shared"), F.struct("at", "key"))
+    return hits.groupBy(*ROW_KEY).agg(F.collect_set(place).alias("places"), F.collect_set(shared).alias("shared_hits"))
+
+
+def _remaining_alignments(alignments: DataFrame, judged: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``places`` not ``judged`` yet, of all items that hold a shared hit which is not part of a leak."""
+    holders = windows.select("key", "item", "item_at", "length").distinct()
+    hit, alignment = [*ROW_KEY, "at", "key"], [*ROW_KEY, "item", "offset"]
+
+    leaks = judged.where(F.col("verdict") != INCONSISTENT).select(*alignment)
+    settled = lookup_join(leaks, holders, ["item"], "inner").withColumn("at", F.col("offset") + F.col("item_at"))
+    shared = alignments.select(*ROW_KEY, F.inline("shared_hits"))
+    unsettled = lookup_join(shared, settled.select(*hit), hit, "left_anti", match_nulls=True)
+
+    held = lookup_join(unsettled, holders, ["key"], "inner").withColumn("offset", F.col("at") - F.col("item_at"))
+    places = held.select(*alignment, "length").distinct()
+    untried = lookup_join(places, judged.select(*alignment), alignment, "left_anti", match_nulls=True)
+    number = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("item", "offset"))
+    batches = untried.withColumn("batch", F.ceil(number / _PLACES_PER_ROW)).groupBy(*ROW_KEY, "batch")
+    return batches.agg(F.collect_list(F.struct("item", "offset", "length")).alias("places")).drop("batch")
 
 
 def _hits(windows: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -256,6 +273,27 @@ def _hits(windows: DataFrame, anchors: DataFrame) -> DataFrame:
     return probed.where(F.col("set_bits").bitwiseAND(bits) == bits).join(anchors, "key")
 
 
+def _compared(docs: DataFrame, items: DataFrame, alignments: DataFrame, matching: Matching) -> DataFrame:
+    """One judged row for each of the ``places`` of ``alignments``."""
+    suspects = broadcast_if_small(alignments.select(*ROW_KEY))
+    texts = lookup_join(keyed(docs).drop("row"), suspects, ROW_KEY, "left_semi", match_nulls=True)
+    placed = lookup_join(texts.dropDuplicates(list(ROW_KEY)), alignments, ROW_KEY, "inner", match_nulls=True)
+
+    def aligned(tokens: str) -> Column:
+        offset = F.col("offset")
+        before_text = F.greatest(-offset, F.lit(0))
+        within = F.slice(tokens, offset + before_text + 1, F.col("length") - before_text)
+        return F.concat(F.array_repeat(F.lit(""), before_text), within)
+
+    excerpts = (
+        with_template(placed)
+        .select("*", F.inline("places"))
+        .select(*ROW_KEY, "item", "offset", aligned("shapes").alias("new_shape"), aligned("values").alias("new"))
+    )
+    originals = items.withColumnsRenamed({"shapes": "shape", "values": "old"})
+    return _judged(lookup_join(excerpts, originals, ["item"], "inner"), matching)
+
+
 def _judged(alignments: DataFrame, matching: Matching) -> DataFrame:
     """Compare the item's ``shape`` and ``old`` values with the document's. Too little agreement gets no verdict."""
 
@@ -276,7 +314,9 @@ def _judged(alignments: DataFrame, matching: Matching) -> DataFrame:
     return matched.select(
         *ROW_KEY,
         "item_id",
-        (F.col("offset") - F.col("segment_start")).alias("offset"),
+        "item",
+        "segment_start",
+        "offset",
         count.alias("matched_tokens"),
         changed.alias("changed_slots"),
         F.when(is_verbatim, VERBATIM).when(follows, by_slots).alias("verdict"),
