@@ -38,7 +38,12 @@ _REGULAR_UNITS = """
 _OTHER_UNITS = "mm cm m km ft foot feet inch inches mph mg g kg oz ml l sec min h hr yen percent $ € £ ¥ % °".split()
 UNITS = [*_REGULAR_UNITS, *(f"{unit}s" for unit in _REGULAR_UNITS), *_OTHER_UNITS]
 
-_TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[$€£¥%°]"
+# In scripts that put no spaces between words, each letter with its marks is a token.
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar".split())
+_UNSPACED_LETTER = rf"[\p{{L}}&&[{_UNSPACED}ーｰ]]"
+# Latin letters come first only because looking up a script is slow.
+_WORD = rf"(?:[a-zA-Z]++|(?=[\p{{L}}\p{{M}}])(?!{_UNSPACED_LETTER}).)++"
+_TOKEN = "|".join([_WORD, _UNSPACED_LETTER + r"\p{M}*+", r"\p{N}++(?:[.,]\p{N}++)*+", "[$€£¥%°]"])
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 
 # A long item is compared in overlapping segments, which bounds the work for one alignment.
@@ -60,7 +65,7 @@ class Matching:
     """Lengths in tokens: of a joined ``window``, of the ``evidence`` that convicts, and of the ``shortest`` item.
 
     An item shorter than ``evidence`` must match whole. One shorter than ``shortest`` is too common a phrase to tell
-    anything, and is not looked for.
+    anything, and is not looked for. In scripts without spaces, such as Chinese and Thai, a token is a letter.
     """
 
     window: int = 8
