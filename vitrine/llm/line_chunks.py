@@ -1,7 +1,10 @@
 """Removing repeated runs of lines, found by content-defined chunking.
 
 A rolling hash runs over the hashes of a document's lines, and a chunk ends wherever it is at a local minimum. Such
-a boundary depends only on the few lines around it, so a block of lines is cut alike wherever it has been pasted.
+a boundary depends only on the few lines around it, so the inside of a long block is cut alike wherever it has been
+pasted. Its edges depend on its neighbours: by default four lines decide a boundary, and a repeated block of five
+lines or fewer between different neighbours mostly stays whole.
+
 Chunks are first grouped by hash, without their text. Only those whose hash repeats are then compared byte by byte.
 """
 
