@@ -1,5 +1,6 @@
 import textwrap
 from collections import defaultdict
+from importlib.resources import files
 
 from pyspark.sql import functions as F
 
@@ -42,7 +43,8 @@ def test_changed_partial_and_negated_texts_do_not_match(spark):
 
 
 def test_spans_point_at_the_licences_inside_a_long_document(spark):
-    notice, header = "// Released under the MIT licence!", full_text("Apache-2.0").strip()
+    notice = "// Released under the MIT licence!"
+    header = (files("vitrine.llm") / "licence_texts" / "Apache-2.0.txt").read_text(encoding="utf-8").strip()
     text = f"🙂 é\n{notice}\n{prose(1, 80_000)}\n{header}\nint main() {{}}"
     found = rows_of(find_licences(documents(spark, [(1, text)])), "start", "end", "licence", "is_whole_text")
     assert [(text[start:end], *rest) for start, end, *rest in found] == [
@@ -51,6 +53,25 @@ def test_spans_point_at_the_licences_inside_a_long_document(spark):
     ]
 
 
+def test_whole_licence_files_are_recognised(spark):
+    clauses = {
+        "Apache-2.0": "Grant of Patent License",
+        "CC-BY-SA-4.0": "Sui Generis Database Rights",
+        "CC0-1.0": "Public License Fallback",
+        "GPL-2.0": "How to Apply These Terms to Your New Programs",
+        "GPL-3.0": "Conveying Non-Source Forms",
+        "LGPL-2.1": "How to Apply These Terms to Your New Libraries",
+        "LGPL-3.0": "Combined Libraries",
+        "MPL-2.0": "Inability to Comply Due to Statute or Regulation",
+        "Unlicense": "free and unencumbered software",
+    }
+    assert [licence for licence, clause in clauses.items() if clause not in full_text(licence)] == []
+    docs = documents(spark, enumerate(textwrap.indent(full_text(licence), "# ") for licence in clauses))
+    found = find_licences(docs)
+    assert rows_of(found.where("is_whole_text"), "doc_id", "licence") == list(enumerate(clauses))
+    assert rows_of(found.select("doc_id", "licence").distinct()) == list(enumerate(clauses))
+
+
 def test_a_catalogue_of_ones_own(spark):
     docs = documents(spark, [(1, "For internal\nuse ONLY"), (2, "License: MIT")])
     known = [KnownText("LicenseRef-Internal", "For internal use only."), KnownText("Nothing", "...")]

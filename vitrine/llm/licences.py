@@ -110,9 +110,14 @@ class _Line(NamedTuple):
 
 
 def standard_texts() -> list[KnownText]:
-    """The full texts and file headers in ``licence_texts``, and the usual one-line notices."""
-    folder = files(__package__) / "licence_texts"
-    known = [KnownText(path.name.removesuffix(".txt"), path.read_text(encoding="utf-8")) for path in folder.iterdir()]
+    """The full texts and file headers in ``licence_texts``, and the usual one-line notices.
+
+    A file is named by its SPDX identifier. An underscore and a word follow if the licence has a file already.
+    """
+    known = [
+        KnownText(path.name.removesuffix(".txt").partition("_")[0], path.read_text(encoding="utf-8"))
+        for path in (files(__package__) / "licence_texts").iterdir()
+    ]
     for licence, names in LICENCE_NAMES.items():
         articles = ("", "the", "a") if licence.startswith("CC") else ("", "the")
         wordings = product(NOTICE_OPENINGS, articles, (licence, *names), ("", "License"))
@@ -131,8 +136,12 @@ def find_licences(docs: DataFrame, known: Sequence[KnownText] | None = None) ->
     Returns ``doc_id``, ``licence``, the SHA-256 ``digest``, ``start`` and ``end`` in code points (end exclusive)
     and ``is_whole_text``. Null and empty texts hold none, and each repeated row is reported. Other columns are
     ignored, and an empty table gives no rows. Only digests leave the scan; texts are never shuffled.
+
+    A sample notice that a full text quotes, as the GPL does in its appendix, is part of that text and gets no row.
     """
-    canonical = {(canonical_text(text), licence) for licence, text in (standard_texts() if known is None else known)}
+    known = standard_texts() if known is None else known
+    canonical = {(canonical_text(text), licence) for licence, text in known}
+    enclosing = {_digest(canonical_text(text)) for _, text in known if "\n" in text}
     entries = sorted((_digest(text), licence) for text, licence in canonical if text)
     catalogue = docs.sparkSession.createDataFrame(entries, "digest string, licence string")
 
@@ -140,7 +149,7 @@ def find_licences(docs: DataFrame, known: Sequence[KnownText] | None = None) ->
     lengths = defaultdict(set)
     for text, _ in canonical:
         lengths[text[:opening]].add(len(text))
-    passages = per_text(partial(_passage_digests, opening, dict(lengths)), _PASSAGES)
+    passages = per_text(partial(_passage_digests, opening, dict(lengths), enclosing), _PASSAGES)
     digests = docs.select("doc_id", passages.alias("passages")).select("doc_id", F.inline_outer("passages"))
     found = digests.join(broadcast_if_small(catalogue), "digest")
     return found.select("doc_id", "licence", "digest", "start", "end", "is_whole_text")
@@ -181,18 +190,26 @@ def _digest(canonical: str) -> str:
     return hashlib.sha256(canonical.encode()).hexdigest()
 
 
-def _passage_digests(opening: int, lengths: Mapping[str, set[int]], raw: bytes) -> list[tuple[str, int, int, bool]]:
-    """Digests of the runs of lines that have the first ``opening`` characters and the length of some known text."""
+def _passage_digests(
+    opening: int, lengths: Mapping[str, set[int]], enclosing: set[str], raw: bytes
+) -> list[tuple[str, int, int, bool]]:
+    """Digests of the runs of lines that have the first ``opening`` characters and the length of some known text.
+
+    Runs within one that has an ``enclosing`` digest are left out.
+    """
     lines = list(_counted_lines(raw.decode(errors="replace")))
     whole = "".join(line.canonical for line in lines)
     edges = [0, *accumulate(len(line.canonical) for line in lines)]
-    passages = []
+    passages, enclosed = [], 0
     for first, begin in enumerate(edges[:-1]):
         fitting = lengths.get(whole[begin : begin + opening])
         if not fitting:
             continue
-        for after in range(first + 1, bisect_right(edges, begin + max(fitting))):
-            if edges[after] - begin in fitting:
+        for after in reversed(range(first + 1, bisect_right(edges, begin + max(fitting)))):
+            if after > enclosed and edges[after] - begin in fitting:
                 passage = whole[begin : edges[after]]
-                passages.append((_digest(passage), lines[first].start, lines[after - 1].end, passage == whole))
+                digest = _digest(passage)
+                passages.append((digest, lines[first].start, lines[after - 1].end, passage == whole))
+                if digest in enclosing:
+                    enclosed = after
     return passages
