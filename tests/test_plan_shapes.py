@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from vitrine.analytics import integrity, products, revenue
 from vitrine.forecasting import model, series
-from vitrine.market import listings, marketplace
+from vitrine.market import comparison, listings, marketplace
+from vitrine.operators import joins
 from vitrine.scratch import materialize
 from vitrine.shop import catalogue, customers, orders, recovery, sales_fact
 from vitrine.sources import api, csv_exports
@@ -64,6 +65,18 @@ def test_the_product_dimension_scans_each_input_once(read, plan_of, monkeypatch)
     assert not [name for name in used if re.search("Python|Arrow|Window|Cartesian|Broadcast", name)]
 
 
+@pytest.mark.parametrize("few_keys, broadcasts", [(joins.BROADCAST_KEYS, 4), (-1, 0)])
+def test_title_matching_broadcasts_only_counted_lookups(read, plan_of, configure, monkeypatch, few_keys, broadcasts):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    shop, prices, plans = read("shop_products"), listings.price_fact(read("competitor_listings")), []
+    checkpoint = type(shop).checkpoint
+    monkeypatch.setattr(type(shop), "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", few_keys)
+    plans.append(plan_of(comparison.product_matches(shop, prices)))
+    sent = re.findall(r"^\(\d+\) BroadcastExchange\nInput .*", "".join(plans), re.MULTILINE)
+    assert len(sent) == broadcasts and all(re.search("uses#|_salts#", columns) for columns in sent)
+
+
 def test_monthly_revenue_scans_the_fact_once(read, plan_of):
     assert operators(plan_of(revenue.revenue_by_month(read("order_facts")))).count("Scan") == 1
 

@@ -9,7 +9,7 @@ from vitrine.functions.dates import month_start
 from vitrine.functions.numbers import or_zero, ratio
 from vitrine.functions.text import word_set
 from vitrine.market.listings import category_prices
-from vitrine.operators.joins import lookup_join
+from vitrine.operators.joins import lookup_join, shuffled
 from vitrine.operators.picking import first_per_key
 from vitrine.operators.running import exact_medians
 from vitrine.operators.similarity import best_matches
@@ -79,4 +79,4 @@ def product_matches(
     listings = materialize(first_per_key(titled, ["words"], "line_no"))
     matches = best_matches(probes, listings.select(F.col("line_no").alias("id"), "words"), threshold)
     best = matches.withColumnsRenamed({"probe": "nome", "target": "line_no"})
-    return best.join(listings, "line_no").select("nome", "line_no", "title", "price_brl", "similarity")
+    return best.join(shuffled(listings), "line_no").select("nome", "line_no", "title", "price_brl", "similarity")

@@ -43,6 +43,15 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Make the next join of ``rows`` shuffle both sides, unless the other one is marked for broadcast.
+
+    Spark sizes exploded and checkpointed rows by the compressed files they came from. It may thus take a side of
+    any size for a small one, and collect it on the driver.
+    """
+    return rows.hint("merge")
+
+
 class Salting:
     """Spreads the keys on which a join multiplies rows.
 
@@ -56,7 +65,7 @@ class Salting:
         wanted = F.ceil(F.col("rows").cast("double") * F.col("matches") / ROWS_PER_SALT)
         salts = materialize(counts.select(key, F.least(wanted, "rows", F.lit(4 * self._tasks)).alias("_salts")))
         key_count, self._salted_keys = salts.agg(F.count("*"), F.count_if(F.col("_salts") > 1)).first()
-        self._salts = F.broadcast(salts) if key_count <= BROADCAST_KEYS else salts
+        self._salts = F.broadcast(salts) if key_count <= BROADCAST_KEYS else shuffled(salts)
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is null or not among the counted ones."""
@@ -75,12 +84,16 @@ class Salting:
         return lookup_join(rows, self._salts, [self._key], how).withColumn(SALT, every_salt).drop("_salts")
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """An inner many-to-many join in which no key's output comes from one task. ``left`` has ``spread_by``."""
+def salted_join(left: DataFrame, right: DataFrame, key: str, spread_by: str, shuffle: bool = False) -> DataFrame:
+    """An inner many-to-many join in which no key's output comes from one task. ``left`` has ``spread_by``.
+
+    With ``shuffle``, neither side is broadcast however small Spark takes it to be.
+    """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False))).dropna()
     counts = sides.groupBy(key).agg(F.count_if("is_left").alias("rows"), F.count_if(~F.col("is_left")).alias("matches"))
     salting = Salting(counts.where(F.col("rows").cast("double") * F.col("matches") > ROWS_PER_SALT), key)
-    return salting.spread(left, spread_by, "left").join(salting.copy(right, "left"), [key, SALT]).drop(SALT)
+    copies = salting.copy(right, "left")
+    return salting.spread(left, spread_by, "left").join(shuffled(copies) if shuffle else copies, [key, SALT]).drop(SALT)
 
 
 def without_recent_keys(

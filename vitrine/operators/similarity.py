@@ -8,6 +8,8 @@ Short cores are not compared pairwise at all. A good match shares one of a few s
 all targets that hold a given subset only the smallest, then earliest, can be the best. Long cores have too many
 subsets. They meet on triples of words from an extended prefix, which is as exact as the prefix filter of Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection" (2008), but far more selective than single words.
+
+Sets and their words are always joined by shuffle. Only lookups that a count shows to be small are broadcast.
 """
 
 from fractions import Fraction
@@ -15,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import lookup_join, salted_join
+from vitrine.operators.joins import broadcast_if_small, lookup_join, salted_join, shuffled
 from vitrine.scratch import materialize, materialize_all
 
 RARE_WORD_USES = 64
@@ -39,6 +41,7 @@ def best_matches(
     if not 0 < threshold <= 1:
         raise ValueError("The similarity threshold must lie above 0 and not above 1")
     vocabulary = materialize(_shared_vocabulary(probes, targets).withColumn("rare", F.col("uses") <= rare_word_uses))
+    vocabulary = broadcast_if_small(vocabulary)
     probes, targets = materialize_all(*[_profiles(side, vocabulary, threshold) for side in (probes, targets)])
     through_rare_words = _through_prefixes(probes, targets, threshold, F.col("rare_words"))
     return _best(through_rare_words.unionByName(_through_cores(probes, targets, threshold, short_core)))
@@ -58,7 +61,7 @@ def _profiles(sets: DataFrame, vocabulary: DataFrame, threshold: Fraction) -> Da
     words = sets.select("id", F.array_size("words").alias("size"), F.explode("words").alias("word"))
     by_rarity = F.sort_array(F.collect_list(F.struct("uses", "word")))["word"]
     return _able_to_match(
-        lookup_join(words, vocabulary, ["word"], "inner")
+        lookup_join(shuffled(words), vocabulary, ["word"], "inner")
         .groupBy("id", "size")
         .agg(by_rarity.alias("usable"), F.count_if("rare").cast("int").alias("rare_words"))
         .withColumn("needed", _share_of(F.col("size"), threshold))
@@ -103,15 +106,17 @@ def _through_cores(probes: DataFrame, targets: DataFrame, threshold: Fraction, s
             _through_long_cores(probe_cores, target_cores, threshold)
         )
     )
-    matched_cores = probe_cores.withColumnRenamed("id", "probe").join(core_matches, "probe").drop("probe")
-    return lookup_join(probes, matched_cores, core, "inner").select(F.col("id").alias("probe"), "target", "similarity")
+    matched_cores = probe_cores.withColumnRenamed("id", "probe").join(shuffled(core_matches), "probe").drop("probe")
+    matched = lookup_join(probes, shuffled(matched_cores), core, "inner")
+    return matched.select(F.col("id").alias("probe"), "target", "similarity")
 
 
 def _through_subsets(probes: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
     """One candidate per probe subset. The subset bounds the overlap from below, exactly for the best match."""
     champion = F.min(F.struct(F.col("size").alias("target_size"), F.col("id").alias("target")))
     champions = _subsets(targets).groupBy("subset").agg(champion.alias("champion")).select("subset", "champion.*")
-    pairs = lookup_join(_subsets(probes).toDF("probe", "probe_size", "subset"), champions, ["subset"], "inner")
+    probe_subsets = _subsets(probes).toDF("probe", "probe_size", "subset")
+    pairs = lookup_join(probe_subsets, shuffled(champions), ["subset"], "inner")
     return _similar(pairs, F.array_size("subset"), threshold)
 
 
@@ -130,7 +135,7 @@ def _through_long_cores(probes: DataFrame, targets: DataFrame, threshold: Fracti
 
     pairs = signature_matches(probes, targets).distinct()
     for cores, side in ((probes, "probe"), (targets, "target")):
-        pairs = lookup_join(pairs, words(cores, side), [side], "inner")
+        pairs = lookup_join(pairs, shuffled(words(cores, side)), [side], "inner")
     by_triples = _similar(pairs, F.array_size(F.array_intersect("probe_words", "target_words")), threshold)
 
     # Under a low threshold a match may rest on fewer than three words.
@@ -150,7 +155,8 @@ def signature_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
     probe_signatures = signatures(probes, "probe", F.array("is_long"))
     target_signatures = signatures(targets, "target", F.array_distinct(F.array(F.lit(True), ~F.col("is_long"))))
-    return salted_join(probe_signatures, target_signatures, "signature", spread_by="probe").drop("signature")
+    matches = salted_join(probe_signatures, target_signatures, "signature", spread_by="probe", shuffle=True)
+    return matches.drop("signature")
 
 
 def _triples(cores: DataFrame) -> DataFrame:
@@ -187,7 +193,7 @@ def _triples(cores: DataFrame) -> DataFrame:
 
 def _through_prefixes(probes: DataFrame, targets: DataFrame, threshold: Fraction, leading: Column) -> DataFrame:
     """The similar pairs whose rarest shared word is among the ``leading`` words of each."""
-    pairs = _prefix_words(probes, "probe", leading).join(_prefix_words(targets, "target", leading), "word")
+    pairs = _prefix_words(probes, "probe", leading).join(shuffled(_prefix_words(targets, "target", leading)), "word")
     enough_words_left = pairs.where(F.least("probe_left", "target_left") >= _overlap_needed(threshold))
     return _similar(enough_words_left, F.array_size(F.array_intersect("probe_words", "target_words")), threshold)
 
