@@ -1,6 +1,7 @@
 """General operators against brute force, with their inputs spread over several tasks."""
 
 import random
+import re
 import statistics
 from collections import Counter
 from fractions import Fraction
@@ -11,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
-from vitrine.operators import columns, components, picking, running, similarity
+from vitrine.operators import columns, components, cubes, picking, running, similarity
 from vitrine.operators.cubes import cube_with_distinct_count
 from vitrine.operators.joins import lookup_join, without_recent_keys
 from vitrine.operators.pairs import recurring_pairs
@@ -103,6 +104,20 @@ def test_the_cube_equals_the_built_in_one(spark, dimensions):
     assert rows_of(cube, *dimensions, "grouping_id", "distinct", "rows") == rows_of(wanted)
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_a_larger_cube_gets_more_tasks_instead_of_larger_ones(spark, monkeypatch, capsys, tasks_per_core):
+    monkeypatch.setattr(cubes, "ROWS_PER_TASK", 100)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * tasks, numPartitions=5).selectExpr("id % 3 AS a", "id % 7 AS b", "id % 2 * id AS value")
+    cube = cube_with_distinct_count(rows, "ab", "value", {"rows": F.lit(1)})
+    cube.explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"hashpartitioning\(value#.*, (\d+)\)", plan) == [str(tasks)] * 2
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    wanted = rows.cube("a", "b").agg(F.grouping_id(), F.count_distinct("value"), F.count("*"))
+    assert rows_of(cube, "a", "b", "grouping_id", "distinct", "rows") == rows_of(wanted)
+
+
 def test_exact_medians(spark):
     generator = random.Random(1)
     groups = {size: [generator.randrange(40) for _ in range(size)] for size in (1, 2, 3, 4, 50, 301)}

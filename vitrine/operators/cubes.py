@@ -1,5 +1,6 @@
 """Cubes with an exact distinct count, without copying the input once per grouping set."""
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -9,6 +10,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 250_000
+
 
 def cube_with_distinct_count(
     rows: DataFrame, dimensions: Sequence[str], counted: str, sums: Mapping[str, Column]
@@ -17,9 +20,17 @@ def cube_with_distinct_count(
 
     Spark's own plan for this shuffles every row once per grouping set. Here each counted value marks, among
     the cells it occurs in, the first of every group. Marks add up, so only the cell totals need cubing. A
-    value's window holds at most one row per cell, however many input rows it has.
+    value's window holds at most one row per cell and input partition, however many input rows it has.
+
+    The input is counted first, so that each task groups and sorts about ``ROWS_PER_TASK`` rows at any size.
     """
-    cells = rows.groupBy(counted, *dimensions).agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+    tasks = max(math.ceil(rows.count() / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    keys = [counted, *dimensions]
+    amounts = rows.select(*keys, *[value.alias(name) for name, value in sums.items()])
+    # Grouping before the shuffle would hold nearly a whole input partition in memory. The partition's number
+    # spreads a value that fills much of the table instead.
+    dealt = amounts.withColumn("_source", F.spark_partition_id()).repartition(tasks, *keys, "_source")
+    cells = dealt.groupBy(*keys, "_source").agg(*[F.sum(name).alias(name) for name in sums]).repartition(tasks, counted)
     marks = {}
     for number, (order, subsets) in enumerate(_sort_orders(dimensions).items()):
         previous = f"_previous_{number}"
