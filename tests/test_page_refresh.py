@@ -4,15 +4,18 @@ import json
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import frame, raw, rows_of
 from vitrine.cli import main
 from vitrine.jobs import extract, refresh
 from vitrine.operators.differences import keyed_differences
-from vitrine.session import LARGE_STATE_SETTINGS
+from vitrine.session import ARROW_BATCH_SETTING, LARGE_STATE_SETTINGS
 from vitrine.shop.catalogue import product_dimension
 from vitrine.shop.sales_fact import item_fact
+from vitrine.sources import api
 from vitrine.sources.datasets import read_dataset
 from vitrine.sources.pages import PagedExtract, read_page_folders
 from vitrine.sources.raw import JsonLanding
@@ -102,3 +105,20 @@ def test_versions_of_a_key_are_compared_as_multisets(spark, many_tasks):
         (5, "removed", 1, 0, None),
         (6, "added", 0, 1, None),
     ]
+
+
+def test_large_refused_blocks_reach_python_a_few_at_a_time(spark, configure, monkeypatch):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    bodies = [f'[{{"numero": {number}, "obs": 0, "obs": "{"x" * 1_100_000}"}}]' for number in range(12)]
+    block = {"endpoint": api.ORDER_BLOCKS, "http_status": 200}
+    pages = raw(spark, "extract_pages", [{**block, "page_offset": n, "body": body} for n, body in enumerate(bodies)])
+    pages, setting = pages.repartition(1), spark.conf.get(ARROW_BATCH_SETTING)
+    assert rows_of(PagedExtract(pages).read("order_docs"), "numero") == [(number,) for number in range(12)]
+    assert spark.conf.get(ARROW_BATCH_SETTING) == setting
+
+    @F.arrow_udf("string")
+    def numbered_by_batch_size(texts: pa.Array) -> pa.Array:
+        return pa.array([json.dumps([{"numero": len(texts)}])] * len(texts))
+
+    monkeypatch.setattr(api, "simplified", lambda text, fields: numbered_by_batch_size(text))
+    assert rows_of(PagedExtract(pages).read("order_docs"), "numero") == [(2,)] * 12

@@ -69,7 +69,8 @@ def simplified(text: Column, fields: Collection[str]) -> Column:
 
     @F.arrow_udf(StringType())
     def simplify_refused_json(texts: pa.Array) -> pa.Array:
-        return pa.array([_simplify(text, fields) if text else None for text in texts.to_pylist()], pa.string())
+        one_by_one = (text.as_py() for text in texts)
+        return pa.array([_simplify(text, fields) if text else None for text in one_by_one], pa.string())
 
     return simplify_refused_json(text)
 

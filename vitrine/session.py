@@ -1,7 +1,8 @@
 """Spark session defaults, and running independent actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,8 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works on a session made elsewhere."""
@@ -34,6 +37,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Within the block, a batch of rows for Python is closed once it holds ``size`` bytes. No row is cut."""
+    before = spark.conf.get(ARROW_BATCH_SETTING)
+    spark.conf.set(ARROW_BATCH_SETTING, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions concurrently, so that one's last tasks don't idle the cluster.
 

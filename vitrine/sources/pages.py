@@ -9,7 +9,7 @@ from vitrine.functions import uris
 from vitrine.operators.joins import lookup_join
 from vitrine.schemas import CUSTOMER, ORDER_DOCUMENT, PRICE, PRODUCT
 from vitrine.scratch import store
-from vitrine.session import run_together
+from vitrine.session import arrow_batches_of, run_together
 from vitrine.sources import api, files
 
 # The endpoint that lists each raw table, and the schema of its records.
@@ -20,6 +20,9 @@ ENDPOINTS = {
     "shop_prices": (api.PRICES, PRICE),
 }
 
+# Every Python worker of an executor holds a batch of refused pages several times over, and block files are large.
+BATCH_BYTES = 2 << 20
+
 _REQUEST = ["endpoint", "page_offset"]
 
 
@@ -58,7 +61,9 @@ class PagedExtract:
             endpoint, schema = ENDPOINTS[table]
             return store(api.page_contents(pages.where(F.col("endpoint") == endpoint), schema))
 
-        self._contents = dict(zip(ENDPOINTS, run_together(pages.sparkSession, *[partial(parse, t) for t in ENDPOINTS])))
+        spark = pages.sparkSession
+        with arrow_batches_of(spark, BATCH_BYTES):
+            self._contents = dict(zip(ENDPOINTS, run_together(spark, *[partial(parse, t) for t in ENDPOINTS])))
         outcomes = [rows.where("opens_page").select(*pages.columns, "reason") for rows in self._contents.values()]
         self._pages = reduce(DataFrame.union, outcomes)
 
