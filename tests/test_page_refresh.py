@@ -5,13 +5,16 @@ import re
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, raw, rows_of
+from tests.support import frame, raw, raw_arrow, rows_of
 from vitrine.cli import main
+from vitrine.functions.json_values import simplified
 from vitrine.jobs import extract, refresh
 from vitrine.operators.differences import keyed_differences
+from vitrine.plans.warehouse import reload_changes
 from vitrine.session import ARROW_BATCH_SETTING, LARGE_STATE_SETTINGS
 from vitrine.shop.catalogue import product_dimension
 from vitrine.shop.sales_fact import item_fact
@@ -122,3 +125,30 @@ def test_large_refused_blocks_reach_python_a_few_at_a_time(spark, configure, mon
 
     monkeypatch.setattr(api, "simplified", lambda text, fields: numbered_by_batch_size(text))
     assert rows_of(PagedExtract(pages).read("order_docs"), "numero") == [(2,)] * 12
+
+
+def test_a_reload_reports_the_changes_in_all_large_blocks_without_holding_them_at_once(
+    spark, configure, monkeypatch, tmp_path
+):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+
+    def block(number: int) -> dict:
+        address = json.dumps({"cpf": str(number), "cidade": "Natal"})
+        body = f'[{{"endereco_entrega": {address}, "obs": 0, "obs": "{"x" * 500_000}"}}]'
+        return {"endpoint": api.ORDER_BLOCKS, "page_offset": number, "http_status": 200, "body": body}
+
+    customers = [{"id": number, "cpf": str(number)} for number in range(20)]
+    listing = {"endpoint": api.CUSTOMERS, "page_offset": 0, "http_status": 200, "body": json.dumps(customers)}
+    tables = {"extract_pages": [listing, *map(block, range(20))], "shop_customers": customers}
+    for name in ("extract_pages", *refresh.TRANSFORM_INPUTS):
+        pq.write_table(raw_arrow(name, tables.get(name, [])), tmp_path / f"{name}.parquet")
+
+    @F.arrow_udf("string")
+    def in_a_small_batch(texts: pa.Array) -> pa.Array:
+        if texts.nbytes > 3_000_000:
+            raise ValueError(f"{texts.nbytes} bytes reached Python at once")
+        return texts
+
+    monkeypatch.setattr(api, "simplified", lambda text, fields: simplified(in_a_small_batch(text), fields))
+    moved = [("clientes", number, "changed", 1, 1, "cidade_cliente") for number in range(20)]
+    assert rows_of(reload_changes(spark, str(tmp_path))) == moved
