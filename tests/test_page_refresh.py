@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -152,3 +153,21 @@ def test_a_reload_reports_the_changes_in_all_large_blocks_without_holding_them_a
     monkeypatch.setattr(api, "simplified", lambda text, fields: simplified(in_a_small_batch(text), fields))
     moved = [("clientes", number, "changed", 1, 1, "cidade_cliente") for number in range(20)]
     assert rows_of(reload_changes(spark, str(tmp_path))) == moved
+
+
+def test_a_large_batch_of_refused_texts_leaves_python_in_small_pieces(spark):
+    name, cases = "x" * 300_000, []
+    for number in range(18):
+        rescued = f'{{"id": {number}, "obs": 0, "obs": 1, "nome": "{name}"}}', f'{{"id":{number},"nome":"{name}"}}'
+        cases += [rescued, (None, None), ("", None), ('{"id": ', None)]
+    texts = frame(spark, "text string, wanted string", cases).repartition(1)
+
+    @F.arrow_udf("string")
+    def in_small_pieces(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for piece in pieces:
+            if piece.nbytes > 2_000_000:
+                raise ValueError(f"{piece.nbytes} bytes of results were held at once")
+            yield piece
+
+    results = texts.select(in_small_pieces(simplified(F.col("text"), {"id", "nome"})), "wanted").collect()
+    assert [got == wanted for got, wanted in results] == [True] * len(cases)

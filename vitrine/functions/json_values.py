@@ -5,7 +5,7 @@ leaf. A leaf that does not convert becomes null without spoiling its neighbours.
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -29,6 +29,7 @@ from pyspark.sql.types import (
 
 _END_MARK = "end of the JSON text"
 _LONGEST_BARE_NUMBER = 1_000
+_PIECE_BYTES = 1 << 20
 
 _INTEGER = r"([+-]?[0-9]++)"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -68,13 +69,27 @@ def simplified(text: Column, fields: Collection[str]) -> Column:
     """
 
     @F.arrow_udf(StringType())
-    def simplify_refused_json(texts: pa.Array) -> pa.Array:
-        one_by_one = (text.as_py() for text in texts)
-        return pa.array([_simplify(text, fields) if text else None for text in one_by_one], pa.string())
+    def simplify_refused_json(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from _simplify_in_pieces(texts, fields)
 
     return simplify_refused_json(text)
 
 
+def _simplify_in_pieces(texts: pa.Array, fields: Collection[str]) -> Iterator[pa.Array]:
+    """The results in order, handed back once they fill ``_PIECE_BYTES``, so that those of a batch never pile up."""
+    piece, size = [], 0
+    for text in (value.as_py() for value in texts):
+        result = _simplify(text, fields) if text else None
+        piece.append(result)
+        size += len(result or "")
+        if size >= _PIECE_BYTES:
+            yield pa.array(piece, pa.string())
+            piece, size = [], 0
+    if piece:
+        yield pa.array(piece, pa.string())
+
+
 def _simplify(text: str, fields: Collection[str]) -> str | None:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
