@@ -89,6 +89,18 @@ def test_orders_with_one_document_are_neither_shuffled_nor_joined_to_themselves(
     assert not [name for name in used if re.search("Python|Arrow|Window|Cartesian", name)]
 
 
+@pytest.mark.parametrize("few_keys", [joins.BROADCAST_KEYS, -1])
+def test_one_scan_feeds_all_sides_of_the_join_of_repeated_orders(read, plan_of, monkeypatch, few_keys):
+    documents, plans = read("order_docs"), []
+    checkpoint = type(documents).checkpoint
+    monkeypatch.setattr(type(documents), "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", few_keys)
+    plans.append(plan_of(sales_fact.sales_fact(documents)))
+    numbers, *others = re.findall("ReadSchema: (.*)", "".join(plans))
+    assert numbers == "struct<numero:bigint>" and len(others) == 2
+    assert not re.search("preco_cheio|produto_pai|envios|endereco", " ".join(others))
+
+
 def test_only_needed_fields_of_nested_documents_are_read(read, plan_of):
     scanned = " ".join(re.findall("ReadSchema: .*", plan_of(sales_fact.sales_fact(read("order_docs")))))
     assert "preco_venda" in scanned and not re.search("preco_cheio|produto_pai|envios|endereco", scanned)

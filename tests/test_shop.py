@@ -131,6 +131,25 @@ def test_repeated_documents_multiply_and_unnumbered_ones_match_nothing(spark):
     assert rows_of(counts) == [(7, 5, "Pix", 8), (8, None, None, 2)]
 
 
+@pytest.mark.parametrize("broadcast_keys", [joins.BROADCAST_KEYS, -1])
+def test_copies_of_an_order_share_what_only_some_of_them_hold(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast_keys)
+    documents = [
+        document(1, [(7, 1)], valor_total=Decimal(5)),
+        document(1, [], ["Pix", None]),
+        document(2, [(8, 1)], pagamentos=None),
+        document(2, itens=None),
+        document(None, [(9, 1)], ["Pix"]),
+    ]
+    fact = sales_fact(raw(spark, "order_docs", documents))
+    assert rows_of(fact, "id_pedido", "id_produto", "valor_total_pedido", "forma_pagamento") == [
+        (None, 9, None, None),
+        *[(1, 7, total, method) for total, method in product((None, 5), (None, "Pix"))],
+        *[(2, 8, None, None)] * 2,
+    ]
+    assert sales_fact(raw(spark, "order_docs", [])).count() == 0
+
+
 def test_a_much_copied_order_is_spread_over_tasks(spark, many_tasks):
     copies = 20
     documents = [document(1, [(n, 1)], [str(n)], valor_total=n) for n in range(copies)] + [document(2, [(1, 1)])]

@@ -71,17 +71,24 @@ class Salting:
         """The rows whose key is null or not among the counted ones."""
         return lookup_join(rows, self._salts, [self._key], "left_anti")
 
+    def counted(self, rows: DataFrame) -> DataFrame:
+        """All rows but the ``others``. They carry their number of salts, so ``spread`` and ``copy`` need no join."""
+        return self._with_salts(rows, "inner")
+
     def spread(self, rows: DataFrame, by: str, how: str = "inner") -> DataFrame:
         """Add one ``SALT``, drawn from the column ``by``. With ``how="left"``, the ``others`` stay with salt 0."""
         salt = F.pmod(F.xxhash64(by), F.coalesce("_salts", F.lit(1)))
-        salted = lookup_join(rows, self._salts, [self._key], how).withColumn(SALT, salt).drop("_salts")
+        salted = self._with_salts(rows, how).withColumn(SALT, salt).drop("_salts")
         # A stated number of tasks keeps adaptive execution from merging these small partitions again.
         return salted.repartition(self._tasks, self._key, SALT) if self._salted_keys else salted
 
     def copy(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """One row for every ``SALT`` of its key."""
         every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-        return lookup_join(rows, self._salts, [self._key], how).withColumn(SALT, every_salt).drop("_salts")
+        return self._with_salts(rows, how).withColumn(SALT, every_salt).drop("_salts")
+
+    def _with_salts(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows if "_salts" in rows.columns else lookup_join(rows, self._salts, [self._key], how)
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, spread_by: str, shuffle: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import uris
 from vitrine.functions.numbers import list_length
 from vitrine.operators.joins import SALT, Salting
+from vitrine.scratch import materialize
 from vitrine.shop.orders import latest_documents, numbered
 
 # Columns of the sales fact, in table order.
@@ -67,8 +68,8 @@ def sales_fact(documents: DataFrame) -> DataFrame:
     each other. Items of a document without a number keep only their own columns. See ``item_fact`` for a
     fact without such repeats.
 
-    Most numbers have one document, whose rows need no join. Only the repeated ones are joined; as k copies give
-    k cubed rows, they are salted.
+    Most numbers have one document, whose rows need no join. The repeated ones are set aside in one scan, which
+    feeds all three sides of their join; as k copies give k cubed rows, they are salted.
     """
     sales = order_sales(documents)
     copies = numbered(documents).groupBy("numero").agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
@@ -78,9 +79,10 @@ def sales_fact(documents: DataFrame) -> DataFrame:
     lone_rows = fact_rows(repeated.others(sales).withColumns(if_numbered))
 
     keys = ["numero", SALT]
-    items = _per_item(repeated.spread(sales.select("numero", "seq", "items"), by="seq"), *keys)
-    headers = repeated.copy(sales.select("numero", "header.*"))
-    payments = repeated.copy(sales.select("numero", "methods")).withColumn("forma_pagamento", F.explode("methods"))
+    repeated_sales = materialize(repeated.counted(sales))
+    items = _per_item(repeated.spread(repeated_sales, by="seq"), *keys)
+    headers = repeated.copy(repeated_sales).select(*keys, "header.*")
+    payments = repeated.copy(repeated_sales).select(*keys, F.explode("methods").alias("forma_pagamento"))
     return lone_rows.union(_fact_columns(items.join(headers, keys, "left").join(payments, keys, "left")))
 
 
