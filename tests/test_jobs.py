@@ -3,6 +3,7 @@
 import json
 from dataclasses import astuple
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -42,6 +43,33 @@ def test_a_rerun_of_the_extract_replaces_all_its_outputs(spark, regular_dir, awk
     assert counts.missing_before_recovery > counts.missing == pending.select("numero").distinct().count()
 
 
+@pytest.mark.parametrize("block_size", [3, None])
+def test_each_document_is_collected_once_however_often_it_is_listed(spark, many_tasks, tmp_path, block_size):
+    # The listing and the responses are made up for this test.
+    listed = [(1, None), (1, "/o"), (1, "/o"), (1, "/o"), (2, ""), (None, "/o"), (3, "/o"), (4, "/o"), (5, "/o")]
+    listing = json.dumps([{"numero": numero, "resource_uri": uri} for numero, uri in listed])
+    answers = [(1, 1), (1, 2), (2, 3), (2, 3), (3, 3), (6, 5)]
+    tables = {
+        "api_pages": [{"endpoint": "pedido", "page_offset": 0, "http_status": 200, "body": listing}],
+        "order_docs": [*map(document, (1, 1, 2, None, 4, 99)), document(4, seq=5)],
+        "order_retries": [{"retry_round": r, "http_status": 200, "body": f'{{"numero": {n}}}'} for r, n in answers],
+    }
+    source = SimpleNamespace(read=lambda name: raw(spark, name, tables[name]))
+    collected, counts = extract.extract_orders(source, str(tmp_path), block_size)
+    assert collected.columns == [*source.read("order_docs").columns, "retry_round"]
+    wanted = [(0, 1, 1), (0, 2, 1), (0, 5, 4), (0, 5, 4), (2, 3, 3), (2, 4, 3)]
+    assert rows_of(collected, "retry_round", "seq", "numero") == wanted and astuple(counts) == (5, 4, 2, 1)
+    if block_size:
+        archived = rows_of(OrderArchive(spark, str(tmp_path)).read(), "block_no", "seq")
+        assert archived == [(1, 1), (1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (3, 5), (3, 5)]
+
+
+def test_an_empty_listing_collects_and_archives_nothing(spark, tmp_path):
+    source = SimpleNamespace(read=lambda name: raw(spark, name, [document(1)] if name == "order_docs" else []))
+    collected, counts = extract.extract_orders(source, str(tmp_path))
+    assert collected.count() == counts.listed == OrderArchive(spark, str(tmp_path)).read().count() == 0
+
+
 def test_the_load_replaces_nothing_unless_all_is_staged(spark, warehouse, tmp_path):
     warehouse.replace(CUSTOMERS_TABLE, spark.range(3))
     staging = Staging(spark, str(tmp_path))

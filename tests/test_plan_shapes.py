@@ -3,10 +3,11 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from vitrine.analytics import integrity, products, revenue
 from vitrine.forecasting import model, series
+from vitrine.jobs import extract
 from vitrine.market import comparison, listings, marketplace
 from vitrine.operators import joins
 from vitrine.scratch import materialize
@@ -106,6 +107,25 @@ def test_only_needed_fields_of_nested_documents_are_read(read, plan_of):
     assert "preco_venda" in scanned and not re.search("preco_cheio|produto_pai|envios|endereco", scanned)
 
 
+def test_the_extract_joins_whole_first_pass_documents_only_once(spark, small_dir, plan_of, tmp_path, monkeypatch):
+    source, computed = ParquetTables(spark, small_dir), []
+    frame_type = type(source.read("order_docs"))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: computed.append(rows.select("*")) or checkpoint(rows))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: computed.append(rows) or DataFrameWriter(rows)))
+    extract.extract_orders(source, str(tmp_path))
+    whole_scan = r"order_docs\.parquet.*\n(PushedFilters.*\n)?ReadSchema: .*itens"
+    (plan,) = [plan for plan in map(plan_of, computed) if re.search(whole_scan, plan)]
+    assert len(re.findall(r"\) Exchange\nInput .*itens#", plan)) == 1
+
+
+def test_marked_requests_are_never_broadcast(read, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    blocks = recovery.assign_blocks(recovery.order_summaries(read("api_pages")))
+    plan = plan_of(recovery.block_documents(blocks, read("order_docs"), mark_first=True))
+    assert "SortMergeJoin" in plan and not re.search(r"BroadcastExchange\nInput .*(block_no|itens)#", plan)
+
+
 def test_the_endpoint_filter_reaches_the_scan_and_bodies_are_parsed_once(read, plan_of):
     plan = plan_of(recovery.order_summaries(read("api_pages")).where("numero > 0 AND resource_uri <> ''"))
     assert "EqualTo(endpoint,pedido)" in plan and plan.count("parseJson(concat(") == 1

@@ -44,12 +44,18 @@ def quarantine_responses(responses: DataFrame, folder: str) -> DataFrame:
 
 
 def archive_blocks(
-    summaries: DataFrame, documents: DataFrame, folder: str, block_size: int = recovery.BLOCK_SIZE
-) -> DataFrame:
-    """Replace the JSON archive of first-pass documents, and return the summaries with their block numbers."""
+    summaries: DataFrame, documents: DataFrame, folder: str, block_size: int = recovery.BLOCK_SIZE, keep: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the JSON archive of first-pass documents. Returns the summaries and the archived documents by block.
+
+    With ``keep``, the returned documents can be read without joining them again, and ``is_first`` marks each once.
+    """
     blocks = recovery.assign_blocks(summaries, block_size)
-    OrderArchive(documents.sparkSession, folder).replace(recovery.block_documents(blocks, documents))
-    return blocks
+    archived = recovery.block_documents(blocks, documents, mark_first=keep)
+    if keep:
+        archived = materialize(archived)
+    OrderArchive(documents.sparkSession, folder).replace(archived)
+    return blocks, archived
 
 
 def fetched_numbers(source: RawSource) -> DataFrame:
@@ -82,14 +88,22 @@ def extract_orders(
     summaries, recovered = materialize_all(recovery.order_summaries(pages, strict), api.order_documents(responses))
     documents = recovery.fetched_documents(first_pass, recovered)
     ledger = materialize(recovery.order_ledger(summaries, documents))
+
+    def archive_and_collect() -> DataFrame:
+        if not block_size:
+            return recovery.collected_documents(documents, ledger)
+        # The archive takes exactly the first-pass documents that count, so only the retries need the ledger.
+        _, archived = archive_blocks(summaries, first_pass, folder, block_size, keep=True)
+        retried = recovery.collected_documents(documents.where("retry_round > 0"), ledger)
+        return recovery.fetched_documents(archived.where("is_first").select(*first_pass.columns), retried)
+
     collected, counts, *_ = run_together(
         pages.sparkSession,
-        lambda: replace_dataset(recovery.collected_documents(documents, ledger), folder, COLLECTED_ORDERS),
+        lambda: replace_dataset(archive_and_collect(), folder, COLLECTED_ORDERS),
         lambda: _report(ledger),
         lambda: quarantine_pages(pages, folder),
         lambda: quarantine_responses(responses, folder),
         lambda: _store_pending(summaries, ledger, folder),
-        lambda: archive_blocks(summaries, first_pass, folder, block_size) if block_size else None,
     )
     return collected, counts
 

@@ -72,5 +72,5 @@ def recovery_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_order_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw documents as JSON, in blocks of 500 listing records, and total each block."""
     summaries, folder = recovery.order_summaries(read_table(spark, data_dir, "api_pages")), scratch_folder(spark)
-    blocks = extract.archive_blocks(materialize(summaries), read_table(spark, data_dir, "order_docs"), folder)
+    blocks, _ = extract.archive_blocks(materialize(summaries), read_table(spark, data_dir, "order_docs"), folder)
     return recovery.block_totals(blocks, OrderArchive(spark, folder).read())

@@ -4,13 +4,14 @@ Documents come from the first fetch pass, ``retry_round`` 0, and from renewed re
 still missing. One ledger row per listed order answers every question about them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import list_length, or_zero
 from vitrine.operators.joins import lookup_join, salted_join
 from vitrine.operators.running import with_position
 from vitrine.schemas import MONEY_TOTAL, ORDER_SUMMARY
+from vitrine.scratch import materialize
 from vitrine.shop.orders import numbered
 from vitrine.sources import api
 
@@ -98,9 +99,23 @@ def assign_blocks(summaries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     return positioned.select(block_no.alias("block_no"), "numero", "resource_uri")
 
 
-def block_documents(blocks: DataFrame, documents: DataFrame) -> DataFrame:
-    """The documents that each block's requests return; an order listed twice is fetched twice."""
-    return salted_join(documents, blocks.where(_has_uri()).select("block_no", "numero"), "numero", spread_by="seq")
+def block_documents(blocks: DataFrame, documents: DataFrame, mark_first: bool = False) -> DataFrame:
+    """The documents that each block's requests return; an order listed twice is fetched twice.
+
+    With ``mark_first``, ``is_first`` marks what each order's first request returns, and so every document once.
+    """
+    requests = blocks.where(_has_uri()).select("block_no", "numero")
+    if mark_first:
+        requests = materialize(_with_first_marked(requests))
+    return salted_join(documents, requests, "numero", spread_by="seq", shuffle=mark_first)
+
+
+def _with_first_marked(requests: DataFrame) -> DataFrame:
+    # Numbering within blocks first leaves the second window one row per block, however often an order is listed.
+    in_block = F.row_number().over(Window.partitionBy("numero", "block_no").orderBy("block_no"))
+    across_blocks = F.row_number().over(Window.partitionBy("numero", "in_block").orderBy("block_no"))
+    is_first = (F.col("in_block") == 1) & (across_blocks == 1)
+    return numbered(requests).withColumn("in_block", in_block).withColumn("is_first", is_first).drop("in_block")
 
 
 def block_totals(blocks: DataFrame, archived: DataFrame) -> DataFrame:
