@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_equals_statement
 from tests.support import frame, rows_of
-from vitrine.llm import queries, statements
+from vitrine.llm import impact_search, queries, statements
 from vitrine.llm.impact_search import ImpactIndex, quantised, top_inner_products
 
 
@@ -33,6 +34,37 @@ def test_the_proof_spares_postings_and_rescoring():
     assert len(possible) <= 500 and share_read < 0.8
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.integers(0, 10**6), st.integers(1, 400), st.integers(1, 20), st.sampled_from([0, 1, 3, 200, 10**8]))
+def test_a_batch_equals_brute_force(seed, count, width, largest):
+    random = np.random.default_rng(seed)
+    matrix = random.integers(-largest, largest + 1, (40 + count, width)) // random.choice([1, 10**6], width)
+    matrix[::5], matrix[::7] = matrix[1], 0
+    batch, rows = matrix[:40], matrix[40:]
+    for query, (numbers, scores) in zip(batch, ImpactIndex(rows).search_all(batch, 5), strict=True):
+        assert list(zip(-scores, numbers)) == sorted(zip(-rows @ query, range(count)))[:5]
+
+
+def test_queries_share_their_walk_of_the_postings(monkeypatch):
+    matrix, visited = np.floor(np.random.default_rng(1).normal(0, 32, (8_000, 64))).astype(np.int64), []
+
+    class CountedSegments(list):
+        def __getitem__(self, segment):
+            postings = super().__getitem__(segment)
+            visited.append(len(postings))
+            return postings
+
+    def counting_index(rows):
+        index = ImpactIndex(rows)
+        index._segments = CountedSegments(index._segments)
+        return index
+
+    monkeypatch.setattr(impact_search, "ImpactIndex", counting_index)
+    shard = pa.table({"vec_id": range(len(matrix)), "vector": list(matrix)})
+    assert impact_search._answer(shard[:100], shard, 5).num_rows == 500
+    assert 0 < sum(visited) < 100 * matrix.size / 5
+
+
 @pytest.mark.parametrize("shard_components", [1 << 20, 150])
 def test_shards_and_blocks_do_not_change_the_answer(spark, many_tasks, shard_components):
     matrix = np.random.default_rng(2).integers(-3, 4, (300, 4))
@@ -57,6 +89,14 @@ def test_odd_vectors(spark):
     assert top_inner_products(vectors(spark, []), table).count() == 0
 
 
+def test_odd_vectors_in_a_batch(spark):
+    rows = [(1, [2, 3]), (1, [2, 3]), (2, [5]), (2, [7]), (3, []), (4, None), (5, [9, None]), (None, [9])]
+    table = vectors(spark, [*rows, *[(n, [-1, -1, -1]) for n in range(6, 2_000)]])
+    batch = vectors(spark, [*[(n, [2, 3]) for n in range(-50, 0)] * 2, (None, [1]), (0, None)])
+    best = [(1, 1, 13), (2, 2, 10), (3, 3, 0), (4, 6, -5), (5, 7, -5)]
+    assert rows_of(top_inner_products(batch, table)) == [(n, *hit) for n in range(-50, 0) for hit in best]
+
+
 def test_scores_never_wrap_around(spark):
     table = vectors(spark, [(1, [2**40]), (2, [2**40])])
     with pytest.raises(PythonException, match="64 bits"):

top_k_search: let a batch of queries share its walk of the postings

Symptom: Exact vector search took 1,105 CPU seconds a GB, 722 of them in Python.
Evidence: In a profile, 96% of a search went to accumulating and proving. Every query copied about 65% of a shard's postings and scattered them twice, for scores and for counts of unmet dimensions.
Fix: Keep one ceiling per vector instead of those two accumulators, so that a batch of queries can add up the stretch before its first proof in one walk. Each query then reads on alone until its proof holds. The index, the impact order, the proof points and the exact rescoring are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 119 -> 106 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2714 -> 847 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 231 -> 64 s, peak JVM execution memory of a task 180 -> 180 MB; with hot keys, at 0.6 GB of input CPU 121 -> 117 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -6,6 +6,8 @@ the shards' answers are then merged, map-side first.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,10 @@ _PROOF_POINTS = (0.55, 0.65, 0.75, 0.85, 1.0)
 _RESCORED_SHARE = 1 / 16
 _ROUNDING_MARGIN = 1e-9
 
+# A batch of queries takes less memory than building the index did. A few queries are cheaper one by one.
+_BATCH_BYTES = 8 << 20
+_LEAST_BATCH = 32
+
 
 def quantised(vector: Column | str, scale: int = 256) -> Column:
     """``floor(scale * x)`` for every component. Null if the vector is, or if any component is null or not finite."""
@@ -57,6 +63,19 @@ def top_inner_products(
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+@dataclass(frozen=True)
+class _Schedule:
+    """The ``stretches`` of segments that a query reads before each proof, and the ``shares`` of postings read by then.
+
+    ``ceiling`` bounds the score of a vector met nowhere. Meeting it in a segment adds that segment's ``gains`` to this.
+    """
+
+    stretches: list[np.ndarray]
+    shares: np.ndarray
+    ceiling: float
+    gains: np.ndarray
+
+
 class ImpactIndex:
     """For each dimension, the vectors in segments of about equal value."""
 
@@ -70,43 +89,92 @@ class ImpactIndex:
         self._segments = np.split(postings.ravel(), starts[1:])
         self._lengths = np.diff(starts, append=postings.size)
         self._dimensions = starts // count
+        self._first_segments = np.flatnonzero(run_starts(self._dimensions))
         self._value_ranges = values.ravel()[np.stack([starts, starts + self._lengths - 1])].astype(float)
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The row numbers and exact scores of the ``k`` best vectors, ties to the lower number."""
         possible, _ = self.possible_members(query, k)
-        scores = self._vectors[possible] @ query
-        best = np.argsort(-scores, kind="stable")[:k]
-        return possible[best], scores[best]
+        return self._rescore(query, k, possible)
+
+    def search_all(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``search`` for each query in turn. Up to the first proof, a batch of them shares its walk of the postings."""
+        # A query has a 16-bit accumulator for each vector, and a place, a gain and a 16-bit gain for each segment.
+        size = max(_BATCH_BYTES // (2 * len(self._vectors) + 18 * len(self._segments)), 1)
+        for batch in np.array_split(queries, max(math.ceil(len(queries) / size), 1)):
+            if len(batch) >= _LEAST_BATCH and len(self._vectors) > k:
+                yield from self._search_batch(batch, k)
+            else:
+                yield from (self.search(query, k) for query in batch)
 
     def possible_members(self, query: np.ndarray, k: int) -> tuple[np.ndarray, float]:
         """Ascending row numbers that provably include the best ``k``, and the share of the postings read.
 
         A segment's impact is the most that it can add to a score. Segments are accumulated by descending size of
-        impact, so a vector can still gain at most the next impact in each dimension where it has not been met.
-        It is out once even that leaves it below the exact scores of ``k`` other vectors.
+        impact, so where a vector has not been met, it gains at most that dimension's highest impact beyond the first
+        proof. It is out once even that leaves it below the exact scores of ``k`` other vectors.
         """
-        count, width = self._vectors.shape
-        if count <= k:
-            return np.arange(count), 0.0
+        if len(self._vectors) <= k:
+            return np.arange(len(self._vectors)), 0.0
+        schedule = self._schedule(query)
+        return self._prove(query, k, schedule, self._accumulate(schedule.stretches[0], schedule.gains))
+
+    def _search_batch(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        schedules = [self._schedule(query) for query in queries]
+        for query, schedule, opening in zip(queries, schedules, self._accumulate_openings(schedules)):
+            possible, _ = self._prove(query, k, schedule, opening)
+            yield self._rescore(query, k, possible)
+
+    def _schedule(self, query: np.ndarray) -> _Schedule:
         impacts = (self._value_ranges * query[self._dimensions]).max(axis=0)
         order = np.argsort(-np.abs(impacts))
         read = np.cumsum(self._lengths[order]) / self._vectors.size
-        margin = _ROUNDING_MARGIN * width * abs(impacts[order[0]])
+        stops = np.unique(np.searchsorted(read, _PROOF_POINTS)) + 1
+        margin = _ROUNDING_MARGIN * len(query) * abs(impacts[order[0]])
 
-        scores, unmet, done = np.zeros(count), np.full(count, width), 0
-        for stop in sorted(set(np.searchsorted(read, _PROOF_POINTS) + 1)):
-            segments, done = order[done:stop], stop
-            postings = np.concatenate([self._segments[segment] for segment in segments.tolist()])
-            scores += np.bincount(postings, np.repeat(impacts[segments], self._lengths[segments]), count)
-            unmet -= np.bincount(postings, minlength=count)
+        later, unmet_impacts = order[stops[0] :], np.zeros(len(query))
+        np.maximum.at(unmet_impacts, self._dimensions[later], impacts[later])
+        gains = impacts - unmet_impacts[self._dimensions]
+        return _Schedule(np.split(order, stops[:-1]), read[stops - 1], unmet_impacts.sum() + margin, gains)
 
-            assured = (self._vectors[np.argpartition(scores, -k)[-k:]] @ query).min()
-            ceilings = scores + unmet * impacts[order[done:]].max(initial=0) + margin
+    def _accumulate(self, segments: np.ndarray, gains: np.ndarray) -> np.ndarray:
+        """What each vector gains from the given segments."""
+        postings = np.concatenate([self._segments[segment] for segment in segments.tolist()])
+        return np.bincount(postings, np.repeat(gains[segments], self._lengths[segments]), len(self._vectors))
+
+    def _accumulate_openings(self, schedules: list[_Schedule]) -> Iterator[np.ndarray]:
+        """``_accumulate`` the first stretch of each schedule, rounded up, visiting a posting once for all of them."""
+        count, width = self._vectors.shape
+        gains, units = np.zeros((len(self._segments), len(schedules)), np.int16), []
+        for column, schedule in zip(gains.T, schedules):
+            # A vector is in one segment of each dimension, so in these units no sum can overflow.
+            greatest_sum = np.maximum.reduceat(np.abs(schedule.gains), self._first_segments).sum()
+            units.append((greatest_sum or 1) / np.iinfo(np.int16).max)
+            column[schedule.stretches[0]] = np.trunc(schedule.gains[schedule.stretches[0]] / units[-1])
+
+        sums = np.zeros((count, len(schedules)), np.int16)
+        for segment in np.flatnonzero(gains.any(axis=1)):
+            postings = self._segments[segment]
+            sums[postings] = sums.take(postings, axis=0) + gains[segment]
+        # Truncating lost less than one unit in each dimension.
+        return (column * unit + width * unit for column, unit in zip(sums.T, units))
+
+    def _prove(self, query: np.ndarray, k: int, schedule: _Schedule, opening: np.ndarray) -> tuple[np.ndarray, float]:
+        """From the ``opening`` gains of the first stretch, read on until few enough vectors are left."""
+        ceilings = schedule.ceiling + opening
+        for number, segments in enumerate(schedule.stretches):
+            if number:
+                ceilings += self._accumulate(segments, schedule.gains)
+            assured = (self._vectors[np.argpartition(ceilings, -k)[-k:]] @ query).min()
             possible = np.flatnonzero(ceilings >= assured)
-            if len(possible) <= max(k, _RESCORED_SHARE * count):
+            if len(possible) <= max(k, _RESCORED_SHARE * len(self._vectors)):
                 break
-        return possible, float(read[done - 1])
+        return possible, float(schedule.shares[number])
+
+    def _rescore(self, query: np.ndarray, k: int, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scores = self._vectors[possible] @ query
+        best = np.argsort(-scores, kind="stable")[:k]
+        return possible[best], scores[best]
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -128,9 +196,7 @@ def _answer(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
         (query_ids, queries), (ids, vectors) = _matrix(block, width), _matrix(shard, width)
         if np.linalg.norm(queries, axis=1).max() * np.linalg.norm(vectors, axis=1).max() >= 2.0**63:
             raise OverflowError("These vectors are too long for their inner products to fit in 64 bits")
-        index = ImpactIndex(vectors)
-        for query_id, query in zip(query_ids, queries):
-            rows, scores = index.search(query, k + 1)
+        for query_id, (rows, scores) in zip(query_ids, ImpactIndex(vectors).search_all(queries, k + 1)):
             hits = np.stack([np.full(len(rows), query_id), ids[rows], scores])
             found.append(hits[:, ids[rows] != query_id][:, :k])
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
